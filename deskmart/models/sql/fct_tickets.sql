@@ -1,6 +1,6 @@
 -- Each external ticket with its requester, and its partner by address or else by label.
 WITH attributed AS (
-    SELECT t.* EXCLUDE (requester_name, is_internal),
+    SELECT t.* EXCLUDE (requester_name, is_internal, tags, partner_label_raw), tags, partner_label_raw,
            requester_type, investor_id, investor_name, rm_id, rm_name, entity_id, entity_type,
            kyc_status AS investor_kyc_status, relationship_manager_id AS investor_rm_id,
            CASE WHEN who.partner_id IS NOT NULL

@@ -10,7 +10,7 @@ from deskmart.functions.serials import serial_timestamp_sql
 from deskmart.functions.text import tag_list
 from deskmart.models.requesters import requester_type
 from deskmart.models.staging import stage
-from deskmart.operators.joins import lookup_join
+from deskmart.operators.joins import distinct_lookup_join, lookup_join
 from deskmart.storage.layout import FCT_TICKET_TAGS, FCT_TICKETS
 from deskmart.storage.scratch import checkpointed
 
@@ -56,13 +56,26 @@ def external_tickets(tickets: DataFrame) -> DataFrame:
     return distinct_tickets(tickets.where("NOT is_internal"))
 
 
-def attribute(tickets: DataFrame, lookups: Lookups, senders_like: DataFrame | None = None) -> DataFrame:
-    """Turn staged tickets into fact rows, one for one.
+def ticket_fact(tickets: DataFrame, lookups: Lookups) -> DataFrame:
+    """The ticket fact: each external staged ticket once, with its requester, partner and calendar fields."""
+    external = tickets.where("NOT is_internal").selectExpr(*OWN_COLUMNS)
+    identified = distinct_lookup_join(external, _identities(lookups), ["requester_email"], "ticket_id")
+    return _completed(identified, lookups, tickets)
+
+
+def attribute(tickets: DataFrame, lookups: Lookups, tickets_like: DataFrame | None = None) -> DataFrame:
+    """Turn staged tickets that are known to be external and distinct into fact rows, one for one.
 
-    The partner is the requester's. Only if the address gives none is the hand-typed label trusted.
-    ``senders_like`` is a cheaper DataFrame in which to look for addresses with very many tickets.
+    ``tickets_like`` is a cheaper DataFrame in which to look for addresses and labels with very many tickets.
     """
-    identities = lookups.addresses.selectExpr(
+    tickets_like = tickets if tickets_like is None else tickets_like
+    own = tickets.selectExpr(*OWN_COLUMNS)
+    identified = lookup_join(own, _identities(lookups), ["requester_email"], ["ticket_id"], keys_like=tickets_like)
+    return _completed(identified, lookups, tickets_like)
+
+
+def _identities(lookups: Lookups) -> DataFrame:
+    return lookups.addresses.selectExpr(
         "requester_email",
         "requester_type",
         "investor_id",
@@ -75,17 +88,18 @@ def attribute(tickets: DataFrame, lookups: Lookups, senders_like: DataFrame | No
         "relationship_manager_id AS investor_rm_id",
         "partner_id AS email_partner_id",
     )
+
+
+def _completed(identified: DataFrame, lookups: Lookups, tickets_like: DataFrame) -> DataFrame:
+    """The partner is the requester's. Only if the address gives none is the hand-typed label trusted."""
     labels = lookups.label_map.selectExpr(
         "partner_label_normalised AS partner_label_raw",
         "partner_id AS label_partner_id",
         "canonical_partner_name",
     )
-    spread_by = ["ticket_id"]
-    rows = tickets.selectExpr(*OWN_COLUMNS)
-    rows = lookup_join(rows, identities, ["requester_email"], spread_by, keys_like=senders_like)
-    rows = lookup_join(rows, labels, ["partner_label_raw"], spread_by)
+    rows = lookup_join(identified, labels, ["partner_label_raw"], ["ticket_id"], keys_like=tickets_like)
     rows = rows.withColumn("partner_id", F.expr("coalesce(email_partner_id, label_partner_id)"))
-    rows = lookup_join(rows, lookups.partners, ["partner_id"], spread_by)
+    rows = lookup_join(rows, lookups.partners, ["partner_id"], spread_by=["ticket_id"])
     derived = {
         "requester_type": F.when(F.expr("requester_email IS NOT NULL"), requester_type()),
         "partner_name": F.expr("if(email_partner_id IS NULL, canonical_partner_name, partner_name)"),
@@ -104,11 +118,6 @@ def attribute(tickets: DataFrame, lookups: Lookups, senders_like: DataFrame | No
     return rows.withColumns(derived).selectExpr(*FCT_TICKETS.columns)
 
 
-def ticket_fact(tickets: DataFrame, lookups: Lookups) -> DataFrame:
-    """The ticket fact: each external staged ticket with its requester, partner and calendar fields."""
-    return attribute(external_tickets(tickets), lookups, senders_like=tickets)
-
-
 def ticket_tags(fact: DataFrame) -> DataFrame:
     """One row per ticket and distinct tag. Kept apart from the fact, whose counts it would multiply."""
     return fact.withColumn("tag", F.explode(tag_list())).selectExpr(*FCT_TICKET_TAGS.columns)

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.skew import find_hot_keys, is_small, with_pieces
+from deskmart.operators.sizes import can_broadcast, is_small
+from deskmart.operators.skew import find_hot_keys, with_pieces
 
 
 def lookup_join(
@@ -27,14 +28,36 @@ def lookup_join(
         how: 'left', 'inner', 'left_semi' or 'left_anti'.
         keys_like: a DataFrame with about the key frequencies of ``rows`` that is cheaper to sample.
     """
-    on = list(on)
-    if is_small(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-    hot_keys = None if is_small(rows) else find_hot_keys(rows if keys_like is None else keys_like, on)
+    if can_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    hot_keys = find_hot_keys(rows if keys_like is None else keys_like, on)
+    rows, lookup, keys = _salted(rows, lookup, on, spread_by, hot_keys)
+    return rows.join(lookup, keys, how).drop("_salt")
+
+
+def distinct_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str) -> DataFrame:
+    """A left ``lookup_join`` that also keeps just one of the exact copies that share a ``row_id``.
+
+    Copies have the same key and salt, so the join's shuffle brings them together and saves them a shuffle
+    of their own. A row with too many copies for one task is thinned out before that.
+    """
+    if can_broadcast(lookup) or is_small(rows) or find_hot_keys(rows, [row_id]) is not None:
+        return lookup_join(rows.dropDuplicates([row_id]), lookup, on, [row_id], keys_like=rows)
+    rows, lookup, keys = _salted(rows, lookup, on, [row_id], find_hot_keys(rows, on))
+    once = rows.repartition(*keys).dropDuplicates([*keys, row_id])
+    return once.join(lookup, keys, "left").drop("_salt")
+
+
+def _salted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Sequence[str], hot_keys: DataFrame | None
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the keys to join them on, which include ``_salt`` if any key is hot."""
     if hot_keys is None:
-        return rows.join(lookup, on, how)
-    salt = F.expr(f"pmod(xxhash64({', '.join(spread_by)}), _pieces)")
+        return rows, lookup, list(on)
+    salt = F.pmod(F.xxhash64(*spread_by), "_pieces")
     every_salt = F.expr("explode(sequence(0L, _pieces - 1))")
-    salted_rows = with_pieces(rows, on, hot_keys).withColumn("_salt", salt).drop("_pieces")
-    salted_lookup = with_pieces(lookup, on, hot_keys).withColumn("_salt", every_salt).drop("_pieces")
-    return salted_rows.join(salted_lookup, [*on, "_salt"], how).drop("_salt")
+    return (
+        with_pieces(rows, on, hot_keys).withColumn("_salt", salt).drop("_pieces"),
+        with_pieces(lookup, on, hot_keys).withColumn("_salt", every_salt).drop("_pieces"),
+        [*on, "_salt"],
+    )

@@ -1,0 +1,49 @@
+"""Size checks that decide between broadcasting and shuffling. They read file metadata and run no job."""
+
+import re
+
+from pyspark.sql import DataFrame
+
+from deskmart.storage import files
+
+# Session setting: the most bytes of files that a DataFrame may be made from and still count as small.
+SMALL_BYTES = "spark.deskmart.smallInputBytes"
+DEFAULT_SMALL_BYTES = "16m"
+
+
+def parse_bytes(size: str) -> int:
+    """A size as Spark's settings write it, such as '10485760b', '64MB' or '-1', in bytes."""
+    match = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size.strip().lower())
+    if match is None:
+        raise ValueError(f"Not a size: {size!r}")
+    return int(match[1]) * 1024 ** ["", "k", "m", "g", "t", "p"].index(match[2])
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files and checkpoints that ``rows`` reads.
+
+    Spark's own estimate multiplies the sizes of joined inputs, so it calls even tiny joins large.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    total = 0
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
+            total += files.size_in_bytes(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
+        else:
+            total += int(leaf.stats().sizeInBytes())
+    return total
+
+
+def _small_bytes(rows: DataFrame) -> int:
+    return parse_bytes(rows.sparkSession.conf.get(SMALL_BYTES, DEFAULT_SMALL_BYTES))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is made from so little data that any one task could hold all of it."""
+    return input_bytes(rows) <= _small_bytes(rows)
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` is small and also within the session's own limit for broadcasts."""
+    session_limit = parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    return input_bytes(rows) <= min(_small_bytes(rows), session_limit)

@@ -1,4 +1,4 @@
-"""Size checks and hot-key detection, on which the join and ordering operators base their strategy."""
+"""Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
 
@@ -6,40 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.measures import grand_total
-from deskmart.storage import files
-
-# Session setting: the most bytes of files that a DataFrame may be made from and still count as small.
-SMALL_BYTES = "spark.deskmart.smallInputBytes"
-DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
+from deskmart.operators.sizes import is_small
 
 SAMPLE_FRACTION = 0.01
 # A hot key is cut until each piece is at most a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files and checkpoints that ``rows`` reads. No Spark job is run.
-
-    Spark's own estimate multiplies the sizes of joined inputs, so it calls even tiny joins large.
-    """
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = 0
-    for leaf in map(leaves.apply, range(leaves.size())):
-        if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
-            total += files.size_in_bytes(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
-        else:
-            total += int(leaf.stats().sizeInBytes())
-    return total
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` is made from so little data that any one task could hold all of it."""
-    return input_bytes(rows) <= int(rows.sparkSession.conf.get(SMALL_BYTES, str(DEFAULT_SMALL_BYTES)))
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that equal keys of different integer widths agree."""
-    return F.expr(f"xxhash64({', '.join(['0', *(f'string({key})' for key in keys)])})")
+    return F.xxhash64(F.lit(0), *(F.col(key).cast("string") for key in keys))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -49,6 +25,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     hot key holds more than one in ``slots`` rows, so there are fewer than ``slots`` of them whatever the
     data. They are collected because every user of the list must see the same one. None if there is none.
     """
+    if is_small(rows):
+        return None
     spark = rows.sparkSession
     slots = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(_key_hash(keys).alias("_key_hash")).count()

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.models.closes import close_volume
+from deskmart.models.closes import close_volume, daily_load
 from deskmart.models.desk import Desk
 from deskmart.models.requesters import resolve_requesters
 from deskmart.models.staging import STAGED_COLUMNS, staging_query
@@ -58,7 +58,8 @@ def build_all(desk: Desk, warehouse: Warehouse, label_map: DataFrame, run_date:
     label_map = store(layout.PARTNER_LABEL_MAP, label_map)
     requesters = store(layout.DIM_REQUESTERS, resolve_requesters(tickets, desk.addresses, partners))
     fact = store(layout.FCT_TICKETS, ticket_fact(tickets, Lookups(requesters, label_map, partners)))
-    store(layout.FCT_TICKET_VOLUME_BY_CLOSE, close_volume(views["stg_fund_closes"], fact, partners, run_date))
+    pressure = close_volume(views["stg_fund_closes"], daily_load(fact), partners, run_date)
+    store(layout.FCT_TICKET_VOLUME_BY_CLOSE, pressure)
 
     verdict = run_tests({**views, **{spec.name: rows for spec, rows in tables.items()}})
     results = warehouse.replace(layout.TEST_RESULTS, verdict.report())

@@ -4,16 +4,12 @@ Each refresh job first builds its table from the full export if the warehouse la
 on from what is stored. Without a ``warehouse_dir`` it runs from the start in a trial warehouse.
 """
 
-import dataclasses
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from deskmart.functions.dates import wall_clock
 from deskmart.models.closes import close_volume, daily_load
 from deskmart.models.desk import Desk
-from deskmart.models.requesters import address_book
 from deskmart.models.staging import stage
 from deskmart.models.tickets import attribute, ticket_fact
 from deskmart.plans import merges, refresh
@@ -97,7 +93,7 @@ def incremental_gap_audit(
     desk = Desk(spark, source_dir, warehouse_dir)
     loaded = fct_tickets_incremental(spark, source_dir, warehouse_dir)
     current = stage("tickets", current_tickets(desk.raw("tickets"), desk.raw("ticket_updates")))
-    rebuilt = attribute(current.where("NOT is_internal"), desk.lookups, senders_like=desk.staged("tickets"))
+    rebuilt = attribute(current.where("NOT is_internal"), desk.lookups, tickets_like=desk.staged("tickets"))
     return refresh.compare_facts(loaded, rebuilt)
 
 
@@ -119,26 +115,13 @@ def close_volume_refresh(
     return refresh.with_counts_changed(warehouse.publish(mart.spec), mart.read_as_built())
 
 
-def relink_after_signups(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    known_before: date = date(2025, 7, 1),
-) -> DataFrame:
-    """Correct old tickets in the stored fact once their senders have become investors, and list them.
-
-    If no fact is stored yet, it is built as it stood with the investors who signed up ``known_before``.
-    """
+def relink_after_signups(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
+    """Correct old tickets in the stored fact once their senders have become investors, and list them."""
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-
-    def as_it_stood() -> DataFrame:
-        signed_up = F.col("signed_up_at")
-        people = desk.people.where(signed_up.isNull() | (signed_up < wall_clock(known_before)))
-        lookups = dataclasses.replace(desk.lookups, addresses=address_book(people))
-        return ticket_fact(desk.staged("tickets"), lookups)
-
-    corrections = refresh.relink_tickets(warehouse.ensure(layout.FCT_TICKETS, as_it_stood), desk.lookups)
-    warehouse.publish(layout.FCT_TICKETS)
+    lookups = desk.lookups.for_reuse()
+    fact = warehouse.ensure(layout.FCT_TICKETS, lambda: ticket_fact(desk.staged("tickets"), lookups))
+    corrections = refresh.relink_tickets(fact, lookups)
+    warehouse.publish(fact.spec)
     return corrections
 
 

@@ -41,7 +41,7 @@ def load_after_updates(
     newest = checkpointed(stage("tickets", newest_versions(updates)))
     outdated = external_tickets(tickets).join(newest, "ticket_id", "left_semi")
     gained = daily_load(attribute(newest.where("NOT is_internal"), lookups))
-    lost = daily_load(attribute(outdated, lookups, senders_like=newest))
+    lost = daily_load(attribute(outdated, lookups, tickets_like=newest))
     negated = {column: -F.col(column) for column in lost.columns if column not in ("partner_id", "day")}
     return export_load.unionByName(gained).unionByName(lost.withColumns(negated))
 

@@ -22,5 +22,9 @@ def spec_names() -> list[str]:
 
 def spec_sql(name: str) -> str:
     """One statement as self-contained SQL."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expanded(_files()[name].read_text(encoding="utf-8"))
+
+
+def expanded(text: str) -> str:
+    """SQL with each ``$name`` replaced by that statement, as a subquery."""
     return re.sub(r"\$([a-z_]+)", lambda mention: f"(\n{spec_sql(mention[1])})", text)
