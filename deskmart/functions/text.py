@@ -41,6 +41,13 @@ def mailbox(address: str) -> Column:
     return F.substring_index(F.substring_index(address, "@", 1), "+", 1)
 
 
+def person_name(column: str) -> Column:
+    """A name as lower-case letters, first name first: both 'Lee,  Ann' and 'ANN LEE.' give 'ann lee'."""
+    first_name_first = F.regexp_replace(F.lower(column), r"\A([^,]*+),([^,]*+)\z", "$2 $1")
+    letters = F.regexp_replace(first_name_first, r"[^\p{L}\p{M}\s.]+", "")
+    return F.trim(F.regexp_replace(letters, r"[\s.]+", " "))
+
+
 def is_filled(column: str) -> Column:
     """A filter that keeps values that are neither null nor empty."""
     return F.col(column) != ""
@@ -55,3 +62,8 @@ def tag_list(column: str = "tags") -> Column:
 def words(column: str | Column) -> Column:
     """The lower-cased runs of letters of a whole text, in order; empty for null."""
     return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+
+
+def word_pairs(wording: str | Column) -> Column:
+    """Each two neighbouring words of a text whose words are separated by single spaces, in order."""
+    return F.regexp_extract_all(wording, F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"))

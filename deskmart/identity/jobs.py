@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.identity import addresses, labels
+from deskmart.identity import addresses, candidates, labels
 from deskmart.models.desk import Desk
 
 
@@ -79,6 +79,14 @@ def requester_alias_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return addresses.alias_groups(desk.staged("tickets"), desk.staged("investors"))
 
 
+def score_identity_candidates(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, places: int = 3
+) -> DataFrame:
+    """Rank the likely platform identities of each unknown requester from address, name, label and timing."""
+    desk = Desk(spark, source_dir, warehouse_dir)
+    return candidates.rank_candidates(desk.requesters, desk.fact, desk.people, places)
+
+
 def tickets_before_signup(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -1 +1 @@
-"""Forecasts and models of tickets, trained with Spark."""
+"""Forecasts, predictions and groupings that are learnt from past tickets, and how well they hold up."""

@@ -1,0 +1,119 @@
+"""Jobs that learn from past tickets. Each logs how well it did on what it was not shown."""
+
+import logging
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from deskmart.learning import scores, tagging, topics, triage
+from deskmart.learning.close_forecast import forecast_runups
+from deskmart.learning.daily_forecast import forecast_days, tickets_per_day
+from deskmart.learning.segments import segment_investors
+from deskmart.learning.staffing import Capacity, staffing_plan
+from deskmart.models.desk import Desk
+from deskmart.settings import DAILY_BACKTEST_START, RUN_DATE, TRAINING_CUTOFF
+from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
+from deskmart.storage.warehouse import Warehouse
+
+logger = logging.getLogger(__name__)
+
+
+def _with_errors_logged(predictions: DataFrame, model: str, unit: str) -> DataFrame:
+    predictions = checkpointed(predictions)
+    errors = scores.absolute_errors(predictions, f"actual_{unit}", f"predicted_{unit}", f"baseline_{unit}")
+    logger.info("%s, held out, in %s: %s", model, unit, errors)
+    return predictions
+
+
+def forecast_close_tickets(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    cutoff: date = TRAINING_CUTOFF,
+    run_date: date = RUN_DATE,
+) -> DataFrame:
+    """Forecast the tickets each close will bring before its run-up opens, with a backtest on past closes."""
+    desk = Desk(spark, source_dir, warehouse_dir)
+    forecast = forecast_runups(desk.staged("fund_closes"), desk.daily_load, cutoff)
+    final_count = F.when(F.col("scheduled_close_date") < F.lit(run_date), F.col("actual_tickets"))
+    return _with_errors_logged(forecast.withColumn("actual_tickets", final_count), "Close forecast", "tickets")
+
+
+def forecast_daily_tickets(
+    spark: SparkSession, source_dir: str, first_day: date = DAILY_BACKTEST_START, days: int = 91
+) -> DataFrame:
+    """Forecast the whole desk's daily tickets a quarter ahead from its history and the close calendar."""
+    desk = Desk(spark, source_dir)
+    forecast = forecast_days(tickets_per_day(desk.external_tickets), desk.staged("fund_closes"), first_day, days)
+    return _with_errors_logged(forecast, "Daily forecast", "tickets")
+
+
+def weekly_staffing_plan(
+    spark: SparkSession,
+    source_dir: str,
+    run_date: date = RUN_DATE,
+    weeks: int = 13,
+    routine_minutes: float = Capacity.routine_minutes,
+    high_priority_minutes: float = Capacity.high_priority_minutes,
+    agent_hours_per_week: float = Capacity.agent_hours_per_week,
+    weeks_to_clear_backlog: int = Capacity.weeks_to_clear_backlog,
+) -> DataFrame:
+    """Turn forecast tickets, the backlog and the close calendar into the agents needed in each coming week."""
+    desk = Desk(spark, source_dir)
+    capacity = Capacity(routine_minutes, high_priority_minutes, agent_hours_per_week, weeks_to_clear_backlog)
+    return staffing_plan(desk.external_tickets, desk.staged("fund_closes"), run_date, weeks, capacity)
+
+
+def predict_resolution_hours(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Predict how long each new ticket will take to resolve."""
+    predictions = triage.predict_hours(Desk(spark, source_dir, warehouse_dir).fact, cutoff)
+    return _with_errors_logged(predictions, "Resolution time", "hours").drop("baseline_hours")
+
+
+def predict_high_priority(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
+    """Score how likely each new ticket is to be high or urgent, for triage."""
+    desk = Desk(spark, source_dir, warehouse_dir)
+    predictions = checkpointed(triage.predict_urgency(desk.fact, desk.staged("fund_closes"), cutoff))
+    logger.info("Urgency, held out: %s", scores.separation(predictions, "is_high_priority", "probability"))
+    return predictions
+
+
+def suggest_tags(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+    """Suggest a topic tag from the subject line, so that untagged tickets count in topic reports."""
+    suggestions = checkpointed(tagging.suggest(Desk(spark, source_dir).external_tickets, cutoff))
+    logger.info("Tag suggestions, held out: %s", scores.hit_rate(suggestions, "hit"))
+    return suggestions
+
+
+def investor_segments(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    segments: int = 6,
+    top_tags: int = 10,
+    min_tickets: int = 3,
+) -> DataFrame:
+    """Cluster investors by the topics they struggle with, so that help can be aimed at groups."""
+    members, found = segment_investors(Desk(spark, source_dir, warehouse_dir).fact, segments, top_tags, min_tickets)
+    for segment in found:
+        profile = ", ".join(f"{tag} {share:.0%}" for tag, share in segment.profile.items())
+        logger.info("Segment %d, %d investors: %s", segment.number, segment.investors, profile)
+    return members
+
+
+def discover_subject_topics(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    min_tickets: int = 5,
+    one_in: int = 1000,
+) -> DataFrame:
+    """Discover recurring themes in subjects that no tag names, and store which tickets belong to each."""
+    themed = topics.ticket_themes(Desk(spark, source_dir).external_tickets, min_tickets, one_in)
+    return topics.theme_summary(Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKET_THEMES, themed))

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from deskmart.functions.measures import sums
@@ -22,6 +22,11 @@ class DayRange(NamedTuple):
     last: int
 
 
+def every_day(spark: SparkSession, first_day: date, days: int) -> DataFrame:
+    """One row for each ``day`` of a span of the calendar."""
+    return spark.range(days, numPartitions=1).select(F.date_add(F.lit(first_day), F.expr("int(id)")).alias("day"))
+
+
 def days_around(by: Sequence[str], first: int, last: int) -> WindowSpec:
     """A window over the rows of a group whose ``day`` is ``first`` to ``last`` days after this row's."""
     return Window.partitionBy(*by).orderBy(F.unix_date("day")).rangeBetween(first, last)

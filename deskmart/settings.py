@@ -36,3 +36,5 @@ FRESHNESS_CHECK_TIME = datetime(2026, 2, 12, 12)
 
 # Models learn from what happened before this day and are scored on what came after.
 TRAINING_CUTOFF = date(2025, 7, 1)
+# The daily forecast is tried on the last quarter before the full export.
+DAILY_BACKTEST_START = date(2025, 10, 1)

@@ -61,6 +61,12 @@ FCT_TICKET_TAGS = TableSpec(
     partner_id string""",
     key=("ticket_id", "tag"),
 )
+FCT_TICKET_THEMES = TableSpec(
+    "marts",
+    "fct_ticket_themes",
+    "ticket_id bigint, key_words string, created_at timestamp_ntz, tags string",
+    key=("ticket_id", "key_words"),
+)
 FCT_INVESTOR_SUPPORT_SUMMARY = TableSpec(
     "marts",
     "fct_investor_support_summary",
