@@ -1,6 +1,6 @@
 """Spreadsheet serials: dates written as days since 1899-12-30, with the time of day as the fraction.
 
-Serials are read as decimals, so that halves round the same way at every magnitude.
+Serials never pass through floating point, so halves round the same way at every magnitude.
 """
 
 from pyspark.sql import Column
@@ -15,20 +15,23 @@ SECONDS_PER_DAY = 86400
 
 
 def _well_formed_sql(column: str) -> str:
-    return rf"{column} RLIKE r'^ *[0-9]+([.][0-9]+)? *\z'"
+    return rf"{column} RLIKE r'\A *+[0-9]++(?:[.][0-9]++)?+ *+\z'"
 
 
-def _value_sql(column: str) -> str:
-    return f"try_cast({column} AS DECIMAL(32, 25))"
+def _whole_days_sql(column: str) -> str:
+    return f"try_cast(substring_index({column}, '.', 1) AS INT)"
 
 
 def _readable_sql(column: str) -> str:
-    return f"{_well_formed_sql(column)} AND {_value_sql(column)} BETWEEN {FIRST_SERIAL} AND {LAST_SERIAL}"
+    before_the_last = f"{_whole_days_sql(column)} BETWEEN {FIRST_SERIAL} AND {LAST_SERIAL - 1}"
+    exactly_the_last = rf"{column} RLIKE r'\A *0*{LAST_SERIAL}([.]0+)? *\z'"
+    return f"{_well_formed_sql(column)} AND ({before_the_last} OR {exactly_the_last})"
 
 
 def serial_date_sql(column: str) -> str:
     """The nearest date, noon rounding up; null for a null, blank or unreadable serial."""
-    days = f"int(round({_value_sql(column)}))"
+    from_noon = f"contains({column}, '.') AND substring_index({column}, '.', -1) >= '5'"
+    days = f"{_whole_days_sql(column)} + int({from_noon})"
     return f"date_add(DATE '{EPOCH}', CASE WHEN {_readable_sql(column)} THEN {days} END)"
 
 
@@ -39,7 +42,7 @@ def serial_midnight_sql(column: str) -> str:
 
 def serial_timestamp_sql(column: str) -> str:
     """The date and time of day to the nearest second, as a timestamp without zone."""
-    seconds = f"bigint(round({_value_sql(column)} * {SECONDS_PER_DAY}))"
+    seconds = f"bigint(round(try_cast({column} AS DECIMAL(32, 25)) * {SECONDS_PER_DAY}))"
     readable_seconds = f"CASE WHEN {_readable_sql(column)} THEN {seconds} END"
     return f"TIMESTAMP_NTZ '{EPOCH}' + INTERVAL '1' SECOND * {readable_seconds}"
 

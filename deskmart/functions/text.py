@@ -21,19 +21,15 @@ def folded(column: str) -> Column:
     return F.expr(folded_sql(column))
 
 
-def domain_sql(address: str) -> str:
-    """The text after the last '@', or null if there is none."""
-    return f"CASE WHEN contains({address}, '@') THEN substring_index({address}, '@', -1) END"
-
-
 def domain(address: str) -> Column:
     """The text after the last '@', or null if there is none."""
-    return F.expr(domain_sql(address))
+    return F.when(F.col(address).contains("@"), F.substring_index(address, "@", -1))
 
 
 def at_domain_sql(address: str, domains: Iterable[str]) -> str:
     """Whether the address is at exactly one of the domains; false, not null, without an address."""
-    return f"coalesce({domain_sql(address)} IN ({literals_sql(domains)}), false)"
+    endings = " OR ".join(f"endswith({address}, {literals_sql(['@' + name])})" for name in domains)
+    return f"coalesce({endings}, false)"
 
 
 def mailbox(address: str) -> Column:
@@ -55,8 +51,9 @@ def is_filled(column: str) -> Column:
 
 def tag_list(column: str = "tags") -> Column:
     """The distinct, folded, non-empty pieces of a comma-separated string; empty for null."""
-    compact = f"regexp_replace(coalesce({folded_sql(column)}, ''), ' *, *', ',')"
-    return F.expr(f"array_distinct(array_remove(split({compact}, ','), ''))")
+    # Few lists hold a space, and only those need the regular expression.
+    compact = f"if(contains({column}, ' '), regexp_replace(trim({column}), ' *+, *+', ','), coalesce({column}, ''))"
+    return F.expr(f"array_distinct(array_remove(split(lower({compact}), ','), ''))")
 
 
 def words(column: str | Column) -> Column:

@@ -1,6 +1,6 @@
 """Who is behind an address. The desk and the platform share no key, so the address is the only bridge."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.text import at_domain_sql
@@ -40,13 +40,13 @@ def address_book(people: DataFrame) -> DataFrame:
     return best_row(with_address, ["requester_email"], [F.asc_nulls_last("investor_id"), "rm_id"])
 
 
-def requester_type() -> Column:
+def requester_type(spark: SparkSession) -> Column:
     """The type found in the address book, or else the one that the address's domain suggests."""
     return F.expr(
         f"""CASE
             WHEN requester_type IS NOT NULL THEN requester_type
-            WHEN {at_domain_sql("requester_email", STAFF_DOMAINS)} THEN 'internal'
-            WHEN {at_domain_sql("requester_email", PERSONAL_DOMAINS)} THEN 'unknown_personal'
+            WHEN {at_domain_sql("requester_email", STAFF_DOMAINS.of(spark))} THEN 'internal'
+            WHEN {at_domain_sql("requester_email", PERSONAL_DOMAINS.of(spark))} THEN 'unknown_personal'
             ELSE 'unknown_business'
         END"""
     )
@@ -61,4 +61,4 @@ def resolve_requesters(tickets: DataFrame, addresses: DataFrame, partners: DataF
     senders = tickets.groupBy("requester_email").agg(F.expr(newest_name).alias("requester_name"))
     identified = senders.join(addresses, "requester_email", "left")
     named = lookup_join(identified, partners, ["partner_id"], spread_by=["requester_email"])
-    return named.withColumn("requester_type", requester_type()).selectExpr(*DIM_REQUESTERS.columns)
+    return named.withColumn("requester_type", requester_type(named.sparkSession)).selectExpr(*DIM_REQUESTERS.columns)

@@ -3,7 +3,7 @@
 The projections are SQL text, so that one definition serves batch DataFrames, streams and catalog views.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.functions.serials import serial_date_sql, serial_midnight_sql
 from deskmart.functions.text import at_domain_sql, folded_sql, literals_sql
@@ -24,7 +24,7 @@ def _midnight(column: str) -> str:
 
 _DAYS_TO_RESOLVE = f"datediff({serial_date_sql('resolved_at')}, {serial_date_sql('created_at')})"
 
-STAGED_COLUMNS = {
+_CLEANED_COLUMNS = {
     "tickets": (
         "ticket_id",
         _folded("requester_email"),
@@ -38,7 +38,6 @@ STAGED_COLUMNS = {
         f"nullif({folded_sql('partner_label')}, '') AS partner_label_raw",
         f"24L * {_DAYS_TO_RESOLVE} AS resolution_time_hours",
         f"coalesce({folded_sql('status')} IN ({literals_sql(RESOLVED_STATUSES)}), false) AS is_resolved",
-        f"{at_domain_sql(folded_sql('requester_email'), STAFF_DOMAINS)} AS is_internal",
     ),
     "partners": (
         "partner_id",
@@ -80,13 +79,21 @@ STAGED_COLUMNS = {
         "total_committed_aum AS total_committed_aum_gbp",
     ),
 }
+STAGED_SOURCES = tuple(_CLEANED_COLUMNS)
+
+
+def _staged_columns(spark: SparkSession, source: str) -> tuple[str, ...]:
+    if source != "tickets":
+        return _CLEANED_COLUMNS[source]
+    is_internal = at_domain_sql(folded_sql("requester_email"), STAFF_DOMAINS.of(spark))
+    return (*_CLEANED_COLUMNS[source], f"{is_internal} AS is_internal")
 
 
 def stage(source: str, raw: DataFrame, *extra_columns: str) -> DataFrame:
     """Clean the rows of a raw source. ``extra_columns`` are further SQL expressions over the raw row."""
-    return raw.selectExpr(*STAGED_COLUMNS[source], *extra_columns)
+    return raw.selectExpr(*_staged_columns(raw.sparkSession, source), *extra_columns)
 
 
-def staging_query(source: str, raw_table: str) -> str:
+def staging_query(spark: SparkSession, source: str, raw_table: str) -> str:
     """The same cleaning as a query over a catalog table."""
-    return f"SELECT {', '.join(STAGED_COLUMNS[source])} FROM {raw_table}"
+    return f"SELECT {', '.join(_staged_columns(spark, source))} FROM {raw_table}"

@@ -101,7 +101,7 @@ def _completed(identified: DataFrame, lookups: Lookups, tickets_like: DataFrame)
     rows = rows.withColumn("partner_id", F.expr("coalesce(email_partner_id, label_partner_id)"))
     rows = lookup_join(rows, lookups.partners, ["partner_id"], spread_by=["ticket_id"])
     derived = {
-        "requester_type": F.when(F.expr("requester_email IS NOT NULL"), requester_type()),
+        "requester_type": F.when(F.expr("requester_email IS NOT NULL"), requester_type(rows.sparkSession)),
         "partner_name": F.expr("if(email_partner_id IS NULL, canonical_partner_name, partner_name)"),
         "partner_resolution_source": F.expr(
             """CASE

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from deskmart.models.closes import close_volume, daily_load
 from deskmart.models.desk import Desk
 from deskmart.models.requesters import resolve_requesters
-from deskmart.models.staging import STAGED_COLUMNS, staging_query
+from deskmart.models.staging import STAGED_SOURCES, staging_query
 from deskmart.models.tickets import Lookups, ticket_fact
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.source_checks import SERIAL_COLUMNS, check_serials, unreadable_serials
@@ -25,7 +25,7 @@ def publish_staging_views(desk: Desk, warehouse: Warehouse, *sources: str) -> di
     for source in sources:
         path = source_path(desk.source_dir, source)
         raw_table = warehouse.register_files("raw", source, SCHEMAS[source], path)
-        view = warehouse.register_view("staging", f"stg_{source}", staging_query(source, raw_table))
+        view = warehouse.register_view("staging", f"stg_{source}", staging_query(desk.spark, source, raw_table))
         views[f"stg_{source}"] = desk.spark.table(view)
     with_serials = {source: desk.raw(source) for source in sources if source in SERIAL_COLUMNS}
     if with_serials:
@@ -46,7 +46,7 @@ def build_all(desk: Desk, warehouse: Warehouse, label_map: DataFrame, run_date:
     Each mart is made from the stored ones before it and becomes visible only when whole, so a stopped
     build is simply started again. Failed tests are reported and stored; they do not stop the build.
     """
-    views = publish_staging_views(desk, warehouse, *STAGED_COLUMNS)
+    views = publish_staging_views(desk, warehouse, *STAGED_SOURCES)
     tickets, partners = views["stg_tickets"], views["stg_partners"]
 
     tables = {}

@@ -129,8 +129,17 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Fold the collected changes of every table into a new full copy, which makes reading it cheaper."""
     warehouse = Warehouse(spark, warehouse_dir)
     summary = []
-    for spec in layout.INCREMENTAL_TABLES:
+    for spec in layout.ALL_TABLES:
         if folded := warehouse.table(spec).compact():
             warehouse.publish(spec)
             summary.append((spec.namespace, spec.name, folded))
     return spark.createDataFrame(summary, "namespace string, table_name string, commits_folded int")
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
+    """Run an analyst's SQL over the stored tables, such as ``marts.fct_tickets``, without a metastore."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    for spec in layout.ALL_TABLES:
+        if warehouse.table(spec).exists():
+            warehouse.publish(spec)
+    return spark.sql(sql)

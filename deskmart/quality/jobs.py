@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.desk import Desk
-from deskmart.models.staging import STAGED_COLUMNS
+from deskmart.models.staging import STAGED_SOURCES
 from deskmart.quality import audits, column_tests, source_checks
 from deskmart.settings import FRESHNESS_CHECK_TIME
 from deskmart.storage import layout
@@ -19,7 +19,7 @@ def run_declared_tests(
     """Run all declared column tests on the staging models, the label lookup and the marts."""
     desk = Desk(spark, source_dir, warehouse_dir)
     models = {
-        **desk.staging_models(*STAGED_COLUMNS),
+        **desk.staging_models(*STAGED_SOURCES),
         "partner_label_map": desk.label_map,
         "dim_requesters": desk.requesters,
         "fct_tickets": desk.fact,
@@ -60,7 +60,7 @@ def bad_serial_dates(
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the staged key values that occur more than once and would multiply rows in a join."""
-    return column_tests.repeated_values(Desk(spark, source_dir).staging_models(*STAGED_COLUMNS))
+    return column_tests.repeated_values(Desk(spark, source_dir).staging_models(*STAGED_SOURCES))
 
 
 def orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def join_grain_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every raw source column for nulls, blanks, distinct values and spelling noise."""
     desk = Desk(spark, source_dir)
-    return source_checks.column_profile({source: desk.raw(source) for source in STAGED_COLUMNS})
+    return source_checks.column_profile({source: desk.raw(source) for source in STAGED_SOURCES})
 
 
 def ticket_state_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,15 +1,28 @@
 """Business rules and default dates that more than one job depends on."""
 
 from datetime import date, datetime
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class DomainList(NamedTuple):
+    """Mail domains that a deployment can replace with a comma-separated session setting."""
+
+    setting: str
+    default: tuple[str, ...]
+
+    def of(self, spark: SparkSession) -> tuple[str, ...]:
+        """The domains in force in a session."""
+        configured = spark.conf.get(self.setting, None)
+        return tuple(domain.strip().lower() for domain in configured.split(",")) if configured else self.default
+
 
 # Mail domains of the platform's own staff, and of personal mail providers.
-STAFF_DOMAINS = ("corp.example", "corp-uk.example")
-PERSONAL_DOMAINS = (
-    "mailbox.example",
-    "postal.example",
-    "inbox.example",
-    "letters.example",
-    "webmail.example",
+STAFF_DOMAINS = DomainList("spark.deskmart.staffDomains", ("corp.example", "corp-uk.example"))
+PERSONAL_DOMAINS = DomainList(
+    "spark.deskmart.personalDomains",
+    ("mailbox.example", "postal.example", "inbox.example", "letters.example", "webmail.example"),
 )
 
 # The documented values of each coded column.

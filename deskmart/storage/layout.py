@@ -142,21 +142,4 @@ STATUS_VERSIONS = TableSpec(
 )
 REQUESTER_RUNS = TableSpec("state", "requester_runs", _RUN_OF_TICKETS, key=("requester_email", "first_day"))
 
-# The tables that collect merges or appends, and so need compacting now and then.
-INCREMENTAL_TABLES = (
-    CURRENT_TICKETS,
-    CSV_TICKETS,
-    DIM_REQUESTERS,
-    FCT_TICKETS,
-    LIVE_TICKETS,
-    LIVE_DAILY_COUNTS,
-    LIVE_CLOSE_PRESSURE,
-    LIVE_STATUS_CHANGES,
-    LIVE_BURSTS,
-    REJECTED_CSV_LINES,
-    FACT_VERSIONS,
-    TICKET_SENDERS,
-    OPEN_TICKETS,
-    STATUS_VERSIONS,
-    REQUESTER_RUNS,
-)
+ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

@@ -105,6 +105,8 @@ class Table:
     def overlay_sql(self, changes: list[Commit]) -> str:
         """A query for the current rows over the placeholders ``{full_copy}`` and ``{changes}``."""
         columns = ", ".join(self.spec.columns)
+        if not changes:
+            return f"SELECT {columns} FROM {{full_copy}}"
         if all(commit.action == "append" for commit in changes):
             return f"SELECT {columns} FROM {{full_copy}} UNION ALL SELECT {columns} FROM {{changes}}"
         key = ", ".join(self.spec.key)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.functions.text import literals_sql
 from deskmart.storage import files
 from deskmart.storage.scratch import new_scratch_folder
-from deskmart.storage.tables import Table, TableSpec
+from deskmart.storage.tables import Commit, Table, TableSpec
 
 
 class Warehouse:
@@ -42,24 +42,27 @@ class Warehouse:
     def publish(self, spec: TableSpec) -> DataFrame:
         """Point ``<namespace>.<name>`` at the table's current rows and return them.
 
-        It is a plain catalog table, or a view that overlays the changes while some await compaction.
+        The name is a view while changes await compaction, and also for a partitioned table, whose columns
+        the catalog would otherwise reorder.
         """
         table = self.table(spec)
         full_copy, changes = table.current_commits()
-        if not changes and full_copy:
-            self.register_files(spec.namespace, spec.name, spec.ddl, full_copy.folder, spec.partition_by)
-        elif changes:
-            names = ",".join(commit.folder.rsplit("/", 1)[1] for commit in changes)
-            changed = f"parquet.`{table.path}/{{{names}}}`"
-            stored = f"(SELECT * FROM {changed} WHERE false)"
-            if full_copy:
-                stored = self.register_files(
-                    spec.namespace, f"{spec.name}_full_copy", spec.ddl, full_copy.folder, spec.partition_by
-                )
-            query = table.overlay_sql(changes).format(full_copy=stored, changes=changed)
-            self.register_view(spec.namespace, spec.name, query)
+        if changes or (full_copy and spec.partition_by):
+            self.register_view(spec.namespace, spec.name, self._current_rows_sql(table, full_copy, changes))
+        elif full_copy:
+            self.register_files(spec.namespace, spec.name, spec.ddl, full_copy.folder)
         return table.read()
 
+    def _current_rows_sql(self, table: Table, full_copy: Commit | None, changes: list[Commit]) -> str:
+        spec = table.spec
+        folders = ",".join(commit.folder.rsplit("/", 1)[1] for commit in changes)
+        changed = f"parquet.`{table.path}/{{{folders}}}`"
+        stored = f"(SELECT * FROM {changed} WHERE false)"
+        if full_copy:
+            name = f"{spec.name}_full_copy"
+            stored = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, spec.partition_by)
+        return table.overlay_sql(changes).format(full_copy=stored, changes=changed)
+
     def register_files(
         self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()
     ) -> str:

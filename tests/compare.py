@@ -2,6 +2,7 @@
 
 import math
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -21,6 +22,11 @@ def run_sql(query: str, source_dir: str) -> pa.Table:
         return connection.sql(query).to_arrow_table()
 
 
+def spec_rows(name: str, source_dir: str) -> list[SimpleNamespace]:
+    """The rows of a named SQL statement, with their columns as attributes."""
+    return [SimpleNamespace(**row) for row in run_sql(spec_sql(name), source_dir).to_pylist()]
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> str:
         return repr([round(value, 6) + 0.0 if isinstance(value, float) else value for value in row])
