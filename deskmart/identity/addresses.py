@@ -1,4 +1,4 @@
-"""Why addresses fail to match: foreign domains, typing slips, second mailboxes and late sign-ups."""
+"""Why addresses fail to match: foreign domains, shared accounts, typing slips, second mailboxes and late sign-ups."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +41,31 @@ def business_domains(fact: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def contested(accounts: DataFrame, tickets: DataFrame) -> DataFrame:
+    """The addresses of several platform accounts, the account that gets their staged ``tickets``, and how many."""
+    # 'investor' sorts before 'relationship_manager', which is also the order of precedence.
+    owner = F.min(F.struct("platform_role", "platform_id"))
+    shared = (
+        accounts.where("platform_email IS NOT NULL")
+        .groupBy("platform_email")
+        .agg(
+            F.expr("count_if(platform_role = 'investor') AS investor_accounts"),
+            F.expr("count_if(platform_role != 'investor') AS manager_accounts"),
+            owner["platform_role"].alias("owner_role"),
+            owner["platform_id"].alias("owner_id"),
+        )
+        .where("investor_accounts + manager_accounts > 1")
+    )
+    sent = tickets.groupBy(F.col("requester_email").alias("platform_email")).agg(F.count("*").alias("ticket_count"))
+    return shared.join(sent, "platform_email", "left").fillna(0, ["ticket_count"])
+
+
 def near_misses(requesters: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each unknown address with every platform account whose address is exactly one edit away."""
     unknown = unknown_senders(requesters).select("requester_email")
     pairs = one_edit_pairs(unknown, accounts.select("platform_email"))
-    return pairs.join(accounts, "platform_email").select("requester_email", *accounts.columns)
+    matched = lookup_join(accounts, checkpointed(pairs), ["platform_email"], spread_by=["platform_id"], how="inner")
+    return matched.select("requester_email", *accounts.columns)
 
 
 def alias_groups(tickets: DataFrame, investors: DataFrame) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.identity import addresses, candidates, labels
 from deskmart.models.desk import Desk
 
+_IS_LABELLED = "partner_label_raw IS NOT NULL"
+
 
 def _accounts(desk: Desk) -> DataFrame:
     return addresses.platform_accounts(desk.staged("investors"), desk.staged("relationship_managers"))
 
 
-def partner_label_variants(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def partner_label_variants(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Profile all hand-typed partner labels and show which of them the lookup covers."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return labels.label_variants(desk.raw("tickets"), desk.label_map)
@@ -41,32 +41,32 @@ def vote_label_partners(
 ) -> DataFrame:
     """Propose lookup entries for unmapped labels from the address-matched tickets that carry them."""
     desk = Desk(spark, source_dir, warehouse_dir)
-    return labels.voted_suggestions(desk.fact, desk.label_map, min_votes, min_percent)
+    return labels.voted_suggestions(desk.fact_where(_IS_LABELLED), desk.label_map, min_votes, min_percent)
 
 
-def label_email_disagreement(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def label_email_disagreement(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Measure how far typed labels can be trusted, by comparing them with the partner found by address."""
     desk = Desk(spark, source_dir, warehouse_dir)
-    return labels.label_agreement(desk.fact, desk.label_map)
+    return labels.label_agreement(desk.fact_where(_IS_LABELLED), desk.label_map)
 
 
-def partner_attribution_by_month(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def partner_attribution_by_month(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Track how many tickets get their partner by address, by label or not at all."""
     return labels.attribution_by_month(Desk(spark, source_dir, warehouse_dir).fact)
 
 
-def unknown_business_domains(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def unknown_business_domains(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Group unmatched business addresses by domain, so that support can investigate them."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return addresses.business_domains(desk.fact, _accounts(desk))
 
 
+def contested_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the addresses that several accounts share, where a tie rule decides who gets the tickets."""
+    desk = Desk(spark, source_dir)
+    return addresses.contested(_accounts(desk), desk.external_tickets)
+
+
 def near_miss_emails(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the unknown requesters whose address is one typing slip from a platform address."""
     desk = Desk(spark, source_dir, warehouse_dir)
@@ -87,9 +87,7 @@ def score_identity_candidates(
     return candidates.rank_candidates(desk.requesters, desk.fact, desk.people, places)
 
 
-def tickets_before_signup(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def tickets_before_signup(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Find the investors who raised tickets before their account existed and could be matched."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return addresses.early_contacts(desk.fact, desk.staged("investors"))

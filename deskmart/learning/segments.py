@@ -38,7 +38,7 @@ def segment_investors(
     by_size = sorted(clusters.collect(), key=lambda cluster: (-cluster.investors, cluster.mean))
     number = F.array_position(F.lit([cluster.cluster for cluster in by_size]).cast("array<int>"), F.col("cluster")) - 1
     means = F.lit([cluster.mean for cluster in by_size]).cast("array<array<double>>")
-    squares = F.zip_with("profile", means[F.col("segment")], lambda own, usual: (own - usual) ** 2)
+    squares = F.zip_with("profile", F.get(means, "segment"), lambda own, usual: (own - usual) ** 2)
     members = clustered.withColumn("segment", number.cast("int")).select(
         "investor_id",
         "ticket_count",

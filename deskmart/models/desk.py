@@ -1,15 +1,17 @@
 """The models of one source folder, wired together."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskmart.functions.dates import wall_clock
 from deskmart.models.closes import close_volume, daily_load, with_days_until_close
 from deskmart.models.requesters import address_book, platform_people, resolve_requesters
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, external_tickets, ticket_fact
-from deskmart.settings import RUN_DATE
+from deskmart.settings import RUN_DATE, RUNUP_DAYS
 from deskmart.sources.raw import read_source
 from deskmart.storage import layout
 from deskmart.storage.tables import TableSpec
@@ -77,8 +79,23 @@ class Desk:
     @cached_property
     def fact(self) -> DataFrame:
         """The mart ``fct_tickets``."""
+        return self.fact_where(F.lit(True))
+
+    def fact_where(self, condition: Column | str) -> DataFrame:
+        """The fact rows that meet a condition on the ticket's own columns.
+
+        Spark cannot move a filter below the removal of copies, so this applies it before any shuffle.
+        """
         stored = self._stored(layout.FCT_TICKETS)
-        return ticket_fact(self.staged("tickets"), self.lookups) if stored is None else stored
+        if stored is not None:
+            return stored.where(condition)
+        return ticket_fact(self.staged("tickets").where(condition), self.lookups)
+
+    def fact_between(self, first_day: date, end: date) -> DataFrame:
+        """The fact rows created from ``first_day`` until before ``end``. A stored fact skips other months."""
+        created = F.col("created_at")
+        rows = self.fact_where((created >= wall_clock(first_day)) & (created < wall_clock(end)))
+        return rows.where(F.col("ticket_month").between(wall_clock(first_day.replace(day=1)), wall_clock(end)))
 
     @cached_property
     def daily_load(self) -> DataFrame:
@@ -92,6 +109,15 @@ class Desk:
             return with_days_until_close(stored, run_date)
         return close_volume(self.staged("fund_closes"), self.daily_load, self.staged("partners"), run_date)
 
+    def close_volume_ahead(self, run_date: date, days: int) -> DataFrame:
+        """The ``close_volume`` of the closes due within ``days``, which needs only the tickets of their run-ups."""
+        last_day = run_date + timedelta(days=days)
+        is_due = F.col("scheduled_close_date").between(run_date, last_day)
+        if self._stored(layout.FCT_TICKET_VOLUME_BY_CLOSE) is not None:
+            return self.close_volume(run_date).where(is_due)
+        daily = daily_load(self.fact_between(run_date - timedelta(days=RUNUP_DAYS), last_day))
+        return close_volume(self.staged("fund_closes").where(is_due), daily, self.staged("partners"), run_date)
+
     def _stored(self, spec: TableSpec) -> DataFrame | None:
         if self._warehouse is None or not self._warehouse.table(spec).exists():
             return None

@@ -34,9 +34,7 @@ def stg_partners(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return _staging_view(spark, source_dir, warehouse_dir, "partners")
 
 
-def stg_relationship_managers(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def stg_relationship_managers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the cleaned relationship managers, with addresses that can be matched to tickets."""
     return _staging_view(spark, source_dir, warehouse_dir, "relationship_managers")
 
@@ -88,9 +86,7 @@ def fct_ticket_tags(spark: SparkSession, source_dir: str, warehouse_dir: str | N
     return Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKET_TAGS, rows)
 
 
-def fct_investor_support_summary(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def fct_investor_support_summary(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Summarise each investor's support history, also for those who never wrote."""
     desk = Desk(spark, source_dir, warehouse_dir)
     rows = support_summary(desk.staged("investors"), desk.fact)

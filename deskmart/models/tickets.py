@@ -1,5 +1,6 @@
 """The ticket fact and the other models at, or just below, the grain of a ticket."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -66,10 +67,11 @@ def ticket_fact(tickets: DataFrame, lookups: Lookups) -> DataFrame:
 def attribute(tickets: DataFrame, lookups: Lookups, tickets_like: DataFrame | None = None) -> DataFrame:
     """Turn staged tickets that are known to be external and distinct into fact rows, one for one.
 
+    Only the number, address, creation date and label are needed; other ``OWN_COLUMNS`` are kept if present.
     ``tickets_like`` is a cheaper DataFrame in which to look for addresses and labels with very many tickets.
     """
     tickets_like = tickets if tickets_like is None else tickets_like
-    own = tickets.selectExpr(*OWN_COLUMNS)
+    own = _those_of(tickets, OWN_COLUMNS)
     identified = lookup_join(own, _identities(lookups), ["requester_email"], ["ticket_id"], keys_like=tickets_like)
     return _completed(identified, lookups, tickets_like)
 
@@ -115,7 +117,11 @@ def _completed(identified: DataFrame, lookups: Lookups, tickets_like: DataFrame)
         "ticket_day_of_week": dates.weekday_of("created_at"),
         "ticket_hour_of_day": F.hour("created_at"),
     }
-    return rows.withColumns(derived).selectExpr(*FCT_TICKETS.columns)
+    return _those_of(rows.withColumns(derived), FCT_TICKETS.columns)
+
+
+def _those_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(column for column in columns if column in rows.columns))
 
 
 def ticket_tags(fact: DataFrame) -> DataFrame:

@@ -32,9 +32,7 @@ def days_around(by: Sequence[str], first: int, last: int) -> WindowSpec:
     return Window.partitionBy(*by).orderBy(F.unix_date("day")).rangeBetween(first, last)
 
 
-def totals_around(
-    anchors: DataFrame, daily: DataFrame, by: Sequence[str], ranges: Mapping[str, DayRange]
-) -> DataFrame:
+def totals_around(anchors: DataFrame, daily: DataFrame, by: Sequence[str], ranges: Mapping[str, DayRange]) -> DataFrame:
     """For each distinct dated (``by``, day) of ``anchors``, the totals of ``daily`` over nearby days.
 
     ``ranges`` names the output columns. A total over no rows is 0.
@@ -78,9 +76,7 @@ def fill_gaps(
     )
 
 
-def number_runs(
-    spans: DataFrame, by: Sequence[str], max_gap: int, first: str = "day", last: str = "day"
-) -> DataFrame:
+def number_runs(spans: DataFrame, by: Sequence[str], max_gap: int, first: str = "day", last: str = "day") -> DataFrame:
     """Add ``run``, which is equal for the spans of a group that are chained at most ``max_gap`` days apart.
 
     A span runs from its ``first`` to its ``last`` day; spans may overlap or contain one another.

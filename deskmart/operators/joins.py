@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.operators.sizes import can_broadcast, is_small
-from deskmart.operators.skew import find_hot_keys, with_pieces
+from deskmart.operators.skew import find_hot_keys, find_hot_keys_of_each, with_pieces
+from deskmart.storage.sizes import can_broadcast, is_small
 
 
 def lookup_join(
@@ -17,10 +17,11 @@ def lookup_join(
     how: str = "left",
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has at most one row per key.
+    """Join ``rows`` to a ``lookup`` that has one row per key, or at most a few.
 
-    A lookup found to be small is broadcast. Otherwise both sides are shuffled, with the hot keys of
-    ``rows``, null among them, salted; only the lookup rows of those keys are copied.
+    A lookup found to be small is broadcast. If only ``rows`` is small, as a batch of changes may be, its keys
+    are broadcast to narrow the lookup down. Otherwise both sides are shuffled, with the hot keys of ``rows``,
+    null among them, salted; only the lookup rows of those keys are copied.
 
     Args:
         spread_by: columns that differ between the rows of one key. The salt is their hash rather than a
@@ -30,6 +31,9 @@ def lookup_join(
     """
     if can_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
+    if can_broadcast(rows):
+        wanted = lookup.join(F.broadcast(rows.select(*on).distinct()), list(on), "left_semi")
+        return rows.join(wanted, list(on), how)
     hot_keys = find_hot_keys(rows if keys_like is None else keys_like, on)
     rows, lookup, keys = _salted(rows, lookup, on, spread_by, hot_keys)
     return rows.join(lookup, keys, how).drop("_salt")
@@ -41,9 +45,12 @@ def distinct_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str],
     Copies have the same key and salt, so the join's shuffle brings them together and saves them a shuffle
     of their own. A row with too many copies for one task is thinned out before that.
     """
-    if can_broadcast(lookup) or is_small(rows) or find_hot_keys(rows, [row_id]) is not None:
-        return lookup_join(rows.dropDuplicates([row_id]), lookup, on, [row_id], keys_like=rows)
-    rows, lookup, keys = _salted(rows, lookup, on, [row_id], find_hot_keys(rows, on))
+    if can_broadcast(lookup) or is_small(rows):
+        return lookup_join(rows.dropDuplicates([row_id]), lookup, on, [row_id])
+    hot_keys, much_copied = find_hot_keys_of_each(rows, [on, [row_id]])
+    if much_copied is not None:
+        rows = rows.dropDuplicates([row_id])
+    rows, lookup, keys = _salted(rows, lookup, on, [row_id], hot_keys)
     once = rows.repartition(*keys).dropDuplicates([*keys, row_id])
     return once.join(lookup, keys, "left").drop("_salt")
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.measures import sums
-from deskmart.operators.sizes import is_small
 from deskmart.operators.skew import find_hot_keys, with_pieces
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import is_small
 
 
 def top_rows(

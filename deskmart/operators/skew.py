@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
+from pyarrow.compute import field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.measures import grand_total
-from deskmart.operators.sizes import is_small
+from deskmart.storage.sizes import is_small, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 # A hot key is cut until each piece is at most a quarter of an average shuffle partition.
@@ -21,18 +22,28 @@ def _key_hash(keys: Sequence[str]) -> Column:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys too frequent for one task, as ``_key_hash`` and the ``_pieces`` to cut each into.
 
-    Frequencies are estimated from a sample; they steer only where rows go, never what is returned. Each
-    hot key holds more than one in ``slots`` rows, so there are fewer than ``slots`` of them whatever the
-    data. They are collected because every user of the list must see the same one. None if there is none.
+    Frequencies are estimated from a sample; they steer only where rows go, never what is returned. None if
+    no key is hot.
+    """
+    return find_hot_keys_of_each(rows, [keys])[0]
+
+
+def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
+    """``find_hot_keys`` for several sets of key columns in one pass.
+
+    Each hot key holds more than one in ``slots`` rows, so a set has fewer than ``slots`` of them whatever
+    the data. They are collected because both sides of a join must see the same list.
     """
     if is_small(rows):
-        return None
+        return [None] * len(key_sets)
     spark = rows.sparkSession
-    slots = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).groupBy(_key_hash(keys).alias("_key_hash")).count()
-    pieces = F.ceil(F.col("count") * slots / grand_total(counts, "count"))
-    hot = counts.select("_key_hash", pieces.alias("_pieces")).where("_pieces > 1").toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None
+    slots = PIECES_PER_PARTITION * shuffle_partitions(spark)
+    hashes = F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "_key_hash")
+    counts = rows.sample(SAMPLE_FRACTION, seed=0).select(hashes).groupBy("key_set", "_key_hash").count()
+    sampled_rows = grand_total(counts, "count") / len(key_sets)
+    hot = counts.withColumn("_pieces", F.ceil(F.col("count") * slots / sampled_rows)).where("_pieces > 1").toArrow()
+    lists = (hot.filter(field("key_set") == number).select(["_key_hash", "_pieces"]) for number in range(len(key_sets)))
+    return [spark.createDataFrame(hot_keys) if hot_keys.num_rows else None for hot_keys in lists]
 
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.closes import close_volume, daily_load
 from deskmart.models.desk import Desk
-from deskmart.models.staging import stage
-from deskmart.models.tickets import attribute, ticket_fact
+from deskmart.models.tickets import ticket_fact
 from deskmart.plans import merges, refresh
 from deskmart.plans.build import build_all
-from deskmart.plans.versions import current_tickets, export_batches, without_version
+from deskmart.plans.versions import export_batches, without_version
 from deskmart.settings import REFRESH_DATE, RUN_DATE
 from deskmart.sources.label_csv import read_label_csv
+from deskmart.sources.literal import literal_rows
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 
@@ -76,25 +76,19 @@ def dim_requesters_merge(
     return merges.with_change_kind(warehouse.publish(requesters.spec), requesters.read_as_built())
 
 
-def fct_tickets_incremental(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def fct_tickets_incremental(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Refresh the ticket fact by loading only the tickets created since the newest one stored."""
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    fact = warehouse.ensure(layout.FCT_TICKETS, lambda: desk.fact)
-    refresh.load_since_mark(fact, desk.raw("tickets"), desk.raw("ticket_updates"), desk.lookups)
+    lookups = desk.lookups.for_reuse()
+    fact = warehouse.ensure(layout.FCT_TICKETS, lambda: ticket_fact(desk.staged("tickets"), lookups))
+    refresh.load_since_mark(fact, desk.raw("tickets"), desk.raw("ticket_updates"), lookups)
     return warehouse.publish(fact.spec)
 
 
-def incremental_gap_audit(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
-    """Refresh the fact by creation date, then list the tickets in which it differs from a full rebuild."""
+def incremental_gap_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """List the tickets that a refresh by creation date misses, leaves stale or fails to remove."""
     desk = Desk(spark, source_dir, warehouse_dir)
-    loaded = fct_tickets_incremental(spark, source_dir, warehouse_dir)
-    current = stage("tickets", current_tickets(desk.raw("tickets"), desk.raw("ticket_updates")))
-    rebuilt = attribute(current.where("NOT is_internal"), desk.lookups, tickets_like=desk.staged("tickets"))
-    return refresh.compare_facts(loaded, rebuilt)
+    return refresh.missed_since_mark(desk.fact, desk.raw("ticket_updates"), desk.lookups)
 
 
 def close_volume_refresh(
@@ -133,7 +127,7 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
         if folded := warehouse.table(spec).compact():
             warehouse.publish(spec)
             summary.append((spec.namespace, spec.name, folded))
-    return spark.createDataFrame(summary, "namespace string, table_name string, commits_folded int")
+    return literal_rows(spark, summary, "namespace string, table_name string, commits_folded int")
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.dates import wall_clock
+from deskmart.functions.dates import day_of, wall_clock
 from deskmart.models.closes import RUNUP_COUNTS, daily_load, with_days_until_close, with_runup_counts
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute, external_tickets
@@ -15,13 +15,18 @@ from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import Table
 
 
+def _is_since_mark(fact: DataFrame) -> Column:
+    """Whether a ticket was created at or after the fact's newest one; true for all if none is dated."""
+    mark = fact.agg(F.max(day_of("created_at"))).first()[0]
+    return F.lit(True) if mark is None else F.col("created_at") >= wall_clock(mark)
+
+
 def load_since_mark(fact: Table, tickets: DataFrame, updates: DataFrame, lookups: Lookups) -> None:
-    """Upsert the current tickets created at or after the newest one stored, or all if none is dated.
+    """Upsert the current tickets created at or after the newest one stored.
 
-    This is cheap but blind to changes in older tickets; ``compare_facts`` shows what it misses.
+    This is cheap but blind to changes in older tickets; ``missed_since_mark`` shows what that costs.
     """
-    mark = fact.read().agg(F.max("created_at")).first()[0]
-    is_recent = F.lit(True) if mark is None else F.col("created_at") >= wall_clock(mark)
+    is_recent = _is_since_mark(fact.read())
     changed = stage("tickets", newest_versions(updates))
     # The large export is filtered before anything is shuffled.
     unchanged = external_tickets(stage("tickets", tickets).where(is_recent))
@@ -30,9 +35,19 @@ def load_since_mark(fact: Table, tickets: DataFrame, updates: DataFrame, lookups
     fact.merge(attribute(checkpointed(recent), lookups))
 
 
-def load_after_updates(
-    export_load: DataFrame, tickets: DataFrame, updates: DataFrame, lookups: Lookups
-) -> DataFrame:
+def missed_since_mark(fact: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
+    """Where ``load_since_mark`` leaves a fact different from merging all ``updates`` into it.
+
+    Neither way touches a ticket without updates, so only the updated ones are compared.
+    """
+    newest = checkpointed(stage("tickets", newest_versions(updates)))
+    merged = checkpointed(attribute(newest.where("NOT is_internal"), lookups))
+    loaded = merged.where(_is_since_mark(fact))
+    passed_over = newest.select("ticket_id").join(loaded, "ticket_id", "left_anti")
+    return compare_facts(loaded.unionByName(fact.join(passed_over, "ticket_id", "left_semi")), merged)
+
+
+def load_after_updates(export_load: DataFrame, tickets: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
     """Rows that sum to the current ``daily_load``, given that of the full export's staged ``tickets``.
 
     Only updated tickets are attributed: their exported rows count minus one and their newest versions plus

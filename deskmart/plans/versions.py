@@ -13,7 +13,6 @@ from deskmart.functions.dates import day_of, wall_clock
 from deskmart.models.tickets import distinct_tickets
 from deskmart.operators.ordering import best_row
 from deskmart.settings import RUN_DATE
-from deskmart.sources.raw import TICKET_COLUMNS
 
 VERSION_COLUMNS = ("update_id", "updated_at")
 
@@ -30,20 +29,14 @@ def newest_versions(updates: DataFrame) -> DataFrame:
     return best_row(updates, ["ticket_id"], [F.desc("updated_at"), F.desc("update_id")])
 
 
-def current_tickets(tickets: DataFrame, updates: DataFrame) -> DataFrame:
-    """The raw tickets as they stand after all ``updates``, each once."""
-    versions = tickets.unionByName(updates, allowMissingColumns=True)
-    return newest_versions(versions).selectExpr(*TICKET_COLUMNS, *VERSION_COLUMNS)
-
-
 def winning_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The newest version of each ticket in ``updates``, unless ``stored`` records a newer one.
 
     A version that equals the stored one wins again, so a batch that was cut short can be repeated.
     """
     newest = newest_versions(updates)
-    # Both sides are unique by ticket. Narrowing the large one first lets a small batch be broadcast.
-    known = stored.join(newest.select("ticket_id"), "ticket_id", "left_semi")
+    # Rows of the full export have no version, so the scan can skip their files altogether.
+    known = stored.where("update_id IS NOT NULL")
     known = known.selectExpr("ticket_id", "struct(updated_at, update_id) AS stored_version")
     return (
         newest.join(known, "ticket_id", "left")

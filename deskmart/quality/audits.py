@@ -1,11 +1,15 @@
 """Audits of the staged data for what would distort the marts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import month_of
 from deskmart.functions.measures import resolved_hours
+from deskmart.models.closes import active_closes
 from deskmart.models.tickets import distinct_tickets, external_tickets
+from deskmart.operators.ordering import scan_in_order
 
 
 def lookup_grain(name: str, left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
@@ -61,3 +65,24 @@ def internal_distortion(tickets: DataFrame) -> DataFrame:
         F.expr("try_divide(sum(hours), sum(timed)) AS avg_hours_all"),
         F.expr(f"try_divide(sum(hours) {external}, sum(timed) {external}) AS avg_hours_external"),
     )
+
+
+def schedule_conflicts(closes: DataFrame, run_date: date) -> DataFrame:
+    """One row per active staged close and way in which its date, status and number cannot all be right."""
+    closes = active_closes(closes)
+    day = F.col("scheduled_close_date")
+    of_its_own = (
+        F.when(day.isNull(), "undated")
+        .when((F.col("close_status") == "upcoming") & (day < F.lit(run_date)), "upcoming_but_past")
+        .when((F.col("close_status") == "completed") & (day > F.lit(run_date)), "completed_in_future")
+    )
+    numbered = closes.dropna(subset=["fund_id", "close_number", "scheduled_close_date"])
+    order = ["close_number", "scheduled_close_date", "close_id"]
+    within_fund = """CASE
+        WHEN close_number = previous_close_number THEN 'repeated_number'
+        WHEN scheduled_close_date < previous_scheduled_close_date THEN 'before_previous_number'
+    END"""
+    shown = ["fund_id", "close_number", "scheduled_close_date", "close_status"]
+    in_sequence = scan_in_order(numbered, ["fund_id"], order, previous=order[:2])
+    findings = closes.select("close_id", of_its_own.alias("conflict"), *shown)
+    return findings.union(in_sequence.selectExpr("close_id", within_fund, *shown)).where("conflict IS NOT NULL")

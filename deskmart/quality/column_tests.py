@@ -14,7 +14,8 @@ from deskmart import settings
 from deskmart.functions.text import literals_sql
 from deskmart.operators.joins import lookup_join
 from deskmart.quality.verdict import Verdict
-from deskmart.storage.scratch import checkpointed
+from deskmart.sources.literal import literal_rows
+from deskmart.storage.layout import TEST_RESULTS
 
 
 @dataclass(frozen=True)
@@ -166,12 +167,9 @@ def run_tests(models: Models, tests: Iterable[ColumnTest] = DECLARED_TESTS) -> V
         orphaned = orphans(models, tests).groupBy("model", "column_name").agg(F.count("*").alias("failures"))
         failures = failures.unionByName(orphaned.withColumn("test_kind", F.lit("relationships")))
 
-    names = ", ".join(f"({literals_sql([test.model, test.column, test.kind])})" for test in tests)
-    declared = failures.sparkSession.sql(f"VALUES {names} AS tests(model, column_name, test_kind)")
-    results = declared.join(failures, declared.columns, "left").fillna(0, ["failures"])
-    results = checkpointed(results.withColumn("passed", F.expr("failures = 0")))
-    problems = sorted(
-        f"{row.model}.{row.column_name} {row.test_kind} ({row.failures})"
-        for row in results.where("NOT passed").collect()
-    )
-    return Verdict(f"{len(tests)} column tests", results, tuple(problems))
+    # There are a few counts per tested column, and none at all for an empty model.
+    found = {(row.model, row.column_name, row.test_kind): row.failures for row in failures.collect()}
+    counts = {test: found.get((test.model, test.column, test.kind)) or 0 for test in tests}
+    rows = [(test.model, test.column, test.kind, count, count == 0) for test, count in counts.items()]
+    problems = tuple(f"{test.model}.{test.column} {test.kind} ({count})" for test, count in counts.items() if count)
+    return Verdict(f"{len(tests)} column tests", literal_rows(failures.sparkSession, rows, TEST_RESULTS.ddl), problems)

@@ -1,6 +1,6 @@
 """Jobs that test and audit the data. Those with ``strict`` can stop a schedule by raising ``CheckFailed``."""
 
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskmart.models.desk import Desk
 from deskmart.models.staging import STAGED_SOURCES
 from deskmart.quality import audits, column_tests, source_checks
-from deskmart.settings import FRESHNESS_CHECK_TIME
+from deskmart.settings import FRESHNESS_CHECK_TIME, RUN_DATE
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 
@@ -105,6 +105,11 @@ def ticket_state_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.state_conflicts(Desk(spark, source_dir).staged("tickets"))
 
 
+def close_schedule_conflicts(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """List the closes whose date, status and number contradict each other and so mislead staffing."""
+    return audits.schedule_conflicts(Desk(spark, source_dir).staged("fund_closes"), run_date)
+
+
 def internal_ticket_distortion(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show month by month how much staff test tickets would distort volume and resolution time."""
     return audits.internal_distortion(Desk(spark, source_dir).staged("tickets"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.dates import wall_clock, whole_hours_between
 from deskmart.functions.serials import serial_problem
-from deskmart.functions.text import folded, literals_sql
+from deskmart.functions.text import folded
 from deskmart.quality.verdict import Verdict
+from deskmart.sources.literal import literal_rows
 from deskmart.storage.scratch import checkpointed
 
 # The columns of each raw source that hold spreadsheet serials.
@@ -97,8 +98,6 @@ def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
         *(F.expr(count).alias(name) for name, count in counts.items()), F.max("max_length").alias("max_length")
     )
     # An empty source has no cells, yet its columns are reported.
-    names = ", ".join(
-        f"({literals_sql([source, name])})" for source, raw in sources.items() for name in raw.columns
-    )
-    every_column = profile.sparkSession.sql(f"VALUES {names} AS columns(source_table, column_name)")
+    names = [(source, name) for source, raw in sources.items() for name in raw.columns]
+    every_column = literal_rows(profile.sparkSession, names, "source_table string, column_name string")
     return every_column.join(profile, column, "left").fillna(0, list(counts))

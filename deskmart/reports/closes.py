@@ -17,6 +17,7 @@ from deskmart.models.closes import (
 )
 from deskmart.models.tickets import with_tag_rows
 from deskmart.operators.days import DayRange, fill_gaps, merge_spans
+from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import scan_in_order
 from deskmart.settings import RUNUP_DAYS
 from deskmart.storage.scratch import checkpointed
@@ -28,10 +29,10 @@ def _completed(closes: DataFrame) -> DataFrame:
     return closes.where("close_status = 'completed'").dropna(subset=["scheduled_close_date", "partner_id"])
 
 
-def closes_to_staff(close_volume: DataFrame, horizon_days: int) -> DataFrame:
-    """The upcoming closes of the close-pressure mart that are due within ``horizon_days``, earliest first."""
-    due = close_volume.where(f"close_status = 'upcoming' AND days_until_close BETWEEN 0 AND {horizon_days}")
-    return due.orderBy("scheduled_close_date", "close_id").select(
+def closes_to_staff(close_volume: DataFrame) -> DataFrame:
+    """The rows of the close-pressure mart that are still marked upcoming, earliest first."""
+    upcoming = close_volume.where("close_status = 'upcoming'")
+    return upcoming.orderBy("scheduled_close_date", "close_id").select(
         "fund_name",
         "partner_name",
         "scheduled_close_date",
@@ -41,6 +42,24 @@ def closes_to_staff(close_volume: DataFrame, horizon_days: int) -> DataFrame:
     )
 
 
+def unapproved_investors(unresolved: DataFrame, closes: DataFrame, run_date: date) -> DataFrame:
+    """The investors with ``unresolved`` fact rows and no approved identity check whose partner is in a run-up."""
+    waiting = (
+        unresolved.where("investor_id IS NOT NULL AND partner_resolution_source = 'email_match'")
+        .where("investor_kyc_status IS DISTINCT FROM 'approved'")
+        .groupBy("investor_id", "investor_name", "investor_kyc_status", "investor_rm_id", "partner_id")
+        .agg(F.count("*").alias("open_tickets"), F.min(day_of("created_at")).alias("waiting_since"))
+    )
+    next_closes = (
+        closes.where("close_status = 'upcoming'")
+        .where(F.datediff("scheduled_close_date", F.lit(run_date)).between(1, RUNUP_DAYS))
+        .groupBy("partner_id")
+        .agg(F.min("scheduled_close_date").alias("next_close_date"))
+    )
+    at_risk = lookup_join(checkpointed(waiting), next_closes, ["partner_id"], ["investor_id"], "inner")
+    return at_risk.select(*waiting.columns, "next_close_date")
+
+
 def volume_by_window(closes: DataFrame, daily: DataFrame, window_days: Sequence[int]) -> DataFrame:
     """One row per active close and window length, with the tickets of that many days before it."""
     lengths = sorted(set(window_days))

@@ -1,7 +1,7 @@
 """Report jobs. With a ``warehouse_dir`` they read the marts built there; without, they derive them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,9 +13,7 @@ from deskmart.settings import RUN_DATE
 # Who raises tickets
 
 
-def top_investors_by_tickets(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def top_investors_by_tickets(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show which investors raise the most tickets, by investor and partner name."""
     fact = Desk(spark, source_dir, warehouse_dir).fact
     return requesters.investor_tickets_by(fact, "investor_name", "partner_name")
@@ -35,12 +33,11 @@ def struggling_investors(
     places: int = 10,
 ) -> DataFrame:
     """Name each partner's investors who struggled most of late, and with what."""
-    return requesters.most_struggling(Desk(spark, source_dir, warehouse_dir).fact, run_date, days, places)
+    recent = Desk(spark, source_dir, warehouse_dir).fact_between(run_date - timedelta(days=days), run_date)
+    return requesters.most_struggling(recent, places)
 
 
-def contact_rate_by_segment(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def contact_rate_by_segment(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compare how often investors need support by identity-check status, entity type and having a manager."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return requesters.contact_rates(desk.staged("investors"), desk.staged("entities"), desk.fact)
@@ -53,9 +50,7 @@ def rm_workload(spark: SparkSession, source_dir: str, warehouse_dir: str | None
     return requesters.manager_workload(managers, desk.staged("investors"), desk.fact)
 
 
-def signup_cohort_contacts(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def signup_cohort_contacts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how investors' need for support develops in the months after they sign up."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return requesters.cohort_contacts(desk.staged("investors"), desk.fact)
@@ -64,9 +59,7 @@ def signup_cohort_contacts(
 # What tickets are about
 
 
-def investor_tag_combinations(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def investor_tag_combinations(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show what investors raise tickets about, by the whole tag string."""
     return requesters.investor_tickets_by(Desk(spark, source_dir, warehouse_dir).fact, "tags")
 
@@ -83,9 +76,7 @@ def tag_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     return topics.monthly_trends(Desk(spark, source_dir).external_tickets)
 
 
-def frequent_tag_sets(
-    spark: SparkSession, source_dir: str, min_tickets: int = 5, one_in: int = 200
-) -> DataFrame:
+def frequent_tag_sets(spark: SparkSession, source_dir: str, min_tickets: int = 5, one_in: int = 200) -> DataFrame:
     """Find the sets of topics that often come together on one ticket."""
     return topics.frequent_sets(Desk(spark, source_dir).external_tickets, min_tickets, one_in)
 
@@ -120,9 +111,7 @@ def weekday_hour_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return workload.hours_of_week(timed_tickets(Desk(spark, source_dir).raw("tickets")))
 
 
-def weekly_partner_volume(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def weekly_partner_volume(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give each partner's gap-free weekly ticket series with its change and moving average."""
     return workload.weekly_volume(Desk(spark, source_dir, warehouse_dir).daily_load)
 
@@ -138,7 +127,7 @@ def open_ticket_ageing(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Show how long unresolved tickets have waited, by partner and priority."""
-    return workload.ageing(Desk(spark, source_dir, warehouse_dir).fact, run_date)
+    return workload.ageing(Desk(spark, source_dir, warehouse_dir).fact_where("NOT is_resolved"), run_date)
 
 
 def support_kpi_cube(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -155,16 +144,12 @@ def daily_volume_spikes(spark: SparkSession, source_dir: str, warehouse_dir: str
 # Resolution times
 
 
-def resolution_hours_by_partner(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def resolution_hours_by_partner(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how long resolution takes on average for each partner."""
     return resolution.mean_hours_by_partner(Desk(spark, source_dir, warehouse_dir).fact)
 
 
-def resolution_percentiles(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def resolution_percentiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give exact median and tail resolution times by partner and priority, which the mean hides."""
     return resolution.exact_percentiles(Desk(spark, source_dir, warehouse_dir).fact)
 
@@ -185,7 +170,15 @@ def upcoming_closes_to_staff(
     horizon_days: int = 60,
 ) -> DataFrame:
     """List the coming closes that support should staff up for."""
-    return closes.closes_to_staff(Desk(spark, source_dir, warehouse_dir).close_volume(run_date), horizon_days)
+    return closes.closes_to_staff(Desk(spark, source_dir, warehouse_dir).close_volume_ahead(run_date, horizon_days))
+
+
+def kyc_blockers_before_close(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """List whom to call first: investors waiting on support, not yet approved, with a close coming up."""
+    desk = Desk(spark, source_dir, warehouse_dir)
+    return closes.unapproved_investors(desk.fact_where("NOT is_resolved"), desk.staged("fund_closes"), run_date)
 
 
 def close_volume_by_window(

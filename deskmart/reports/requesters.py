@@ -1,11 +1,9 @@
 """Who raises tickets: investors, their segments and cohorts, and their managers."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.functions.dates import month_number, month_of, wall_clock
+from deskmart.functions.dates import month_number, month_of
 from deskmart.functions.measures import from_investor, grand_total, is_high_priority
 from deskmart.models.investors import with_top_tag
 from deskmart.operators.joins import lookup_join
@@ -25,22 +23,16 @@ def type_mix(requesters: DataFrame) -> DataFrame:
     return counts.withColumn("share_pct", F.round(share).cast("int"))
 
 
-def most_struggling(fact: DataFrame, run_date: date, days: int, places: int) -> DataFrame:
-    """Each partner's investors with the most tickets, then open tickets, in the ``days`` before a date."""
-    first_day = run_date - timedelta(days=days)
-    recent = (
-        fact.where("investor_id IS NOT NULL AND partner_id IS NOT NULL")
-        # Implied by the next filter, but it lets a stored fact skip whole months.
-        .where(F.col("ticket_month") >= wall_clock(first_day.replace(day=1)))
-        .where((F.col("created_at") >= wall_clock(first_day)) & (F.col("created_at") < wall_clock(run_date)))
-    )
+def most_struggling(fact: DataFrame, places: int) -> DataFrame:
+    """Each partner's investors with the most tickets, then open tickets, among the given fact rows."""
+    attributed = fact.where("investor_id IS NOT NULL AND partner_id IS NOT NULL")
     measures = {
         "investor_name": F.max("investor_name"),
         "ticket_count": F.count("*"),
         "open_tickets": F.count_if(~F.col("is_resolved")),
         "high_priority_tickets": F.count_if(is_high_priority()),
     }
-    investors = with_top_tag(recent, ["partner_id", "investor_id"], "top_tag", **measures)
+    investors = with_top_tag(attributed, ["partner_id", "investor_id"], "top_tag", **measures)
     order = [F.desc("ticket_count"), F.desc("open_tickets"), "investor_id"]
     ranked = top_rows(investors, ["partner_id"], order, places)
     return ranked.select("partner_id", "place", "investor_id", *measures, "top_tag")

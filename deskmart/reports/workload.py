@@ -10,6 +10,7 @@ from deskmart.functions.measures import grand_total, is_high_priority, resolved_
 from deskmart.models.closes import with_next_close
 from deskmart.models.tickets import external_tickets
 from deskmart.operators.days import days_around, fill_gaps
+from deskmart.storage.scratch import checkpointed
 
 # The oldest age, in days, of each band of open tickets; older ones are 'over_90'.
 AGE_BANDS = {"up_to_7": 7, "8_to_30": 30, "31_to_90": 90}
@@ -17,7 +18,7 @@ AGE_BANDS = {"up_to_7": 7, "8_to_30": 30, "31_to_90": 90}
 
 def hours_of_week(timed: DataFrame) -> DataFrame:
     """External timed tickets in each of the week's 168 hours. Exact midnight means the time is unknown."""
-    counts = (
+    counts = checkpointed(
         external_tickets(timed)
         .where("created_ts != CAST(date(created_ts) AS TIMESTAMP_NTZ)")
         .groupBy(weekday_of("created_ts").alias("day_of_week"), F.hour("created_ts").alias("hour_of_day"))
@@ -65,15 +66,14 @@ def backlog(fact: DataFrame, run_date: date) -> DataFrame:
     return every_day.withColumn("backlog", waiting).withColumnRenamed("day", "backlog_date")
 
 
-def ageing(fact: DataFrame, run_date: date) -> DataFrame:
-    """Unresolved tickets per partner, priority and age band, with the oldest of each."""
+def ageing(unresolved: DataFrame, run_date: date) -> DataFrame:
+    """Unresolved fact rows per partner, priority and age band, with the oldest of each."""
     age = F.col("age")
     band = F.when(age.isNull(), "unknown")
     for name, oldest in AGE_BANDS.items():
         band = band.when(age <= oldest, name)
     return (
-        fact.where("NOT is_resolved")
-        .withColumn("age", F.datediff(F.lit(run_date), day_of("created_at")))
+        unresolved.withColumn("age", F.datediff(F.lit(run_date), day_of("created_at")))
         .groupBy("partner_id", "priority", band.otherwise("over_90").alias("age_band"))
         .agg(
             F.count("*").alias("open_tickets"),
@@ -87,26 +87,33 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
     """Support figures by month, partner type, requester type and priority, with all 16 levels of totals.
 
     ``totalled`` has a bit for each dimension that is totalled out, which tells a total from a real null.
-    The fact is reduced to one row per cell and requester before the cube multiplies it.
+    Spark's ``cube`` would shuffle every requester once per level to count them exactly. Here each
+    requester's cells are brought together first, so that the levels are rolled up where they lie.
     """
     dimensions = ["ticket_month", "partner_type", "requester_type", "priority"]
-    per_requester = (
+    counts = {
+        "ticket_count": F.count("*"),
+        "resolved_tickets": F.count_if("is_resolved"),
+        "hours": F.sum(resolved_hours()),
+        "timed": F.count(resolved_hours()),
+    }
+    kept = {name: F.expr(f"if(getbit(totalled, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(dimensions[::-1])}
+    return (
         fact.withColumn("ticket_month", day_of("ticket_month"))
-        .groupBy(*dimensions, "requester_email")
+        .groupBy("requester_email", *dimensions)
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .repartition("requester_email")
+        .withColumn("totalled", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .withColumns(kept)
+        .groupBy("requester_email", "totalled", *dimensions)
+        .agg(*sums(counts))
+        .groupBy("totalled", *dimensions)
         .agg(
-            F.count("*").alias("ticket_count"),
-            F.count_if("is_resolved").alias("resolved_tickets"),
-            F.sum(resolved_hours()).alias("hours"),
-            F.count(resolved_hours()).alias("timed"),
+            *sums(["ticket_count", "resolved_tickets"]),
+            F.count("requester_email").alias("requester_count"),
+            F.expr("try_divide(sum(hours), sum(timed)) AS avg_resolution_hours"),
         )
     )
-    cube = per_requester.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("totalled"),
-        *sums(["ticket_count", "resolved_tickets"]),
-        F.count_distinct("requester_email").alias("requester_count"),
-        F.expr("try_divide(sum(hours), sum(timed)) AS avg_resolution_hours"),
-    )
-    return cube.select("totalled", *cube.drop("totalled").columns)
 
 
 def volume_spikes(

@@ -19,6 +19,8 @@ from deskmart.storage.scratch import checkpointed
 LOG2_REGISTERS = 13
 # Quantiles are off by at most one in this many ranks.
 QUANTILE_ACCURACY = 1000
+# With this many counters for each possible heavy sender, counts are off by less than half the threshold.
+COUNTERS_PER_SHARE = 6
 
 
 def _requester_sketch() -> Column:
@@ -91,12 +93,12 @@ def resolution_quantiles(timed: DataFrame) -> DataFrame:
 def heavy_senders(tickets: DataFrame, one_in: int) -> DataFrame:
     """The external addresses on at least one in ``one_in`` staged rows, repeats included.
 
-    A frequent-items summary with ``2 * one_in`` counters cannot miss such an address, and bounds the list of
-    candidates that is broadcast. A second pass counts only those, which also removes the false ones.
+    A frequent-items sketch of this size cannot miss such an address, and bounds the list of candidates that
+    is broadcast. A second pass counts only those, which also removes the false ones.
     """
     senders = tickets.where("NOT is_internal").where(is_filled("requester_email")).select("requester_email")
-    summary = senders.stat.freqItems(["requester_email"], support=1 / (2 * one_in))
-    candidates = summary.selectExpr("explode(requester_email_freqItems) AS candidate")
+    commonest = senders.selectExpr(f"approx_top_k(requester_email, {2 * one_in}, {COUNTERS_PER_SHARE * one_in}) AS top")
+    candidates = commonest.selectExpr("explode(top.item) AS candidate")
     counts = checkpointed(
         senders.join(F.broadcast(candidates), F.expr("requester_email = candidate"), "left")
         .groupBy(F.col("candidate").alias("requester_email"))

@@ -7,16 +7,12 @@ from deskmart.models.tickets import timed_tickets
 from deskmart.sketches import estimates
 
 
-def approx_requesters_by_partner(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_requesters_by_partner(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate how many different people contact support per partner by month, by year and overall."""
     return estimates.requesters_by_period(Desk(spark, source_dir, warehouse_dir).fact)
 
 
-def approx_requesters_before_close(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
-) -> DataFrame:
+def approx_requesters_before_close(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Estimate how many different people, not tickets, need help in the 30 days before each close."""
     desk = Desk(spark, source_dir, warehouse_dir)
     return estimates.requesters_in_runups(desk.fact, desk.staged("fund_closes"))

@@ -142,4 +142,30 @@ STATUS_VERSIONS = TableSpec(
 )
 REQUESTER_RUNS = TableSpec("state", "requester_runs", _RUN_OF_TICKETS, key=("requester_email", "first_day"))
 
-ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))
+ALL_TABLES = (
+    CURRENT_TICKETS,
+    CSV_TICKETS,
+    PARTNER_LABEL_MAP,
+    DIM_REQUESTERS,
+    FCT_TICKETS,
+    FCT_TICKET_VOLUME_BY_CLOSE,
+    FCT_TICKET_TAGS,
+    FCT_TICKET_THEMES,
+    FCT_INVESTOR_SUPPORT_SUMMARY,
+    LIVE_TICKETS,
+    LIVE_DAILY_COUNTS,
+    LIVE_CLOSE_PRESSURE,
+    LIVE_OPEN_QUEUE,
+    LIVE_STATUS_CHANGES,
+    LIVE_EXPORT_HEALTH,
+    LIVE_BURSTS,
+    TEST_RESULTS,
+    REJECTED_CSV_LINES,
+    BAD_SERIALS,
+    FACT_VERSIONS,
+    TICKET_SENDERS,
+    EXPORT_DAILY_LOAD,
+    OPEN_TICKETS,
+    STATUS_VERSIONS,
+    REQUESTER_RUNS,
+)

@@ -1,14 +1,16 @@
-"""Size checks that decide between broadcasting and shuffling. They read file metadata and run no job."""
+"""Size checks that decide how data is joined and stored. They read file metadata and run no job."""
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.storage import files
 
 # Session setting: the most bytes of files that a DataFrame may be made from and still count as small.
 SMALL_BYTES = "spark.deskmart.smallInputBytes"
 DEFAULT_SMALL_BYTES = "16m"
+# A table is split into partition folders once it is this many times the size of a small one.
+PARTITIONING_FACTOR = 64
 
 
 def parse_bytes(size: str) -> int:
@@ -19,6 +21,11 @@ def parse_bytes(size: str) -> int:
     return int(match[1]) * 1024 ** ["", "k", "m", "g", "t", "p"].index(match[2])
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files and checkpoints that ``rows`` reads.
 
@@ -47,3 +54,8 @@ def can_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` is small and also within the session's own limit for broadcasts."""
     session_limit = parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
     return input_bytes(rows) <= min(_small_bytes(rows), session_limit)
+
+
+def is_worth_partitioning(rows: DataFrame) -> bool:
+    """Whether ``rows`` is large enough that partition folders would not just hold tiny files."""
+    return input_bytes(rows) > PARTITIONING_FACTOR * _small_bytes(rows)

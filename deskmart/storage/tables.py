@@ -11,6 +11,7 @@ full copy until ``compact`` folds them in. Nothing is deleted here; see ``supers
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deskmart.storage import files
+from deskmart.storage.sizes import is_worth_partitioning
 
 _FULL_COPIES = ("replace", "rewrite")
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name, declared columns, row key and partitioning of a stored table."""
+    """The name, declared columns, row key and, once it is large, partitioning of a stored table."""
 
     namespace: str
     name: str
@@ -32,10 +34,15 @@ class TableSpec:
     key: tuple[str, ...]
     partition_by: tuple[str, ...] = ()
 
+    @cached_property
+    def schema(self) -> StructType:
+        """The declared columns with their types."""
+        return StructType.fromDDL(self.ddl)
+
     @property
     def columns(self) -> list[str]:
         """The column names, in order."""
-        return StructType.fromDDL(self.ddl).fieldNames()
+        return self.schema.fieldNames()
 
 
 class Commit(NamedTuple):
@@ -85,6 +92,10 @@ class Table:
             return commits[0], commits[1:]
         return None, commits
 
+    def partitioning_of(self, full_copy: Commit) -> tuple[str, ...]:
+        """The columns by which a full copy was split into folders; none if it was small."""
+        return self.spec.partition_by if files.count_matching(self.spark, f"{full_copy.folder}/*=*") else ()
+
     def read(self) -> DataFrame:
         """The current rows. A table that was never written to is empty."""
         full_copy, changes = self.current_commits()
@@ -170,7 +181,8 @@ class Table:
 
     def _read_full_copy(self, commit: Commit | None) -> DataFrame:
         if commit is None:
-            return self.spark.createDataFrame([], self.spec.ddl).limit(0)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.spec.ddl).parquet(commit.folder).selectExpr(*self.spec.columns)
 
     def _read_changes(self, changes: list[Commit]) -> DataFrame:
@@ -179,10 +191,11 @@ class Table:
 
     def _write_full_copy(self, rows: DataFrame, action: str) -> None:
         rows = rows.selectExpr(*self.spec.columns)
-        if self.spec.partition_by:
+        partition_by = self.spec.partition_by if is_worth_partitioning(rows) else ()
+        if partition_by:
             # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *self.spec.partition_by)
-        self._write(rows, self._next_commit(action), self.spec.partition_by)
+            rows = rows.hint("rebalance", *partition_by)
+        self._write(rows, self._next_commit(action), partition_by)
 
     def _write_changes(self, changes: DataFrame, action: str, batch: str) -> None:
         if batch not in self.applied_batches():
@@ -190,7 +203,7 @@ class Table:
             self._write(changes.withColumn("commit_number", F.lit(commit.number)), commit)
 
     def _write(self, rows: DataFrame, commit: Commit, partition_by: tuple[str, ...] = ()) -> None:
-        for field in StructType.fromDDL(self.spec.ddl):
+        for field in self.spec.schema:
             if rows.schema[field.name].dataType != field.dataType:
                 raise TypeError(f"{self.spec.name}.{field.name} must be {field.dataType.simpleString()}")
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -47,7 +47,7 @@ class Warehouse:
         """
         table = self.table(spec)
         full_copy, changes = table.current_commits()
-        if changes or (full_copy and spec.partition_by):
+        if changes or (full_copy and table.partitioning_of(full_copy)):
             self.register_view(spec.namespace, spec.name, self._current_rows_sql(table, full_copy, changes))
         elif full_copy:
             self.register_files(spec.namespace, spec.name, spec.ddl, full_copy.folder)
@@ -59,13 +59,11 @@ class Warehouse:
         changed = f"parquet.`{table.path}/{{{folders}}}`"
         stored = f"(SELECT * FROM {changed} WHERE false)"
         if full_copy:
-            name = f"{spec.name}_full_copy"
-            stored = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, spec.partition_by)
+            name, partition_by = f"{spec.name}_full_copy", table.partitioning_of(full_copy)
+            stored = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, partition_by)
         return table.overlay_sql(changes).format(full_copy=stored, changes=changed)
 
-    def register_files(
-        self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()
-    ) -> str:
+    def register_files(self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()) -> str:
         """Name existing Parquet files as an external table, and return that name."""
         full_name = self._vacant_name(namespace, name)
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""

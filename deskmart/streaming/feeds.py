@@ -3,16 +3,22 @@
 import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from deskmart.operators.skew import find_hot_keys
 from deskmart.sources.raw import SCHEMAS, read_source, source_path
 from deskmart.storage import files
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import is_small, shuffle_partitions
 from deskmart.storage.tables import Table, TableSpec
 from deskmart.storage.warehouse import Warehouse
 
+ROW_IDS = {"tickets": "ticket_id", "ticket_updates": "update_id"}
 BACKFILL_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
@@ -26,26 +32,59 @@ STATE_CONF = {
 }
 
 
-def arriving(
-    spark: SparkSession, source: str, inbox_dir: str, files_per_batch: int = MAX_FILES_PER_BATCH
-) -> DataFrame:
+@dataclass(frozen=True)
+class Feed:
+    """The raw rows of a source as a stream, in which rows with the same ``row_id`` are copies."""
+
+    rows: DataFrame
+    row_id: str
+    has_much_copied_rows: bool = False
+
+    def first_arrivals(self, rows: DataFrame) -> DataFrame:
+        """Of ``rows`` made from this feed, each when it is first seen. The stream's state is the set of ids."""
+        if self.has_much_copied_rows:
+            rows = _without_nearby_copies(rows, self.row_id)
+        return rows.dropDuplicates([self.row_id])
+
+
+def _without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
+    """Unlike its batch form, a stream's ``dropDuplicates`` sends every copy of a row to one task.
+
+    This drops most of them before that shuffle. It changes no result, so one run may use it and the next not.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
+def arriving(spark: SparkSession, source: str, inbox_dir: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Feed:
     """Stream the Parquet files that land in ``inbox_dir``, with the declared schema of ``source``."""
+    row_id = ROW_IDS[source]
+    much_copied = find_hot_keys(spark.read.schema(SCHEMAS[source]).parquet(inbox_dir), [row_id])
     reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox_dir)
+    return Feed(reader.parquet(inbox_dir), row_id, has_much_copied_rows=much_copied is not None)
 
 
-def backfill(warehouse: Warehouse, source: str, source_dir: str) -> DataFrame:
+def backfill(warehouse: Warehouse, source: str, source_dir: str) -> Feed:
     """Stream what a source already holds, in several batches, so that a stop loses little work.
 
     A source of many files is read in place. One with too few is first split up, once, in the warehouse.
     """
     spark, folder = warehouse.spark, source_path(source_dir, source)
-    file_count = files.count_matching(spark, f"{folder}/*.parquet")
-    if file_count < BACKFILL_BATCHES:
-        spec = TableSpec("state", f"{source}_backfill", SCHEMAS[source], key=())
-        pieces = warehouse.ensure(spec, lambda: read_source(spark, source_dir, source).repartition(BACKFILL_BATCHES))
-        folder, file_count = pieces.current_commits()[0].folder, BACKFILL_BATCHES
-    return arriving(spark, source, folder, min(math.ceil(file_count / BACKFILL_BATCHES), MAX_FILES_PER_BATCH))
+    if files.count_matching(spark, f"{folder}/*.parquet") < BACKFILL_BATCHES:
+        folder = _split_copy(warehouse, source, read_source(spark, source_dir, source))
+    files_per_batch = math.ceil(files.count_matching(spark, f"{folder}/*.parquet") / BACKFILL_BATCHES)
+    return arriving(spark, source, folder, min(files_per_batch, MAX_FILES_PER_BATCH))
+
+
+def _split_copy(warehouse: Warehouse, source: str, rows: DataFrame) -> str:
+    pieces = max(BACKFILL_BATCHES, 1 if is_small(rows) else shuffle_partitions(warehouse.spark))
+    spec = TableSpec("state", f"{source}_backfill", SCHEMAS[source], key=())
+    full_copy, _ = warehouse.ensure(spec, lambda: rows.repartition(pieces)).current_commits()
+    return full_copy.folder
 
 
 def into_table(

@@ -10,10 +10,10 @@ from deskmart.models.desk import Desk
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming import tickets, updates
-from deskmart.streaming.feeds import arriving, backfill, drain
+from deskmart.streaming.feeds import Feed, arriving, backfill, drain
 
 
-def _feed(warehouse: Warehouse, source: str, source_dir: str, inbox_dir: str | None) -> DataFrame:
+def _feed(warehouse: Warehouse, source: str, source_dir: str, inbox_dir: str | None) -> Feed:
     if inbox_dir:
         return arriving(warehouse.spark, source, inbox_dir)
     return backfill(warehouse, source, source_dir)

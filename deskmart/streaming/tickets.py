@@ -1,5 +1,7 @@
 """Streams of new tickets. Each function returns a writer that keeps a table current once started."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,17 +10,22 @@ from deskmart.functions.dates import day_of
 from deskmart.functions.measures import is_high_priority
 from deskmart.models.closes import RUNUP_COUNTS, daily_load, with_runup_counts
 from deskmart.models.staging import stage
-from deskmart.models.tickets import Lookups, attribute, external_tickets
+from deskmart.models.tickets import OWN_COLUMNS, Lookups, attribute
 from deskmart.operators.days import merge_spans
 from deskmart.storage import layout
 from deskmart.storage.tables import Table
 from deskmart.storage.warehouse import Warehouse
-from deskmart.streaming.feeds import into_table
+from deskmart.streaming.feeds import Feed, into_table
+
+_COUNTED_COLUMNS = ("ticket_id", "requester_email", "created_at", "priority", "partner_label_raw")
 
 
-def _first_arrivals(raw_tickets: DataFrame) -> DataFrame:
-    """Each external ticket when it is first seen. The stream's state is the set of ticket numbers."""
-    return external_tickets(stage("tickets", raw_tickets))
+def _new_tickets(feed: Feed, columns: Sequence[str]) -> DataFrame:
+    """Each external ticket, staged, when it is first seen.
+
+    Spark cannot see which columns a batch function reads, so they are picked here, before the shuffle.
+    """
+    return feed.first_arrivals(stage("tickets", feed.rows).where("NOT is_internal").select(*columns))
 
 
 def _add_counts(table: Table, increments: DataFrame, counts: list[str], batch: str) -> None:
@@ -32,17 +39,17 @@ def _add_counts(table: Table, increments: DataFrame, counts: list[str], batch: s
     table.merge(matched.selectExpr(*columns), batch=batch)
 
 
-def ticket_fact_writer(raw_tickets: DataFrame, lookups: Lookups, warehouse: Warehouse) -> DataStreamWriter:
+def ticket_fact_writer(feed: Feed, lookups: Lookups, warehouse: Warehouse) -> DataStreamWriter:
     """Attribute each new ticket and add it to the live fact."""
     fact = warehouse.table(layout.LIVE_TICKETS)
 
     def apply_batch(tickets: DataFrame, batch: str) -> None:
         fact.append(attribute(tickets, lookups), batch)
 
-    return into_table(_first_arrivals(raw_tickets), fact, apply_batch)
+    return into_table(_new_tickets(feed, OWN_COLUMNS), fact, apply_batch)
 
 
-def daily_counts_writer(raw_tickets: DataFrame, lookups: Lookups, warehouse: Warehouse) -> DataStreamWriter:
+def daily_counts_writer(feed: Feed, lookups: Lookups, warehouse: Warehouse) -> DataStreamWriter:
     """Add each new ticket to the counts of its partner and its own day, however late it comes."""
     table = warehouse.table(layout.LIVE_DAILY_COUNTS)
 
@@ -50,12 +57,10 @@ def daily_counts_writer(raw_tickets: DataFrame, lookups: Lookups, warehouse: War
         load = daily_load(attribute(tickets, lookups)).withColumnRenamed("day", "ticket_date")
         _add_counts(table, load, load.drop(*table.spec.key).columns, batch)
 
-    return into_table(_first_arrivals(raw_tickets), table, apply_batch)
+    return into_table(_new_tickets(feed, _COUNTED_COLUMNS), table, apply_batch)
 
 
-def close_pressure_writer(
-    raw_tickets: DataFrame, lookups: Lookups, closes: DataFrame, warehouse: Warehouse
-) -> DataStreamWriter:
+def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Add each new ticket to the run-up counts of the staged closes that were upcoming at the first start."""
     upcoming = closes.where("close_status = 'upcoming'")
     zeros = dict.fromkeys(RUNUP_COUNTS, F.expr("0L"))
@@ -67,20 +72,18 @@ def close_pressure_writer(
         touched = increments.where("tickets_30d_before_close_all_partners > 0")
         _add_counts(table, touched, list(RUNUP_COUNTS), batch)
 
-    return into_table(_first_arrivals(raw_tickets), table, apply_batch)
+    return into_table(_new_tickets(feed, _COUNTED_COLUMNS), table, apply_batch)
 
 
-def bursts_writer(
-    raw_tickets: DataFrame, warehouse: Warehouse, max_gap_days: int, min_tickets: int
-) -> DataStreamWriter:
+def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_tickets: int) -> DataStreamWriter:
     """Keep the runs of at least ``min_tickets`` tickets of one address, each ``max_gap_days`` apart or less.
 
     Shorter runs are stored too, because a late ticket can extend one or unite two. A run is kept as its
     first day, last day and counts, never as its tickets, so a very busy address costs no more than another.
     """
     runs, bursts = warehouse.table(layout.REQUESTER_RUNS), warehouse.table(layout.LIVE_BURSTS)
-    sightings = _first_arrivals(raw_tickets).where("requester_email != '' AND created_at IS NOT NULL")
-    sightings = sightings.select(
+    tickets = _new_tickets(feed, _COUNTED_COLUMNS)
+    sightings = tickets.where("requester_email != '' AND created_at IS NOT NULL").select(
         "requester_email",
         day_of("created_at").alias("first_day"),
         day_of("created_at").alias("last_day"),

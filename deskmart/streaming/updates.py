@@ -15,11 +15,11 @@ from deskmart.settings import RESOLVED_STATUSES, UNRESOLVED_STATUSES
 from deskmart.sources.raw import TICKET_TEXT_COLUMNS
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
-from deskmart.streaming.feeds import into_table
+from deskmart.streaming.feeds import Feed, into_table
 
 
 def open_queue_writer(
-    updates: DataFrame, exported_tickets: DataFrame, lookups: Lookups, warehouse: Warehouse
+    feed: Feed, exported_tickets: DataFrame, lookups: Lookups, warehouse: Warehouse
 ) -> DataStreamWriter:
     """Keep the unresolved tickets per partner and priority, starting from the staged full export.
 
@@ -42,7 +42,7 @@ def open_queue_writer(
         queue.replace(current_queue())
 
     version = F.struct("updated_at", "update_id", *TICKET_TEXT_COLUMNS)
-    newest = updates.groupBy("ticket_id").agg(F.max(version).alias("newest")).select("ticket_id", "newest.*")
+    newest = feed.rows.groupBy("ticket_id").agg(F.max(version).alias("newest")).select("ticket_id", "newest.*")
     return into_table(stage("tickets", newest), queue, apply_batch, mode="update")
 
 
@@ -62,7 +62,7 @@ def status_history(versions: DataFrame) -> DataFrame:
     )
 
 
-def status_changes_writer(updates: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def status_changes_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each ticket's ``status_history``.
 
     A late version changes the steps on both sides of it, so all versions are kept. They are rows of a table
@@ -76,11 +76,11 @@ def status_changes_writer(updates: DataFrame, warehouse: Warehouse) -> DataStrea
         all_versions = lookup_join(versions.read(), changed, ["ticket_id"], ["update_id"], "left_semi")
         histories.merge(status_history(all_versions), batch=batch)
 
-    statuses = updates.select("ticket_id", folded("status").alias("status"), "update_id", "updated_at")
-    return into_table(statuses.dropDuplicates(["update_id"]), histories, apply_batch)
+    statuses = feed.rows.select("ticket_id", folded("status").alias("status"), "update_id", "updated_at")
+    return into_table(feed.first_arrivals(statuses), histories, apply_batch)
 
 
-def export_health_writer(updates: DataFrame, warehouse: Warehouse, late_after_hours: int) -> DataStreamWriter:
+def export_health_writer(feed: Feed, warehouse: Warehouse, late_after_hours: int) -> DataStreamWriter:
     """Keep one row per export with its repeats, late and faulty versions and the time since the last one."""
     table = warehouse.table(layout.LIVE_EXPORT_HEALTH)
     delay = seconds_between(F.col("updated_at"), F.col("exported_at"))
@@ -90,10 +90,10 @@ def export_health_writer(updates: DataFrame, warehouse: Warehouse, late_after_ho
         "undated_versions": F.expr(f"{serial_date_sql('created_at')} IS NULL"),
     }
     # Every row counts as a row, and the first copy of each version counts once more, as a version.
-    flagged = updates.select("update_id", "exported_at", *(fault.alias(name) for name, fault in faults.items()))
+    flagged = feed.rows.select("update_id", "exported_at", *(fault.alias(name) for name, fault in faults.items()))
     totals = (
-        flagged.dropDuplicates(["update_id"])
-        .unionByName(updates.select("exported_at"), allowMissingColumns=True)
+        feed.first_arrivals(flagged)
+        .unionByName(feed.rows.select("exported_at"), allowMissingColumns=True)
         .groupBy("exported_at")
         .agg(
             F.expr("count_if(update_id IS NULL) AS row_count"),

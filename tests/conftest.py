@@ -7,8 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmart.operators.sizes import SMALL_BYTES
 from deskmart.session import build_session
+from deskmart.storage.sizes import SMALL_BYTES
 from tests import made_up
 from tests.helpers import session_settings
 

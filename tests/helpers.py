@@ -5,20 +5,16 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from deskmart.sources.literal import literal_rows
 from deskmart.storage.scratch import checkpointed
 
 
 def stored(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
     """A DataFrame of these rows that is backed by files, as all real inputs are."""
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return checkpointed(spark.createDataFrame(table))
+    return checkpointed(literal_rows(spark, rows, ddl))
 
 
 def by_key(rows: DataFrame, key: str) -> dict[object, Row]:

@@ -155,11 +155,11 @@ def test_tickets_of_the_forecast_period_affect_no_forecast(spark, messy_desk, tm
 @pytest.mark.parametrize(
     ("name", "column", "expected"),
     [
-        ("forecast_close_tickets", "predicted_tickets", [(0.0,)]),
-        ("forecast_daily_tickets", "predicted_tickets", [(0.0,)] * 91),
-        ("predict_resolution_hours", "predicted_hours", [(0.0,)]),
-        ("predict_high_priority", "probability", [(0.0,)]),
-        ("suggest_tags", "suggested_tag", [(None,)]),
+        ("forecast_close_tickets", "predicted_tickets", [0.0]),
+        ("forecast_daily_tickets", "predicted_tickets", [0.0] * 91),
+        ("predict_resolution_hours", "predicted_hours", [0.0]),
+        ("predict_high_priority", "probability", [0.0]),
+        ("suggest_tags", "suggested_tag", [None]),
         ("investor_segments", "segment", []),
         ("discover_subject_topics", "key_words", []),
     ],
@@ -170,7 +170,14 @@ def test_a_desk_without_history_still_gets_answers(spark, tmp_path, name, column
         tickets=[{"ticket_id": 1, "created_at": serial("2025-12-01")}],
         fund_closes=[{"close_id": "c", "scheduled_close_date": serial("2026-02-01"), "close_status": "upcoming"}],
     )
-    assert tuples(getattr(jobs, name)(spark, desk), column) == expected
+    assert [row[column] for row in getattr(jobs, name)(spark, desk).collect()] == expected
+
+
+def test_investors_without_any_tags_form_one_segment(spark, tmp_path):
+    tickets = [{"ticket_id": number, "requester_email": f"{number % 2}@x.example"} for number in range(7)]
+    investors = [{"investor_id": f"i{number}", "email": f"{number}@x.example"} for number in range(2)]
+    segments = jobs.investor_segments(spark, write_desk(tmp_path, tickets=tickets, investors=investors))
+    assert tuples(segments) == [("i0", 4, 0, 0.0), ("i1", 3, 0, 0.0)]
 
 
 def test_the_staffing_plan_covers_the_forecast_and_clears_the_backlog(spark, tmp_path):

@@ -7,7 +7,12 @@ import pytest
 from deskmart.models import jobs
 from deskmart.models.desk import Desk
 from deskmart.plans.jobs import build_support_marts, query_warehouse
-from deskmart.reports.jobs import close_volume_by_window, resolution_hours_by_partner, top_investors_by_tickets
+from deskmart.reports.jobs import (
+    close_volume_by_window,
+    resolution_hours_by_partner,
+    struggling_investors,
+    top_investors_by_tickets,
+)
 from deskmart.settings import PERSONAL_DOMAINS, STAFF_DOMAINS
 from tests.compare import assert_matches_spec
 from tests.helpers import by_key, plan_of, session_settings, stopped_at_write, tuples
@@ -176,6 +181,14 @@ def test_a_report_reads_only_the_ticket_columns_it_needs(spark, source_dir):
     assert "struct<ticket_id:bigint,requester_email:string,partner_label:string>" in plan
 
 
+def test_a_large_fact_is_stored_by_month_and_read_by_month(spark, messy_desk, warehouse_dir, as_if_large):
+    jobs.fct_tickets(spark, messy_desk, warehouse_dir)
+    assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets", messy_desk)
+    report = struggling_investors(spark, messy_desk, warehouse_dir)
+    assert "PartitionFilters: [isnotnull(ticket_month" in plan_of(report)
+    assert_matches_spec(report, "struggling_investors", messy_desk)
+
+
 def test_a_stopped_build_is_finished_by_the_next_and_then_serves_reports(spark, messy_desk, warehouse_dir):
     with stopped_at_write("fct_ticket_volume_by_close", 1):
         build_support_marts(spark, messy_desk, warehouse_dir)

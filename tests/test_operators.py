@@ -12,9 +12,9 @@ from deskmart.operators.components import connected_components
 from deskmart.operators.days import DayRange, fill_gaps, merge_spans, totals_around
 from deskmart.operators.joins import distinct_lookup_join, lookup_join
 from deskmart.operators.ordering import scan_in_order
-from deskmart.operators.sizes import can_broadcast, is_small, parse_bytes
 from deskmart.operators.spelling import one_edit_links, one_edit_pairs, pairs_within_distance
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import can_broadcast, is_small, parse_bytes
 from tests.brute_force import edit_distance, groups_of
 from tests.helpers import plan_of, session_settings, stored, tuples
 

@@ -51,12 +51,7 @@ def test_freshness_is_graded_in_whole_hours_and_ignores_the_future(spark):
         "stale": [datetime(2026, 1, 7, 23), datetime(2030, 1, 1)],
         "never": [None],
     }
-    load_times = {
-        source: stored(spark, [(moment and str(moment),) for moment in moments], "at string").selectExpr(
-            "to_timestamp_ntz(at)"
-        )
-        for source, moments in times.items()
-    }
+    load_times = {source: stored(spark, list(zip(moments)), "at timestamp_ntz") for source, moments in times.items()}
     verdict = check_freshness(load_times, datetime(2026, 1, 11), warn_after_hours=24, error_after_hours=72)
     assert tuples(verdict.rows, "source_table", "age_hours", "freshness") == [
         ("just fresh", 24, "pass"),

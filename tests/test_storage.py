@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from deskmart.storage import scratch
+from deskmart.storage import layout, scratch
 from deskmart.storage.tables import TableSpec
 from deskmart.storage.warehouse import Warehouse
 from tests.helpers import stored, tuples
@@ -65,6 +65,10 @@ def test_superseded_folders_are_listed_but_never_removed(warehouse, rows):
     assert tuples(warehouse.spark.read.parquet(superseded)) == [("a", 1)]
 
 
+def test_every_table_is_listed_for_compaction_and_queries():
+    assert set(layout.ALL_TABLES) == {spec for spec in vars(layout).values() if isinstance(spec, TableSpec)}
+
+
 def test_rows_of_another_type_are_refused(warehouse, rows):
     with pytest.raises(TypeError, match="pairs.value must be bigint"):
         warehouse.replace(SPEC, rows(("a", 1)).withColumn("value", F.lit("one")))

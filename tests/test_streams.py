@@ -5,10 +5,12 @@ from datetime import date
 
 import pytest
 
+from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming import jobs
+from deskmart.streaming.feeds import backfill
 from tests.compare import assert_matches_spec
 from tests.helpers import stopped_at_write, tuples
-from tests.made_up import messy_tables, serial, write_table
+from tests.made_up import messy_tables, serial, write_desk, write_table
 
 
 @pytest.mark.parametrize(
@@ -47,6 +49,13 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_not_added_again(spark,
     assert_matches_spec(counts, "stream_daily_partner_counts", messy_desk)
 
 
+def test_a_much_copied_row_is_thinned_out_and_counts_once(spark, tmp_path, warehouse_dir, as_if_large):
+    versions = messy_tables(seed=1)["ticket_updates"]
+    source_dir = write_desk(tmp_path / "desk", ticket_updates=versions + versions[:1] * 5000)
+    assert backfill(Warehouse(spark, warehouse_dir), "ticket_updates", source_dir).has_much_copied_rows
+    assert_matches_spec(jobs.stream_export_health(spark, source_dir, warehouse_dir), "stream_export_health", source_dir)
+
+
 def test_a_late_ticket_unites_two_bursts(spark, empty_desk, tmp_path, warehouse_dir):
     inbox = tmp_path / "inbox"
 
