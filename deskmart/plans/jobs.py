@@ -120,20 +120,22 @@ def relink_after_signups(spark: SparkSession, source_dir: str, warehouse_dir: st
 
 
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Fold the collected changes of every table into a new full copy, which makes reading it cheaper."""
+    """Fold the collected changes of every table into a new full copy, which makes reading it cheaper.
+
+    Nothing is deleted. Each table's ``superseded_folders`` are listed for a retention policy to remove.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     summary = []
-    for spec in layout.ALL_TABLES:
-        if folded := warehouse.table(spec).compact():
-            warehouse.publish(spec)
-            summary.append((spec.namespace, spec.name, folded))
-    return literal_rows(spark, summary, "namespace string, table_name string, commits_folded int")
+    for table in warehouse.stored_tables():
+        folded = table.compact()
+        warehouse.publish(table.spec)
+        summary.append((f"{table.spec.namespace}.{table.spec.name}", folded, table.superseded_folders()))
+    return literal_rows(spark, summary, "table_name string, commits_folded int, superseded_folders array<string>")
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
     """Run an analyst's SQL over the stored tables, such as ``marts.fct_tickets``, without a metastore."""
     warehouse = Warehouse(spark, warehouse_dir)
-    for spec in layout.ALL_TABLES:
-        if warehouse.table(spec).exists():
-            warehouse.publish(spec)
+    for table in warehouse.stored_tables():
+        warehouse.publish(table.spec)
     return spark.sql(sql)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.desk import Desk
 from deskmart.models.staging import STAGED_SOURCES
-from deskmart.quality import audits, column_tests, source_checks
+from deskmart.quality import audits, column_tests, gates, source_checks
 from deskmart.settings import FRESHNESS_CHECK_TIME, RUN_DATE
-from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 
 
@@ -17,15 +16,7 @@ def run_declared_tests(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Run all declared column tests on the staging models, the label lookup and the marts."""
-    desk = Desk(spark, source_dir, warehouse_dir)
-    models = {
-        **desk.staging_models(*STAGED_SOURCES),
-        "partner_label_map": desk.label_map,
-        "dim_requesters": desk.requesters,
-        "fct_tickets": desk.fact,
-        "fct_ticket_volume_by_close": desk.close_volume(),
-    }
-    return column_tests.run_tests(models).report(strict)
+    return gates.declared_tests(Desk(spark, source_dir, warehouse_dir)).report(strict)
 
 
 def source_freshness(
@@ -37,25 +28,14 @@ def source_freshness(
     strict: bool = False,
 ) -> DataFrame:
     """Alert when the ticket exports or the investor extract have gone stale."""
-    desk = Desk(spark, source_dir)
-    load_times = {
-        "tickets": desk.staged("tickets").select("created_at"),
-        "ticket_updates": desk.raw("ticket_updates").select("exported_at"),
-        "investors": desk.staged("investors").select("created_at"),
-    }
-    verdict = source_checks.check_freshness(load_times, check_time, warn_after_hours, error_after_hours)
-    return verdict.report(strict)
+    return gates.freshness(Desk(spark, source_dir), check_time, warn_after_hours, error_after_hours).report(strict)
 
 
 def bad_serial_dates(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Quarantine every spreadsheet date that cannot be converted and would silently become null."""
-    desk = Desk(spark, source_dir)
-    sources = {source: desk.raw(source) for source in source_checks.SERIAL_COLUMNS}
-    unreadable = source_checks.unreadable_serials(sources)
-    quarantined = Warehouse(spark, warehouse_dir).replace(layout.BAD_SERIALS, unreadable)
-    return source_checks.check_serials(quarantined).report(strict)
+    return gates.serial_dates(Desk(spark, source_dir), Warehouse(spark, warehouse_dir)).report(strict)
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:

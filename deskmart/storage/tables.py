@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmart.sources.literal import literal_rows
 from deskmart.storage import files
 from deskmart.storage.sizes import is_worth_partitioning
 
@@ -99,10 +100,10 @@ class Table:
     def read(self) -> DataFrame:
         """The current rows. A table that was never written to is empty."""
         full_copy, changes = self.current_commits()
-        stored = self._read_full_copy(full_copy)
-        if not changes:
-            return stored
-        return self.spark.sql(self.overlay_sql(changes), full_copy=stored, changes=self._read_changes(changes))
+        parts = {"full_copy": self._read_full_copy(full_copy)} if full_copy else {}
+        if changes:
+            return self.spark.sql(self.overlay_sql(full_copy, changes), changes=self._read_changes(changes), **parts)
+        return parts["full_copy"] if full_copy else literal_rows(self.spark, [], self.spec.ddl)
 
     def read_as_built(self) -> DataFrame:
         """The rows with which the table was last replaced, without the changes since."""
@@ -113,22 +114,17 @@ class Table:
         commits = [commit for commit in self._since_build() if commit.batch == batch]
         return self._read_changes(commits).drop("commit_number")
 
-    def overlay_sql(self, changes: list[Commit]) -> str:
+    def overlay_sql(self, full_copy: Commit | None, changes: list[Commit]) -> str:
         """A query for the current rows over the placeholders ``{full_copy}`` and ``{changes}``."""
-        columns = ", ".join(self.spec.columns)
-        if not changes:
-            return f"SELECT {columns} FROM {{full_copy}}"
-        if all(commit.action == "append" for commit in changes):
-            return f"SELECT {columns} FROM {{full_copy}} UNION ALL SELECT {columns} FROM {{changes}}"
-        key = ", ".join(self.spec.key)
-        same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self.spec.key)
-        return f"""
-            SELECT {columns} FROM {{full_copy}} stored ANTI JOIN {{changes}} changed ON {same_key}
-            UNION ALL
-            SELECT {columns}
-            FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY commit_number DESC, is_deleted) age
-                  FROM {{changes}})
-            WHERE age = 1 AND NOT is_deleted"""
+        columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.key)
+        stored = f"SELECT {columns} FROM {{full_copy}} stored"
+        changed = f"SELECT {columns} FROM {{changes}}"
+        if any(commit.action == "merge" for commit in changes):
+            same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self.spec.key)
+            age = f"row_number() OVER (PARTITION BY {key} ORDER BY commit_number DESC, is_deleted) AS age"
+            stored += f" ANTI JOIN {{changes}} changed ON {same_key}"
+            changed = f"SELECT {columns} FROM (SELECT *, {age} FROM {{changes}}) WHERE age = 1 AND NOT is_deleted"
+        return " UNION ALL ".join(query for query, exists in ((stored, full_copy), (changed, changes)) if exists)
 
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with ``rows`` as the whole content."""
@@ -179,10 +175,7 @@ class Table:
         number = max((Commit.of(folder).number for folder in started), default=0) + 1
         return Commit.of(f"{self.path}/commit={number:08d}-{action}" + (f"-{batch}" if batch else ""))
 
-    def _read_full_copy(self, commit: Commit | None) -> DataFrame:
-        if commit is None:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.spec.schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+    def _read_full_copy(self, commit: Commit) -> DataFrame:
         return self.spark.read.schema(self.spec.ddl).parquet(commit.folder).selectExpr(*self.spec.columns)
 
     def _read_changes(self, changes: list[Commit]) -> DataFrame:

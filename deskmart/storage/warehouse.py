@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.functions.text import literals_sql
 from deskmart.storage import files
+from deskmart.storage.layout import ALL_TABLES
 from deskmart.storage.scratch import new_scratch_folder
 from deskmart.storage.tables import Commit, Table, TableSpec
 
+OWNER_MARK = "Published by deskmart"
+
 
 class Warehouse:
     """The output location of the jobs that store something.
@@ -27,6 +30,10 @@ class Warehouse:
         """The stored table of that description, whether or not it has been written yet."""
         return Table(self.spark, f"{self.folder}/{spec.namespace}/{spec.name}", spec)
 
+    def stored_tables(self) -> list[Table]:
+        """The tables that have been written so far."""
+        return [table for table in map(self.table, ALL_TABLES) if table.exists()]
+
     def ensure(self, spec: TableSpec, first_rows: Callable[[], DataFrame]) -> Table:
         """The stored table, built from ``first_rows()`` if it does not exist yet."""
         table = self.table(spec)
@@ -54,40 +61,46 @@ class Warehouse:
         return table.read()
 
     def _current_rows_sql(self, table: Table, full_copy: Commit | None, changes: list[Commit]) -> str:
-        spec = table.spec
-        folders = ",".join(commit.folder.rsplit("/", 1)[1] for commit in changes)
-        changed = f"parquet.`{table.path}/{{{folders}}}`"
-        stored = f"(SELECT * FROM {changed} WHERE false)"
+        spec, stored = table.spec, None
         if full_copy:
             name, partition_by = f"{spec.name}_full_copy", table.partitioning_of(full_copy)
             stored = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, partition_by)
-        return table.overlay_sql(changes).format(full_copy=stored, changes=changed)
+        folders = ",".join(commit.folder.rsplit("/", 1)[1] for commit in changes)
+        changed = f"parquet.`{table.path}/{{{folders}}}`"
+        return table.overlay_sql(full_copy, changes).format(full_copy=stored, changes=changed)
 
     def register_files(self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()) -> str:
         """Name existing Parquet files as an external table, and return that name."""
-        full_name = self._vacant_name(namespace, name)
+        full_name = self._claim(namespace, name, drop=("TABLE", "VIEW"))
         partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         location = literals_sql([files.qualified(self.spark, path)])
-        self.spark.sql(f"CREATE TABLE {full_name} ({ddl}) USING parquet {partitioning} LOCATION {location}")
+        self.spark.sql(
+            f"CREATE TABLE {full_name} ({ddl}) USING parquet {partitioning} LOCATION {location} COMMENT '{OWNER_MARK}'"
+        )
         if partition_by:
             self.spark.catalog.recoverPartitions(full_name)
         return full_name
 
     def register_view(self, namespace: str, name: str, query: str) -> str:
         """Name a query as a view, and return that name."""
-        full_name = self._vacant_name(namespace, name)
-        self.spark.sql(f"CREATE VIEW {full_name} AS {query}")
+        full_name = self._claim(namespace, name, drop=("TABLE",))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {full_name} COMMENT '{OWNER_MARK}' AS {query}")
         return full_name
 
-    def _vacant_name(self, namespace: str, name: str) -> str:
-        """Free a catalog name. Only views and external tables are dropped, as that leaves their files."""
+    def _claim(self, namespace: str, name: str, drop: tuple[str, ...]) -> str:
+        """Make sure that a catalog name is free or ours, and drop an entry of ours that is of a kind in ``drop``.
+
+        Ours are views and external tables, so dropping one leaves its files.
+        """
         database = f"{self._prefix}{namespace}"
         full_name = f"{database}.{name}"
         location = literals_sql([f"{self.folder}/{namespace}"])
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         if self.spark.catalog.tableExists(full_name):
-            kind = self.spark.catalog.getTable(full_name).tableType
-            if kind not in ("VIEW", "EXTERNAL"):
-                raise RuntimeError(f"{full_name} is a managed table that this library did not create.")
-            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {full_name}")
+            entry = self.spark.catalog.getTable(full_name)
+            if entry.description != OWNER_MARK or entry.tableType == "MANAGED":
+                raise RuntimeError(f"{full_name} already exists and was not published by this library.")
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            if kind in drop:
+                self.spark.sql(f"DROP {kind} {full_name}")
         return full_name

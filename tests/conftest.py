@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from deskmart.session import build_session
-from deskmart.storage.sizes import SMALL_BYTES
 from tests import made_up
-from tests.helpers import session_settings
+from tests.helpers import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -54,8 +53,7 @@ def warehouse_dir(tmp_path: Path) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """No input counts as small, so the operators take the paths that they take on a cluster."""
-    with session_settings(spark, {SMALL_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,27 +1,21 @@
 """Every job that has a plain SQL statement returns exactly its columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from deskmart.registry import all_jobs
 from deskmart.sql_specs import spec_names
 from tests.compare import assert_matches_spec
-from tests.helpers import plan_of, session_settings
+from tests.helpers import AS_IF_LARGE, plan_of
 
 JOBS = all_jobs()
-STATED = [name for name in JOBS if name in spec_names()]
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_messy_rows(spark, messy_desk, name):
-    result = JOBS[name](spark, messy_desk)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython") if step in plan]
-    assert_matches_spec(result, name, messy_desk)
+STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
-
-@pytest.mark.parametrize(
-    "name",
-    [
+# The jobs to try in each situation.
+SITUATIONS = {
+    "messy": [name for name in JOBS if name in spec_names()],
+    "supplied": [
         "ingest_ticket_csv",
         "stg_tickets",
         "dim_requesters",
@@ -32,22 +26,7 @@ def test_on_messy_rows(spark, messy_desk, name):
         "frequent_tag_sets",
         "suggest_label_matches",
     ],
-)
-def test_on_the_supplied_tables(spark, supplied, name):
-    source_dir = str(supplied / "sf0.001")
-    assert_matches_spec(JOBS[name](spark, source_dir), name, source_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["fct_tickets", "fund_close_sequence", "double_submissions", "requester_alias_groups", "orphan_references"]
-)
-def test_with_the_plans_for_large_inputs(spark, messy_desk, as_if_large, name):
-    assert_matches_spec(JOBS[name](spark, messy_desk), name, messy_desk)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "empty": [
         "build_support_marts",
         "fct_tickets_incremental",
         "source_freshness",
@@ -58,12 +37,39 @@ def test_with_the_plans_for_large_inputs(spark, messy_desk, as_if_large, name):
         "frequent_tag_sets",
         "stream_fct_tickets",
     ],
-)
-def test_on_empty_sources(spark, empty_desk, name):
-    assert_matches_spec(JOBS[name](spark, empty_desk), name, empty_desk)
+    "as_if_large": [
+        "fct_tickets",
+        "fund_close_sequence",
+        "double_submissions",
+        "requester_alias_groups",
+        "orphan_references",
+    ],
+    "clocks_jump_at_midnight": ["fct_tickets_incremental", "ticket_clock_times", "source_freshness"],
+}
+SETTINGS = {"as_if_large": AS_IF_LARGE, "clocks_jump_at_midnight": {"spark.sql.session.timeZone": "America/Santiago"}}
+CASES = [(situation, name) for situation, names in SITUATIONS.items() for name in names]
+
 
+@pytest.fixture(scope="module")
+def started(request, spark, messy_desk, empty_desk, supplied):
+    """The selected cases, started side by side, because on so few rows a job mostly waits for its next stage."""
+    source_dirs = {"supplied": str(supplied / "sf0.001"), "empty": empty_desk}
 
-@pytest.mark.parametrize("name", ["fct_tickets_incremental", "ticket_clock_times", "source_freshness"])
-def test_in_a_time_zone_whose_clocks_jump_at_midnight(spark, messy_desk, name):
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/Santiago"}):
-        assert_matches_spec(JOBS[name](spark, messy_desk), name, messy_desk)
+    def run(situation: str, name: str):
+        session, source_dir = spark.newSession(), source_dirs.get(situation, messy_desk)
+        for key, value in SETTINGS.get(situation, {}).items():
+            session.conf.set(key, value)
+        return JOBS[name](session, source_dir), source_dir
+
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(started, case):
+    result, source_dir = started[case].result()
+    plan = plan_of(result)
+    assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
+    assert_matches_spec(result, case[1], source_dir)

@@ -69,7 +69,8 @@ def test_resolution_times_beat_the_training_median(spark, source_dir, fact):
     hours = {number: value for number, value in hours.items() if value >= 0}
     usual = median(hours[t.ticket_id] for t in fact if t.ticket_id in hours and t.resolved_at < CUTOFF)
     rows = jobs.predict_resolution_hours(spark, source_dir).collect()
-    assert {r.ticket_id: r.actual_hours for r in rows} == {t.ticket_id: hours.get(t.ticket_id) for t in fact if is_new(t)}
+    expected = {ticket.ticket_id: hours.get(ticket.ticket_id) for ticket in fact if is_new(ticket)}
+    assert {row.ticket_id: row.actual_hours for row in rows} == expected
     known = [row for row in rows if row.actual_hours is not None]
     model_error = sum(abs(row.predicted_hours - row.actual_hours) for row in known)
     assert model_error < 0.8 * sum(abs(usual - row.actual_hours) for row in known)

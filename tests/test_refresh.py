@@ -45,7 +45,7 @@ def test_a_stopped_run_resumes(spark, messy_desk, warehouse_dir, name, table, wr
 def test_repeating_the_incremental_load_and_compacting_change_nothing(spark, messy_desk, warehouse_dir):
     for _ in range(2):
         jobs.fct_tickets_incremental(spark, messy_desk, warehouse_dir)
-    assert tuples(jobs.compact_warehouse(spark, warehouse_dir)) == [("marts", "fct_tickets", 2)]
+    assert tuples(jobs.compact_warehouse(spark, warehouse_dir)) == [("marts.fct_tickets", 2, [])]
     assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets_incremental", messy_desk)
 
 

@@ -74,11 +74,12 @@ def test_rows_of_another_type_are_refused(warehouse, rows):
         warehouse.replace(SPEC, rows(("a", 1)).withColumn("value", F.lit("one")))
 
 
-def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
-    rows(("theirs", 1)).write.saveAsTable("default.taken")
-    with pytest.raises(RuntimeError, match="managed table"):
-        warehouse.replace(TableSpec("default", "taken", SPEC.ddl, SPEC.key), rows(("ours", 2)))
-    assert tuples(spark.table("default.taken")) == [("theirs", 1)]
+@pytest.mark.parametrize("kind", ["table", "view"])
+def test_a_name_that_someone_else_has_taken_is_left_alone(spark, warehouse, rows, kind):
+    spark.sql(f"CREATE {kind} default.their_{kind} AS SELECT 'theirs' AS key")
+    with pytest.raises(RuntimeError, match="not published by this library"):
+        warehouse.replace(TableSpec("default", f"their_{kind}", SPEC.ddl, SPEC.key), rows(("ours", 2)))
+    assert tuples(spark.table(f"default.their_{kind}")) == [("theirs",)]
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
