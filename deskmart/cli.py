@@ -6,6 +6,8 @@ import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
+
 from deskmart.quality.verdict import CheckFailed
 from deskmart.registry import Job, all_jobs
 from deskmart.session import build_session
@@ -23,6 +25,11 @@ _READERS = {
     datetime: {"type": datetime.fromisoformat},
     Sequence[int]: {"type": int, "nargs": "+"},
 }
+_WRITE_OPTIONS = {
+    "parquet": {},
+    "csv": {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
+    "json": {"ignoreNullFields": False},
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -45,24 +52,27 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         parser.add_argument(f"--{parameter.name.replace('_', '-')}", **_READERS[parameter.annotation], **presence)
     result = parser.add_argument_group("result")
     result.add_argument("--output", help="a new folder for all rows of the result; without it, some are shown")
-    result.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    result.add_argument("--format", default="parquet", choices=_WRITE_OPTIONS)
     result.add_argument("--show", type=int, default=20, metavar="ROWS")
     parser.set_defaults(job=job)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if it was run with ``--strict`` and its check failed."""
+    """Run one job. The exit status is 1 for a check that fails under ``--strict``, and 2 for a bad path or query."""
     options = vars(build_parser().parse_args(argv))
     job, output, file_format, shown_rows = (options.pop(name) for name in ("job", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deskmart").setLevel(logging.INFO)
     try:
         result = job(build_session(f"deskmart {job.__name__}"), **options)
+        if output:
+            result.write.save(output, file_format, mode="errorifexists", **_WRITE_OPTIONS[file_format])
+        else:
+            result.show(shown_rows, truncate=60)
     except CheckFailed as failure:
         logger.error("%s", failure)
         return 1
-    if output:
-        result.write.save(output, file_format, mode="errorifexists", header=True, escape='"')
-    else:
-        result.show(shown_rows, truncate=60)
+    except AnalysisException as mistake:
+        logger.error("%s", mistake.getMessage())
+        return 2
     return 0

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Probabilities are given to this many decimals, which also bounds the points of their ROC curve.
@@ -49,18 +49,14 @@ def hit_rate(rows: DataFrame, hit: str) -> Hits:
 
 def separation(rows: DataFrame, label: str, probability: str) -> Separation:
     """Score the rows whose boolean ``label`` is known, from their counts per probability. Ties count half."""
-    false_so_far = F.sum("false_rows").over(Window.orderBy("level"))
-    totals = (
-        rows.where(F.col(label).isNotNull())
-        .groupBy(F.round(probability, PROBABILITY_DECIMALS).alias("level"))
-        .agg(F.count("*").alias("all_rows"), F.count_if(label).cast("double").alias("true_rows"))
-        .withColumn("false_rows", F.expr("all_rows - true_rows"))
-        .withColumn("outranked", false_so_far - F.col("false_rows") / 2)
-        .selectExpr(
-            "coalesce(sum(all_rows), 0)",
-            "try_divide(sum(true_rows * outranked), sum(true_rows) * sum(false_rows))",
-            "sum(level * all_rows) / sum(all_rows)",
-            "sum(true_rows) / sum(all_rows)",
-        )
-    )
-    return Separation(*totals.first())
+    levels = rows.groupBy(F.round(probability, PROBABILITY_DECIMALS)).agg(F.count_if(label), F.count_if(~F.col(label)))
+    trues = falses = 0
+    pairs_in_order = probabilities = 0.0
+    for level, true_rows, false_rows in sorted(levels.collect()):
+        pairs_in_order += true_rows * (falses + false_rows / 2)
+        probabilities += level * (true_rows + false_rows)
+        trues, falses = trues + true_rows, falses + false_rows
+    if not (known := trues + falses):
+        return Separation(0, None, None, None)
+    area = pairs_in_order / (trues * falses) if trues and falses else None
+    return Separation(known, area, probabilities / known, trues / known)

@@ -1,5 +1,6 @@
 """The models of one source folder, wired together."""
 
+import logging
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -17,6 +18,8 @@ from deskmart.storage import layout
 from deskmart.storage.tables import TableSpec
 from deskmart.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Desk:
     """The sources, staging models and marts of a support desk as DataFrames, each made when asked for.
@@ -113,12 +116,17 @@ class Desk:
         """The ``close_volume`` of the closes due within ``days``, which needs only the tickets of their run-ups."""
         last_day = run_date + timedelta(days=days)
         is_due = F.col("scheduled_close_date").between(run_date, last_day)
-        if self._stored(layout.FCT_TICKET_VOLUME_BY_CLOSE) is not None:
-            return self.close_volume(run_date).where(is_due)
+        stored = self._stored(layout.FCT_TICKET_VOLUME_BY_CLOSE)
+        if stored is not None:
+            return with_days_until_close(stored.where(is_due), run_date)
         daily = daily_load(self.fact_between(run_date - timedelta(days=RUNUP_DAYS), last_day))
         return close_volume(self.staged("fund_closes").where(is_due), daily, self.staged("partners"), run_date)
 
     def _stored(self, spec: TableSpec) -> DataFrame | None:
-        if self._warehouse is None or not self._warehouse.table(spec).exists():
+        if self._warehouse is None:
+            return None
+        table = self._warehouse.table(spec)
+        if not table.exists():
+            logger.warning("%s has not been built, so it is taken from the sources", table.path)
             return None
-        return self._warehouse.table(spec).read()
+        return table.read()

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.measures import sums
 
+BLOCK_DAYS = 365
+
 
 class DayRange(NamedTuple):
     """A measure summed from ``first`` through ``last`` days after an anchor; negative means before."""
@@ -35,9 +37,16 @@ def days_around(by: Sequence[str], first: int, last: int) -> WindowSpec:
 def totals_around(anchors: DataFrame, daily: DataFrame, by: Sequence[str], ranges: Mapping[str, DayRange]) -> DataFrame:
     """For each distinct dated (``by``, day) of ``anchors``, the totals of ``daily`` over nearby days.
 
-    ``ranges`` names the output columns. A total over no rows is 0.
+    ``ranges`` names the output columns. A total over no rows is 0. The calendar is worked through in blocks,
+    each with copies of the days that its ranges reach, so even a single series is spread over tasks.
     """
     measures = list(dict.fromkeys(day_range.measure for day_range in ranges.values()))
+    back = min(0, *(day_range.first for day_range in ranges.values()))
+    ahead = max(0, *(day_range.last for day_range in ranges.values()))
+
+    def block(days_earlier: int) -> Column:
+        return F.floor((F.col("_day_number") - days_earlier) / BLOCK_DAYS)
+
     anchor_days = anchors.selectExpr(*by, "day", *(f"0L AS {name}" for name in measures), "true AS _anchor")
     series = (
         daily.selectExpr(*by, "day", *measures, "false AS _anchor")
@@ -46,14 +55,16 @@ def totals_around(anchors: DataFrame, daily: DataFrame, by: Sequence[str], range
         .groupBy(*by, "day")
         .agg(F.max("_anchor").alias("_anchor"), *sums(measures))
         .withColumn("_day_number", F.unix_date("day"))
+        .withColumn("_block", F.explode(F.sequence(block(ahead), block(back))))
     )
-    in_order = Window.partitionBy(*by).orderBy("_day_number")
+    in_order = Window.partitionBy(*by, "_block").orderBy("_day_number")
     totals = [
         F.sum(measure).over(in_order.rangeBetween(first, last)).alias(name)
         for name, (measure, first, last) in ranges.items()
     ]
-    at_anchors = series.select(*by, "day", "_anchor", *totals).where("_anchor")
-    return at_anchors.drop("_anchor").fillna(0, list(ranges))
+    is_wanted = F.col("_anchor") & (F.col("_block") == block(0))
+    at_anchors = series.select(*by, "day", is_wanted.alias("_wanted"), *totals).where("_wanted")
+    return at_anchors.drop("_wanted").fillna(0, list(ranges))
 
 
 def fill_gaps(

@@ -68,7 +68,7 @@ def build_all(desk: Desk, warehouse: Warehouse, label_map: DataFrame, run_date:
     tested = results.groupBy("model").agg(
         F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
     )
-    return reduce(DataFrame.unionByName, sizes).join(tested, "model")
+    return reduce(DataFrame.unionByName, sizes).join(tested, "model").orderBy(F.desc("layer"), "model")
 
 
 def _size(model: str, layer: str, materialized: str, rows: DataFrame) -> DataFrame:

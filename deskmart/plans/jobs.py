@@ -41,11 +41,20 @@ def build_support_marts(
 
 
 def tickets_upsert(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batch_days: int = BATCH_DAYS
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    batch_days: int = BATCH_DAYS,
+    start_over: bool = False,
 ) -> DataFrame:
-    """Keep the raw ticket table current by merging the daily exports into it, newest version winning."""
+    """Keep the raw ticket table current by merging the daily exports into it, newest version winning.
+
+    After a new full export, ``start_over`` makes that the table's starting point.
+    """
     desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
-    tickets = warehouse.ensure(layout.CURRENT_TICKETS, lambda: without_version(desk.raw("tickets")))
+    tickets = warehouse.table(layout.CURRENT_TICKETS)
+    if start_over or not tickets.exists():
+        tickets.replace(without_version(desk.raw("tickets")))
     merges.merge_raw_tickets(tickets, export_batches(desk.raw("ticket_updates"), batch_days))
     return warehouse.publish(tickets.spec)
 

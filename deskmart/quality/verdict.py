@@ -30,7 +30,7 @@ class Verdict:
         if self.passed:
             logger.info("%s passed", self.check)
             return self.rows
-        message = f"{self.check} failed: {'; '.join(self.problems)}"
+        message = "\n  ".join([f"{self.check} found {len(self.problems)} problem(s):", *self.problems])
         if strict:
             raise CheckFailed(message)
         logger.warning(message)

@@ -16,7 +16,7 @@ from deskmart.models.closes import (
     with_next_close,
 )
 from deskmart.models.tickets import with_tag_rows
-from deskmart.operators.days import DayRange, fill_gaps, merge_spans
+from deskmart.operators.days import DayRange, merge_spans
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import scan_in_order
 from deskmart.settings import RUNUP_DAYS
@@ -130,14 +130,20 @@ def pressure_calendar(closes: DataFrame, run_date: date) -> DataFrame:
     """For every day from ``run_date`` to the last upcoming close: the closes due and those in their run-up."""
     upcoming = closes.where("close_status = 'upcoming'").where(F.col("scheduled_close_date") >= F.lit(run_date))
     in_runup = f"lead_days BETWEEN 1 AND {RUNUP_DAYS}"
-    # The distance to the run date is added so that the calendar starts there, even on a quiet day.
-    lead_days = F.array_union(F.expr(f"sequence(0, {RUNUP_DAYS})"), F.array(F.datediff("day", F.lit(run_date))))
-    busy_days = (
+    runups = (
         close_days(upcoming)
-        .withColumn("lead_days", F.explode(lead_days))
-        .withColumn("day", F.date_sub("day", "lead_days"))
-        .where(F.col("day") >= F.lit(run_date))
-        .groupBy("day")
+        .withColumn("lead_days", F.expr(f"explode(sequence(0, {RUNUP_DAYS}))"))
+        .withColumn("calendar_date", F.date_sub("day", "lead_days"))
+    )
+    every_date = (
+        upcoming.agg(F.datediff(F.max("scheduled_close_date"), F.lit(run_date)).alias("span"))
+        .selectExpr("explode(sequence(0, span)) AS days_ahead")
+        .select(F.date_add(F.lit(run_date), "days_ahead").alias("calendar_date"))
+    )
+    return (
+        runups.where(F.col("calendar_date") >= F.lit(run_date))
+        .unionByName(every_date, allowMissingColumns=True)
+        .groupBy("calendar_date")
         .agg(
             F.expr("sum(if(lead_days = 0, close_count, 0)) AS closes_today"),
             F.expr(f"sum(if({in_runup}, close_count, 0)) AS closes_in_runup"),
@@ -145,7 +151,6 @@ def pressure_calendar(closes: DataFrame, run_date: date) -> DataFrame:
             F.expr(f"sum(if({in_runup}, aum_gbp, 0)) AS aum_in_runup_gbp"),
         )
     )
-    return fill_gaps(busy_days, [], busy_days.columns[1:]).withColumnRenamed("day", "calendar_date")
 
 
 def busy_periods(closes: DataFrame, daily: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from deskmart.sources.literal import literal_rows
 from deskmart.storage import files
 from deskmart.storage.sizes import is_worth_partitioning
 
+CHANGE_COLUMNS = "is_deleted boolean, commit_number int"
 _FULL_COPIES = ("replace", "rewrite")
 
 
@@ -50,6 +51,7 @@ class Commit(NamedTuple):
     """One write to a table: its folder, its place in the order, and the batch it applied, if any."""
 
     folder: str
+    name: str
     number: int
     action: str
     batch: str = ""
@@ -57,8 +59,9 @@ class Commit(NamedTuple):
     @classmethod
     def of(cls, folder: str) -> "Commit":
         """Read a commit off its folder name."""
-        number, *rest = folder.rsplit("/commit=", 1)[1].split("-", 2)
-        return cls(folder, int(number), *rest)
+        name = folder.rsplit("/commit=", 1)[1]
+        number, *rest = name.split("-", 2)
+        return cls(folder, name, int(number), *rest)
 
 
 def _since_last(commits: list[Commit], actions: tuple[str, ...]) -> list[Commit]:
@@ -179,7 +182,7 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(commit.folder).selectExpr(*self.spec.columns)
 
     def _read_changes(self, changes: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, is_deleted boolean, commit_number int")
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {CHANGE_COLUMNS}")
         return reader.parquet(*(commit.folder for commit in changes))
 
     def _write_full_copy(self, rows: DataFrame, action: str) -> None:

@@ -9,7 +9,7 @@ from deskmart.functions.text import literals_sql
 from deskmart.storage import files
 from deskmart.storage.layout import ALL_TABLES
 from deskmart.storage.scratch import new_scratch_folder
-from deskmart.storage.tables import Commit, Table, TableSpec
+from deskmart.storage.tables import CHANGE_COLUMNS, Commit, Table, TableSpec
 
 OWNER_MARK = "Published by deskmart"
 
@@ -61,13 +61,19 @@ class Warehouse:
         return table.read()
 
     def _current_rows_sql(self, table: Table, full_copy: Commit | None, changes: list[Commit]) -> str:
-        spec, stored = table.spec, None
+        spec, parts = table.spec, {}
         if full_copy:
             name, partition_by = f"{spec.name}_full_copy", table.partitioning_of(full_copy)
-            stored = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, partition_by)
-        folders = ",".join(commit.folder.rsplit("/", 1)[1] for commit in changes)
-        changed = f"parquet.`{table.path}/{{{folders}}}`"
-        return table.overlay_sql(full_copy, changes).format(full_copy=stored, changes=changed)
+            parts["full_copy"] = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, partition_by)
+            if partition_by:
+                self.spark.catalog.recoverPartitions(parts["full_copy"])
+        if changes:
+            # Only finished writes become partitions, so the leftovers of a stopped one stay unseen.
+            ddl = f"{spec.ddl}, {CHANGE_COLUMNS}, commit string"
+            parts["changes"] = self.register_files(spec.namespace, f"{spec.name}_changes", ddl, table.path, ("commit",))
+            partitions = " ".join(f"PARTITION (commit = {literals_sql([commit.name])})" for commit in changes)
+            self.spark.sql(f"ALTER TABLE {parts['changes']} ADD {partitions}")
+        return table.overlay_sql(full_copy, changes).format(**parts)
 
     def register_files(self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()) -> str:
         """Name existing Parquet files as an external table, and return that name."""
@@ -77,8 +83,6 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE {full_name} ({ddl}) USING parquet {partitioning} LOCATION {location} COMMENT '{OWNER_MARK}'"
         )
-        if partition_by:
-            self.spark.catalog.recoverPartitions(full_name)
         return full_name
 
     def register_view(self, namespace: str, name: str, query: str) -> str:

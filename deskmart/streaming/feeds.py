@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from deskmart.operators.skew import find_hot_keys
+from deskmart.session import session_settings
 from deskmart.sources.raw import SCHEMAS, read_source, source_path
 from deskmart.storage import files
 from deskmart.storage.scratch import checkpointed
@@ -30,6 +30,7 @@ STATE_CONF = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,10 @@ def into_table(
 
     def run(rows: DataFrame, batch_id: int) -> None:
         # Computing the whole batch exactly once is what commits the stream's own state.
-        apply_batch(checkpointed(rows), f"stream_{batch_id}")
+        rows = checkpointed(rows)
+        # A stateful stream turns adaptive execution off, but from here on this is ordinary batch work.
+        with session_settings(rows.sparkSession, {_ADAPTIVE: table.spark.conf.get(_ADAPTIVE)}):
+            apply_batch(rows, f"stream_{batch_id}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(run)
     return writer.option("checkpointLocation", f"{table.path}/stream_checkpoint")
@@ -106,19 +110,8 @@ def into_table(
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Work through the files that have arrived since the last run, then stop."""
-    with _unless_set(spark, STATE_CONF):
+    # A stream keeps a copy of the settings it was started with, so they need not stay in the session.
+    unset = {key: value for key, value in STATE_CONF.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, unset):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
-    """Lend the session the settings it lacks. A stream keeps a copy of those it was started with."""
-    lent = [key for key in conf if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, conf[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)

@@ -7,9 +7,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from deskmart.session import build_session
+from deskmart.session import build_session, session_settings
 from tests import made_up
-from tests.helpers import AS_IF_LARGE, session_settings
+from tests.helpers import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 """Small tools for looking at results and plans, and for making jobs fail on purpose."""
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from itertools import count
 
@@ -41,22 +41,6 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @contextmanager
 def stopped_at_write(table: str, number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or ``after``, its ``number``-th write to a stored table."""

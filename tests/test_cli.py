@@ -16,11 +16,11 @@ def test_options_take_the_types_of_the_jobs_parameters():
         parse(["daily_backlog"])
 
 
-def test_a_result_is_written_whole_and_never_over_another(spark, messy_desk, tmp_path):
+def test_a_result_is_written_whole_and_never_over_another(spark, messy_desk, tmp_path, caplog):
     command = ["stg_partners", "--source-dir", messy_desk, "--output", str(tmp_path / "out"), "--format", "csv"]
     assert main(command) == 0
-    with pytest.raises(Exception, match="already exists"):
-        main(command)
+    assert main(command) == 2
+    assert "already exists" in caplog.text
     rows = [row for path in (tmp_path / "out").glob("*.csv") for row in csv.DictReader(path.read_text().splitlines())]
     assert [row["partner_name"] for row in rows] == ["Alder Wealth", "Birch", "", ""]
 

@@ -13,9 +13,10 @@ from deskmart.reports.jobs import (
     struggling_investors,
     top_investors_by_tickets,
 )
+from deskmart.session import session_settings
 from deskmart.settings import PERSONAL_DOMAINS, STAFF_DOMAINS
 from tests.compare import assert_matches_spec
-from tests.helpers import by_key, plan_of, session_settings, stopped_at_write, tuples
+from tests.helpers import by_key, plan_of, stopped_at_write, tuples
 from tests.made_up import serial, write_desk
 
 

@@ -13,10 +13,11 @@ from deskmart.operators.days import DayRange, fill_gaps, merge_spans, totals_aro
 from deskmart.operators.joins import distinct_lookup_join, lookup_join
 from deskmart.operators.ordering import scan_in_order
 from deskmart.operators.spelling import one_edit_links, one_edit_pairs, pairs_within_distance
+from deskmart.session import session_settings
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.sizes import can_broadcast, is_small, parse_bytes
 from tests.brute_force import edit_distance, groups_of
-from tests.helpers import plan_of, session_settings, stored, tuples
+from tests.helpers import plan_of, stored, tuples
 
 EIGHT_FIXED_PARTITIONS = {"spark.sql.shuffle.partitions": "8", "spark.sql.adaptive.enabled": "false"}
 
@@ -103,9 +104,9 @@ def test_scan_in_order_cuts_up_a_hot_group(spark, skewed, as_if_large):
 
 def test_totals_around_include_both_ends_and_nothing_else(spark):
     draw = random.Random(0)
-    daily = [(draw.choice("ab"), day(draw.randrange(60)), draw.randrange(9)) for _ in range(80)] + [("a", None, 5)]
-    anchors = {(draw.choice("abc"), day(draw.randrange(-5, 70))) for _ in range(30)}
-    ranges = {"before": DayRange("n", -7, -1), "on": DayRange("n", 0, 0), "after": DayRange("n", 2, 30)}
+    daily = [(draw.choice("ab"), day(draw.randrange(800)), draw.randrange(9)) for _ in range(900)] + [("a", None, 5)]
+    anchors = {(draw.choice("abc"), day(draw.randrange(-5, 810))) for _ in range(900)}
+    ranges = {"before": DayRange("n", -7, -1), "on": DayRange("n", 0, 0), "after": DayRange("n", 2, 400)}
 
     def total(group: str, anchor: date, span: DayRange) -> int:
         return sum(n for key, at, n in daily if key == group and at and span.first <= (at - anchor).days <= span.last)

@@ -58,6 +58,13 @@ def test_a_merge_writes_only_the_changed_tickets_and_only_once(spark, messy_desk
     assert tuples(table.read_batch(batch), "ticket_id") == tuples(updated)
 
 
+def test_starting_over_takes_a_new_full_export(spark, tmp_path, warehouse_dir):
+    first, second = (write_desk(tmp_path / str(number), tickets=[{"ticket_id": number}]) for number in (1, 2))
+    jobs.tickets_upsert(spark, first, warehouse_dir)
+    assert tuples(jobs.tickets_upsert(spark, second, warehouse_dir), "ticket_id") == [(1,)]
+    assert tuples(jobs.tickets_upsert(spark, second, warehouse_dir, start_over=True), "ticket_id") == [(2,)]
+
+
 def test_relinking_repairs_the_fact_and_then_finds_nothing(spark, messy_desk, tmp_path, warehouse_dir):
     tables = messy_tables(seed=1)
     earlier_desk = write_desk(tmp_path / "earlier", **{**tables, "investors": tables["investors"][1::2]})
