@@ -97,8 +97,11 @@ def requester_clues(requesters: DataFrame, fact: DataFrame, accounts: DataFrame)
     names = unknown_senders(requesters).select("requester_email", "requester_name")
     unknown = checkpointed(names.join(activity, "requester_email"))
     slips = one_edit_pairs(unknown.select("requester_email"), accounts.select("platform_email"))
-    with_slips = unknown.join(slips, "requester_email", "left")
-    return with_slips.withColumns(_clues("requester_email", "requester_name")).drop("partner_id", "platform_email")
+    clues = _clues("requester_email", "requester_name")
+    # 'A. Lee' may be any Lee with that initial, but 'Ann Lee' is not Alan.
+    signs_with_initial = person_name("requester_name").rlike(r"\A. ")
+    clues["initial_and_surname"] = F.when(signs_with_initial, clues["initial_and_surname"])
+    return unknown.join(slips, "requester_email", "left").withColumns(clues).drop("partner_id", "platform_email")
 
 
 def _clues(own_address: str, written_name: str) -> dict[str, Column]:

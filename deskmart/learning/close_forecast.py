@@ -31,8 +31,10 @@ def forecast_runups(closes: DataFrame, daily: DataFrame, cutoff: date) -> DataFr
     closes = active_closes(closes)
     partner_days = checkpointed(_partner_days(close_days(closes), daily))
     training = partner_days.where(F.col("day") < F.lit(cutoff))
-    baseline = training.selectExpr("sum(actual_tickets * close_count) / sum(close_count)").first()[0] or 0.0
-    blend = _learn_blend(training) if baseline else F.col("forecasts")[0]
+    baseline, varies = training.selectExpr(
+        "coalesce(sum(actual_tickets * close_count) / sum(close_count), 0)", "min(actual_tickets) < max(actual_tickets)"
+    ).first()
+    blend = _learn_blend(training) if varies else F.col("forecasts")[0]
     predicted = partner_days.withColumn("predicted_tickets", F.round(F.greatest(blend, F.lit(0.0)), 2))
 
     due = closes.where(F.col("scheduled_close_date") >= F.lit(cutoff + timedelta(days=RUNUP_DAYS)))

@@ -29,7 +29,8 @@ def suggest(tickets: DataFrame, cutoff: date) -> DataFrame:
     worded = checkpointed(
         tickets.select(
             "ticket_id",
-            F.array_join(words("subject"), " ").alias("wording"),
+            # Upper case first, so that 'Straße' and 'STRASSE' are one wording.
+            F.array_join(words(F.upper("subject")), " ").alias("wording"),
             tag_list().alias("tags"),
             F.coalesce(F.col("created_at") < wall_clock(cutoff), F.lit(False)).alias("is_past"),
         )

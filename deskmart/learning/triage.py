@@ -47,13 +47,14 @@ def predict_hours(fact: DataFrame, cutoff: date) -> DataFrame:
     # Times are whole days, so a day is added to keep those of the same day from dominating the logarithm.
     training = tickets.where("is_past AND actual_hours IS NOT NULL")
     training = training.withColumn("label", F.log1p(F.col("actual_hours") / 24))
-    median, varies = training.selectExpr("percentile_approx(actual_hours, 0.5)", "min(label) < max(label)").first()
+    fastest, median, slow = training.agg(F.percentile_approx("actual_hours", [0.0, 0.5, 0.99])).first()[0] or (0, 0, 0)
 
-    new = tickets.where("is_new").withColumn("baseline_hours", F.lit(float(median or 0)))
+    new = tickets.where("is_new").withColumn("baseline_hours", F.lit(float(median)))
     hours = F.col("baseline_hours")
-    if varies:
+    if fastest < slow:
         new = _fit(training, LinearRegression(regParam=REGULARISATION, solver="normal")).transform(new)
-        hours = F.round(24 * F.expm1(F.greatest("prediction", F.lit(0.0))), 1)
+        # The many words of a pasted mail could add up to any time at all, so the usual range is the limit.
+        hours = F.round(F.least(F.greatest(24 * F.expm1("prediction"), F.lit(fastest)), F.lit(slow)), 1)
     return new.select("ticket_id", hours.alias("predicted_hours"), "actual_hours", "baseline_hours")
 
 

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from deskmart.functions.measures import grand_total
 from deskmart.storage.sizes import is_small, shuffle_partitions
 
-SAMPLE_FRACTION = 0.01
-# A hot key is cut until each piece is at most a quarter of an average shuffle partition.
-PIECES_PER_PARTITION = 4
+# Session setting: the share of the rows in which hot keys are looked for.
+SAMPLE_FRACTION = "spark.deskmart.hotKeySampleFraction"
+DEFAULT_SAMPLE_FRACTION = "0.01"
+# A key that is sampled less often than this is too rare to matter, however small the sample is.
+MIN_SAMPLED_ROWS = 10
+# A hot key is cut until each piece is at most a sixteenth of an average shuffle partition.
+PIECES_PER_PARTITION = 16
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -39,9 +43,11 @@ def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) ->
     spark = rows.sparkSession
     slots = PIECES_PER_PARTITION * shuffle_partitions(spark)
     hashes = F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "_key_hash")
-    counts = rows.sample(SAMPLE_FRACTION, seed=0).select(hashes).groupBy("key_set", "_key_hash").count()
+    sample = rows.sample(float(spark.conf.get(SAMPLE_FRACTION, DEFAULT_SAMPLE_FRACTION)), seed=0)
+    counts = sample.select(hashes).groupBy("key_set", "_key_hash").count()
     sampled_rows = grand_total(counts, "count") / len(key_sets)
-    hot = counts.withColumn("_pieces", F.ceil(F.col("count") * slots / sampled_rows)).where("_pieces > 1").toArrow()
+    pieces = counts.withColumn("_pieces", F.ceil(F.col("count") * slots / sampled_rows))
+    hot = pieces.where(f"_pieces > 1 AND count >= {MIN_SAMPLED_ROWS}").toArrow()
     lists = (hot.filter(field("key_set") == number).select(["_key_hash", "_pieces"]) for number in range(len(key_sets)))
     return [spark.createDataFrame(hot_keys) if hot_keys.num_rows else None for hot_keys in lists]
 

@@ -54,23 +54,22 @@ def merge_requesters(
     """
     for name, updates in _pending(batches, requesters, senders):
         staged = stage("tickets", updates, *VERSION_COLUMNS).selectExpr(*senders.spec.columns)
-        before = senders.read()
-        winners = checkpointed(winning_versions(staged, before))
-        after = before.join(winners, "ticket_id", "left_anti").unionByName(winners)
-
-        former = before.join(winners, "ticket_id", "left_semi")
-        touched = checkpointed(former.unionByName(staged).select("requester_email").distinct())
-        remaining = lookup_join(
-            _with_address_key(after), _with_address_key(touched), ["address_key"], ["ticket_id"], "left_semi"
-        )
+        stored = senders.read()
+        former = checkpointed(stored.join(staged.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+        winners = checkpointed(winning_versions(staged, former))
+        touched = former.unionByName(winners).select("requester_email").distinct()
+        unchanged = _at_addresses(stored, touched).join(winners, "ticket_id", "left_anti")
+        remaining = unchanged.unionByName(winners)
         # The dimension goes first: once ``senders`` has moved on, the former addresses are forgotten.
         requesters.merge(resolve_requesters(remaining, addresses, partners), deletes=touched, batch=name)
         senders.merge(winners, batch=name)
 
 
-def _with_address_key(rows: DataFrame) -> DataFrame:
-    """Add a join key under which the null address equals itself and nothing else."""
-    return rows.withColumn("address_key", F.expr("coalesce('=' || requester_email, '')"))
+def _at_addresses(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
+    """The tickets at any of the addresses, where the null address equals itself and nothing else."""
+    key = F.expr("coalesce('=' || requester_email, '') AS address_key")
+    matching = lookup_join(tickets.select("*", key), addresses.select(key), ["address_key"], ["ticket_id"], "left_semi")
+    return matching.drop("address_key")
 
 
 def with_change_kind(requesters: DataFrame, before: DataFrame) -> DataFrame:

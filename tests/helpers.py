@@ -8,12 +8,13 @@ from itertools import count
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 
+from deskmart.operators.skew import SAMPLE_FRACTION
 from deskmart.sources.literal import literal_rows
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.sizes import SMALL_BYTES
 
-# No input counts as small, so the operators take the paths that they take on a cluster.
-AS_IF_LARGE = {SMALL_BYTES: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# No input counts as small and hot keys are found in few rows, so the operators act as they do on a cluster.
+AS_IF_LARGE = {SMALL_BYTES: "-1", SAMPLE_FRACTION: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def stored(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:

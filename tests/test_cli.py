@@ -1,11 +1,19 @@
 """The command line."""
 
 import csv
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from deskmart.cli import build_parser, main
+from deskmart.registry import all_jobs
+
+
+def test_the_list_of_jobs_in_the_documentation_is_complete():
+    text = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE) == list(all_jobs())
 
 
 def test_options_take_the_types_of_the_jobs_parameters():

@@ -46,6 +46,8 @@ def rank_everyone(requester, tickets: list, accounts: list[tuple]) -> list[tuple
     partner_id = min(votes, key=lambda partner: (-votes[partner], partner), default=None)
     first_ticket = min((ticket.created_at for ticket in tickets if ticket.created_at), default=datetime.max)
     own = clues_of(requester.requester_email, requester.requester_name, partner_id)
+    if own.get("name", "")[1:2] != " ":
+        own.pop("initial_and_surname", None)
     holders = Counter(clue for *_, clues in accounts for clue in clues.items())
 
     ranking = []

@@ -174,6 +174,32 @@ def test_a_desk_without_history_still_gets_answers(spark, tmp_path, name, column
     assert [row[column] for row in getattr(jobs, name)(spark, desk).collect()] == expected
 
 
+def test_one_past_close_is_too_little_to_learn_from_so_the_last_month_is_carried_on(spark, tmp_path):
+    days = ["2025-03-20", "2025-10-20", "2025-10-21"]
+    desk = write_desk(
+        tmp_path,
+        relationship_managers=[{"rm_id": "m", "partner_id": "p", "email": "m@x.example"}],
+        tickets=[
+            {"ticket_id": number, "requester_email": "m@x.example", "created_at": serial(day)}
+            for number, day in enumerate(days)
+        ],
+        fund_closes=[
+            {"close_id": day, "partner_id": "p", "scheduled_close_date": serial(day), "close_status": "completed"}
+            for day in ("2025-04-01", "2025-12-01")
+        ],
+    )
+    assert tuples(jobs.forecast_close_tickets(spark, desk)) == [("2025-12-01", date(2025, 12, 1), 2.0, 1.0, 0)]
+
+
+def test_case_never_changes_a_suggestion_and_unseen_subjects_get_the_commonest_tag(spark, tmp_path):
+    past = [("Neue Straße", "address")] * 20 + [("Passport scan", "kyc")] * 30
+    tickets = [{"subject": subject, "tags": tag, "created_at": serial("2025-01-01")} for subject, tag in past]
+    tickets += [{"subject": subject} for subject in ("straße", "STRASSE", "never seen", None)]
+    desk = write_desk(tmp_path, tickets=[{"ticket_id": number, **row} for number, row in enumerate(tickets)])
+    suggested = [row.suggested_tag for row in sorted(jobs.suggest_tags(spark, desk).collect())]
+    assert suggested == ["address", "address", "kyc", "kyc"]
+
+
 def test_investors_without_any_tags_form_one_segment(spark, tmp_path):
     tickets = [{"ticket_id": number, "requester_email": f"{number % 2}@x.example"} for number in range(7)]
     investors = [{"investor_id": f"i{number}", "email": f"{number}@x.example"} for number in range(2)]

@@ -12,10 +12,11 @@ from deskmart.operators.components import connected_components
 from deskmart.operators.days import DayRange, fill_gaps, merge_spans, totals_around
 from deskmart.operators.joins import distinct_lookup_join, lookup_join
 from deskmart.operators.ordering import scan_in_order
+from deskmart.operators.skew import find_hot_keys_of_each, with_pieces
 from deskmart.operators.spelling import one_edit_links, one_edit_pairs, pairs_within_distance
 from deskmart.session import session_settings
 from deskmart.storage.scratch import checkpointed
-from deskmart.storage.sizes import can_broadcast, is_small, parse_bytes
+from deskmart.storage.sizes import SMALL_BYTES, can_broadcast, is_small, parse_bytes
 from tests.brute_force import edit_distance, groups_of
 from tests.helpers import plan_of, stored, tuples
 
@@ -64,6 +65,14 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, even_keys):
         assert "Broadcast" not in plan_of(lookup_join(even_keys, even_keys.select("key"), ["key"], ["value"]))
 
 
+def test_only_frequent_keys_are_hot_even_with_more_partitions_than_sampled_rows(spark, skewed):
+    with session_settings(spark, {SMALL_BYTES: "-1", "spark.sql.shuffle.partitions": "200"}):
+        hot_keys, hot_ids = find_hot_keys_of_each(skewed, [["key"], ["id"]])
+    assert hot_ids is None
+    split_up = with_pieces(skewed, ["key"], hot_keys).where("_pieces > 1")
+    assert tuples(split_up.select("key").distinct()) == [(0,), (None,)]
+
+
 def test_lookup_join_equals_a_plain_join(skewed, even_keys, at_both_sizes):
     expected = sorted(map(looked_up, range(30_000)), key=repr)
     assert tuples(lookup_join(skewed, even_keys, ["key"], ["id"]), "id", "value") == expected
@@ -78,7 +87,7 @@ def test_lookup_join_spreads_hot_and_null_keys(spark, skewed, even_keys, as_if_l
         assert largest_partition_share(lookup_join(skewed, even_keys, ["key"], ["id"])) < 1 / 4
 
 
-@pytest.mark.parametrize("copied", ["id % 50", "6L"], ids=["many rows", "one row"])
+@pytest.mark.parametrize("copied", ["id", "6L"], ids=["many rows", "one row"])
 def test_distinct_lookup_join_keeps_one_copy(spark, skewed, even_keys, at_both_sizes, copied):
     copies = spark.range(15_000).selectExpr(f"{copied} AS id").join(skewed, "id")
     joined = distinct_lookup_join(checkpointed(skewed.union(copies)), even_keys, ["key"], "id")

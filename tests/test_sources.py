@@ -1,5 +1,7 @@
 """Loading the two kinds of hand-kept CSV files. All files here are made up."""
 
+from itertools import product
+
 import pytest
 
 from deskmart.sources.jobs import ingest_ticket_csv, load_partner_label_map
@@ -13,6 +15,7 @@ HEADER = "partner_label_normalised,partner_id,canonical_partner_name\n"
 
 def test_labels_survive_a_round_trip_exactly(spark, tmp_path):
     values = [" padded ", "", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "Ünï😀", "007", "null", "#x"]
+    values += ["".join(characters) for characters in product(' ",\\\r\n\t#a', repeat=3)]
     label_map = stored(spark, [(value, value, value) for value in values], SCHEMAS["partner_label_map"])
     write_label_csv(label_map, str(tmp_path / "labels"))
     assert tuples(read_label_csv(spark, str(tmp_path / "labels"))) == tuples(label_map)
