@@ -56,9 +56,11 @@ def tag_list(column: str = "tags") -> Column:
     return F.expr(f"array_distinct(array_remove(split(lower({compact}), ','), ''))")
 
 
-def words(column: str | Column) -> Column:
+def words(column: str) -> Column:
     """The lower-cased runs of letters of a whole text, in order; empty for null."""
-    return F.regexp_extract_all(F.lower(F.coalesce(column, F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
+    # 'Straße' is 'STRASSE' in capitals, and must stay the same word.
+    caseless = F.expr(f"replace(lower(coalesce({column}, '')), 'ß', 'ss')")
+    return F.regexp_extract_all(caseless, F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
 def word_pairs(wording: str | Column) -> Column:

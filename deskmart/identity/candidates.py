@@ -21,6 +21,7 @@ from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import top_rows
 from deskmart.operators.spelling import one_edit_pairs
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import can_broadcast
 
 # The families of clues, each from the strongest to the weakest. A partner alone makes nobody a candidate.
 ADDRESS_CLUES = ("near_address", "mailbox")
@@ -43,13 +44,15 @@ def rank_candidates(requesters: DataFrame, fact: DataFrame, people: DataFrame, p
     accounts = checkpointed(account_clues(people))
     unknown = checkpointed(requester_clues(requesters, fact, accounts))
 
+    searches = unknown.select("requester_email", _each_combination())
     filed = accounts.select(_each_combination(), *_OLDEST_FIRST)
-    shortlists = (
+    if can_broadcast(unknown):
+        filed = filed.join(F.broadcast(searches.select("combination")), "combination", "left_semi")
+    shortlists = checkpointed(
         top_rows(filed, ["combination"], _OLDEST_FIRST, places)
         .groupBy("combination")
         .agg(F.collect_list(F.struct(*_ACCOUNT_KEY)).alias("shortlist"))
     )
-    searches = unknown.select("requester_email", _each_combination())
     pairs = checkpointed(
         lookup_join(searches, shortlists, ["combination"], spread_by=["requester_email"], how="inner")
         .select("requester_email", F.inline("shortlist"))
@@ -79,7 +82,7 @@ def account_clues(people: DataFrame) -> DataFrame:
         "signed_up_at",
         "partner_id",
     )
-    return accounts.withColumns(_clues("platform_email", "platform_name")).drop("partner_id")
+    return accounts.withColumns(_clues("platform_email", "platform_name", is_account=True)).drop("partner_id")
 
 
 def requester_clues(requesters: DataFrame, fact: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -97,20 +100,22 @@ def requester_clues(requesters: DataFrame, fact: DataFrame, accounts: DataFrame)
     names = unknown_senders(requesters).select("requester_email", "requester_name")
     unknown = checkpointed(names.join(activity, "requester_email"))
     slips = one_edit_pairs(unknown.select("requester_email"), accounts.select("platform_email"))
-    clues = _clues("requester_email", "requester_name")
-    # 'A. Lee' may be any Lee with that initial, but 'Ann Lee' is not Alan.
-    signs_with_initial = person_name("requester_name").rlike(r"\A. ")
-    clues["initial_and_surname"] = F.when(signs_with_initial, clues["initial_and_surname"])
+    clues = _clues("requester_email", "requester_name", is_account=False)
     return unknown.join(slips, "requester_email", "left").withColumns(clues).drop("partner_id", "platform_email")
 
 
-def _clues(own_address: str, written_name: str) -> dict[str, Column]:
-    name = person_name(written_name)
+def _clues(own_address: str, written_name: str, is_account: bool) -> dict[str, Column]:
+    first_and_last = F.regexp_replace(person_name(written_name), " .* ", " ")
+    # 'A. Lee' may be Ann Lee, but Alan Lee is not: an initial is a clue only if just one side is shortened.
+    shortened_side = F.when(first_and_last.rlike(r"\A. ") == is_account, "account").otherwise("requester")
     values = {
         "near_address": F.col("platform_email"),
         "mailbox": F.when(F.contains(own_address, F.lit("@")), mailbox(own_address)),
-        "name": name,
-        "initial_and_surname": F.regexp_replace(name, r"\A(.).* ", "$1 "),
+        "name": first_and_last,
+        "initial_and_surname": F.when(
+            first_and_last.contains(" "),
+            F.concat_ws(":", shortened_side, F.regexp_replace(first_and_last, r"\A(.)[^ ]*", "$1")),
+        ),
         "partner": F.col("partner_id"),
     }
     return {clue: F.concat(F.lit(f"{clue}:"), F.nullif(values[clue], F.lit(""))) for clue in CLUES}

@@ -25,7 +25,8 @@ REGULARISATION = 0.01
 def forecast_runups(closes: DataFrame, daily: DataFrame, cutoff: date) -> DataFrame:
     """Forecast the same-partner tickets of each active close whose run-up opens on or after ``cutoff``.
 
-    The blend is learnt from the closes before ``cutoff``, whose mean count is ``baseline_tickets``.
+    The blend is learnt from the closes before ``cutoff``, whose mean count is ``baseline_tickets``. If
+    their counts are all alike there is nothing to learn, and that mean is the forecast.
     ``actual_tickets`` is what the ``daily_load`` holds of the run-up so far.
     """
     closes = active_closes(closes)
@@ -34,7 +35,7 @@ def forecast_runups(closes: DataFrame, daily: DataFrame, cutoff: date) -> DataFr
     baseline, varies = training.selectExpr(
         "coalesce(sum(actual_tickets * close_count) / sum(close_count), 0)", "min(actual_tickets) < max(actual_tickets)"
     ).first()
-    blend = _learn_blend(training) if varies else F.col("forecasts")[0]
+    blend = _learn_blend(training) if varies else F.lit(baseline)
     predicted = partner_days.withColumn("predicted_tickets", F.round(F.greatest(blend, F.lit(0.0)), 2))
 
     due = closes.where(F.col("scheduled_close_date") >= F.lit(cutoff + timedelta(days=RUNUP_DAYS)))

@@ -47,14 +47,15 @@ def predict_hours(fact: DataFrame, cutoff: date) -> DataFrame:
     # Times are whole days, so a day is added to keep those of the same day from dominating the logarithm.
     training = tickets.where("is_past AND actual_hours IS NOT NULL")
     training = training.withColumn("label", F.log1p(F.col("actual_hours") / 24))
-    fastest, median, slow = training.agg(F.percentile_approx("actual_hours", [0.0, 0.5, 0.99])).first()[0] or (0, 0, 0)
+    spread = training.selectExpr("min(actual_hours)", "percentile_approx(actual_hours, 0.5)", "max(actual_hours)")
+    fastest, median, slowest = (value or 0 for value in spread.first())
 
     new = tickets.where("is_new").withColumn("baseline_hours", F.lit(float(median)))
     hours = F.col("baseline_hours")
-    if fastest < slow:
+    if fastest < slowest:
         new = _fit(training, LinearRegression(regParam=REGULARISATION, solver="normal")).transform(new)
-        # The many words of a pasted mail could add up to any time at all, so the usual range is the limit.
-        hours = F.round(F.least(F.greatest(24 * F.expm1("prediction"), F.lit(fastest)), F.lit(slow)), 1)
+        # The many words of a pasted mail could add up to any time at all, so the range seen is the limit.
+        hours = F.round(F.least(F.greatest(24 * F.expm1("prediction"), F.lit(fastest)), F.lit(slowest)), 1)
     return new.select("ticket_id", hours.alias("predicted_hours"), "actual_hours", "baseline_hours")
 
 

@@ -1,9 +1,10 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyarrow.compute import field
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.functions.measures import grand_total
@@ -14,8 +15,17 @@ SAMPLE_FRACTION = "spark.deskmart.hotKeySampleFraction"
 DEFAULT_SAMPLE_FRACTION = "0.01"
 # A key that is sampled less often than this is too rare to matter, however small the sample is.
 MIN_SAMPLED_ROWS = 10
-# A hot key is cut until each piece is at most a sixteenth of an average shuffle partition.
-PIECES_PER_PARTITION = 16
+# As shares of an average shuffle partition: the size from which a key is hot, and that of its pieces.
+HOT_SHARE = 1 / 4
+PIECE_SHARE = 1 / 16
+
+
+def _sample_fraction(spark: SparkSession) -> float:
+    setting = spark.conf.get(SAMPLE_FRACTION, DEFAULT_SAMPLE_FRACTION)
+    with suppress(ValueError):
+        if 0 < float(setting) <= 1:
+            return float(setting)
+    raise ValueError(f"{SAMPLE_FRACTION} must be above 0 and at most 1, not {setting!r}.")
 
 
 def _key_hash(keys: Sequence[str]) -> Column:
@@ -35,19 +45,22 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[DataFrame | None]:
     """``find_hot_keys`` for several sets of key columns in one pass.
 
-    Each hot key holds more than one in ``slots`` rows, so a set has fewer than ``slots`` of them whatever
-    the data. They are collected because both sides of a join must see the same list.
+    By their size, a set has at most four hot keys per shuffle partition, whatever the data. They are
+    collected because both sides of a join must see the same list.
     """
+    spark = rows.sparkSession
+    fraction = _sample_fraction(spark)
     if is_small(rows):
         return [None] * len(key_sets)
-    spark = rows.sparkSession
-    slots = PIECES_PER_PARTITION * shuffle_partitions(spark)
     hashes = F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "_key_hash")
-    sample = rows.sample(float(spark.conf.get(SAMPLE_FRACTION, DEFAULT_SAMPLE_FRACTION)), seed=0)
-    counts = sample.select(hashes).groupBy("key_set", "_key_hash").count()
-    sampled_rows = grand_total(counts, "count") / len(key_sets)
-    pieces = counts.withColumn("_pieces", F.ceil(F.col("count") * slots / sampled_rows))
-    hot = pieces.where(f"_pieces > 1 AND count >= {MIN_SAMPLED_ROWS}").toArrow()
+    counts = rows.sample(fraction, seed=0).select(hashes).groupBy("key_set", "_key_hash").count()
+    average_partition = grand_total(counts, "count") / len(key_sets) / shuffle_partitions(spark)
+    hot = (
+        counts.withColumn("share", F.col("count") / average_partition)
+        .where(f"share > {HOT_SHARE} AND count >= {MIN_SAMPLED_ROWS}")
+        .withColumn("_pieces", F.ceil(F.col("share") / PIECE_SHARE))
+        .toArrow()
+    )
     lists = (hot.filter(field("key_set") == number).select(["_key_hash", "_pieces"]) for number in range(len(key_sets)))
     return [spark.createDataFrame(hot_keys) if hot_keys.num_rows else None for hot_keys in lists]
 

@@ -6,6 +6,8 @@ An edit inserts, deletes or replaces one code point.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmart.storage.scratch import checkpointed
+
 
 def _shared_variants(strings: DataFrame) -> DataFrame:
     """The rows of ``strings`` with each ``variant`` of their ``text`` that some other row also has.
@@ -38,7 +40,7 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     strings = left.selectExpr(f"{left_name} AS text", "true AS is_left").unionByName(
         right.selectExpr(f"{right_name} AS text", "false AS is_left")
     )
-    variants = _shared_variants(strings.where("text IS NOT NULL").distinct())
+    variants = _shared_variants(checkpointed(strings.where("text IS NOT NULL").distinct()))
     # A cut text meets the texts cut at the same place and the whole text; a whole text meets all cut ones.
     seekers = variants.where("is_left").selectExpr(
         f"text AS {left_name}", "variant", "explode(if(cut = 0, array(-1), array(cut, 0))) AS slot"

@@ -57,7 +57,8 @@ def merge_requesters(
         stored = senders.read()
         former = checkpointed(stored.join(staged.select("ticket_id").distinct(), "ticket_id", "left_semi"))
         winners = checkpointed(winning_versions(staged, former))
-        touched = former.unionByName(winners).select("requester_email").distinct()
+        # Outdated versions count too: a stopped run may have stored their addresses while they were the newest.
+        touched = checkpointed(former.unionByName(staged).select("requester_email").distinct())
         unchanged = _at_addresses(stored, touched).join(winners, "ticket_id", "left_anti")
         remaining = unchanged.unionByName(winners)
         # The dimension goes first: once ``senders`` has moved on, the former addresses are forgotten.

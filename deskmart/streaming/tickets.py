@@ -92,14 +92,17 @@ def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_ticke
     )
 
     def apply_batch(new: DataFrame, batch: str) -> None:
-        senders = new.select("requester_email").distinct()
-        old_runs = runs.read().join(senders, "requester_email", "left_semi")
+        reach = new.groupBy(F.col("requester_email").alias("sender")).agg(
+            F.date_sub(F.min("first_day"), max_gap_days).alias("earliest"),
+            F.date_add(F.max("last_day"), max_gap_days).alias("latest"),
+        )
+        within_reach = F.expr("requester_email = sender AND last_day >= earliest AND first_day <= latest")
+        old_runs = runs.read().join(reach, within_reach, "left_semi")
         totals = ["ticket_count", "high_priority_tickets"]
         united = merge_spans(old_runs.unionByName(new), ["requester_email"], max_gap_days, totals)
         runs.merge(united, deletes=old_runs, batch=batch)
 
         long_runs = runs.read_batch(batch).where(f"NOT is_deleted AND ticket_count >= {min_tickets}")
-        old_bursts = bursts.read().join(senders, "requester_email", "left_semi")
-        bursts.merge(long_runs, deletes=old_bursts, batch=batch)
+        bursts.merge(long_runs, deletes=bursts.read().join(reach, within_reach, "left_semi"), batch=batch)
 
     return into_table(sightings, bursts, apply_batch)

@@ -16,13 +16,13 @@ from tests.made_up import serial, write_desk
 FAMILIES = (("near_address", "mailbox"), ("name", "initial_and_surname"), ("partner",))
 
 
-def clues_of(address: str | None, written_name: str | None, partner_id: str | None) -> dict[str, str]:
+def clues_of(address: str | None, written_name: str | None, partner_id: str | None) -> dict[str, object]:
     parts = " ".join(reversed((written_name or "").lower().split(","))).replace(".", " ").split()
     clues = {
         "near_address": address,
         "mailbox": re.split("[+@]", address)[0] if "@" in (address or "") else None,
-        "name": " ".join(parts),
-        "initial_and_surname": parts and f"{parts[0][0]} {parts[-1]}",
+        "name": parts and (parts[0], parts[-1]),
+        "initial_and_surname": parts and (parts[0][0], parts[-1], len(parts[0]) == 1),
         "partner": partner_id,
     }
     return {kind: value for kind, value in clues.items() if value}
@@ -46,8 +46,9 @@ def rank_everyone(requester, tickets: list, accounts: list[tuple]) -> list[tuple
     partner_id = min(votes, key=lambda partner: (-votes[partner], partner), default=None)
     first_ticket = min((ticket.created_at for ticket in tickets if ticket.created_at), default=datetime.max)
     own = clues_of(requester.requester_email, requester.requester_name, partner_id)
-    if own.get("name", "")[1:2] != " ":
-        own.pop("initial_and_surname", None)
+    if "initial_and_surname" in own:
+        initial, surname, is_shortened = own["initial_and_surname"]
+        own["initial_and_surname"] = (initial, surname, not is_shortened)
     holders = Counter(clue for *_, clues in accounts for clue in clues.items())
 
     ranking = []
@@ -78,6 +79,18 @@ def test_shortlists_lose_no_place_among_many_namesakes(spark, messy_desk, places
     assert tuples(ranked, "requester_email", "place", "platform_id", "score") == sorted(expected, key=repr)
 
 
+def test_middle_names_and_initials_match_but_other_first_names_do_not(spark, tmp_path):
+    # Made-up people whose addresses have nothing in common.
+    investors = [{"investor_id": name, "full_name": name} for name in ("Ann Marie Lee", "B. Ek")]
+    tickets = [
+        {"ticket_id": number, "requester_email": f"{number}@postal.example", "requester_name": name}
+        for number, name in enumerate(["Ann Lee", "A. Lee", "Bo Ek", "Alan Lee"])
+    ]
+    ranked = score_identity_candidates(spark, write_desk(tmp_path, investors=investors, tickets=tickets))
+    expected = [("A. Lee", "Ann Marie Lee"), ("Ann Lee", "Ann Marie Lee"), ("Bo Ek", "B. Ek")]
+    assert tuples(ranked, "requester_name", "platform_name") == expected
+
+
 def test_the_evidence_is_named(spark, tmp_path):
     # Made-up people: a second address of one Ann Lee, who has a namesake that signed up later.
     investors = [

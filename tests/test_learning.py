@@ -174,7 +174,7 @@ def test_a_desk_without_history_still_gets_answers(spark, tmp_path, name, column
     assert [row[column] for row in getattr(jobs, name)(spark, desk).collect()] == expected
 
 
-def test_one_past_close_is_too_little_to_learn_from_so_the_last_month_is_carried_on(spark, tmp_path):
+def test_one_past_close_is_too_little_to_learn_from_so_its_count_is_the_forecast(spark, tmp_path):
     days = ["2025-03-20", "2025-10-20", "2025-10-21"]
     desk = write_desk(
         tmp_path,
@@ -188,16 +188,29 @@ def test_one_past_close_is_too_little_to_learn_from_so_the_last_month_is_carried
             for day in ("2025-04-01", "2025-12-01")
         ],
     )
-    assert tuples(jobs.forecast_close_tickets(spark, desk)) == [("2025-12-01", date(2025, 12, 1), 2.0, 1.0, 0)]
+    assert tuples(jobs.forecast_close_tickets(spark, desk)) == [("2025-12-01", date(2025, 12, 1), 1.0, 1.0, 0)]
+
+
+def test_a_rare_slow_kind_of_ticket_is_predicted_to_be_slow(spark, tmp_path):
+    past = [("password reset", "2025-01-01")] * 995 + [("legal dispute", "2025-01-31")] * 8
+    tickets = [
+        {"subject": subject, "status": "closed", "created_at": serial("2025-01-01"), "resolved_at": serial(day)}
+        for subject, day in past
+    ]
+    tickets += [{"subject": text, "created_at": serial("2025-08-06")} for text in ("password reset", "legal dispute")]
+    desk = write_desk(tmp_path, tickets=[{"ticket_id": number, **row} for number, row in enumerate(tickets)])
+    quick, slow = (row.predicted_hours for row in sorted(jobs.predict_resolution_hours(spark, desk).collect()))
+    assert quick < 1
+    assert 600 < slow <= 720
 
 
 def test_case_never_changes_a_suggestion_and_unseen_subjects_get_the_commonest_tag(spark, tmp_path):
     past = [("Neue Straße", "address")] * 20 + [("Passport scan", "kyc")] * 30
     tickets = [{"subject": subject, "tags": tag, "created_at": serial("2025-01-01")} for subject, tag in past]
-    tickets += [{"subject": subject} for subject in ("straße", "STRASSE", "never seen", None)]
+    tickets += [{"subject": subject} for subject in ("straße", "STRASSE", "STRAẞE", "never seen", None)]
     desk = write_desk(tmp_path, tickets=[{"ticket_id": number, **row} for number, row in enumerate(tickets)])
     suggested = [row.suggested_tag for row in sorted(jobs.suggest_tags(spark, desk).collect())]
-    assert suggested == ["address", "address", "kyc", "kyc"]
+    assert suggested == ["address", "address", "address", "kyc", "kyc"]
 
 
 def test_investors_without_any_tags_form_one_segment(spark, tmp_path):

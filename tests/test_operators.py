@@ -12,7 +12,7 @@ from deskmart.operators.components import connected_components
 from deskmart.operators.days import DayRange, fill_gaps, merge_spans, totals_around
 from deskmart.operators.joins import distinct_lookup_join, lookup_join
 from deskmart.operators.ordering import scan_in_order
-from deskmart.operators.skew import find_hot_keys_of_each, with_pieces
+from deskmart.operators.skew import SAMPLE_FRACTION, find_hot_keys_of_each, with_pieces
 from deskmart.operators.spelling import one_edit_links, one_edit_pairs, pairs_within_distance
 from deskmart.session import session_settings
 from deskmart.storage.scratch import checkpointed
@@ -73,6 +73,12 @@ def test_only_frequent_keys_are_hot_even_with_more_partitions_than_sampled_rows(
     assert tuples(split_up.select("key").distinct()) == [(0,), (None,)]
 
 
+@pytest.mark.parametrize("fraction", ["0", "5", "1%"])
+def test_a_useless_sample_fraction_is_refused_even_on_small_input(spark, even_keys, fraction):
+    with session_settings(spark, {SAMPLE_FRACTION: fraction}), pytest.raises(ValueError, match=SAMPLE_FRACTION):
+        find_hot_keys_of_each(even_keys, [["key"]])
+
+
 def test_lookup_join_equals_a_plain_join(skewed, even_keys, at_both_sizes):
     expected = sorted(map(looked_up, range(30_000)), key=repr)
     assert tuples(lookup_join(skewed, even_keys, ["key"], ["id"]), "id", "value") == expected

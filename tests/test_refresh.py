@@ -1,6 +1,7 @@
 """Refreshing gives the same tables whatever the batches, and wherever a run is stopped."""
 
 import random
+from datetime import datetime
 
 import pytest
 
@@ -42,6 +43,19 @@ def test_a_stopped_run_resumes(spark, messy_desk, warehouse_dir, name, table, wr
     assert_matches_spec(job(spark, messy_desk, warehouse_dir), name, messy_desk)
 
 
+def test_an_address_from_a_half_applied_batch_goes_when_a_newer_version_arrives(spark, tmp_path, warehouse_dir):
+    tickets = [{"ticket_id": 1, "requester_email": "first@x.example"}]
+    times = dict.fromkeys(["updated_at", "exported_at"], datetime(2026, 1, 5))
+    versions = [
+        {"update_id": number, "ticket_id": 1, "requester_email": address, **times}
+        for number, address in enumerate(["second@x.example", "third@x.example"])
+    ]
+    before, after = (write_desk(tmp_path / str(n), tickets=tickets, ticket_updates=versions[:n]) for n in (1, 2))
+    with stopped_at_write("ticket_senders", 2):
+        jobs.dim_requesters_merge(spark, before, warehouse_dir)
+    assert tuples(jobs.dim_requesters_merge(spark, after, warehouse_dir), "requester_email") == [("third@x.example",)]
+
+
 def test_repeating_the_incremental_load_and_compacting_change_nothing(spark, messy_desk, warehouse_dir):
     for _ in range(2):
         jobs.fct_tickets_incremental(spark, messy_desk, warehouse_dir)
