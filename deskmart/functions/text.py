@@ -66,3 +66,8 @@ def words(column: str) -> Column:
 def word_pairs(wording: str | Column) -> Column:
     """Each two neighbouring words of a text whose words are separated by single spaces, in order."""
     return F.regexp_extract_all(wording, F.lit(r"(?<![^ ])(?=([^ ]++ [^ ]++))"))
+
+
+def digest(text: str) -> Column:
+    """A short key for a text. Rows per word carry this, as carrying the text would cost its length squared."""
+    return F.unhex(F.md5(text))

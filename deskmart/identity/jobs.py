@@ -61,9 +61,9 @@ def unknown_business_domains(spark: SparkSession, source_dir: str, warehouse_dir
     return addresses.business_domains(desk.fact, _accounts(desk))
 
 
-def contested_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+def contested_addresses(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the addresses that several accounts share, where a tie rule decides who gets the tickets."""
-    desk = Desk(spark, source_dir)
+    desk = Desk(spark, source_dir, warehouse_dir)
     return addresses.contested(_accounts(desk), desk.external_tickets)
 
 

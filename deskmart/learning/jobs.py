@@ -42,10 +42,14 @@ def forecast_close_tickets(
 
 
 def forecast_daily_tickets(
-    spark: SparkSession, source_dir: str, first_day: date = DAILY_BACKTEST_START, days: int = 91
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    first_day: date = DAILY_BACKTEST_START,
+    days: int = 91,
 ) -> DataFrame:
     """Forecast the whole desk's daily tickets a quarter ahead from its history and the close calendar."""
-    desk = Desk(spark, source_dir)
+    desk = Desk(spark, source_dir, warehouse_dir)
     forecast = forecast_days(tickets_per_day(desk.external_tickets), desk.staged("fund_closes"), first_day, days)
     return _with_errors_logged(forecast, "Daily forecast", "tickets")
 
@@ -53,6 +57,7 @@ def forecast_daily_tickets(
 def weekly_staffing_plan(
     spark: SparkSession,
     source_dir: str,
+    warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
     weeks: int = 13,
     routine_minutes: float = Capacity.routine_minutes,
@@ -61,7 +66,7 @@ def weekly_staffing_plan(
     weeks_to_clear_backlog: int = Capacity.weeks_to_clear_backlog,
 ) -> DataFrame:
     """Turn forecast tickets, the backlog and the close calendar into the agents needed in each coming week."""
-    desk = Desk(spark, source_dir)
+    desk = Desk(spark, source_dir, warehouse_dir)
     capacity = Capacity(routine_minutes, high_priority_minutes, agent_hours_per_week, weeks_to_clear_backlog)
     return staffing_plan(desk.external_tickets, desk.staged("fund_closes"), run_date, weeks, capacity)
 
@@ -84,9 +89,11 @@ def predict_high_priority(
     return predictions
 
 
-def suggest_tags(spark: SparkSession, source_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def suggest_tags(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
+) -> DataFrame:
     """Suggest a topic tag from the subject line, so that untagged tickets count in topic reports."""
-    suggestions = checkpointed(tagging.suggest(Desk(spark, source_dir).external_tickets, cutoff))
+    suggestions = checkpointed(tagging.suggest(Desk(spark, source_dir, warehouse_dir).external_tickets, cutoff))
     logger.info("Tag suggestions, held out: %s", scores.hit_rate(suggestions, "hit"))
     return suggestions
 
@@ -108,12 +115,8 @@ def investor_segments(
 
 
 def discover_subject_topics(
-    spark: SparkSession,
-    source_dir: str,
-    warehouse_dir: str | None = None,
-    min_tickets: int = 5,
-    one_in: int = 1000,
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_tickets: int = 5, one_in: int = 1000
 ) -> DataFrame:
     """Discover recurring themes in subjects that no tag names, and store which tickets belong to each."""
-    themed = topics.ticket_themes(Desk(spark, source_dir).external_tickets, min_tickets, one_in)
+    themed = topics.ticket_themes(Desk(spark, source_dir, warehouse_dir).external_tickets, min_tickets, one_in)
     return topics.theme_summary(Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKET_THEMES, themed))

@@ -42,13 +42,16 @@ def staffing_plan(tickets: DataFrame, closes: DataFrame, run_date: date, weeks:
             F.count_if(~F.col("is_resolved")).alias("open_tickets"),
         )
     )
-    backlog, high_share = _backlog_and_high_share(daily, run_date)
+    # The days between the last export and the run date are unknown, not quiet, so they are forecast too.
+    last_known = daily.where(F.col("day") < F.lit(run_date)).agg(F.max("day")).first()[0]
+    first_unknown = last_known + timedelta(days=1) if last_known else run_date
+    backlog, high_share = _backlog_and_high_share(daily, first_unknown)
     minutes_per_ticket = high_share * capacity.high_priority_minutes + (1 - high_share) * capacity.routine_minutes
 
     first_monday = run_date + timedelta(days=-run_date.weekday() % 7)
-    forecast = forecast_days(daily, closes, run_date, (first_monday - run_date).days + 7 * weeks)
+    forecast = forecast_days(daily, closes, first_unknown, (first_monday - first_unknown).days + 7 * weeks)
     forecast = forecast.withColumnRenamed("forecast_date", "day")
-    mondays = forecast.where(F.col("day") == week_of("day"))
+    mondays = forecast.where((F.col("day") == week_of("day")) & (F.col("day") >= F.lit(first_monday)))
     series = forecast.unionByName(close_days(active_closes(closes)), allowMissingColumns=True)
     in_week = {
         "closes_due": DayRange("close_count", 0, 6),
@@ -67,10 +70,10 @@ def staffing_plan(tickets: DataFrame, closes: DataFrame, run_date: date, weeks:
     )
 
 
-def _backlog_and_high_share(daily: DataFrame, run_date: date) -> tuple[int, float]:
+def _backlog_and_high_share(daily: DataFrame, as_of: date) -> tuple[int, float]:
     """The unresolved tickets, undated ones included, and the recent share of high or urgent ones."""
     recent = f"FILTER (WHERE age BETWEEN 1 AND {BASELINE_DAYS})"
-    totals = daily.withColumn("age", F.datediff(F.lit(run_date), "day")).selectExpr(
+    totals = daily.withColumn("age", F.datediff(F.lit(as_of), "day")).selectExpr(
         "sum(open_tickets) FILTER (WHERE age IS NULL OR age >= 0) AS backlog",
         f"sum(high_priority_tickets) {recent} / sum(ticket_count) {recent} AS high_share",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.dates import wall_clock
 from deskmart.functions.measures import most_common
-from deskmart.functions.text import tag_list, word_pairs, words
+from deskmart.functions.text import digest, tag_list, word_pairs, words
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import best_row
 from deskmart.storage.scratch import checkpointed
@@ -35,9 +35,9 @@ def suggest(tickets: DataFrame, cutoff: date) -> DataFrame:
         )
     )
     is_training = F.expr("is_past AND size(tags) > 0")
-    others = worded.where(~is_training)
-    chosen = apply_rules(others.select("wording").distinct(), learn_rules(worded.where(is_training)))
-    return lookup_join(others, chosen, ["wording"], spread_by=["ticket_id"]).selectExpr(
+    others = worded.where(~is_training).withColumn("wording_key", digest("wording"))
+    chosen = apply_rules(others.select("wording_key", "wording").distinct(), learn_rules(worded.where(is_training)))
+    return lookup_join(others, chosen, ["wording_key"], spread_by=["ticket_id"]).selectExpr(
         "ticket_id",
         "suggested_tag",
         "size(tags) > 0 AS is_tagged",
@@ -64,11 +64,11 @@ def learn_rules(training: DataFrame) -> DataFrame:
 
 
 def apply_rules(wordings: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each distinct ``wording`` with the ``suggested_tag`` of its most reliable rule."""
-    phrases = wordings.select("wording", _each_phrase())
-    offers = lookup_join(phrases, checkpointed(rules), ["phrase"], spread_by=["wording"], how="inner")
-    best = best_row(offers, ["wording"], [F.desc("reliability"), "suggested_tag"])
-    return best.select("wording", "suggested_tag")
+    """The ``wording_key`` of each distinct ``wording`` with the ``suggested_tag`` of its most reliable rule."""
+    phrases = wordings.select("wording_key", _each_phrase())
+    offers = lookup_join(phrases, checkpointed(rules), ["phrase"], spread_by=["wording_key"], how="inner")
+    best = best_row(offers, ["wording_key"], [F.desc("reliability"), "suggested_tag"])
+    return best.select("wording_key", "suggested_tag")
 
 
 def _each_phrase() -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.dates import day_of
 from deskmart.functions.measures import most_common
-from deskmart.functions.text import tag_list, word_pairs, words
+from deskmart.functions.text import digest, tag_list, word_pairs, words
 from deskmart.models.tickets import with_tag_rows
 from deskmart.operators.joins import lookup_join
 from deskmart.storage.scratch import checkpointed
@@ -33,7 +33,8 @@ def ticket_themes(tickets: DataFrame, min_tickets: int, one_in: int) -> DataFram
     spell out a tag, as 'capital call' does 'capital_call', are left out.
     """
     worded = checkpointed(_with_wording(tickets, "subject").select("ticket_id", "created_at", "tags", "wording"))
-    wordings = checkpointed(worded.groupBy("wording").agg(F.count("*").alias("tickets")))
+    worded = worded.withColumn("wording_key", digest("wording"))
+    wordings = checkpointed(worded.groupBy("wording_key", "wording").agg(F.count("*").alias("tickets")))
     needed = max(min_tickets, (wordings.agg(F.sum("tickets")).first()[0] or 0) / one_in)
     phrases = checkpointed(_phrases(wordings, _bonds(wordings, needed)))
 
@@ -41,11 +42,11 @@ def ticket_themes(tickets: DataFrame, min_tickets: int, one_in: int) -> DataFram
     recurring = phrases.groupBy("key_words").agg(F.sum("tickets").alias("total")).where(F.col("total") >= needed)
     unnamed = recurring.join(tags, F.col("key_words") == F.col("wording"), "left_anti")
     themes = (
-        lookup_join(phrases, checkpointed(unnamed), ["key_words"], spread_by=["wording"], how="left_semi")
-        .groupBy("wording")
+        lookup_join(phrases, checkpointed(unnamed), ["key_words"], spread_by=["wording_key"], how="left_semi")
+        .groupBy("wording_key")
         .agg(F.collect_list("key_words").alias("themes_of_subject"))
     )
-    themed = lookup_join(worded, themes, ["wording"], spread_by=["ticket_id"], how="inner")
+    themed = lookup_join(worded, themes, ["wording_key"], spread_by=["ticket_id"], how="inner")
     return themed.select("ticket_id", F.explode("themes_of_subject").alias("key_words"), "created_at", "tags")
 
 
@@ -102,15 +103,15 @@ def _bonds(wordings: DataFrame, needed: float) -> DataFrame:
 
 def _phrases(wordings: DataFrame, bonds: DataFrame) -> DataFrame:
     """The distinct chains of bonds in each wording. A group here never spans more than one subject."""
-    pairs = wordings.select("wording", "tickets", F.posexplode(word_pairs("wording")).alias("position", "pair"))
+    pairs = wordings.select("wording_key", "tickets", F.posexplode(word_pairs("wording")).alias("position", "pair"))
     # Along an unbroken chain, a pair's position and its rank among the bonded pairs rise in step.
-    chain = F.col("position") - F.row_number().over(Window.partitionBy("wording").orderBy("position"))
+    chain = F.col("position") - F.row_number().over(Window.partitionBy("wording_key").orderBy("position"))
     first_word = F.substring_index(F.min_by("pair", "position"), " ", 1)
     other_words = F.expr("listagg(substring_index(pair, ' ', -1), ' ') WITHIN GROUP (ORDER BY position)")
     return (
-        lookup_join(pairs, bonds, ["pair"], spread_by=["wording"], how="left_semi")
+        lookup_join(pairs, bonds, ["pair"], spread_by=["wording_key"], how="left_semi")
         .withColumn("chain", chain)
-        .groupBy("wording", "tickets", "chain")
+        .groupBy("wording_key", "tickets", "chain")
         .agg(F.concat_ws(" ", first_word, other_words).alias("key_words"))
         .drop("chain")
         .distinct()

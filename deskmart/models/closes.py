@@ -27,6 +27,10 @@ _SAME_PARTNER_RUNUP = {
 _ALL_PARTNERS_RUNUP = {"tickets_30d_before_close_all_partners": DayRange("ticket_count", -RUNUP_DAYS, -1)}
 RUNUP_COUNTS = (*_SAME_PARTNER_RUNUP, *_ALL_PARTNERS_RUNUP)
 
+# What counting tickets takes: these columns of the fact, which come from these of a staged ticket.
+LOAD_COLUMNS = ("ticket_id", "created_at", "priority", "requester_type", "partner_id")
+COUNTED_COLUMNS = ("ticket_id", "created_at", "priority", "requester_email", "partner_label_raw")
+
 
 def active_closes(closes: DataFrame) -> DataFrame:
     """The staged closes that bring investor activity: those with a status other than cancelled."""

@@ -11,7 +11,7 @@ from deskmart.functions.dates import wall_clock
 from deskmart.models.closes import close_volume, daily_load, with_days_until_close
 from deskmart.models.requesters import address_book, platform_people, resolve_requesters
 from deskmart.models.staging import stage
-from deskmart.models.tickets import Lookups, external_tickets, ticket_fact
+from deskmart.models.tickets import OWN_COLUMNS, Lookups, external_tickets, one_entry_per_label, ticket_fact
 from deskmart.settings import RUN_DATE, RUNUP_DAYS
 from deskmart.sources.raw import read_source
 from deskmart.storage import layout
@@ -47,8 +47,9 @@ class Desk:
 
     @cached_property
     def external_tickets(self) -> DataFrame:
-        """Each staged ticket once, without staff tests."""
-        return external_tickets(self.staged("tickets"))
+        """Each ticket's own columns once, without staff tests. Cheaper to derive than the fact."""
+        stored = self._stored(layout.FCT_TICKETS)
+        return (external_tickets(self.staged("tickets")) if stored is None else stored).selectExpr(*OWN_COLUMNS)
 
     @cached_property
     def label_map(self) -> DataFrame:
@@ -68,8 +69,9 @@ class Desk:
 
     @cached_property
     def lookups(self) -> Lookups:
-        """What tickets are attributed with."""
-        return Lookups(self.addresses, self.label_map, self.staged("partners"))
+        """What tickets are attributed with. A stored lookup comes from a CSV file, so it may repeat a label."""
+        label_map = one_entry_per_label(self.label_map) if self._warehouse else self.label_map
+        return Lookups(self.addresses, label_map, self.staged("partners"))
 
     @cached_property
     def requesters(self) -> DataFrame:

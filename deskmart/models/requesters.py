@@ -59,6 +59,11 @@ def resolve_requesters(tickets: DataFrame, addresses: DataFrame, partners: DataF
     """
     newest_name = "max_by(requester_name, struct(created_at IS NULL, created_at, ticket_id))"
     senders = tickets.groupBy("requester_email").agg(F.expr(newest_name).alias("requester_name"))
+    return identify(senders, addresses, partners)
+
+
+def identify(senders: DataFrame, addresses: DataFrame, partners: DataFrame) -> DataFrame:
+    """Turn rows of just a distinct ``requester_email`` and its ``requester_name`` into dimension rows."""
     identified = senders.join(addresses, "requester_email", "left")
     named = lookup_join(identified, partners, ["partner_id"], spread_by=["requester_email"])
     return named.withColumn("requester_type", requester_type(named.sparkSession)).selectExpr(*DIM_REQUESTERS.columns)

@@ -12,6 +12,7 @@ from deskmart.functions.text import tag_list
 from deskmart.models.requesters import requester_type
 from deskmart.models.staging import stage
 from deskmart.operators.joins import distinct_lookup_join, lookup_join
+from deskmart.operators.ordering import best_row
 from deskmart.storage.layout import FCT_TICKET_TAGS, FCT_TICKETS
 from deskmart.storage.scratch import checkpointed
 
@@ -35,7 +36,8 @@ OWN_COLUMNS = (
 class Lookups:
     """What a ticket is attributed with.
 
-    ``addresses`` is the address book or a requester dimension; ``partners`` is staged.
+    ``addresses`` is the address book or a requester dimension, ``label_map`` has no label twice, and
+    ``partners`` is staged.
     """
 
     addresses: DataFrame
@@ -47,6 +49,11 @@ class Lookups:
         return Lookups(checkpointed(self.addresses), self.label_map, self.partners)
 
 
+def one_entry_per_label(label_map: DataFrame) -> DataFrame:
+    """A hand-kept lookup made safe to join: of the entries that repeat a label, the smallest partner id wins."""
+    return best_row(label_map, ["partner_label_normalised"], [F.asc_nulls_last("partner_id"), "canonical_partner_name"])
+
+
 def distinct_tickets(tickets: DataFrame) -> DataFrame:
     """Each ticket once. Export pages overlap, so rows with the same number are exact copies."""
     return tickets.dropDuplicates(["ticket_id"])

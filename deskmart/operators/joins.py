@@ -45,7 +45,7 @@ def distinct_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str],
     Copies have the same key and salt, so the join's shuffle brings them together and saves them a shuffle
     of their own. A row with too many copies for one task is thinned out before that.
     """
-    if can_broadcast(lookup) or is_small(rows):
+    if is_small(rows) or can_broadcast(lookup):
         return lookup_join(rows.dropDuplicates([row_id]), lookup, on, [row_id])
     hot_keys, much_copied = find_hot_keys_of_each(rows, [on, [row_id]])
     if much_copied is not None:

@@ -10,7 +10,7 @@ from deskmart.models.closes import close_volume, daily_load
 from deskmart.models.desk import Desk
 from deskmart.models.requesters import resolve_requesters
 from deskmart.models.staging import STAGED_SOURCES, staging_query
-from deskmart.models.tickets import Lookups, ticket_fact
+from deskmart.models.tickets import Lookups, one_entry_per_label, ticket_fact
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.source_checks import SERIAL_COLUMNS, check_serials, unreadable_serials
 from deskmart.sources.raw import SCHEMAS, source_path
@@ -57,7 +57,8 @@ def build_all(desk: Desk, warehouse: Warehouse, label_map: DataFrame, run_date:
 
     label_map = store(layout.PARTNER_LABEL_MAP, label_map)
     requesters = store(layout.DIM_REQUESTERS, resolve_requesters(tickets, desk.addresses, partners))
-    fact = store(layout.FCT_TICKETS, ticket_fact(tickets, Lookups(requesters, label_map, partners)))
+    lookups = Lookups(requesters, one_entry_per_label(label_map), partners)
+    fact = store(layout.FCT_TICKETS, ticket_fact(tickets, lookups))
     pressure = close_volume(views["stg_fund_closes"], daily_load(fact), partners, run_date)
     store(layout.FCT_TICKET_VOLUME_BY_CLOSE, pressure)
 

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskmart.models.closes import close_volume, daily_load
+from deskmart.models.closes import LOAD_COLUMNS, close_volume, daily_load
 from deskmart.models.desk import Desk
 from deskmart.models.tickets import ticket_fact
 from deskmart.plans import merges, refresh
@@ -18,6 +18,7 @@ from deskmart.settings import REFRESH_DATE, RUN_DATE
 from deskmart.sources.label_csv import read_label_csv
 from deskmart.sources.literal import literal_rows
 from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.warehouse import Warehouse
 
 # Export days per batch when catching up. A daily schedule passes 1.
@@ -78,7 +79,7 @@ def dim_requesters_merge(
     desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
     requesters = warehouse.ensure(layout.DIM_REQUESTERS, lambda: desk.requesters)
     senders = warehouse.table(layout.TICKET_SENDERS)
-    if not requesters.changed_since_build():
+    if not requesters.applied_batches():
         senders.replace(without_version(desk.staged("tickets")))
     batches = export_batches(desk.raw("ticket_updates"), batch_days)
     merges.merge_requesters(requesters, senders, batches, desk.addresses, desk.staged("partners"))
@@ -105,26 +106,29 @@ def close_volume_refresh(
 ) -> DataFrame:
     """Bring the stored close-pressure mart up to date with the daily exports and a new run date."""
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
-    tickets, lookups = desk.staged("tickets"), desk.lookups.for_reuse()
-    mart = warehouse.table(layout.FCT_TICKET_VOLUME_BY_CLOSE)
-    export_load = warehouse.table(layout.EXPORT_DAILY_LOAD)
-    if not mart.changed_since_build():
-        export_load.replace(daily_load(ticket_fact(tickets, lookups)))
+    fact, mart = desk.fact, warehouse.table(layout.FCT_TICKET_VOLUME_BY_CLOSE)
     if not mart.exists():
-        mart.replace(close_volume(desk.staged("fund_closes"), export_load.read(), lookups.partners, RUN_DATE))
-
-    daily = refresh.load_after_updates(export_load.read(), tickets, desk.raw("ticket_updates"), lookups)
+        fact = checkpointed(fact.select(*LOAD_COLUMNS))
+        mart.replace(close_volume(desk.staged("fund_closes"), daily_load(fact), desk.staged("partners"), RUN_DATE))
+    daily = refresh.load_after_updates(fact, desk.raw("ticket_updates"), desk.lookups)
     refresh.refresh_close_volume(mart, daily, run_date)
     return refresh.with_counts_changed(warehouse.publish(mart.spec), mart.read_as_built())
 
 
 def relink_after_signups(spark: SparkSession, source_dir: str, warehouse_dir: str) -> DataFrame:
-    """Correct old tickets in the stored fact once their senders have become investors, and list them."""
+    """Correct old tickets in the stored fact once their senders have become investors, and list them.
+
+    A stored requester dimension is corrected too, so that the two marts keep agreeing.
+    """
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     lookups = desk.lookups.for_reuse()
     fact = warehouse.ensure(layout.FCT_TICKETS, lambda: ticket_fact(desk.staged("tickets"), lookups))
     corrections = refresh.relink_tickets(fact, lookups)
     warehouse.publish(fact.spec)
+    requesters = warehouse.table(layout.DIM_REQUESTERS)
+    if requesters.exists():
+        refresh.relink_requesters(requesters, lookups)
+        warehouse.publish(requesters.spec)
     return corrections
 
 

@@ -35,8 +35,10 @@ def merge_ticket_fact(fact: Table, versions: Table, batches: Batches, lookups: L
     """Attribute each changed ticket afresh, and remove those that have become internal.
 
     ``versions`` remembers the version last applied to each ticket, removed ones too, so that an older
-    version that arrives late neither overwrites a ticket nor brings it back.
+    version that arrives late neither overwrites a ticket nor brings it back. It starts afresh with the fact.
     """
+    if versions.applied_batches() and not fact.applied_batches():
+        versions.replace(versions.read().limit(0))
     for name, updates in _pending(batches, fact, versions):
         winners = checkpointed(stage("tickets", winning_versions(updates, versions.read()), *VERSION_COLUMNS))
         versions.merge(winners, batch=name)

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import day_of, wall_clock
-from deskmart.models.closes import RUNUP_COUNTS, daily_load, with_days_until_close, with_runup_counts
+from deskmart.models.closes import (
+    COUNTED_COLUMNS,
+    LOAD_COLUMNS,
+    RUNUP_COUNTS,
+    daily_load,
+    with_days_until_close,
+    with_runup_counts,
+)
+from deskmart.models.requesters import identify
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute, external_tickets
 from deskmart.operators.joins import lookup_join
@@ -47,18 +55,14 @@ def missed_since_mark(fact: DataFrame, updates: DataFrame, lookups: Lookups) ->
     return compare_facts(loaded.unionByName(fact.join(passed_over, "ticket_id", "left_semi")), merged)
 
 
-def load_after_updates(export_load: DataFrame, tickets: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
-    """Rows that sum to the current ``daily_load``, given that of the full export's staged ``tickets``.
+def load_after_updates(fact: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
+    """The ``daily_load`` of a fact with each updated ticket in its newest version.
 
-    Only updated tickets are attributed: their exported rows count minus one and their newest versions plus
-    one. The change is always taken from the export, never from an earlier refresh, so a rerun is harmless.
+    Nothing is added to earlier counts, so it does not matter which updates the fact already holds.
     """
-    newest = checkpointed(stage("tickets", newest_versions(updates)))
-    outdated = external_tickets(tickets).join(newest, "ticket_id", "left_semi")
-    gained = daily_load(attribute(newest.where("NOT is_internal"), lookups))
-    lost = daily_load(attribute(outdated, lookups, tickets_like=newest))
-    negated = {column: -F.col(column) for column in lost.columns if column not in ("partner_id", "day")}
-    return export_load.unionByName(gained).unionByName(lost.withColumns(negated))
+    newest = checkpointed(stage("tickets", newest_versions(updates)).select(*COUNTED_COLUMNS, "is_internal"))
+    updated = attribute(newest.where("NOT is_internal"), lookups).select(*LOAD_COLUMNS)
+    return daily_load(fact.select(*LOAD_COLUMNS).join(newest, "ticket_id", "left_anti").unionByName(updated))
 
 
 def refresh_close_volume(mart: Table, daily: DataFrame, run_date: date) -> None:
@@ -76,23 +80,33 @@ def with_counts_changed(close_volume: DataFrame, before: DataFrame) -> DataFrame
     return compared.selectExpr(*close_volume.columns, f"NOT {counts} <=> old_counts AS counts_changed")
 
 
-def relink_tickets(fact: Table, lookups: Lookups) -> DataFrame:
-    """Attribute again the stored tickets whose address now belongs to another investor, or first to one.
-
-    Returns the corrections, with each ticket's old and new requester type, investor, partner and source.
-    """
-    stored = fact.read()
-    owners = lookups.addresses.where("investor_id IS NOT NULL")
-    moved = (
+def _moved_addresses(stored: DataFrame, lookups: Lookups) -> DataFrame:
+    """The addresses of stored rows that now belong to another investor, or for the first time to one."""
+    return (
         stored.selectExpr("requester_email", "investor_id AS stored_investor_id")
         .distinct()
-        .join(owners, "requester_email")
+        .join(lookups.addresses.where("investor_id IS NOT NULL"), "requester_email")
         .where("NOT stored_investor_id <=> investor_id")
         .select("requester_email")
         .distinct()
     )
-    stale = lookup_join(stored, checkpointed(moved), ["requester_email"], ["ticket_id"], "left_semi")
-    stale = checkpointed(stale)
+
+
+def relink_requesters(requesters: Table, lookups: Lookups) -> None:
+    """Identify again the stored requesters whose address has passed to an investor."""
+    stored = requesters.read()
+    stale = stored.join(_moved_addresses(stored, lookups), "requester_email", "left_semi")
+    requesters.merge(identify(stale.select("requester_email", "requester_name"), lookups.addresses, lookups.partners))
+
+
+def relink_tickets(fact: Table, lookups: Lookups) -> DataFrame:
+    """Attribute again the stored tickets whose address has passed to an investor.
+
+    Returns the corrections, with each ticket's old and new requester type, investor, partner and source.
+    """
+    stored = fact.read()
+    moved = checkpointed(_moved_addresses(stored, lookups))
+    stale = checkpointed(lookup_join(stored, moved, ["requester_email"], ["ticket_id"], "left_semi"))
     relinked = checkpointed(attribute(stale, lookups))
     fact.merge(relinked)
 

@@ -48,14 +48,16 @@ def winning_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
 def export_batches(updates: DataFrame, batch_days: int) -> dict[str, DataFrame]:
     """Cut the updates into batches of ``batch_days`` export days, oldest first, each under a stable name.
 
-    The name holds the number of rows, so a batch that has grown since it was applied is applied again.
+    The name holds a checksum of the version numbers, so a batch that has changed since it was applied is
+    applied again.
     """
     first_export = F.lit(RUN_DATE + timedelta(days=1))
     exported_on = day_of("exported_at")
     start = F.date_sub(exported_on, F.pmod(F.datediff(exported_on, first_export), batch_days))
+    checksums = updates.groupBy(start).agg(F.expr("hex(xxhash64(sum(CAST(xxhash64(update_id) AS DECIMAL(28)))))"))
     batches = {}
-    for first_day, row_count in sorted(updates.groupBy(start).count().collect()):
+    for first_day, checksum in sorted(checksums.collect()):
         end = first_day + timedelta(days=batch_days)
         in_batch = (F.col("exported_at") >= wall_clock(first_day)) & (F.col("exported_at") < wall_clock(end))
-        batches[f"{first_day}_{batch_days}d_{row_count}rows"] = updates.where(in_batch)
+        batches[f"{first_day}_{batch_days}d_{checksum}"] = updates.where(in_batch)
     return batches

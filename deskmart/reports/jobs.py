@@ -71,14 +71,16 @@ def top_tags_per_partner(
     return topics.top_tags(Desk(spark, source_dir, warehouse_dir).fact, ranks)
 
 
-def tag_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+def tag_trends(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Follow each topic's monthly volume and its change on the month and on the year."""
-    return topics.monthly_trends(Desk(spark, source_dir).external_tickets)
+    return topics.monthly_trends(Desk(spark, source_dir, warehouse_dir).external_tickets)
 
 
-def frequent_tag_sets(spark: SparkSession, source_dir: str, min_tickets: int = 5, one_in: int = 200) -> DataFrame:
+def frequent_tag_sets(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_tickets: int = 5, one_in: int = 200
+) -> DataFrame:
     """Find the sets of topics that often come together on one ticket."""
-    return topics.frequent_sets(Desk(spark, source_dir).external_tickets, min_tickets, one_in)
+    return topics.frequent_sets(Desk(spark, source_dir, warehouse_dir).external_tickets, min_tickets, one_in)
 
 
 # Repeated tickets
@@ -154,9 +156,11 @@ def resolution_percentiles(spark: SparkSession, source_dir: str, warehouse_dir:
     return resolution.exact_percentiles(Desk(spark, source_dir, warehouse_dir).fact)
 
 
-def resolution_survival(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def resolution_survival(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Estimate the share of tickets still open after each number of days, unresolved ones included."""
-    return resolution.survival_curve(Desk(spark, source_dir).external_tickets, run_date)
+    return resolution.survival_curve(Desk(spark, source_dir, warehouse_dir).external_tickets, run_date)
 
 
 # Fund closes

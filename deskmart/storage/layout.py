@@ -128,9 +128,6 @@ TICKET_SENDERS = TableSpec(
     f"ticket_id bigint, requester_email string, requester_name string, created_at timestamp_ntz, {_VERSION}",
     key=("ticket_id",),
 )
-EXPORT_DAILY_LOAD = TableSpec(
-    "state", "export_daily_load", f"partner_id string, day date, {_LOAD_COUNTS}", key=("partner_id", "day")
-)
 OPEN_TICKETS = TableSpec(
     "state",
     "open_tickets",
@@ -164,7 +161,6 @@ ALL_TABLES = (
     BAD_SERIALS,
     FACT_VERSIONS,
     TICKET_SENDERS,
-    EXPORT_DAILY_LOAD,
     OPEN_TICKETS,
     STATUS_VERSIONS,
     REQUESTER_RUNS,

@@ -1,4 +1,4 @@
-"""Size checks that decide how data is joined and stored. They read file metadata and run no job."""
+"""Size checks that decide how data is joined and stored."""
 
 import re
 
@@ -9,6 +9,9 @@ from deskmart.storage import files
 # Session setting: the most bytes of files that a DataFrame may be made from and still count as small.
 SMALL_BYTES = "spark.deskmart.smallInputBytes"
 DEFAULT_SMALL_BYTES = "16m"
+# Files may compress very well, so beyond this size the rows of a broadcast are counted too.
+UNCOUNTED_BYTES = 3 * 1024**2
+MAX_BROADCAST_ROWS = 1_000_000
 # A table is split into partition folders once it is this many times the size of a small one.
 PARTITIONING_FACTOR = 64
 
@@ -27,7 +30,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files and checkpoints that ``rows`` reads.
+    """The total size of the files and checkpoints that ``rows`` reads. No Spark job is run.
 
     Spark's own estimate multiplies the sizes of joined inputs, so it calls even tiny joins large.
     """
@@ -51,9 +54,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def can_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is small and also within the session's own limit for broadcasts."""
+    """Whether ``rows`` is small, within the session's own limit for broadcasts, and not too many rows."""
+    size = input_bytes(rows)
     session_limit = parse_bytes(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
-    return input_bytes(rows) <= min(_small_bytes(rows), session_limit)
+    if size > min(_small_bytes(rows), session_limit):
+        return False
+    return size <= UNCOUNTED_BYTES or rows.count() <= MAX_BROADCAST_ROWS
 
 
 def is_worth_partitioning(rows: DataFrame) -> bool:

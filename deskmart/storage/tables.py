@@ -85,10 +85,6 @@ class Table:
         """The batches that the table holds. Replacing the table forgets the earlier ones."""
         return {commit.batch for commit in self._since_build() if commit.batch}
 
-    def changed_since_build(self) -> bool:
-        """Whether anything has been written since the table was last replaced."""
-        return len(self._since_build()) > 1
-
     def current_commits(self) -> tuple[Commit | None, list[Commit]]:
         """The newest full copy, if there is one, and the changes made since."""
         commits = _since_last(self._commits(), _FULL_COPIES)

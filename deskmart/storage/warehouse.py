@@ -24,7 +24,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder or new_scratch_folder(spark))
-        self._prefix = "" if folder else f"trial_{uuid.uuid4().hex[:8]}_"
+        if set(self.folder) & set("*?[]{}\\"):
+            raise ValueError(f"Spark would read {self.folder} as a pattern and miss the tables in it.")
+        self.is_trial = not folder
+        self._prefix = f"trial_{uuid.uuid4().hex[:8]}_" if self.is_trial else ""
 
     def table(self, spec: TableSpec) -> Table:
         """The stored table of that description, whether or not it has been written yet."""

@@ -1,6 +1,5 @@
 """Getting rows into a stream, and running a stream into stored tables exactly once."""
 
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -11,15 +10,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deskmart.operators.skew import find_hot_keys
 from deskmart.session import session_settings
-from deskmart.sources.raw import SCHEMAS, read_source, source_path
+from deskmart.sources.raw import SCHEMAS
 from deskmart.storage import files
-from deskmart.storage.scratch import checkpointed
+from deskmart.storage.scratch import checkpointed, new_scratch_folder
 from deskmart.storage.sizes import is_small, shuffle_partitions
-from deskmart.storage.tables import Table, TableSpec
-from deskmart.storage.warehouse import Warehouse
+from deskmart.storage.tables import Table
 
 ROW_IDS = {"tickets": "ticket_id", "ticket_updates": "update_id"}
-BACKFILL_BATCHES = 3
+MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 
 # Rows may come months late, so no watermark may expire state. RocksDB keeps it on disk instead of the heap,
@@ -61,31 +59,30 @@ def _without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def arriving(spark: SparkSession, source: str, inbox_dir: str, files_per_batch: int = MAX_FILES_PER_BATCH) -> Feed:
-    """Stream the Parquet files that land in ``inbox_dir``, with the declared schema of ``source``."""
+def arriving(spark: SparkSession, source: str, path: str) -> Feed:
+    """Stream the Parquet file, or the growing folder of files, at ``path`` with the schema of ``source``.
+
+    Each file is read once, however old. A pile of them is taken in several batches, so a stop loses little work.
+    """
     row_id = ROW_IDS[source]
-    much_copied = find_hot_keys(spark.read.schema(SCHEMAS[source]).parquet(inbox_dir), [row_id])
-    reader = spark.readStream.schema(SCHEMAS[source]).option("maxFilesPerTrigger", files_per_batch)
-    return Feed(reader.parquet(inbox_dir), row_id, has_much_copied_rows=much_copied is not None)
+    much_copied = find_hot_keys(spark.read.schema(SCHEMAS[source]).parquet(path), [row_id])
+    files_per_batch = min(max(_file_count(spark, path) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(SCHEMAS[source]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    # Given as a pattern, the path may be a single file and may differ from that of the last run.
+    parent, name = files.qualified(spark, path).rsplit("/", 1)
+    return Feed(reader.parquet(f"{parent}/{{{name}}}"), row_id, has_much_copied_rows=much_copied is not None)
 
 
-def backfill(warehouse: Warehouse, source: str, source_dir: str) -> Feed:
-    """Stream what a source already holds, in several batches, so that a stop loses little work.
+def replayed(spark: SparkSession, source: str, path: str) -> Feed:
+    """``arriving`` for a trial run, which takes several batches even if the rows lie in a single file."""
+    if _file_count(spark, path) < MIN_BATCHES:
+        rows, path = spark.read.schema(SCHEMAS[source]).parquet(path), f"{new_scratch_folder(spark)}/{source}"
+        rows.repartition(MIN_BATCHES * (1 if is_small(rows) else shuffle_partitions(spark))).write.parquet(path)
+    return arriving(spark, source, path)
 
-    A source of many files is read in place. One with too few is first split up, once, in the warehouse.
-    """
-    spark, folder = warehouse.spark, source_path(source_dir, source)
-    if files.count_matching(spark, f"{folder}/*.parquet") < BACKFILL_BATCHES:
-        folder = _split_copy(warehouse, source, read_source(spark, source_dir, source))
-    files_per_batch = math.ceil(files.count_matching(spark, f"{folder}/*.parquet") / BACKFILL_BATCHES)
-    return arriving(spark, source, folder, min(files_per_batch, MAX_FILES_PER_BATCH))
-
-
-def _split_copy(warehouse: Warehouse, source: str, rows: DataFrame) -> str:
-    pieces = max(BACKFILL_BATCHES, 1 if is_small(rows) else shuffle_partitions(warehouse.spark))
-    spec = TableSpec("state", f"{source}_backfill", SCHEMAS[source], key=())
-    full_copy, _ = warehouse.ensure(spec, lambda: rows.repartition(pieces)).current_commits()
-    return full_copy.folder
+
+def _file_count(spark: SparkSession, path: str) -> int:
+    return files.count_matching(spark, f"{path}/*.parquet")
 
 
 def into_table(

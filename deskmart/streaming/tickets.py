@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deskmart.functions.dates import day_of
 from deskmart.functions.measures import is_high_priority
-from deskmart.models.closes import RUNUP_COUNTS, daily_load, with_runup_counts
+from deskmart.models.closes import COUNTED_COLUMNS, RUNUP_COUNTS, daily_load, with_runup_counts
 from deskmart.models.staging import stage
 from deskmart.models.tickets import OWN_COLUMNS, Lookups, attribute
 from deskmart.operators.days import merge_spans
@@ -17,8 +17,6 @@ from deskmart.storage.tables import Table
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming.feeds import Feed, into_table
 
-_COUNTED_COLUMNS = ("ticket_id", "requester_email", "created_at", "priority", "partner_label_raw")
-
 
 def _new_tickets(feed: Feed, columns: Sequence[str]) -> DataFrame:
     """Each external ticket, staged, when it is first seen.
@@ -57,7 +55,7 @@ def daily_counts_writer(feed: Feed, lookups: Lookups, warehouse: Warehouse) -> D
         load = daily_load(attribute(tickets, lookups)).withColumnRenamed("day", "ticket_date")
         _add_counts(table, load, load.drop(*table.spec.key).columns, batch)
 
-    return into_table(_new_tickets(feed, _COUNTED_COLUMNS), table, apply_batch)
+    return into_table(_new_tickets(feed, COUNTED_COLUMNS), table, apply_batch)
 
 
 def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -72,7 +70,7 @@ def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, wareh
         touched = increments.where("tickets_30d_before_close_all_partners > 0")
         _add_counts(table, touched, list(RUNUP_COUNTS), batch)
 
-    return into_table(_new_tickets(feed, _COUNTED_COLUMNS), table, apply_batch)
+    return into_table(_new_tickets(feed, COUNTED_COLUMNS), table, apply_batch)
 
 
 def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_tickets: int) -> DataStreamWriter:
@@ -82,7 +80,7 @@ def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_ticke
     first day, last day and counts, never as its tickets, so a very busy address costs no more than another.
     """
     runs, bursts = warehouse.table(layout.REQUESTER_RUNS), warehouse.table(layout.LIVE_BURSTS)
-    tickets = _new_tickets(feed, _COUNTED_COLUMNS)
+    tickets = _new_tickets(feed, COUNTED_COLUMNS)
     sightings = tickets.where("requester_email != '' AND created_at IS NOT NULL").select(
         "requester_email",
         day_of("created_at").alias("first_day"),

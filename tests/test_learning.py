@@ -220,12 +220,13 @@ def test_investors_without_any_tags_form_one_segment(spark, tmp_path):
     assert tuples(segments) == [("i0", 4, 0, 0.0), ("i1", 3, 0, 0.0)]
 
 
-def test_the_staffing_plan_covers_the_forecast_and_clears_the_backlog(spark, tmp_path):
+@pytest.mark.parametrize("last_export", [date(2025, 12, 31), date(2025, 11, 15)])
+def test_the_staffing_plan_covers_the_forecast_and_clears_the_backlog(spark, tmp_path, last_export):
     # A made-up desk with ten tickets every day, half of them urgent, of which the last 40 are still open.
     tickets = [
         {
             "ticket_id": number,
-            "created_at": serial(date(2025, 12, 31) - timedelta(number // 10)),
+            "created_at": serial(last_export - timedelta(number // 10)),
             "priority": "urgent" if number % 2 else "low",
             "status": "open" if number < 40 else "closed",
         }

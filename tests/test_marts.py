@@ -182,6 +182,14 @@ def test_a_report_reads_only_the_ticket_columns_it_needs(spark, source_dir):
     assert "struct<ticket_id:bigint,requester_email:string,partner_label:string>" in plan
 
 
+def test_a_label_repeated_in_the_csv_file_is_reported_but_doubles_no_ticket(spark, source_dir, tmp_path, warehouse_dir):
+    labels = tmp_path / "labels.csv"
+    labels.write_text("partner_label_normalised,partner_id,canonical_partner_name\nbirch,birch,B\nbirch,alder,A\n")
+    summary = by_key(build_support_marts(spark, source_dir, warehouse_dir, label_csv=str(labels)), "model")
+    assert (summary["partner_label_map"].tests_failed, summary["fct_tickets"].row_count) == (1, 9)
+    assert by_key(jobs.fct_tickets(spark, source_dir, warehouse_dir), "ticket_id")[6].partner_id == "alder"
+
+
 def test_a_large_fact_is_stored_by_month_and_read_by_month(spark, messy_desk, warehouse_dir, as_if_large):
     jobs.fct_tickets(spark, messy_desk, warehouse_dir)
     assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets", messy_desk)

@@ -65,6 +65,13 @@ def test_only_a_lookup_of_known_small_size_is_broadcast(spark, even_keys):
         assert "Broadcast" not in plan_of(lookup_join(even_keys, even_keys.select("key"), ["key"], ["value"]))
 
 
+def test_many_rows_are_not_broadcast_however_small_their_files(spark):
+    rows = spark.range(1_100_000)
+    assert is_small(rows)
+    assert not can_broadcast(rows)
+    assert can_broadcast(rows.where("id < 1000"))
+
+
 def test_only_frequent_keys_are_hot_even_with_more_partitions_than_sampled_rows(spark, skewed):
     with session_settings(spark, {SMALL_BYTES: "-1", "spark.sql.shuffle.partitions": "200"}):
         hot_keys, hot_ids = find_hot_keys_of_each(skewed, [["key"], ["id"]])

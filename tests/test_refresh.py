@@ -7,9 +7,10 @@ import pytest
 
 from deskmart.models.desk import Desk
 from deskmart.plans import jobs
+from deskmart.sql_specs import spec_sql
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
-from tests.compare import assert_matches_spec
+from tests.compare import assert_matches_spec, assert_same_table, run_sql
 from tests.helpers import by_key, stopped_at_write, tuples
 from tests.made_up import messy_tables, write_desk
 
@@ -56,6 +57,24 @@ def test_an_address_from_a_half_applied_batch_goes_when_a_newer_version_arrives(
     assert tuples(jobs.dim_requesters_merge(spark, after, warehouse_dir), "requester_email") == [("third@x.example",)]
 
 
+def one_version(update_id: int, year: int) -> list[dict]:
+    saved = {"updated_at": datetime(year, 1, 4), "exported_at": datetime(2026, 1, 5)}
+    return [{"update_id": update_id, "ticket_id": 1, "subject": f"version {update_id}", **saved}]
+
+
+def test_a_replaced_export_of_the_same_size_is_applied(spark, tmp_path, warehouse_dir):
+    first, second = (write_desk(tmp_path / str(n), ticket_updates=one_version(n, 2026)) for n in (1, 2))
+    jobs.tickets_upsert(spark, first, warehouse_dir)
+    assert tuples(jobs.tickets_upsert(spark, second, warehouse_dir), "subject") == [("version 2",)]
+
+
+def test_a_rebuilt_fact_forgets_a_withdrawn_version(spark, tmp_path, warehouse_dir):
+    jobs.fct_tickets_merge(spark, write_desk(tmp_path / "mistyped", ticket_updates=one_version(1, 2062)), warehouse_dir)
+    corrected = write_desk(tmp_path / "corrected", ticket_updates=one_version(2, 2026))
+    Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKETS, Desk(spark, corrected).fact)
+    assert tuples(jobs.fct_tickets_merge(spark, corrected, warehouse_dir), "subject") == [("version 2",)]
+
+
 def test_repeating_the_incremental_load_and_compacting_change_nothing(spark, messy_desk, warehouse_dir):
     for _ in range(2):
         jobs.fct_tickets_incremental(spark, messy_desk, warehouse_dir)
@@ -79,10 +98,12 @@ def test_starting_over_takes_a_new_full_export(spark, tmp_path, warehouse_dir):
     assert tuples(jobs.tickets_upsert(spark, second, warehouse_dir, start_over=True), "ticket_id") == [(2,)]
 
 
-def test_relinking_repairs_the_fact_and_then_finds_nothing(spark, messy_desk, tmp_path, warehouse_dir):
+def test_relinking_repairs_the_marts_and_then_finds_nothing(spark, messy_desk, tmp_path, warehouse_dir):
     tables = messy_tables(seed=1)
     earlier_desk = write_desk(tmp_path / "earlier", **{**tables, "investors": tables["investors"][1::2]})
     earlier = Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKETS, Desk(spark, earlier_desk).fact)
+    Warehouse(spark, warehouse_dir).replace(layout.DIM_REQUESTERS, Desk(spark, earlier_desk).requesters)
+    jobs.close_volume_refresh(spark, earlier_desk, warehouse_dir)
     before, after = by_key(earlier, "ticket_id"), by_key(Desk(spark, messy_desk).fact, "ticket_id")
     moved = [(number, row.investor_id, after[number].investor_id) for number, row in before.items()]
 
@@ -90,4 +111,8 @@ def test_relinking_repairs_the_fact_and_then_finds_nothing(spark, messy_desk, tm
     expected = sorted((row for row in moved if row[1] != row[2]), key=repr)
     assert tuples(corrections, "ticket_id", "old_investor_id", "new_investor_id") == expected
     assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets", messy_desk)
+    assert_matches_spec(spark.table("marts.dim_requesters"), "dim_requesters", messy_desk)
+    refreshed = jobs.close_volume_refresh(spark, messy_desk, warehouse_dir).drop("counts_changed")
+    rebuilt = run_sql(spec_sql("close_volume_refresh"), messy_desk).drop_columns("counts_changed")
+    assert_same_table(refreshed.toArrow(), rebuilt)
     assert jobs.relink_after_signups(spark, messy_desk, warehouse_dir).isEmpty()

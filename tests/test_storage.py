@@ -69,6 +69,11 @@ def test_every_table_is_listed_for_compaction_and_queries():
     assert set(layout.ALL_TABLES) == {spec for spec in vars(layout).values() if isinstance(spec, TableSpec)}
 
 
+def test_a_folder_name_that_reads_as_a_pattern_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Warehouse(spark, str(tmp_path / "warehouse[prod]"))
+
+
 def test_rows_of_another_type_are_refused(warehouse, rows):
     with pytest.raises(TypeError, match="pairs.value must be bigint"):
         warehouse.replace(SPEC, rows(("a", 1)).withColumn("value", F.lit("one")))

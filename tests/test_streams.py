@@ -1,13 +1,14 @@
 """A stream ends with the batch result, whatever the order of its files and wherever it was stopped."""
 
+import os
 import random
 from datetime import date
 
 import pytest
 
-from deskmart.storage.warehouse import Warehouse
+from deskmart.sources.raw import source_path
 from deskmart.streaming import jobs
-from deskmart.streaming.feeds import backfill
+from deskmart.streaming.feeds import arriving
 from tests.compare import assert_matches_spec
 from tests.helpers import stopped_at_write, tuples
 from tests.made_up import messy_tables, serial, write_desk, write_table
@@ -42,17 +43,29 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, messy_desk, tmp_path, wa
     assert_matches_spec(spark.table(f"live.{table}"), name, messy_desk)
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_is_not_added_again(spark, messy_desk, warehouse_dir):
+def test_a_batch_that_was_stored_but_not_acknowledged_is_not_added_again(spark, messy_desk, tmp_path, warehouse_dir):
+    inbox, tickets = tmp_path / "inbox", messy_tables(seed=1)["tickets"]
+    for number in range(3):
+        write_table(inbox / f"{number}.parquet", "tickets", tickets[number::3])
     with stopped_at_write("daily_partner_counts", 2, after=True):
-        jobs.stream_daily_partner_counts(spark, messy_desk, warehouse_dir)
-    counts = jobs.stream_daily_partner_counts(spark, messy_desk, warehouse_dir)
+        jobs.stream_daily_partner_counts(spark, messy_desk, warehouse_dir, str(inbox))
+    counts = jobs.stream_daily_partner_counts(spark, messy_desk, warehouse_dir, str(inbox))
     assert_matches_spec(counts, "stream_daily_partner_counts", messy_desk)
 
 
+def test_a_stream_can_go_on_from_its_source_to_an_inbox_of_old_files(spark, messy_desk, tmp_path, warehouse_dir):
+    versions, late_file = messy_tables(seed=1)["ticket_updates"], tmp_path / "inbox" / "late.parquet"
+    jobs.stream_export_health(spark, write_desk(tmp_path / "desk", ticket_updates=versions[:100]), warehouse_dir)
+    write_table(late_file, "ticket_updates", versions[100:])
+    os.utime(late_file, (1e9, 1e9))
+    health = jobs.stream_export_health(spark, messy_desk, warehouse_dir, str(late_file.parent))
+    assert_matches_spec(health, "stream_export_health", messy_desk)
+
+
 def test_a_much_copied_row_is_thinned_out_and_counts_once(spark, tmp_path, warehouse_dir, as_if_large):
     versions = messy_tables(seed=1)["ticket_updates"]
     source_dir = write_desk(tmp_path / "desk", ticket_updates=versions + versions[:1] * 5000)
-    assert backfill(Warehouse(spark, warehouse_dir), "ticket_updates", source_dir).has_much_copied_rows
+    assert arriving(spark, "ticket_updates", source_path(source_dir, "ticket_updates")).has_much_copied_rows
     assert_matches_spec(jobs.stream_export_health(spark, source_dir, warehouse_dir), "stream_export_health", source_dir)
 
 
