@@ -47,7 +47,8 @@ def predict_hours(fact: DataFrame, cutoff: date) -> DataFrame:
     # Times are whole days, so a day is added to keep those of the same day from dominating the logarithm.
     training = tickets.where("is_past AND actual_hours IS NOT NULL")
     training = training.withColumn("label", F.log1p(F.col("actual_hours") / 24))
-    spread = training.selectExpr("min(actual_hours)", "percentile_approx(actual_hours, 0.5)", "max(actual_hours)")
+    per_duration = training.groupBy("actual_hours").count()
+    spread = per_duration.selectExpr("min(actual_hours)", "percentile(actual_hours, 0.5, count)", "max(actual_hours)")
     fastest, median, slowest = (value or 0 for value in spread.first())
 
     new = tickets.where("is_new").withColumn("baseline_hours", F.lit(float(median)))

@@ -51,6 +51,8 @@ def export_batches(updates: DataFrame, batch_days: int) -> dict[str, DataFrame]:
     The name holds a checksum of the version numbers, so a batch that has changed since it was applied is
     applied again.
     """
+    if batch_days < 1:
+        raise ValueError("A batch must span at least one day.")
     first_export = F.lit(RUN_DATE + timedelta(days=1))
     exported_on = day_of("exported_at")
     start = F.date_sub(exported_on, F.pmod(F.datediff(exported_on, first_export), batch_days))

@@ -21,6 +21,8 @@ LOG2_REGISTERS = 13
 QUANTILE_ACCURACY = 1000
 # With this many counters for each possible heavy sender, counts are off by less than half the threshold.
 COUNTERS_PER_SHARE = 6
+# The tasks' sketches are merged into this many, so that no one task has to merge them all.
+SENDER_SKETCHES = 64
 
 
 def _requester_sketch() -> Column:
@@ -93,12 +95,18 @@ def resolution_quantiles(timed: DataFrame) -> DataFrame:
 def heavy_senders(tickets: DataFrame, one_in: int) -> DataFrame:
     """The external addresses on at least one in ``one_in`` staged rows, repeats included.
 
-    A frequent-items sketch of this size cannot miss such an address, and bounds the list of candidates that
-    is broadcast. A second pass counts only those, which also removes the false ones.
+    Such an address has that share in at least one of any groups that the rows are dealt into, and there a
+    frequent-items sketch cannot miss it. The sketches also bound the list of candidates that is broadcast.
+    A second pass counts only those, which removes the false ones.
     """
     senders = tickets.where("NOT is_internal").where(is_filled("requester_email")).select("requester_email")
-    commonest = senders.selectExpr(f"approx_top_k(requester_email, {2 * one_in}, {COUNTERS_PER_SHARE * one_in}) AS top")
-    candidates = commonest.selectExpr("explode(top.item) AS candidate")
+    candidates = (
+        senders.withColumn("sketch", F.spark_partition_id() % SENDER_SKETCHES)
+        .groupBy("sketch")
+        .agg(F.expr(f"approx_top_k(requester_email, {2 * one_in}, {COUNTERS_PER_SHARE * one_in}) AS commonest"))
+        .selectExpr("explode(commonest.item) AS candidate")
+        .distinct()
+    )
     counts = checkpointed(
         senders.join(F.broadcast(candidates), F.expr("requester_email = candidate"), "left")
         .groupBy(F.col("candidate").alias("requester_email"))

@@ -1,7 +1,8 @@
 """Getting rows into a stream, and running a stream into stored tables exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from deskmart.storage.tables import Table
 ROW_IDS = {"tickets": "ticket_id", "ticket_updates": "update_id"}
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
+SMALL_STATE_PARTITIONS = 4
 
 # Rows may come months late, so no watermark may expire state. RocksDB keeps it on disk instead of the heap,
 # and with changelogs a batch uploads only the keys that it changed.
@@ -29,15 +31,21 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _ADAPTIVE = "spark.sql.adaptive.enabled"
+# Streams start one at a time, so that none takes another's temporary settings for the session's own.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class Feed:
-    """The raw rows of a source as a stream, in which rows with the same ``row_id`` are copies."""
+    """The raw rows of a source as a stream, in which rows with the same ``row_id`` are copies.
+
+    ``state_partitions`` overrides the session's number of shuffle partitions for the stream.
+    """
 
     rows: DataFrame
     row_id: str
     has_much_copied_rows: bool = False
+    state_partitions: int | None = None
 
     def first_arrivals(self, rows: DataFrame) -> DataFrame:
         """Of ``rows`` made from this feed, each when it is first seen. The stream's state is the set of ids."""
@@ -74,11 +82,16 @@ def arriving(spark: SparkSession, source: str, path: str) -> Feed:
 
 
 def replayed(spark: SparkSession, source: str, path: str) -> Feed:
-    """``arriving`` for a trial run, which takes several batches even if the rows lie in a single file."""
+    """``arriving`` for a trial run, which takes several batches even if the rows lie in a single file.
+
+    A trial is never resumed with more data, so a small one needs only a few state stores.
+    """
+    rows = spark.read.schema(SCHEMAS[source]).parquet(path)
+    small = is_small(rows)
     if _file_count(spark, path) < MIN_BATCHES:
-        rows, path = spark.read.schema(SCHEMAS[source]).parquet(path), f"{new_scratch_folder(spark)}/{source}"
-        rows.repartition(MIN_BATCHES * (1 if is_small(rows) else shuffle_partitions(spark))).write.parquet(path)
-    return arriving(spark, source, path)
+        path = f"{new_scratch_folder(spark)}/{source}"
+        rows.repartition(MIN_BATCHES * (1 if small else shuffle_partitions(spark))).write.parquet(path)
+    return replace(arriving(spark, source, path), state_partitions=SMALL_STATE_PARTITIONS if small else None)
 
 
 def _file_count(spark: SparkSession, path: str) -> int:
@@ -105,10 +118,13 @@ def into_table(
     return writer.option("checkpointLocation", f"{table.path}/stream_checkpoint")
 
 
-def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Work through the files that have arrived since the last run, then stop."""
+def drain(feed: Feed, writer: DataStreamWriter) -> None:
+    """Work through the files that have arrived in a feed since the last run, then stop."""
+    spark = feed.rows.sparkSession
+    settings = {key: value for key, value in STATE_CONF.items() if spark.conf.get(key, None) is None}
+    if feed.state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
     # A stream keeps a copy of the settings it was started with, so they need not stay in the session.
-    unset = {key: value for key, value in STATE_CONF.items() if spark.conf.get(key, None) is None}
-    with session_settings(spark, unset):
+    with _STARTING, session_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
     query.awaitTermination()

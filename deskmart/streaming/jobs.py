@@ -26,7 +26,7 @@ def stream_fct_tickets(
     """Enrich tickets as their export files arrive and add each to the ticket fact exactly once."""
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "tickets", source_dir, inbox_dir)
-    drain(spark, tickets.ticket_fact_writer(feed, desk.lookups.for_reuse(), warehouse))
+    drain(feed, tickets.ticket_fact_writer(feed, desk.lookups.for_reuse(), warehouse))
     return warehouse.publish(layout.LIVE_TICKETS)
 
 
@@ -36,7 +36,7 @@ def stream_daily_partner_counts(
     """Keep daily ticket counts per partner current as tickets arrive."""
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "tickets", source_dir, inbox_dir)
-    drain(spark, tickets.daily_counts_writer(feed, desk.lookups.for_reuse(), warehouse))
+    drain(feed, tickets.daily_counts_writer(feed, desk.lookups.for_reuse(), warehouse))
     return warehouse.publish(layout.LIVE_DAILY_COUNTS)
 
 
@@ -47,7 +47,7 @@ def stream_close_pressure(
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "tickets", source_dir, inbox_dir)
     closes = desk.staged("fund_closes")
-    drain(spark, tickets.close_pressure_writer(feed, desk.lookups.for_reuse(), closes, warehouse))
+    drain(feed, tickets.close_pressure_writer(feed, desk.lookups.for_reuse(), closes, warehouse))
     return warehouse.publish(layout.LIVE_CLOSE_PRESSURE)
 
 
@@ -62,7 +62,7 @@ def stream_requester_bursts(
     """Spot requesters who send a run of tickets within days, as the tickets arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "tickets", source_dir, inbox_dir)
-    drain(spark, tickets.bursts_writer(feed, warehouse, max_gap_days, min_tickets))
+    drain(feed, tickets.bursts_writer(feed, warehouse, max_gap_days, min_tickets))
     return warehouse.publish(layout.LIVE_BURSTS)
 
 
@@ -73,7 +73,7 @@ def stream_open_queue(
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "ticket_updates", source_dir, inbox_dir)
     exported = desk.staged("tickets")
-    drain(spark, updates.open_queue_writer(feed, exported, desk.lookups.for_reuse(), warehouse))
+    drain(feed, updates.open_queue_writer(feed, exported, desk.lookups.for_reuse(), warehouse))
     return warehouse.publish(layout.LIVE_OPEN_QUEUE)
 
 
@@ -83,7 +83,7 @@ def stream_status_changes(
     """Track each ticket's status changes, reopenings and waiting time from the stream of its versions."""
     warehouse = Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "ticket_updates", source_dir, inbox_dir)
-    drain(spark, updates.status_changes_writer(feed, warehouse))
+    drain(feed, updates.status_changes_writer(feed, warehouse))
     return warehouse.publish(layout.LIVE_STATUS_CHANGES)
 
 
@@ -97,5 +97,5 @@ def stream_export_health(
     """Watch each arriving daily export for repeats, late versions, bad rows and gaps in the schedule."""
     warehouse = Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "ticket_updates", source_dir, inbox_dir)
-    drain(spark, updates.export_health_writer(feed, warehouse, late_after_hours))
+    drain(feed, updates.export_health_writer(feed, warehouse, late_after_hours))
     return warehouse.publish(layout.LIVE_EXPORT_HEALTH)

@@ -7,6 +7,7 @@ import pytest
 
 from deskmart.models.desk import Desk
 from deskmart.plans import jobs
+from deskmart.plans.versions import export_batches
 from deskmart.sql_specs import spec_sql
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
@@ -68,6 +69,11 @@ def test_a_replaced_export_of_the_same_size_is_applied(spark, tmp_path, warehous
     assert tuples(jobs.tickets_upsert(spark, second, warehouse_dir), "subject") == [("version 2",)]
 
 
+def test_a_batch_length_that_would_select_nothing_is_refused(spark, messy_desk):
+    with pytest.raises(ValueError, match="at least one day"):
+        export_batches(Desk(spark, messy_desk).raw("ticket_updates"), -7)
+
+
 def test_a_rebuilt_fact_forgets_a_withdrawn_version(spark, tmp_path, warehouse_dir):
     jobs.fct_tickets_merge(spark, write_desk(tmp_path / "mistyped", ticket_updates=one_version(1, 2062)), warehouse_dir)
     corrected = write_desk(tmp_path / "corrected", ticket_updates=one_version(2, 2026))
