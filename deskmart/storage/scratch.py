@@ -35,3 +35,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet and read them back.
+
+    Unlike a checkpoint, the copy is compressed, can be read by column, and has a size that Spark knows.
+    """
+    spark = rows.sparkSession
+    path = f"{new_scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
