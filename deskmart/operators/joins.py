@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.operators.skew import find_hot_keys, find_hot_keys_of_each, with_pieces
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.sizes import can_broadcast, is_small
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup that may be far smaller than the files behind it, computed so that its own size decides the join."""
+    return lookup if can_broadcast(lookup) else checkpointed(lookup)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

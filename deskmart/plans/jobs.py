@@ -133,7 +133,7 @@ def relink_after_signups(spark: SparkSession, source_dir: str, warehouse_dir: st
 
 
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
-    """Fold the collected changes of every table into a new full copy, which makes reading it cheaper.
+    """Fold in the changes that are still pending: those of state tables, and those that a stopped job left.
 
     Nothing is deleted. Each table's ``superseded_folders`` are listed for a retention policy to remove.
     """
@@ -147,8 +147,11 @@ def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 
 
 def query_warehouse(spark: SparkSession, warehouse_dir: str, sql: str) -> DataFrame:
-    """Run an analyst's SQL over the stored tables, such as ``marts.fct_tickets``, without a metastore."""
+    """Run an analyst's SQL over the stored tables, such as ``marts.fct_tickets``, without a metastore.
+
+    Nothing is written, so the last few batches of a job that has not ended yet are not seen.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     for table in warehouse.stored_tables():
-        warehouse.publish(table.spec)
+        warehouse.register_table(table)
     return spark.sql(sql)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from deskmart.models.requesters import resolve_requesters
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute
-from deskmart.operators.joins import lookup_join
+from deskmart.operators.joins import lookup_join, measured
 from deskmart.plans.versions import VERSION_COLUMNS, winning_versions
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import Table
@@ -25,10 +25,15 @@ def _pending(batches: Batches, *tables: Table) -> Iterator[tuple[str, DataFrame]
     return ((name, updates) for name, updates in batches.items() if name not in applied)
 
 
+def stored_rows_of(table: Table, tickets: DataFrame) -> DataFrame:
+    """The rows of a table that belong to any of ``tickets``, by ``ticket_id``."""
+    return table.read_for(measured(tickets.select("ticket_id").distinct()))
+
+
 def merge_raw_tickets(tickets: Table, batches: Batches) -> None:
     """Replace or add each ticket's raw row with its newest version."""
     for name, updates in _pending(batches, tickets):
-        tickets.merge(winning_versions(updates, tickets.read()), batch=name)
+        tickets.merge(winning_versions(updates, stored_rows_of(tickets, updates)), batch=name)
 
 
 def merge_ticket_fact(fact: Table, versions: Table, batches: Batches, lookups: Lookups) -> None:
@@ -37,10 +42,11 @@ def merge_ticket_fact(fact: Table, versions: Table, batches: Batches, lookups: L
     ``versions`` remembers the version last applied to each ticket, removed ones too, so that an older
     version that arrives late neither overwrites a ticket nor brings it back. It starts afresh with the fact.
     """
-    if versions.applied_batches() and not fact.applied_batches():
+    if (known := versions.applied_batches()) and known.isdisjoint(fact.applied_batches()):
         versions.replace(versions.read().limit(0))
     for name, updates in _pending(batches, fact, versions):
-        winners = checkpointed(stage("tickets", winning_versions(updates, versions.read()), *VERSION_COLUMNS))
+        newest = winning_versions(updates, stored_rows_of(versions, updates))
+        winners = checkpointed(stage("tickets", newest, *VERSION_COLUMNS))
         versions.merge(winners, batch=name)
         external = attribute(winners.where("NOT is_internal"), lookups)
         fact.merge(external, deletes=winners.where("is_internal"), batch=name)
@@ -56,12 +62,11 @@ def merge_requesters(
     """
     for name, updates in _pending(batches, requesters, senders):
         staged = stage("tickets", updates, *VERSION_COLUMNS).selectExpr(*senders.spec.columns)
-        stored = senders.read()
-        former = checkpointed(stored.join(staged.select("ticket_id").distinct(), "ticket_id", "left_semi"))
+        former = checkpointed(stored_rows_of(senders, staged))
         winners = checkpointed(winning_versions(staged, former))
         # Outdated versions count too: a stopped run may have stored their addresses while they were the newest.
         touched = checkpointed(former.unionByName(staged).select("requester_email").distinct())
-        unchanged = _at_addresses(stored, touched).join(winners, "ticket_id", "left_anti")
+        unchanged = _at_addresses(senders.read(), touched).join(winners, "ticket_id", "left_anti")
         remaining = unchanged.unionByName(winners)
         # The dimension goes first: once ``senders`` has moved on, the former addresses are forgotten.
         requesters.merge(resolve_requesters(remaining, addresses, partners), deletes=touched, batch=name)

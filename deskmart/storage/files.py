@@ -20,12 +20,6 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
 
 
-def count_matching(spark: SparkSession, pattern: str) -> int:
-    """The number of paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return len(file_system.globStatus(location) or [])
-
-
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, location = _resolve(spark, path)
@@ -39,6 +33,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}.")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that are missing above it."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that does not exist yet and have it removed when the application ends."""
     file_system, location = _resolve(spark, path)

@@ -5,6 +5,7 @@
 """
 
 from deskmart.sources.raw import SCHEMAS
+from deskmart.storage.partitions import BY_ADDRESS, BY_MONTH, BY_TICKET
 from deskmart.storage.tables import TableSpec
 
 _VERSION = "update_id bigint, updated_at timestamp_ntz"
@@ -17,7 +18,9 @@ _RUN_OF_TICKETS = """
 _LOAD_COUNTS = "ticket_count bigint, investor_tickets bigint, rm_tickets bigint, high_priority_tickets bigint"
 _BAD_SERIAL = "source_table string, column_name string, row_id string, raw_value string, problem string"
 
-CURRENT_TICKETS = TableSpec("raw", "current_tickets", f"{SCHEMAS['tickets']}, {_VERSION}", key=("ticket_id",))
+CURRENT_TICKETS = TableSpec(
+    "raw", "current_tickets", f"{SCHEMAS['tickets']}, {_VERSION}", key=("ticket_id",), partitioning=BY_TICKET
+)
 CSV_TICKETS = TableSpec("raw", "csv_tickets", SCHEMAS["tickets"], key=("ticket_id",))
 
 PARTNER_LABEL_MAP = TableSpec(
@@ -32,6 +35,7 @@ DIM_REQUESTERS = TableSpec(
     relationship_manager_id string, rm_id string, rm_name string, partner_id string, partner_name string,
     partner_type string""",
     key=("requester_email",),
+    partitioning=BY_ADDRESS,
 )
 FCT_TICKETS = TableSpec(
     "marts",
@@ -44,7 +48,7 @@ FCT_TICKETS = TableSpec(
     partner_resolution_source string, ticket_month timestamp_ntz, ticket_week timestamp_ntz,
     ticket_day_of_week int, ticket_hour_of_day int""",
     key=("ticket_id",),
-    partition_by=("ticket_month",),
+    partitioning=BY_MONTH,
 )
 FCT_TICKET_VOLUME_BY_CLOSE = TableSpec(
     "marts",
@@ -75,7 +79,7 @@ FCT_INVESTOR_SUPPORT_SUMMARY = TableSpec(
     key=("investor_id",),
 )
 
-LIVE_TICKETS = TableSpec("live", "fct_tickets", FCT_TICKETS.ddl, FCT_TICKETS.key, FCT_TICKETS.partition_by)
+LIVE_TICKETS = TableSpec("live", "fct_tickets", FCT_TICKETS.ddl, FCT_TICKETS.key, BY_MONTH)
 LIVE_DAILY_COUNTS = TableSpec(
     "live",
     "daily_partner_counts",
@@ -108,7 +112,7 @@ LIVE_EXPORT_HEALTH = TableSpec(
     missing_address_versions bigint, undated_versions bigint, hours_since_previous bigint""",
     key=("exported_at",),
 )
-LIVE_BURSTS = TableSpec("live", "requester_bursts", _RUN_OF_TICKETS, key=("requester_email", "first_day"))
+LIVE_BURSTS = TableSpec("live", "requester_bursts", _RUN_OF_TICKETS, ("requester_email", "first_day"), BY_ADDRESS)
 
 TEST_RESULTS = TableSpec(
     "audit",
@@ -121,47 +125,30 @@ REJECTED_CSV_LINES = TableSpec(
 )
 BAD_SERIALS = TableSpec("audit", "bad_serials", _BAD_SERIAL, key=("source_table", "column_name", "row_id"))
 
-FACT_VERSIONS = TableSpec("state", "fact_versions", f"ticket_id bigint, {_VERSION}", key=("ticket_id",))
+FACT_VERSIONS = TableSpec("state", "fact_versions", f"ticket_id bigint, {_VERSION}", ("ticket_id",), BY_TICKET)
 TICKET_SENDERS = TableSpec(
     "state",
     "ticket_senders",
     f"ticket_id bigint, requester_email string, requester_name string, created_at timestamp_ntz, {_VERSION}",
     key=("ticket_id",),
+    partitioning=BY_TICKET,
 )
 OPEN_TICKETS = TableSpec(
     "state",
     "open_tickets",
     "ticket_id bigint, partner_id string, priority string, created_at timestamp_ntz",
     key=("ticket_id",),
+    partitioning=BY_TICKET,
+)
+OPEN_TICKETS_BY_DAY = TableSpec(
+    "state",
+    "open_tickets_by_day",
+    "partner_id string, priority string, created_at timestamp_ntz, open_tickets bigint",
+    key=("partner_id", "priority", "created_at"),
 )
 STATUS_VERSIONS = TableSpec(
-    "state", "status_versions", f"ticket_id bigint, status string, {_VERSION}", key=("update_id",)
+    "state", "status_versions", f"ticket_id bigint, status string, {_VERSION}", ("update_id",), BY_TICKET
 )
-REQUESTER_RUNS = TableSpec("state", "requester_runs", _RUN_OF_TICKETS, key=("requester_email", "first_day"))
+REQUESTER_RUNS = TableSpec("state", "requester_runs", _RUN_OF_TICKETS, ("requester_email", "first_day"), BY_ADDRESS)
 
-ALL_TABLES = (
-    CURRENT_TICKETS,
-    CSV_TICKETS,
-    PARTNER_LABEL_MAP,
-    DIM_REQUESTERS,
-    FCT_TICKETS,
-    FCT_TICKET_VOLUME_BY_CLOSE,
-    FCT_TICKET_TAGS,
-    FCT_TICKET_THEMES,
-    FCT_INVESTOR_SUPPORT_SUMMARY,
-    LIVE_TICKETS,
-    LIVE_DAILY_COUNTS,
-    LIVE_CLOSE_PRESSURE,
-    LIVE_OPEN_QUEUE,
-    LIVE_STATUS_CHANGES,
-    LIVE_EXPORT_HEALTH,
-    LIVE_BURSTS,
-    TEST_RESULTS,
-    REJECTED_CSV_LINES,
-    BAD_SERIALS,
-    FACT_VERSIONS,
-    TICKET_SENDERS,
-    OPEN_TICKETS,
-    STATUS_VERSIONS,
-    REQUESTER_RUNS,
-)
+ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

@@ -5,11 +5,14 @@ every write goes to a new numbered folder instead and counts once Spark has mark
 
     fct_tickets/commit=00000001-replace/            all rows
     fct_tickets/commit=00000002-merge-2026-01-02/   changed and deleted rows of one batch
+    fct_tickets/commit=00000003-fold/               the partitions that those touch, written anew
 
-A merge therefore writes only its batch, however large the table. Readers overlay the changes on the newest
-full copy until ``compact`` folds them in. Nothing is deleted here; see ``superseded_folders``.
+A merge writes only its batch, and readers overlay it on the settled rows. After a few batches, and when a job
+ends, the changes are folded in, so that reading is a plain scan again. Nothing is deleted here; see
+``superseded_folders``.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -18,12 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deskmart.operators.joins import lookup_join
+from deskmart.operators.ordering import best_row
 from deskmart.sources.literal import literal_rows
 from deskmart.storage import files
+from deskmart.storage.partitions import Partitioning
 from deskmart.storage.sizes import is_worth_partitioning
 
-CHANGE_COLUMNS = "is_deleted boolean, commit_number int"
+MAX_PENDING_CHANGES = 8
 _FULL_COPIES = ("replace", "rewrite")
+_CHANGES = ("merge", "append")
 
 
 @dataclass(frozen=True)
@@ -34,7 +41,7 @@ class TableSpec:
     name: str
     ddl: str
     key: tuple[str, ...]
-    partition_by: tuple[str, ...] = ()
+    partitioning: Partitioning | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -51,7 +58,6 @@ class Commit(NamedTuple):
     """One write to a table: its folder, its place in the order, and the batch it applied, if any."""
 
     folder: str
-    name: str
     number: int
     action: str
     batch: str = ""
@@ -59,14 +65,16 @@ class Commit(NamedTuple):
     @classmethod
     def of(cls, folder: str) -> "Commit":
         """Read a commit off its folder name."""
-        name = folder.rsplit("/commit=", 1)[1]
-        number, *rest = name.split("-", 2)
-        return cls(folder, name, int(number), *rest)
+        number, *rest = folder.rsplit("/commit=", 1)[1].split("-", 2)
+        return cls(folder, int(number), *rest)
+
 
+class Snapshot(NamedTuple):
+    """Where the current rows lie: in one ``whole`` folder or in ``partitions`` by name, and in ``pending`` changes."""
 
-def _since_last(commits: list[Commit], actions: tuple[str, ...]) -> list[Commit]:
-    start = max((commit.number for commit in commits if commit.action in actions), default=0)
-    return [commit for commit in commits if commit.number >= start]
+    whole: str | None
+    partitions: dict[str, str]
+    pending: list[Commit]
 
 
 class Table:
@@ -83,48 +91,43 @@ class Table:
 
     def applied_batches(self) -> set[str]:
         """The batches that the table holds. Replacing the table forgets the earlier ones."""
-        return {commit.batch for commit in self._since_build() if commit.batch}
-
-    def current_commits(self) -> tuple[Commit | None, list[Commit]]:
-        """The newest full copy, if there is one, and the changes made since."""
-        commits = _since_last(self._commits(), _FULL_COPIES)
-        if commits and commits[0].action in _FULL_COPIES:
-            return commits[0], commits[1:]
-        return None, commits
-
-    def partitioning_of(self, full_copy: Commit) -> tuple[str, ...]:
-        """The columns by which a full copy was split into folders; none if it was small."""
-        return self.spec.partition_by if files.count_matching(self.spark, f"{full_copy.folder}/*=*") else ()
+        return {commit.batch for commit in self._commits(since=("replace",)) if commit.batch}
+
+    def snapshot(self) -> Snapshot:
+        """The folders that make up the table now. Each partition is taken from the last commit that wrote it."""
+        whole, partitions, pending = None, {}, []
+        for commit in self._commits(since=_FULL_COPIES):
+            if commit.action in _CHANGES:
+                pending.append(commit)
+                continue
+            if self.spec.partitioning:
+                partitions |= self.spec.partitioning.folders_in(self.spark, commit.folder)
+            whole, pending = None if partitions else commit.folder, []
+        return Snapshot(whole, partitions, pending)
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written to is empty."""
-        full_copy, changes = self.current_commits()
-        parts = {"full_copy": self._read_full_copy(full_copy)} if full_copy else {}
-        if changes:
-            return self.spark.sql(self.overlay_sql(full_copy, changes), changes=self._read_changes(changes), **parts)
-        return parts["full_copy"] if full_copy else literal_rows(self.spark, [], self.spec.ddl)
+        return self._overlaid(self.snapshot())
+
+    def read_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match one of the distinct ``wanted`` rows, read from just their partitions.
+
+        The columns of ``wanted`` must decide the partition, and never change while a row keeps its key.
+        """
+        snapshot = self.snapshot()
+        if snapshot.partitions:
+            snapshot = _narrowed(snapshot, self.spec.partitioning.names_of(wanted))
+        return self._overlaid(snapshot, lambda rows: lookup_join(rows, wanted, wanted.columns, self.spec.key, "semi"))
 
     def read_as_built(self) -> DataFrame:
         """The rows with which the table was last replaced, without the changes since."""
-        return self._read_full_copy(self._since_build()[0])
+        return self._read_folders([self._commits(since=("replace",))[0].folder])
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one merge or append wrote, with ``is_deleted`` marking the removed keys."""
-        commits = [commit for commit in self._since_build() if commit.batch == batch]
+        commits = [commit for commit in self._commits(since=("replace",)) if commit.batch == batch]
         return self._read_changes(commits).drop("commit_number")
 
-    def overlay_sql(self, full_copy: Commit | None, changes: list[Commit]) -> str:
-        """A query for the current rows over the placeholders ``{full_copy}`` and ``{changes}``."""
-        columns, key = ", ".join(self.spec.columns), ", ".join(self.spec.key)
-        stored = f"SELECT {columns} FROM {{full_copy}} stored"
-        changed = f"SELECT {columns} FROM {{changes}}"
-        if any(commit.action == "merge" for commit in changes):
-            same_key = " AND ".join(f"stored.{column} <=> changed.{column}" for column in self.spec.key)
-            age = f"row_number() OVER (PARTITION BY {key} ORDER BY commit_number DESC, is_deleted) AS age"
-            stored += f" ANTI JOIN {{changes}} changed ON {same_key}"
-            changed = f"SELECT {columns} FROM (SELECT *, {age} FROM {{changes}}) WHERE age = 1 AND NOT is_deleted"
-        return " UNION ALL ".join(query for query, exists in ((stored, full_copy), (changed, changes)) if exists)
-
     def replace(self, rows: DataFrame) -> None:
         """Start afresh with ``rows`` as the whole content."""
         self._write_full_copy(rows, "replace")
@@ -145,28 +148,35 @@ class Table:
         self._write_changes(changes, "merge", batch)
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add rows with keys that the table does not hold. Cheaper to read than a merge."""
+        """Add rows with keys that the table does not hold. Cheaper to read and to fold than a merge."""
         self._write_changes(rows.selectExpr(*self.spec.columns, "false AS is_deleted"), "append", batch)
 
     def compact(self) -> int:
-        """Fold the changes into a new full copy and return how many commits that were."""
-        _, changes = self.current_commits()
-        if changes:
-            self.rewrite(self.read())
-        return len(changes)
+        """Fold the pending changes in, writing only the partitions that they touch; return how many they were."""
+        snapshot = self.snapshot()
+        if snapshot.pending and snapshot.partitions:
+            touched = self._touched_partitions(snapshot)
+            commit = self._next_commit("rewrite" if touched >= snapshot.partitions.keys() else "fold")
+            # A partition that loses all of its rows is hidden by its empty folder.
+            for name in touched & snapshot.partitions.keys():
+                files.make_folder(self.spark, f"{commit.folder}/{name}")
+            self._write(self._overlaid(_narrowed(snapshot, touched)), commit, self.spec.partitioning)
+        elif snapshot.pending:
+            self.rewrite(self._overlaid(snapshot))
+        return len(snapshot.pending)
 
     def superseded_folders(self) -> list[str]:
         """The folders that nothing reads any more, which a retention policy may remove."""
-        newest_copy, _ = self.current_commits()
-        needed = {commit for commit in self._since_build() if commit.action != "rewrite"} | {newest_copy}
-        return [commit.folder for commit in self._commits() if commit not in needed]
+        in_use = {folder.rsplit("/", 1)[0] for folder in self.snapshot().partitions.values()}
+        in_use |= {commit.folder for commit in self._commits(since=_FULL_COPIES)[:1]}
+        in_use |= {c.folder for c in self._commits(since=("replace",)) if c.action in ("replace", *_CHANGES)}
+        return [commit.folder for commit in self._commits() if commit.folder not in in_use]
 
-    def _commits(self) -> list[Commit]:
+    def _commits(self, since: tuple[str, ...] = ()) -> list[Commit]:
+        """The finished writes, from the last one on whose action is in ``since``."""
         markers = files.matching(self.spark, f"{self.path}/commit=*/_SUCCESS")
-        return [Commit.of(marker.removesuffix("/_SUCCESS")) for marker in markers]
-
-    def _since_build(self) -> list[Commit]:
-        return _since_last(self._commits(), ("replace",))
+        commits = [Commit.of(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        return commits[max((place for place, commit in enumerate(commits) if commit.action in since), default=0) :]
 
     def _next_commit(self, action: str, batch: str = "") -> Commit:
         """Unfinished folders keep their numbers, so no write ever lands in another's leftovers."""
@@ -174,29 +184,60 @@ class Table:
         number = max((Commit.of(folder).number for folder in started), default=0) + 1
         return Commit.of(f"{self.path}/commit={number:08d}-{action}" + (f"-{batch}" if batch else ""))
 
-    def _read_full_copy(self, commit: Commit) -> DataFrame:
-        return self.spark.read.schema(self.spec.ddl).parquet(commit.folder).selectExpr(*self.spec.columns)
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, [], self.spec.ddl)
+        reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.path)
+        return reader.parquet(*folders).selectExpr(*self.spec.columns)
 
     def _read_changes(self, changes: list[Commit]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {CHANGE_COLUMNS}")
+        reader = self.spark.read.schema(f"{self.spec.ddl}, is_deleted boolean, commit_number int")
         return reader.parquet(*(commit.folder for commit in changes))
 
+    def _by_key(self, settled: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+        same_key = " AND ".join(f"settled.{column} <=> changed.{column}" for column in self.spec.key)
+        return settled.alias("settled").join(changes.alias("changed"), F.expr(same_key), how)
+
+    def _overlaid(self, snapshot: Snapshot, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = choose(self._read_folders([snapshot.whole] if snapshot.whole else list(snapshot.partitions.values())))
+        if snapshot.pending:
+            changes = choose(self._read_changes(snapshot.pending))
+            if _has_merges(snapshot):
+                rows = self._by_key(rows, changes, "left_anti")
+                changes = best_row(changes, self.spec.key, [F.desc("commit_number"), "is_deleted"])
+            rows = rows.unionByName(changes.where("NOT is_deleted").selectExpr(*self.spec.columns))
+        return rows.selectExpr(*self.spec.columns)
+
+    def _touched_partitions(self, snapshot: Snapshot) -> set[str]:
+        """Those that changed rows enter, and those that they leave."""
+        changes = self._read_changes(snapshot.pending)
+        rows = changes.where("NOT is_deleted").selectExpr(*self.spec.columns)
+        if _has_merges(snapshot):
+            rows = rows.unionByName(self._by_key(self._overlaid(snapshot._replace(pending=[])), changes, "left_semi"))
+        return self.spec.partitioning.names_of(rows)
+
     def _write_full_copy(self, rows: DataFrame, action: str) -> None:
-        rows = rows.selectExpr(*self.spec.columns)
-        partition_by = self.spec.partition_by if is_worth_partitioning(rows) else ()
-        if partition_by:
-            # Gathers small partitions into one file each and splits large ones over many tasks.
-            rows = rows.hint("rebalance", *partition_by)
-        self._write(rows, self._next_commit(action), partition_by)
+        partitioning = self.spec.partitioning if self.spec.partitioning and is_worth_partitioning(rows) else None
+        self._write(rows.selectExpr(*self.spec.columns), self._next_commit(action), partitioning)
 
     def _write_changes(self, changes: DataFrame, action: str, batch: str) -> None:
         if batch not in self.applied_batches():
             commit = self._next_commit(action, batch)
             self._write(changes.withColumn("commit_number", F.lit(commit.number)), commit)
+        if len(self.snapshot().pending) >= MAX_PENDING_CHANGES:
+            self.compact()
 
-    def _write(self, rows: DataFrame, commit: Commit, partition_by: tuple[str, ...] = ()) -> None:
+    def _write(self, rows: DataFrame, commit: Commit, partitioning: Partitioning | None = None) -> None:
         for field in self.spec.schema:
             if rows.schema[field.name].dataType != field.dataType:
                 raise TypeError(f"{self.spec.name}.{field.name} must be {field.dataType.simpleString()}")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*partition_by).parquet(commit.folder, mode="errorifexists")
+        writer = partitioning.writer(rows) if partitioning else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder, mode="append")
+
+
+def _has_merges(snapshot: Snapshot) -> bool:
+    return any(commit.action == "merge" for commit in snapshot.pending)
+
+
+def _narrowed(snapshot: Snapshot, names: set[str]) -> Snapshot:
+    return snapshot._replace(partitions={name: path for name, path in snapshot.partitions.items() if name in names})

@@ -3,13 +3,13 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from deskmart.functions.text import literals_sql
 from deskmart.storage import files
 from deskmart.storage.layout import ALL_TABLES
 from deskmart.storage.scratch import new_scratch_folder
-from deskmart.storage.tables import CHANGE_COLUMNS, Commit, Table, TableSpec
+from deskmart.storage.tables import Table, TableSpec
 
 OWNER_MARK = "Published by deskmart"
 
@@ -49,34 +49,36 @@ class Warehouse:
         self.table(spec).replace(rows)
         return self.publish(spec)
 
-    def publish(self, spec: TableSpec) -> DataFrame:
-        """Point ``<namespace>.<name>`` at the table's current rows and return them.
+    def replace_where(self, spec: TableSpec, condition: Column, rows: DataFrame) -> DataFrame:
+        """Replace the part of a table that meets ``condition``, publish the table and return that part."""
+        others = self.table(spec).read().where(~condition)
+        return self.replace(spec, others.unionByName(rows.selectExpr(*spec.columns))).where(condition)
 
-        The name is a view while changes await compaction, and also for a partitioned table, whose columns
-        the catalog would otherwise reorder.
-        """
+    def publish(self, spec: TableSpec) -> DataFrame:
+        """Fold a table's pending changes in, point ``<namespace>.<name>`` at its rows and return them."""
         table = self.table(spec)
-        full_copy, changes = table.current_commits()
-        if changes or (full_copy and table.partitioning_of(full_copy)):
-            self.register_view(spec.namespace, spec.name, self._current_rows_sql(table, full_copy, changes))
-        elif full_copy:
-            self.register_files(spec.namespace, spec.name, spec.ddl, full_copy.folder)
+        table.compact()
+        self.register_table(table)
         return table.read()
 
-    def _current_rows_sql(self, table: Table, full_copy: Commit | None, changes: list[Commit]) -> str:
-        spec, parts = table.spec, {}
-        if full_copy:
-            name, partition_by = f"{spec.name}_full_copy", table.partitioning_of(full_copy)
-            parts["full_copy"] = self.register_files(spec.namespace, name, spec.ddl, full_copy.folder, partition_by)
-            if partition_by:
-                self.spark.catalog.recoverPartitions(parts["full_copy"])
-        if changes:
-            # Only finished writes become partitions, so the leftovers of a stopped one stay unseen.
-            ddl = f"{spec.ddl}, {CHANGE_COLUMNS}, commit string"
-            parts["changes"] = self.register_files(spec.namespace, f"{spec.name}_changes", ddl, table.path, ("commit",))
-            partitions = " ".join(f"PARTITION (commit = {literals_sql([commit.name])})" for commit in changes)
-            self.spark.sql(f"ALTER TABLE {parts['changes']} ADD {partitions}")
-        return table.overlay_sql(full_copy, changes).format(**parts)
+    def register_table(self, table: Table) -> None:
+        """Name a table's settled rows as an external table, without writing any.
+
+        The catalog lists a partition column last, be it one of the declared columns or a bucket.
+        """
+        spec, (whole, partitions, _pending) = table.spec, table.snapshot()
+        if whole:
+            self.register_files(spec.namespace, spec.name, spec.ddl, whole)
+        elif partitions:
+            column = spec.partitioning.column
+            ddl = spec.ddl if column in spec.columns else f"{spec.ddl}, {column} bigint"
+            full_name = self.register_files(spec.namespace, spec.name, ddl, table.path, (column,))
+            entries = (
+                f"PARTITION ({column} = {literals_sql([spec.partitioning.value_of(name)])}) "
+                f"LOCATION {literals_sql([folder])}"
+                for name, folder in partitions.items()
+            )
+            self.spark.sql(f"ALTER TABLE {full_name} ADD {' '.join(entries)}")
 
     def register_files(self, namespace: str, name: str, ddl: str, path: str, partition_by: tuple[str, ...] = ()) -> str:
         """Name existing Parquet files as an external table, and return that name."""

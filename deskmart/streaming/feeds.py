@@ -2,24 +2,25 @@
 
 import threading
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from deskmart.operators.skew import find_hot_keys
 from deskmart.session import session_settings
 from deskmart.sources.raw import SCHEMAS
 from deskmart.storage import files
-from deskmart.storage.scratch import checkpointed, new_scratch_folder
-from deskmart.storage.sizes import is_small, shuffle_partitions
+from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import input_bytes, is_small
 from deskmart.storage.tables import Table
 
 ROW_IDS = {"tickets": "ticket_id", "ticket_updates": "update_id"}
 MIN_BATCHES = 3
-MAX_FILES_PER_BATCH = 1000
+MAX_BATCH_BYTES = 128 * 1024**3
 SMALL_STATE_PARTITIONS = 4
 
 # Rows may come months late, so no watermark may expire state. RocksDB keeps it on disk instead of the heap,
@@ -67,35 +68,36 @@ def _without_nearby_copies(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def arriving(spark: SparkSession, source: str, path: str) -> Feed:
-    """Stream the Parquet file, or the growing folder of files, at ``path`` with the schema of ``source``.
+def arriving(spark: SparkSession, source: str, path: str, is_trial: bool = False) -> Feed:
+    """Stream the Parquet file, or the growing flat or partitioned folder, at ``path`` with the schema of ``source``.
 
     Each file is read once, however old. A pile of them is taken in several batches, so a stop loses little work.
-    """
-    row_id = ROW_IDS[source]
-    much_copied = find_hot_keys(spark.read.schema(SCHEMAS[source]).parquet(path), [row_id])
-    files_per_batch = min(max(_file_count(spark, path) // MIN_BATCHES, 1), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.schema(SCHEMAS[source]).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    # Given as a pattern, the path may be a single file and may differ from that of the last run.
-    parent, name = files.qualified(spark, path).rsplit("/", 1)
-    return Feed(reader.parquet(f"{parent}/{{{name}}}"), row_id, has_much_copied_rows=much_copied is not None)
-
-
-def replayed(spark: SparkSession, source: str, path: str) -> Feed:
-    """``arriving`` for a trial run, which takes several batches even if the rows lie in a single file.
-
     A trial is never resumed with more data, so a small one needs only a few state stores.
     """
-    rows = spark.read.schema(SCHEMAS[source]).parquet(path)
-    small = is_small(rows)
-    if _file_count(spark, path) < MIN_BATCHES:
-        path = f"{new_scratch_folder(spark)}/{source}"
-        rows.repartition(MIN_BATCHES * (1 if small else shuffle_partitions(spark))).write.parquet(path)
-    return replace(arriving(spark, source, path), state_partitions=SMALL_STATE_PARTITIONS if small else None)
-
-
-def _file_count(spark: SparkSession, path: str) -> int:
-    return files.count_matching(spark, f"{path}/*.parquet")
+    row_id, schema = ROW_IDS[source], StructType.fromDDL(SCHEMAS[source])
+    path = files.qualified(spark, path)
+    in_folder_names = not set(schema.names).isdisjoint(_partition_columns(spark, path))
+    present = spark.read.schema(schema).parquet(path, recursiveFileLookup=not in_folder_names)
+    reader = spark.readStream.schema(present.schema).options(
+        recursiveFileLookup=not in_folder_names,
+        maxBytesPerTrigger=min(max(input_bytes(present) // MIN_BATCHES, 1), MAX_BATCH_BYTES),
+        maxFileAge="36500d",
+    )
+    # Given as a pattern, the path may be a single file and may differ from that of the last run.
+    parent, name = path.rsplit("/", 1)
+    return Feed(
+        reader.parquet(path if in_folder_names else f"{parent}/{{{name}}}").select(*schema.names),
+        row_id,
+        has_much_copied_rows=find_hot_keys(present, [row_id]) is not None,
+        state_partitions=SMALL_STATE_PARTITIONS if is_trial and is_small(present) else None,
+    )
+
+
+def _partition_columns(spark: SparkSession, path: str) -> Iterator[str]:
+    """The columns that the names of the folders below ``path`` give, level by level."""
+    while below := files.matching(spark, f"{path}/*=*"):
+        path = below[0]
+        yield path.rsplit("/", 1)[1].split("=")[0]
 
 
 def into_table(

@@ -1,8 +1,8 @@
 """Streaming jobs. Each works through the files not yet seen, publishes its table in ``live`` and stops.
 
 Run one again with the same ``warehouse_dir`` and it resumes. It watches ``inbox_dir`` if that is given, and
-otherwise the source's own files. New rows must come in new files. To keep a stream running, start its writer
-with another trigger.
+otherwise the source's own files, in a flat or a partitioned folder. New rows must come in new files. To keep a
+stream running, start its writer with another trigger.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,11 @@ from deskmart.sources.raw import source_path
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming import tickets, updates
-from deskmart.streaming.feeds import Feed, arriving, drain, replayed
+from deskmart.streaming.feeds import Feed, arriving, drain
 
 
 def _feed(warehouse: Warehouse, source: str, source_dir: str, inbox_dir: str | None) -> Feed:
-    open_feed = replayed if warehouse.is_trial else arriving
-    return open_feed(warehouse.spark, source, inbox_dir or source_path(source_dir, source))
+    return arriving(warehouse.spark, source, inbox_dir or source_path(source_dir, source), warehouse.is_trial)
 
 
 def stream_fct_tickets(

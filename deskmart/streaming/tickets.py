@@ -12,6 +12,7 @@ from deskmart.models.closes import COUNTED_COLUMNS, RUNUP_COUNTS, daily_load, wi
 from deskmart.models.staging import stage
 from deskmart.models.tickets import OWN_COLUMNS, Lookups, attribute
 from deskmart.operators.days import merge_spans
+from deskmart.operators.joins import measured
 from deskmart.storage import layout
 from deskmart.storage.tables import Table
 from deskmart.storage.warehouse import Warehouse
@@ -26,7 +27,7 @@ def _new_tickets(feed: Feed, columns: Sequence[str]) -> DataFrame:
     return feed.first_arrivals(stage("tickets", feed.rows).where("NOT is_internal").select(*columns))
 
 
-def _add_counts(table: Table, increments: DataFrame, counts: list[str], batch: str) -> None:
+def add_counts(table: Table, increments: DataFrame, counts: list[str], batch: str) -> None:
     """Upsert ``increments`` with the stored ``counts`` of the same keys added on."""
     same_key = " AND ".join(f"new.{column} <=> old.{column}" for column in table.spec.key)
     columns = [
@@ -53,7 +54,7 @@ def daily_counts_writer(feed: Feed, lookups: Lookups, warehouse: Warehouse) -> D
 
     def apply_batch(tickets: DataFrame, batch: str) -> None:
         load = daily_load(attribute(tickets, lookups)).withColumnRenamed("day", "ticket_date")
-        _add_counts(table, load, load.drop(*table.spec.key).columns, batch)
+        add_counts(table, load, load.drop(*table.spec.key).columns, batch)
 
     return into_table(_new_tickets(feed, COUNTED_COLUMNS), table, apply_batch)
 
@@ -68,7 +69,7 @@ def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, wareh
     def apply_batch(tickets: DataFrame, batch: str) -> None:
         increments = with_runup_counts(watched, daily_load(attribute(tickets, lookups)))
         touched = increments.where("tickets_30d_before_close_all_partners > 0")
-        _add_counts(table, touched, list(RUNUP_COUNTS), batch)
+        add_counts(table, touched, list(RUNUP_COUNTS), batch)
 
     return into_table(_new_tickets(feed, COUNTED_COLUMNS), table, apply_batch)
 
@@ -90,17 +91,20 @@ def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_ticke
     )
 
     def apply_batch(new: DataFrame, batch: str) -> None:
-        reach = new.groupBy(F.col("requester_email").alias("sender")).agg(
-            F.date_sub(F.min("first_day"), max_gap_days).alias("earliest"),
-            F.date_add(F.max("last_day"), max_gap_days).alias("latest"),
+        reach = measured(
+            new.groupBy(F.col("requester_email").alias("sender")).agg(
+                F.date_sub(F.min("first_day"), max_gap_days).alias("earliest"),
+                F.date_add(F.max("last_day"), max_gap_days).alias("latest"),
+            )
         )
         within_reach = F.expr("requester_email = sender AND last_day >= earliest AND first_day <= latest")
-        old_runs = runs.read().join(reach, within_reach, "left_semi")
+        old_runs = runs.read_for(reach.selectExpr("sender AS requester_email")).join(reach, within_reach, "left_semi")
         totals = ["ticket_count", "high_priority_tickets"]
         united = merge_spans(old_runs.unionByName(new), ["requester_email"], max_gap_days, totals)
         runs.merge(united, deletes=old_runs, batch=batch)
 
-        long_runs = runs.read_batch(batch).where(f"NOT is_deleted AND ticket_count >= {min_tickets}")
-        bursts.merge(long_runs, deletes=bursts.read().join(reach, within_reach, "left_semi"), batch=batch)
+        changes = runs.read_batch(batch)
+        long_runs = changes.where(f"NOT is_deleted AND ticket_count >= {min_tickets}")
+        bursts.merge(long_runs, deletes=changes.where("is_deleted"), batch=batch)
 
     return into_table(sightings, bursts, apply_batch)

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from deskmart.functions.dates import SECONDS_PER_HOUR, seconds_between, whole_hours_between
+from deskmart.functions.measures import sums
 from deskmart.functions.serials import serial_date_sql
 from deskmart.functions.text import folded
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute, ticket_fact
-from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import scan_in_order
+from deskmart.plans.merges import stored_rows_of
 from deskmart.settings import RESOLVED_STATUSES, UNRESOLVED_STATUSES
 from deskmart.sources.raw import TICKET_TEXT_COLUMNS
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming.feeds import Feed, into_table
+from deskmart.streaming.tickets import add_counts
 
 
 def open_queue_writer(
@@ -23,22 +25,31 @@ def open_queue_writer(
 ) -> DataStreamWriter:
     """Keep the unresolved tickets per partner and priority, starting from the staged full export.
 
-    The stream's state is each ticket's newest version. The open tickets are stored as well, because the
-    oldest date of a group cannot be taken back without them when a ticket leaves it.
+    The stream's state is each ticket's newest version. A batch looks up where its tickets stood, and moves them
+    between counts per group and creation day. Those give a group's oldest date again when a ticket leaves it.
     """
+    place = layout.OPEN_TICKETS_BY_DAY.key
     open_tickets = warehouse.ensure(
         layout.OPEN_TICKETS, lambda: ticket_fact(exported_tickets.where("NOT is_resolved"), lookups)
     )
+    by_day = warehouse.ensure(
+        layout.OPEN_TICKETS_BY_DAY, lambda: open_tickets.read().groupBy(*place).agg(F.expr("count(*) AS open_tickets"))
+    )
 
     def current_queue() -> DataFrame:
-        groups = open_tickets.read().groupBy("partner_id", "priority")
-        return groups.agg(F.count("*").alias("open_tickets"), F.min("created_at").alias("oldest_created_at"))
+        groups = by_day.read().where("open_tickets > 0").groupBy("partner_id", "priority")
+        return groups.agg(*sums(["open_tickets"]), F.min("created_at").alias("oldest_created_at"))
 
     queue = warehouse.ensure(layout.LIVE_OPEN_QUEUE, current_queue)
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        is_open = F.expr("NOT is_resolved AND NOT is_internal")
-        open_tickets.merge(attribute(changed.where(is_open), lookups), changed.where(~is_open), batch)
+        now_open = attribute(changed.where("NOT is_resolved AND NOT is_internal"), lookups)
+        entering = now_open.selectExpr("ticket_id", *place, "1L AS open_tickets")
+        leaving = stored_rows_of(open_tickets, changed).selectExpr("ticket_id", *place, "-1L AS open_tickets")
+        moves = checkpointed(entering.unionByName(leaving))
+        # The counts go first: once the tickets have moved on, where they stood is forgotten.
+        add_counts(by_day, moves.groupBy(*place).agg(*sums(["open_tickets"])), ["open_tickets"], batch)
+        open_tickets.merge(moves.where("open_tickets > 0"), moves.where("open_tickets < 0"), batch)
         queue.replace(current_queue())
 
     version = F.struct("updated_at", "update_id", *TICKET_TEXT_COLUMNS)
@@ -72,9 +83,7 @@ def status_changes_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
 
     def apply_batch(new: DataFrame, batch: str) -> None:
         versions.append(new, batch)
-        changed = new.select("ticket_id").distinct()
-        all_versions = lookup_join(versions.read(), changed, ["ticket_id"], ["update_id"], "left_semi")
-        histories.merge(status_history(all_versions), batch=batch)
+        histories.merge(status_history(stored_rows_of(versions, new)), batch=batch)
 
     statuses = feed.rows.select("ticket_id", folded("status").alias("status"), "update_id", "updated_at")
     return into_table(feed.first_arrivals(statuses), histories, apply_batch)

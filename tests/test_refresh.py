@@ -12,7 +12,7 @@ from deskmart.sql_specs import spec_sql
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
 from tests.compare import assert_matches_spec, assert_same_table, run_sql
-from tests.helpers import by_key, stopped_at_write, tuples
+from tests.helpers import by_key, plan_of, stopped_at_write, tuples
 from tests.made_up import messy_tables, write_desk
 
 
@@ -35,6 +35,7 @@ def test_versions_may_arrive_in_any_order_and_more_than_once(spark, messy_desk,
         ("fct_tickets_merge", "fct_tickets", 3),
         ("dim_requesters_merge", "ticket_senders", 3),
         ("fct_tickets_incremental", "fct_tickets", 2),
+        ("fct_tickets_incremental", "fct_tickets", 3),
         ("close_volume_refresh", "fct_ticket_volume_by_close", 3),
     ],
 )
@@ -84,7 +85,8 @@ def test_a_rebuilt_fact_forgets_a_withdrawn_version(spark, tmp_path, warehouse_d
 def test_repeating_the_incremental_load_and_compacting_change_nothing(spark, messy_desk, warehouse_dir):
     for _ in range(2):
         jobs.fct_tickets_incremental(spark, messy_desk, warehouse_dir)
-    assert tuples(jobs.compact_warehouse(spark, warehouse_dir)) == [("marts.fct_tickets", 2, [])]
+    first_fold = f"file:{warehouse_dir}/marts/fct_tickets/commit=00000003-rewrite"
+    assert tuples(jobs.compact_warehouse(spark, warehouse_dir)) == [("marts.fct_tickets", 0, [first_fold])]
     assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets_incremental", messy_desk)
 
 
@@ -122,3 +124,35 @@ def test_relinking_repairs_the_marts_and_then_finds_nothing(spark, messy_desk, t
     rebuilt = run_sql(spec_sql("close_volume_refresh"), messy_desk).drop_columns("counts_changed")
     assert_same_table(refreshed.toArrow(), rebuilt)
     assert jobs.relink_after_signups(spark, messy_desk, warehouse_dir).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "spec", "options"),
+    [
+        ("tickets_upsert", layout.CURRENT_TICKETS, {"batch_days": 28}),
+        ("fct_tickets_merge", layout.FCT_TICKETS, {"batch_days": 365}),
+        ("dim_requesters_merge", layout.DIM_REQUESTERS, {"batch_days": 365}),
+        ("fct_tickets_incremental", layout.FCT_TICKETS, {}),
+        ("relink_after_signups", layout.FCT_TICKETS, {}),
+    ],
+)
+def test_a_large_table_is_a_plain_scan_after_a_refresh(
+    spark, messy_desk, warehouse_dir, as_if_large, name, spec, options
+):
+    result = getattr(jobs, name)(spark, messy_desk, warehouse_dir, **options)
+    table, published = Warehouse(spark, warehouse_dir).table(spec), f"{spec.namespace}.{spec.name}"
+    assert table.snapshot().partitions
+    assert spark.catalog.getTable(published).tableType == "EXTERNAL"
+    assert "Exchange" not in plan_of(table.read()) + plan_of(spark.table(published))
+    assert tuples(spark.table(published), *spec.columns) == tuples(table.read())
+    if name == "relink_after_signups":
+        assert_matches_spec(table.read(), "fct_tickets", messy_desk)
+    else:
+        assert_matches_spec(result, name, messy_desk)
+
+
+def test_the_built_marts_are_tables_at_every_size(spark, messy_desk, warehouse_dir, at_both_sizes):
+    summary = jobs.build_support_marts(spark, messy_desk, warehouse_dir)
+    assert_matches_spec(summary, "build_support_marts", messy_desk)
+    for (mart,) in tuples(summary.where("layer = 'marts'"), "model"):
+        assert spark.catalog.getTable(f"marts.{mart}").tableType == "EXTERNAL"

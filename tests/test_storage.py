@@ -1,12 +1,14 @@
 """Stored tables are never seen half-written, and a batch counts once however often it is applied."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from deskmart.storage import layout, scratch
-from deskmart.storage.tables import TableSpec
+from deskmart.storage.partitions import BY_MONTH, BY_TICKET
+from deskmart.storage.tables import MAX_PENDING_CHANGES, TableSpec
 from deskmart.storage.warehouse import Warehouse
 from tests.helpers import stored, tuples
 
@@ -94,3 +96,40 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert set(shared.rglob("part-*")) - before
     assert kept.count() == 5
     assert Path(scratch.new_scratch_folder(spark)).parent == shared
+
+
+def test_folding_rewrites_only_the_partitions_that_rows_enter_or_leave(spark, warehouse, as_if_large):
+    spec = TableSpec("tests", "monthly", "ticket_month timestamp_ntz, id bigint", ("id",), BY_MONTH)
+    january, february, march, april = (datetime(2025, month, 1) for month in range(1, 5))
+    table = warehouse.table(spec)
+    table.replace(stored(spark, [(january, 1), (february, 2), (march, 3), (None, 4), (None, 5)], spec.ddl))
+    before = table.snapshot().partitions
+    table.merge(stored(spark, [(april, 2)], spec.ddl), deletes=stored(spark, [(4,)], "id bigint"))
+
+    expected = [(None, 5), (january, 1), (march, 3), (april, 2)]
+    assert tuples(warehouse.publish(spec)) == expected
+    assert tuples(spark.table("tests.monthly"), *spec.columns) == expected
+    assert tuples(spark.table("tests.monthly").where("ticket_month IS NULL OR month(ticket_month) = 4"), "id") == [
+        (2,),
+        (5,),
+    ]
+    untouched = [BY_MONTH.value_of(name) for name, _ in before.items() & table.snapshot().partitions.items()]
+    assert sorted(untouched) == [str(january), str(march)]
+    assert table.superseded_folders() == []
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, warehouse, as_if_large):
+    spec = TableSpec("tests", "bucketed", "ticket_id bigint, value bigint", ("ticket_id",), BY_TICKET)
+    table = warehouse.ensure(spec, lambda: stored(spark, [(number * 10**6, 0) for number in range(12)], spec.ddl))
+    table.merge(stored(spark, [(0, 1), (10**6, 1)], spec.ddl))
+    found = table.read_for(stored(spark, [(0,), (2 * 10**6,), (-1,)], "ticket_id bigint"))
+    assert tuples(found) == [(0, 1), (2 * 10**6, 0)]
+    assert sum("key_bucket=" in path for path in found.inputFiles()) <= 3 < len(table.snapshot().partitions)
+
+
+def test_changes_never_pile_up(warehouse, rows):
+    table = warehouse.table(SPEC)
+    for number in range(MAX_PENDING_CHANGES + 1):
+        table.merge(rows(("a", number)), batch=str(number))
+    assert len(table.snapshot().pending) == 1
+    assert tuples(table.read()) == [("a", MAX_PENDING_CHANGES)]

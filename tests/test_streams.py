@@ -5,12 +5,15 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameReader
 
-from deskmart.sources.raw import source_path
+from deskmart.sources.raw import read_source, source_path
+from deskmart.storage import layout, tables
+from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming import jobs
 from deskmart.streaming.feeds import arriving
 from tests.compare import assert_matches_spec
-from tests.helpers import stopped_at_write, tuples
+from tests.helpers import plan_of, stopped_at_write, tuples
 from tests.made_up import messy_tables, serial, write_desk, write_table
 
 
@@ -34,9 +37,9 @@ def test_a_stream_stopped_within_a_batch_resumes(spark, messy_desk, tmp_path, wa
     def run():
         return getattr(jobs, name)(spark, messy_desk, warehouse_dir, str(inbox))
 
-    write_table(inbox / "first.parquet", source, rows[::2])
+    write_table(inbox / "export_page=1" / "part-0.parquet", source, rows[::2])
     run()
-    write_table(inbox / "second.parquet", source, rows[1::2])
+    write_table(inbox / "export_page=2" / "part-0.parquet", source, rows[1::2])
     with stopped_at_write(table, 1):
         run()
     assert_matches_spec(run(), name, messy_desk)
@@ -84,3 +87,36 @@ def test_a_late_ticket_unites_two_bursts(spark, empty_desk, tmp_path, warehouse_
 
     assert bursts_after(1, 2, 3, 9, 10, 11, 20, 21) == [(1, 3, 3), (9, 11, 3)]
     assert bursts_after(6, 24) == [(1, 11, 7), (20, 24, 3)]
+
+
+def test_a_column_that_only_the_folder_names_hold_is_read(spark, messy_desk, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    read_source(spark, messy_desk, "ticket_updates").write.partitionBy("exported_at").parquet(inbox)
+    health = jobs.stream_export_health(spark, messy_desk, inbox_dir=inbox)
+    assert_matches_spec(health, "stream_export_health", messy_desk)
+
+
+def test_a_batch_reads_few_folders_however_many_came_before(spark, messy_desk, tmp_path, warehouse_dir, monkeypatch):
+    inbox, versions, batches = tmp_path / "inbox", messy_tables(seed=1)["ticket_updates"], 7
+    for number in range(batches):
+        write_table(inbox / f"{number}.parquet", "ticket_updates", versions[number::batches])
+    read, folders_read = DataFrameReader.parquet, []
+
+    def counting_read(reader: DataFrameReader, *paths: str, **options: object):
+        folders_read.append(len(paths))
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting_read)
+    monkeypatch.setattr("deskmart.streaming.feeds.MAX_BATCH_BYTES", 1)
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 3)
+    result = jobs.stream_status_changes(spark, messy_desk, warehouse_dir, str(inbox))
+    assert_matches_spec(result, "stream_status_changes", messy_desk)
+    assert len(Warehouse(spark, warehouse_dir).table(layout.STATUS_VERSIONS).applied_batches()) == batches
+    assert max(folders_read) == 3
+
+
+def test_a_large_live_fact_is_pruned_by_month(spark, messy_desk, warehouse_dir, as_if_large):
+    assert_matches_spec(jobs.stream_fct_tickets(spark, messy_desk, warehouse_dir), "fct_tickets", messy_desk)
+    december = spark.table("live.fct_tickets").where("ticket_month = TIMESTAMP_NTZ '2025-12-01'")
+    assert "PartitionFilters: [isnotnull(ticket_month" in plan_of(december)
+    assert len(december.inputFiles()) == 1
