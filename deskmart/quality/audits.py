@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import month_of
 from deskmart.functions.measures import resolved_hours
 from deskmart.models.closes import active_closes
 from deskmart.models.tickets import distinct_tickets, external_tickets
-from deskmart.operators.ordering import scan_in_order
+from deskmart.operators.joins import lookup_join, measured
 
 
 def lookup_grain(name: str, left_keys: DataFrame, right_keys: DataFrame) -> DataFrame:
@@ -76,13 +76,26 @@ def schedule_conflicts(closes: DataFrame, run_date: date) -> DataFrame:
         .when((F.col("close_status") == "upcoming") & (day < F.lit(run_date)), "upcoming_but_past")
         .when((F.col("close_status") == "completed") & (day > F.lit(run_date)), "completed_in_future")
     )
-    numbered = closes.dropna(subset=["fund_id", "close_number", "scheduled_close_date"])
-    order = ["close_number", "scheduled_close_date", "close_id"]
-    within_fund = """CASE
-        WHEN close_number = previous_close_number THEN 'repeated_number'
-        WHEN scheduled_close_date < previous_scheduled_close_date THEN 'before_previous_number'
-    END"""
-    shown = ["fund_id", "close_number", "scheduled_close_date", "close_status"]
-    in_sequence = scan_in_order(numbered, ["fund_id"], order, previous=order[:2])
-    findings = closes.select("close_id", of_its_own.alias("conflict"), *shown)
-    return findings.union(in_sequence.selectExpr("close_id", within_fund, *shown)).where("conflict IS NOT NULL")
+    numbered, number = closes.dropna(subset=["fund_id", "close_number"]), ["fund_id", "close_number"]
+    shared_numbers = measured(numbered.groupBy(*number).count().where("count > 1").drop("count"))
+    repeated = lookup_join(numbered, shared_numbers, number, spread_by=["close_id"], how="left_semi")
+
+    # A close is out of order if any later day has a lower number. A fund's window holds one row per day.
+    fund_day = ["fund_id", "scheduled_close_date"]
+    later_days = Window.partitionBy("fund_id").orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lowest_later = (
+        numbered.where(day.isNotNull())
+        .groupBy(*fund_day)
+        .agg(F.min(F.min("close_number")).over(later_days).alias("lowest_later"))
+    )
+    early = lookup_join(numbered, lowest_later, fund_day, ["close_id"], "inner").where("lowest_later < close_number")
+
+    def listed(rows: DataFrame, conflict: Column) -> DataFrame:
+        return rows.select("close_id", conflict.alias("conflict"), *number, "scheduled_close_date", "close_status")
+
+    return (
+        listed(closes, of_its_own)
+        .where("conflict IS NOT NULL")
+        .union(listed(repeated, F.lit("repeated_number")))
+        .union(listed(early, F.lit("before_lower_number")))
+    )

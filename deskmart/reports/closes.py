@@ -43,7 +43,10 @@ def closes_to_staff(close_volume: DataFrame) -> DataFrame:
 
 
 def unapproved_investors(unresolved: DataFrame, closes: DataFrame, run_date: date) -> DataFrame:
-    """The investors with ``unresolved`` fact rows and no approved identity check whose partner is in a run-up."""
+    """The investors with ``unresolved`` fact rows and no approved identity check whose partner has a close coming.
+
+    That is an upcoming close on ``run_date`` itself or within the length of a run-up after it.
+    """
     waiting = (
         unresolved.where("investor_id IS NOT NULL AND partner_resolution_source = 'email_match'")
         .where("investor_kyc_status IS DISTINCT FROM 'approved'")
@@ -52,7 +55,7 @@ def unapproved_investors(unresolved: DataFrame, closes: DataFrame, run_date: dat
     )
     next_closes = (
         closes.where("close_status = 'upcoming'")
-        .where(F.datediff("scheduled_close_date", F.lit(run_date)).between(1, RUNUP_DAYS))
+        .where(F.datediff("scheduled_close_date", F.lit(run_date)).between(0, RUNUP_DAYS))
         .groupBy("partner_id")
         .agg(F.min("scheduled_close_date").alias("next_close_date"))
     )
