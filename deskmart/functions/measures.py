@@ -19,6 +19,11 @@ def from_investor() -> Column:
     return F.expr("requester_type = 'investor'")
 
 
+def investor_tickets(fact: DataFrame) -> DataFrame:
+    """The tickets that investors raised. Asking for the id lets Spark make the address join an inner one."""
+    return fact.where("investor_id IS NOT NULL")
+
+
 def from_manager() -> Column:
     """Whether a relationship manager raised the ticket."""
     return F.expr("requester_type = 'relationship_manager'")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.dates import day_of
 from deskmart.functions.measures import from_investor, from_manager, is_high_priority
 from deskmart.operators.days import DayRange, totals_around
-from deskmart.operators.joins import lookup_join
+from deskmart.operators.joins import lookup_join, measured
 from deskmart.settings import RUNUP_DAYS
 from deskmart.storage.layout import FCT_TICKET_VOLUME_BY_CLOSE
 from deskmart.storage.scratch import checkpointed
@@ -71,9 +71,9 @@ def with_load_around(
     loaded = anchors
     if all_partners:
         daily = checkpointed(daily)
-        overall = totals_around(anchors, daily, [], all_partners)
+        overall = measured(totals_around(anchors, daily, [], all_partners))
         loaded = lookup_join(loaded, overall, ["day"], spread_by=["close_id"])
-    own = totals_around(anchors, daily, ["partner_id"], same_partner)
+    own = measured(totals_around(anchors, daily, ["partner_id"], same_partner))
     loaded = lookup_join(loaded, own, ["partner_id", "day"], spread_by=["close_id"], keys_like=anchors)
     return loaded.drop("day").fillna(0, [*same_partner, *(all_partners or ())])
 
@@ -123,7 +123,24 @@ def with_next_close(partner_days: DataFrame, closes: DataFrame) -> DataFrame:
 
 
 def attach_next_close(rows: DataFrame, closes: DataFrame, spread_by: list[str]) -> DataFrame:
-    """``with_next_close`` for any number of rows per ``partner_id`` and ``day``."""
-    rows = checkpointed(rows)
-    calendar = with_next_close(rows.select("partner_id", "day").distinct(), closes)
-    return lookup_join(rows, calendar, ["partner_id", "day"], spread_by).fillna(0, ["closes_in_runup"])
+    """``with_next_close`` for any number of rows per ``partner_id`` and ``day``.
+
+    The calendar comes from the closes alone and is broadcast if its own size allows, so ``rows`` are read once
+    and not shuffled. It starts just before the first run-up, and that day stands in for all earlier ones.
+    """
+    spans = checkpointed(
+        active_closes(closes)
+        .groupBy("partner_id")
+        .agg(F.min("scheduled_close_date").alias("first_close"), F.max("scheduled_close_date").alias("last_close"))
+        .dropna()
+    )
+    start = F.lit(spans.agg(F.date_sub(F.min("first_close"), RUNUP_DAYS + 1)).first()[0]).cast("date")
+    partner_days = spans.select("partner_id", F.explode(F.sequence(start, "last_close")).alias("day"))
+    calendar = with_next_close(partner_days, closes).drop("days_to_close").withColumnRenamed("day", "calendar_day")
+    placed = rows.withColumn("calendar_day", F.when(F.col("day") < start, start).otherwise(F.col("day")))
+    return (
+        lookup_join(placed, checkpointed(calendar), ["partner_id", "calendar_day"], spread_by)
+        .drop("calendar_day")
+        .withColumn("days_to_close", F.datediff("next_close_date", "day"))
+        .fillna(0, ["closes_in_runup"])
+    )

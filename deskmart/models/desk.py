@@ -15,6 +15,7 @@ from deskmart.models.tickets import OWN_COLUMNS, Lookups, external_tickets, one_
 from deskmart.settings import RUN_DATE, RUNUP_DAYS
 from deskmart.sources.raw import read_source
 from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import TableSpec
 from deskmart.storage.warehouse import Warehouse
 
@@ -96,6 +97,11 @@ class Desk:
             return stored.where(condition)
         return ticket_fact(self.staged("tickets").where(condition), self.lookups)
 
+    def fact_for_reuse(self, *columns: str) -> DataFrame:
+        """Some columns of the fact, for a job that reads them more than once but must attribute only once."""
+        stored = self._stored(layout.FCT_TICKETS)
+        return checkpointed(self.fact.select(*columns)) if stored is None else stored.select(*columns)
+
     def fact_between(self, first_day: date, end: date) -> DataFrame:
         """The fact rows created from ``first_day`` until before ``end``. A stored fact skips other months."""
         created = F.col("created_at")
@@ -107,12 +113,13 @@ class Desk:
         """The fact's ticket counts per partner and day."""
         return daily_load(self.fact)
 
-    def close_volume(self, run_date: date = RUN_DATE) -> DataFrame:
-        """The mart ``fct_ticket_volume_by_close`` as seen from ``run_date``."""
+    def close_volume(self, run_date: date = RUN_DATE, fact: DataFrame | None = None) -> DataFrame:
+        """The mart ``fct_ticket_volume_by_close`` as seen from ``run_date``. A ``fact`` at hand spares deriving one."""
         stored = self._stored(layout.FCT_TICKET_VOLUME_BY_CLOSE)
         if stored is not None:
             return with_days_until_close(stored, run_date)
-        return close_volume(self.staged("fund_closes"), self.daily_load, self.staged("partners"), run_date)
+        daily = self.daily_load if fact is None else daily_load(fact)
+        return close_volume(self.staged("fund_closes"), daily, self.staged("partners"), run_date)
 
     def close_volume_ahead(self, run_date: date, days: int) -> DataFrame:
         """The ``close_volume`` of the closes due within ``days``, which needs only the tickets of their run-ups."""

@@ -96,11 +96,16 @@ def _applicable(models: Models, tests: Iterable[ColumnTest], kind: str | None =
 
 
 def _value_counts(models: Models, tests: Sequence[ColumnTest]) -> DataFrame:
-    """How often each value occurs in each tested column, from one scan of each model."""
+    """How often each value occurs in each tested column, from one scan of each model.
+
+    Where only nulls are counted, all other values are taken as one, so that none of them is shuffled.
+    """
     cells = []
     for model, rows in models.items():
-        columns = dict.fromkeys(test.column for test in tests if test.model == model)
-        pairs = ", ".join(f"struct('{column}' AS column_name, string({column}) AS value)" for column in columns)
+        own = [test for test in tests if test.model == model]
+        columns = {test.column: f"nvl2({test.column}, '', NULL)" for test in own}
+        columns |= {test.column: f"string({test.column})" for test in own if test.kind in ("unique", "accepted_values")}
+        pairs = ", ".join(f"struct('{column}' AS column_name, {value} AS value)" for column, value in columns.items())
         if columns:
             cells.append(rows.selectExpr(f"'{model}' AS model", f"inline(array({pairs}))"))
     values = reduce(DataFrame.unionByName, cells).groupBy("model", "column_name", "value")

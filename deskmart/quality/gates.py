@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from deskmart.models.closes import LOAD_COLUMNS
 from deskmart.models.desk import Desk
 from deskmart.models.staging import STAGED_SOURCES
 from deskmart.quality.column_tests import run_tests
@@ -13,12 +14,13 @@ from deskmart.storage.warehouse import Warehouse
 
 def declared_tests(desk: Desk) -> Verdict:
     """All declared column tests of the staging models, the label lookup and the marts."""
+    fact = desk.fact_for_reuse(*LOAD_COLUMNS, "partner_resolution_source")
     models = {
         **desk.staging_models(*STAGED_SOURCES),
         "partner_label_map": desk.label_map,
         "dim_requesters": desk.requesters,
-        "fct_tickets": desk.fact,
-        "fct_ticket_volume_by_close": desk.close_volume(),
+        "fct_tickets": fact,
+        "fct_ticket_volume_by_close": desk.close_volume(fact=fact),
     }
     return run_tests(models)
 

@@ -148,12 +148,12 @@ def daily_volume_spikes(spark: SparkSession, source_dir: str, warehouse_dir: str
 
 def resolution_hours_by_partner(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show how long resolution takes on average for each partner."""
-    return resolution.mean_hours_by_partner(Desk(spark, source_dir, warehouse_dir).fact)
+    return resolution.mean_hours_by_partner(Desk(spark, source_dir, warehouse_dir).fact_where("is_resolved"))
 
 
 def resolution_percentiles(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Give exact median and tail resolution times by partner and priority, which the mean hides."""
-    return resolution.exact_percentiles(Desk(spark, source_dir, warehouse_dir).fact)
+    return resolution.exact_percentiles(Desk(spark, source_dir, warehouse_dir).fact_where("is_resolved"))
 
 
 def resolution_survival(

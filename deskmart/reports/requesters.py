@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import month_number, month_of
-from deskmart.functions.measures import from_investor, grand_total, is_high_priority
+from deskmart.functions.measures import grand_total, investor_tickets, is_high_priority
 from deskmart.models.investors import with_top_tag
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import top_rows
@@ -12,7 +12,7 @@ from deskmart.operators.ordering import top_rows
 
 def investor_tickets_by(fact: DataFrame, *columns: str) -> DataFrame:
     """The number of investor tickets per value of ``columns``, largest first."""
-    counts = fact.where(from_investor()).groupBy(*columns).agg(F.count("*").alias("ticket_count"))
+    counts = investor_tickets(fact).groupBy(*columns).agg(F.count("*").alias("ticket_count"))
     return counts.orderBy(F.desc("ticket_count"), *columns)
 
 

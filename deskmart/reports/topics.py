@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import month_number, month_of
-from deskmart.functions.measures import from_investor
+from deskmart.functions.measures import investor_tickets
 from deskmart.functions.text import tag_list
 from deskmart.models.tickets import with_tag_rows
 from deskmart.operators.joins import lookup_join
@@ -17,7 +17,7 @@ from deskmart.storage.scratch import checkpointed
 def top_tags(fact: DataFrame, ranks: int) -> DataFrame:
     """The tags on most of each partner's investor tickets. Ties share a rank and are all kept."""
     counts = checkpointed(
-        with_tag_rows(fact.where(from_investor()))
+        with_tag_rows(investor_tickets(fact))
         .groupBy("partner_id", "tag")
         .agg(F.count("*").alias("ticket_count"), F.count_distinct("investor_id").alias("investor_count"))
     )

@@ -14,6 +14,7 @@ from deskmart.models.tickets import external_tickets
 from deskmart.operators.joins import lookup_join
 from deskmart.settings import RUNUP_DAYS
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import shuffle_partitions
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2 percent; small sets are counted exactly.
 LOG2_REGISTERS = 13
@@ -21,8 +22,6 @@ LOG2_REGISTERS = 13
 QUANTILE_ACCURACY = 1000
 # With this many counters for each possible heavy sender, counts are off by less than half the threshold.
 COUNTERS_PER_SHARE = 6
-# The tasks' sketches are merged into this many, so that no one task has to merge them all.
-SENDER_SKETCHES = 64
 
 
 def _requester_sketch() -> Column:
@@ -96,15 +95,18 @@ def heavy_senders(tickets: DataFrame, one_in: int) -> DataFrame:
     """The external addresses on at least one in ``one_in`` staged rows, repeats included.
 
     Such an address has that share in at least one of any groups that the rows are dealt into, and there a
-    frequent-items sketch cannot miss it. The sketches also bound the list of candidates that is broadcast.
-    A second pass counts only those, which removes the false ones.
+    frequent-items sketch cannot miss it. There is one group per shuffle partition, and the size of their sketches
+    bounds the list of candidates that is broadcast. A second pass counts only those, which removes the false ones.
     """
     senders = tickets.where("NOT is_internal").where(is_filled("requester_email")).select("requester_email")
+    commonest = F.expr(f"approx_top_k(requester_email, {2 * one_in}, {COUNTERS_PER_SHARE * one_in}) AS commonest")
     candidates = (
-        senders.withColumn("sketch", F.spark_partition_id() % SENDER_SKETCHES)
+        senders.withColumn("sketch", F.spark_partition_id() % shuffle_partitions(tickets.sparkSession))
         .groupBy("sketch")
-        .agg(F.expr(f"approx_top_k(requester_email, {2 * one_in}, {COUNTERS_PER_SHARE * one_in}) AS commonest"))
-        .selectExpr("explode(commonest.item) AS candidate")
+        .agg(commonest, F.count("*").alias("group_rows"))
+        .selectExpr("inline(commonest)", "group_rows")
+        .where(f"2 * count * {one_in} >= group_rows")
+        .selectExpr("item AS candidate")
         .distinct()
     )
     counts = checkpointed(
