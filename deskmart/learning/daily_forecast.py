@@ -12,10 +12,9 @@ from deskmart.models.closes import active_closes, close_days
 from deskmart.operators.days import DayRange, every_day, totals_around
 from deskmart.storage.scratch import checkpointed
 
-TRAINING_DAYS = 728
 BASELINE_DAYS = 91
-# With fewer days of tickets than this there is no trend to learn, and the baseline is the forecast.
-MIN_BUSY_DAYS = 56
+# Every day since the first ticket counts, half as much for each this many days of age.
+HALF_LIFE_DAYS = 365
 # A close weighs on a day according to which of these spans of days ahead it falls in.
 CLOSE_LEADS = ((1, 7), (8, 14), (15, 30))
 REGULARISATION = 0.001
@@ -27,26 +26,30 @@ def tickets_per_day(tickets: DataFrame) -> DataFrame:
 
 
 def forecast_days(daily: DataFrame, closes: DataFrame, first_day: date, days: int) -> DataFrame:
-    """Forecast ``days`` days from ``first_day`` on, by Poisson regression on the two years before it.
+    """Forecast ``days`` days from ``first_day`` on, by Poisson regression on all days before it.
+
+    The model is the same for any history. Its penalty flattens a trend that only a few days speak for, so a young
+    desk is forecast near its own mean. Without any earlier ticket the forecast is 0.
 
     ``daily`` holds ``ticket_count`` per ``day``; its counts from ``first_day`` on only fill
     ``actual_tickets``. ``baseline_tickets`` is the daily mean of the quarter before.
     """
-    calendar = checkpointed(_calendar(daily, closes, first_day, days))
-    history = calendar.where("days_ahead < 0")
-    baseline, busy_days, first_busy = history.selectExpr(
-        f"sum(if(days_ahead >= -{BASELINE_DAYS}, actual_tickets, 0)) / {BASELINE_DAYS}",
-        "count_if(actual_tickets > 0)",
-        "min(days_ahead) FILTER (WHERE actual_tickets > 0)",
-    ).first()
+    daily = checkpointed(daily)
+    age = F.datediff(F.lit(first_day), "day")
+    last_quarter = F.sum(F.when(age <= BASELINE_DAYS, F.col("ticket_count")))
+    history_days, recent_tickets = (value or 0 for value in daily.where(age > 0).agg(F.max(age), last_quarter).first())
+    baseline = recent_tickets / BASELINE_DAYS
+    calendar = checkpointed(_calendar(daily, closes, first_day, history_days, days, is_dormant=not recent_tickets))
 
     horizon = calendar.where("days_ahead >= 0")
-    if busy_days < MIN_BUSY_DAYS:
-        predicted = horizon.withColumn("prediction", F.lit(baseline))
+    if history_days:
+        history = calendar.where("days_ahead < 0").withColumn("weight", F.pow(2, F.col("days_ahead") / HALF_LIFE_DAYS))
+        poisson = GeneralizedLinearRegression(
+            labelCol="actual_tickets", weightCol="weight", family="poisson", regParam=REGULARISATION
+        )
+        predicted = poisson.fit(history).transform(horizon)
     else:
-        poisson = GeneralizedLinearRegression(labelCol="actual_tickets", family="poisson", regParam=REGULARISATION)
-        # The days before the desk opened say nothing about its trend.
-        predicted = poisson.fit(history.where(F.col("days_ahead") >= first_busy)).transform(horizon)
+        predicted = horizon.withColumn("prediction", F.lit(0.0))
     return predicted.select(
         F.col("day").alias("forecast_date"),
         F.round("prediction", 2).alias("predicted_tickets"),
@@ -55,15 +58,23 @@ def forecast_days(daily: DataFrame, closes: DataFrame, first_day: date, days: in
     )
 
 
-def _calendar(daily: DataFrame, closes: DataFrame, first_day: date, days: int) -> DataFrame:
-    """One row per day of training and of the forecast, with its tickets and ``features``."""
-    dates = every_day(daily.sparkSession, first_day - timedelta(days=TRAINING_DAYS), TRAINING_DAYS + days)
+def _calendar(
+    daily: DataFrame, closes: DataFrame, first_day: date, history_days: int, days: int, is_dormant: bool
+) -> DataFrame:
+    """One row per day of the history and of the forecast, with its tickets and ``features``.
+
+    A day is dormant if the quarter up to it had no ticket, and the forecast stays as the history ended. That
+    keeps the empty years after one misdated ticket from being taken for a steep trend.
+    """
+    dates = every_day(daily.sparkSession, first_day - timedelta(days=history_days), history_days + days)
     series = daily.unionByName(close_days(active_closes(closes)), allowMissingColumns=True)
     closes_ahead = {f"closes_within_{last}": DayRange("close_count", first, last) for first, last in CLOSE_LEADS}
-    totals = totals_around(dates, series, [], {"actual_tickets": DayRange("ticket_count", 0, 0), **closes_ahead})
+    tickets = {"actual_tickets": DayRange("ticket_count", 0, 0), "lately": DayRange("ticket_count", -BASELINE_DAYS, 0)}
+    totals = totals_around(dates, series, [], tickets | closes_ahead)
     days_ahead = F.datediff("day", F.lit(first_day))
     features = F.array(
         days_ahead / 365,
+        F.when(days_ahead < 0, F.col("lately") == 0).otherwise(is_dormant).cast("double"),
         *((F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)),
         *map(F.log1p, closes_ahead),
     )

@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,9 +22,11 @@ from deskmart.models.closes import attach_next_close
 from deskmart.settings import ROUTINE_PRIORITIES, RUNUP_DAYS
 from deskmart.storage.scratch import checkpointed
 
-# A model has one weight for each of the commonest terms, so its size does not grow with the data.
-VOCABULARY_SIZE = 512
-REGULARISATION = 0.01
+# Every term counts. It is hashed to one of this many weights, so a model's size does not grow with the data.
+TERM_WEIGHTS = 2**18
+# A weight is drawn towards zero as if by this many tickets, which tames rare terms and hardly touches others.
+HOURS_PRIOR_TICKETS = 1
+URGENCY_PRIOR_TICKETS = 10
 _CIRCUMSTANCES = ("requester_type", "investor_kyc_status", "entity_type", "partner_id", "ticket_day_of_week")
 
 
@@ -54,7 +56,10 @@ def predict_hours(fact: DataFrame, cutoff: date) -> DataFrame:
     new = tickets.where("is_new").withColumn("baseline_hours", F.lit(float(median)))
     hours = F.col("baseline_hours")
     if fastest < slowest:
-        new = _fit(training, LinearRegression(regParam=REGULARISATION, solver="normal")).transform(new)
+        # Spark averages the loss over the tickets and divides this penalty by the labels' deviation.
+        penalty = HOURS_PRIOR_TICKETS * training.selectExpr("stddev(label) / count(*)").first()[0]
+        ridge = LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=50, tol=1e-4)
+        new = _fit(training, ridge).transform(new)
         # The many words of a pasted mail could add up to any time at all, so the range seen is the limit.
         hours = F.round(F.least(F.greatest(24 * F.expm1("prediction"), F.lit(fastest)), F.lit(slowest)), 1)
     return new.select("ticket_id", hours.alias("predicted_hours"), "actual_hours", "baseline_hours")
@@ -74,11 +79,12 @@ def predict_urgency(fact: DataFrame, closes: DataFrame, cutoff: date) -> DataFra
     )
     is_new = F.col("day") >= F.lit(cutoff)
     training = tickets.where(~is_new).where("is_high IS NOT NULL").withColumn("label", F.expr("double(is_high)"))
-    high_share = training.agg(F.avg("label")).first()[0] or 0.0
+    high_share, labelled = training.selectExpr("coalesce(avg(label), 0)", "count(*)").first()
 
     new, probability = tickets.where(is_new), F.lit(high_share)
     if 0 < high_share < 1:
-        new = _fit(training, LogisticRegression(regParam=REGULARISATION, maxIter=25, tol=1e-4)).transform(new)
+        ridge = LogisticRegression(regParam=URGENCY_PRIOR_TICKETS / labelled, standardization=False, tol=1e-4)
+        new = _fit(training, ridge).transform(new)
         probability = F.round(vector_to_array("probability")[1], PROBABILITY_DECIMALS)
     return new.select("ticket_id", probability.alias("probability"), F.col("is_high").alias("is_high_priority"))
 
@@ -90,8 +96,5 @@ def _terms(*facts: str) -> Column:
 
 
 def _fit(training: DataFrame, estimator: Estimator) -> PipelineModel:
-    """Terms of equal frequency are taken in order, so that the same tickets always give the same model."""
-    counts = training.select(F.explode("terms").alias("term")).groupBy("term").count()
-    vocabulary = [row.term for row in counts.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features", binary=True)
+    encoder = HashingTF(numFeatures=TERM_WEIGHTS, binary=True, inputCol="terms", outputCol="features")
     return Pipeline(stages=[encoder, estimator]).fit(training)
