@@ -1,6 +1,7 @@
-"""Jobs that learn from past tickets. Each logs how well it did on what it was not shown."""
+"""Jobs that learn from past tickets. How well each did on what it was not shown goes to ``audit.model_scores``."""
 
 import logging
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from deskmart.learning.segments import segment_investors
 from deskmart.learning.staffing import Capacity, staffing_plan
 from deskmart.models.desk import Desk
 from deskmart.settings import DAILY_BACKTEST_START, RUN_DATE, TRAINING_CUTOFF
+from deskmart.sources.literal import literal_rows
 from deskmart.storage import layout
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.warehouse import Warehouse
@@ -20,10 +22,17 @@ from deskmart.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
-def _with_errors_logged(predictions: DataFrame, model: str, unit: str) -> DataFrame:
+def _report(warehouse: Warehouse, job: str, held_out: scores.Errors | scores.Hits | scores.Separation) -> None:
+    logger.info("%s, held out: %s", job, held_out)
+    measures = [(job, measure, value) for measure, value in asdict(held_out).items()]
+    rows = literal_rows(warehouse.spark, measures, layout.MODEL_SCORES.ddl)
+    warehouse.replace_where(layout.MODEL_SCORES, F.col("job") == job, rows)
+
+
+def _with_errors_reported(predictions: DataFrame, warehouse_dir: str | None, job: str, unit: str) -> DataFrame:
     predictions = checkpointed(predictions)
     errors = scores.absolute_errors(predictions, f"actual_{unit}", f"predicted_{unit}", f"baseline_{unit}")
-    logger.info("%s, held out, in %s: %s", model, unit, errors)
+    _report(Warehouse(predictions.sparkSession, warehouse_dir), job, errors)
     return predictions
 
 
@@ -38,7 +47,8 @@ def forecast_close_tickets(
     desk = Desk(spark, source_dir, warehouse_dir)
     forecast = forecast_runups(desk.staged("fund_closes"), desk.daily_load, cutoff)
     final_count = F.when(F.col("scheduled_close_date") < F.lit(run_date), F.col("actual_tickets"))
-    return _with_errors_logged(forecast.withColumn("actual_tickets", final_count), "Close forecast", "tickets")
+    backtested = forecast.withColumn("actual_tickets", final_count)
+    return _with_errors_reported(backtested, warehouse_dir, "forecast_close_tickets", "tickets")
 
 
 def forecast_daily_tickets(
@@ -51,7 +61,7 @@ def forecast_daily_tickets(
     """Forecast the whole desk's daily tickets a quarter ahead from its history and the close calendar."""
     desk = Desk(spark, source_dir, warehouse_dir)
     forecast = forecast_days(tickets_per_day(desk.external_tickets), desk.staged("fund_closes"), first_day, days)
-    return _with_errors_logged(forecast, "Daily forecast", "tickets")
+    return _with_errors_reported(forecast, warehouse_dir, "forecast_daily_tickets", "tickets")
 
 
 def weekly_staffing_plan(
@@ -76,7 +86,7 @@ def predict_resolution_hours(
 ) -> DataFrame:
     """Predict how long each new ticket will take to resolve."""
     predictions = triage.predict_hours(Desk(spark, source_dir, warehouse_dir).fact, cutoff)
-    return _with_errors_logged(predictions, "Resolution time", "hours").drop("baseline_hours")
+    return _with_errors_reported(predictions, warehouse_dir, "predict_resolution_hours", "hours").drop("baseline_hours")
 
 
 def predict_high_priority(
@@ -85,7 +95,8 @@ def predict_high_priority(
     """Score how likely each new ticket is to be high or urgent, for triage."""
     desk = Desk(spark, source_dir, warehouse_dir)
     predictions = checkpointed(triage.predict_urgency(desk.fact, desk.staged("fund_closes"), cutoff))
-    logger.info("Urgency, held out: %s", scores.separation(predictions, "is_high_priority", "probability"))
+    separation = scores.separation(predictions, "is_high_priority", "probability")
+    _report(Warehouse(spark, warehouse_dir), "predict_high_priority", separation)
     return predictions
 
 
@@ -94,7 +105,7 @@ def suggest_tags(
 ) -> DataFrame:
     """Suggest a topic tag from the subject line, so that untagged tickets count in topic reports."""
     suggestions = checkpointed(tagging.suggest(Desk(spark, source_dir, warehouse_dir).external_tickets, cutoff))
-    logger.info("Tag suggestions, held out: %s", scores.hit_rate(suggestions, "hit"))
+    _report(Warehouse(spark, warehouse_dir), "suggest_tags", scores.hit_rate(suggestions, "hit"))
     return suggestions
 
 
@@ -106,17 +117,31 @@ def investor_segments(
     top_tags: int = 10,
     min_tickets: int = 3,
 ) -> DataFrame:
-    """Cluster investors by the topics they struggle with, so that help can be aimed at groups."""
+    """Cluster investors by the topics they struggle with, so that help can be aimed at groups.
+
+    Each segment's size and mean profile are stored in ``audit.segment_profiles``.
+    """
     members, found = segment_investors(Desk(spark, source_dir, warehouse_dir).fact, segments, top_tags, min_tickets)
-    for segment in found:
-        profile = ", ".join(f"{tag} {share:.0%}" for tag, share in segment.profile.items())
-        logger.info("Segment %d, %d investors: %s", segment.number, segment.investors, profile)
+    shares = [
+        (segment.number, segment.investors, tag, share)
+        for segment in found
+        for tag, share in segment.profile.items() or [(None, None)]
+    ]
+    profiles = literal_rows(spark, shares, layout.SEGMENT_PROFILES.ddl)
+    Warehouse(spark, warehouse_dir).replace(layout.SEGMENT_PROFILES, profiles)
     return members
 
 
 def discover_subject_topics(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, min_tickets: int = 5, one_in: int = 1000
 ) -> DataFrame:
-    """Discover recurring themes in subjects that no tag names, and store which tickets belong to each."""
-    themed = topics.ticket_themes(Desk(spark, source_dir, warehouse_dir).external_tickets, min_tickets, one_in)
-    return topics.theme_summary(Warehouse(spark, warehouse_dir).replace(layout.FCT_TICKET_THEMES, themed))
+    """Discover recurring themes in subjects that no tag names, and list each one's tickets.
+
+    There is one row per theme and ticket, the largest theme first and boilerplate last. The themes alone are
+    stored in ``marts.subject_themes``, and their tickets in ``marts.fct_ticket_themes``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    worded = topics.worded_tickets(Desk(spark, source_dir, warehouse_dir).external_tickets)
+    members = warehouse.replace(layout.FCT_TICKET_THEMES, topics.ticket_themes(worded, min_tickets, one_in))
+    themes = warehouse.replace(layout.SUBJECT_THEMES, topics.theme_summary(members, worded))
+    return topics.themes_with_tickets(themes, members)

@@ -2,18 +2,21 @@
 
 Subjects are a few words long, too short for a topic model to find much in, so themes are mined as key phrases
 (El-Kishky and others, "Scalable Topical Phrase Mining from Text Corpora", 2014). Neighbouring words that
-mostly come together are bonded, and each unbroken chain of bonds in a subject is one of its themes.
+mostly come together are bonded, and each unbroken chain of bonds in a subject is one of its themes. So is a
+word that stands on its own. A phrase that turns up evenly under all tags, such as 'not working', says nothing
+about the matter and is marked as boilerplate.
 """
 
+from string import ascii_lowercase
+
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskmart.functions.dates import day_of
-from deskmart.functions.measures import most_common
+from deskmart.functions.measures import grand_total, most_common
 from deskmart.functions.text import digest, tag_list, word_pairs, words
-from deskmart.models.tickets import with_tag_rows
-from deskmart.operators.joins import lookup_join
+from deskmart.operators.joins import lookup_join, measured
 from deskmart.storage.scratch import checkpointed
 
 # Words of courtesy and mail headers, ignored like English stop words.
@@ -24,19 +27,27 @@ NEGATIONS = ("cannot", "no", "not")
 MIN_BOND = 1 / 3
 # A theme refines a tag if at least this share of its tickets carry that tag.
 MIN_TAG_SHARE = 0.5
+# A theme is boilerplate unless some tag, or having none, is this much commoner on its tickets than on all others.
+MIN_TAG_EXCESS = 0.2
+# Stands for 'no tags'; no real tag is empty.
+UNTAGGED = ""
+
 
+def worded_tickets(tickets: DataFrame) -> DataFrame:
+    """What the other functions need of staged tickets, computed once."""
+    return checkpointed(_with_wording(tickets, "subject").select("ticket_id", "created_at", "tags", "wording"))
 
-def ticket_themes(tickets: DataFrame, min_tickets: int, one_in: int) -> DataFrame:
-    """One row per staged ticket and recurring theme of its subject, given by the theme's ``key_words``.
+
+def ticket_themes(worded: DataFrame, min_tickets: int, one_in: int) -> DataFrame:
+    """One row per worded ticket and recurring theme of its subject, given by the theme's ``key_words``.
 
     A theme recurs if it is on at least ``min_tickets`` and one in ``one_in`` tickets. Those that merely
     spell out a tag, as 'capital call' does 'capital_call', are left out.
     """
-    worded = checkpointed(_with_wording(tickets, "subject").select("ticket_id", "created_at", "tags", "wording"))
     worded = worded.withColumn("wording_key", digest("wording"))
     wordings = checkpointed(worded.groupBy("wording_key", "wording").agg(F.count("*").alias("tickets")))
     needed = max(min_tickets, (wordings.agg(F.sum("tickets")).first()[0] or 0) / one_in)
-    phrases = checkpointed(_phrases(wordings, _bonds(wordings, needed)))
+    phrases = checkpointed(_phrases(wordings, _recurring_terms(wordings, needed)))
 
     tags = _with_wording(worded.select(F.explode(tag_list()).alias("tag")).distinct(), "tag")
     recurring = phrases.groupBy("key_words").agg(F.sum("tickets").alias("total")).where(F.col("total") >= needed)
@@ -50,35 +61,61 @@ def ticket_themes(tickets: DataFrame, min_tickets: int, one_in: int) -> DataFram
     return themed.select("ticket_id", F.explode("themes_of_subject").alias("key_words"), "created_at", "tags")
 
 
-def theme_summary(themed: DataFrame) -> DataFrame:
-    """Per theme of ``ticket_themes``, largest first: its tickets and how agents tag them today.
+def theme_summary(themed: DataFrame, worded: DataFrame) -> DataFrame:
+    """Per theme of ``ticket_themes``: its tickets, and how agents tag them compared with all ``worded`` tickets.
 
-    ``kind`` is 'refines_tag' if most of them share a tag, and 'cuts_across_tags' otherwise.
+    ``kind`` is 'boilerplate' if they are tagged like any others, else 'refines_tag' if most of them share a tag,
+    and 'cuts_across_tags' otherwise.
     """
-    of_theme = "FILTER (WHERE tag IS NULL)"
-    return (
-        with_tag_rows(themed)
+    per_tag = checkpointed(
+        _with_tag_rows(themed)
         .groupBy("key_words", "tag")
         .agg(
             F.count("*").alias("tickets"),
             F.min(day_of("created_at")).alias("first_day"),
             F.max(day_of("created_at")).alias("last_day"),
-            F.max("ticket_id").alias("example_ticket_id"),
         )
-        .groupBy("key_words")
+    )
+    sizes = per_tag.where("tag IS NULL").selectExpr("key_words", "tickets AS ticket_count", "first_day", "last_day")
+    overall = checkpointed(_with_tag_rows(worded).groupBy("tag").agg(F.count("*").alias("tag_tickets")))
+    counts = per_tag.where("tag IS NOT NULL").select("key_words", "tag", "tickets")
+    counts = lookup_join(lookup_join(counts, overall, ["tag"], ["key_words"]), measured(sizes), ["key_words"], ["tag"])
+
+    other_tickets = grand_total(overall.where("tag IS NULL"), "tag_tickets") - F.col("ticket_count")
+    share_of_others = F.coalesce(F.try_divide(F.expr("tag_tickets - tickets"), other_tickets), F.lit(0))
+    # One standard error is taken off, so that chance does not make a small theme look telling.
+    sure_share = F.expr("share - sqrt(share * (1 - share) / ticket_count)")
+    kind = (
+        F.when(F.col("excess") < MIN_TAG_EXCESS, "boilerplate")
+        .when(F.col("nearest_tag_share") >= MIN_TAG_SHARE, "refines_tag")
+        .otherwise("cuts_across_tags")
+    )
+    return (
+        counts.withColumn("share", F.expr("tickets / ticket_count"))
+        .withColumns({"excess": sure_share - share_of_others, "tag": F.nullif("tag", F.lit(UNTAGGED))})
+        .groupBy(*sizes.columns)
         .agg(
-            F.expr(f"max(tickets) {of_theme} AS ticket_count"),
-            F.min("first_day").alias("first_day"),
-            F.max("last_day").alias("last_day"),
-            F.max("example_ticket_id").alias("example_ticket_id"),
             most_common("tag", "tickets").alias("nearest_tag"),
-            F.expr(f"max(if(tag IS NULL, 0, tickets)) / max(tickets) {of_theme} AS nearest_tag_share"),
+            F.expr("max(nvl2(tag, share, 0)) AS nearest_tag_share"),
+            F.max("excess").alias("excess"),
         )
-        .withColumn("kind", F.expr(f"if(nearest_tag_share >= {MIN_TAG_SHARE}, 'refines_tag', 'cuts_across_tags')"))
-        .orderBy(F.desc("ticket_count"), "key_words")
+        .withColumn("kind", kind)
     )
 
 
+def themes_with_tickets(themes: DataFrame, themed: DataFrame) -> DataFrame:
+    """Each row of ``theme_summary`` once per ``ticket_id``: large themes first, boilerplate last."""
+    members = lookup_join(themed.select("key_words", "ticket_id"), themes, ["key_words"], ["ticket_id"], "inner")
+    order = F.expr("kind = 'boilerplate'"), F.desc("ticket_count"), "key_words", "ticket_id"
+    return members.select(*themes.columns, "ticket_id").orderBy(*order)
+
+
+def _with_tag_rows(tickets: DataFrame) -> DataFrame:
+    """Each ticket once per ``tag``, or as ``UNTAGGED``, and once more with a null tag for the ticket itself."""
+    tags = F.when(F.size(tag_list()) > 0, tag_list()).otherwise(F.array(F.lit(UNTAGGED)))
+    return tickets.withColumn("tag", F.explode(F.array_append(tags, F.lit(None).cast("string"))))
+
+
 def _with_wording(rows: DataFrame, text: str) -> DataFrame:
     """Add ``wording``: the words of the whole ``text`` that carry meaning, joined by spaces."""
     ignored = {*StopWordsRemover.loadDefaultStopWords("english"), *FILLER_WORDS} - set(NEGATIONS)
@@ -86,8 +123,8 @@ def _with_wording(rows: DataFrame, text: str) -> DataFrame:
     return remover.transform(rows.withColumn("words", words(text))).withColumn("wording", F.array_join("kept", " "))
 
 
-def _bonds(wordings: DataFrame, needed: float) -> DataFrame:
-    """Each ``pair`` of bonded words that is on at least ``needed`` tickets."""
+def _recurring_terms(wordings: DataFrame, needed: float) -> DataFrame:
+    """Each ``term`` on at least ``needed`` tickets that is a word or a pair of bonded words."""
     terms = F.array_distinct(F.concat(F.split("wording", " "), word_pairs("wording")))
     counts = wordings.select(F.explode(terms).alias("term"), "tickets").groupBy("term")
     frequent = checkpointed(counts.agg(F.sum("tickets").alias("tickets")).where(F.col("tickets") >= needed))
@@ -96,23 +133,28 @@ def _bonds(wordings: DataFrame, needed: float) -> DataFrame:
         .selectExpr("term AS pair", "tickets AS together", "explode(split(term, ' ')) AS term")
         .join(frequent, "term")
         .where(F.col("together") >= MIN_BOND * F.col("tickets"))
-        .select("pair")
+        .selectExpr("pair AS term")
         .distinct()
+        .union(frequent.where("NOT contains(term, ' ')").select("term"))
     )
 
 
-def _phrases(wordings: DataFrame, bonds: DataFrame) -> DataFrame:
-    """The distinct chains of bonds in each wording. A group here never spans more than one subject."""
-    pairs = wordings.select("wording_key", "tickets", F.posexplode(word_pairs("wording")).alias("position", "pair"))
-    # Along an unbroken chain, a pair's position and its rank among the bonded pairs rise in step.
+def _phrases(wordings: DataFrame, terms: DataFrame) -> DataFrame:
+    """The distinct chains of recurring words and bonds in each wording. A group here is never more than a subject.
+
+    Words stand at the even positions and the pairs between them at the odd ones, so a chain ends where a
+    position is missing. A lone letter or negation is no phrase.
+    """
+    in_turn = F.flatten(F.zip_with(F.split("wording", " "), word_pairs("wording"), lambda a, b: F.array(a, b)))
+    placed = wordings.select("wording_key", "tickets", F.posexplode(in_turn).alias("position", "term"))
     chain = F.col("position") - F.row_number().over(Window.partitionBy("wording_key").orderBy("position"))
-    first_word = F.substring_index(F.min_by("pair", "position"), " ", 1)
-    other_words = F.expr("listagg(substring_index(pair, ' ', -1), ' ') WITHIN GROUP (ORDER BY position)")
     return (
-        lookup_join(pairs, bonds, ["pair"], spread_by=["wording_key"], how="left_semi")
+        lookup_join(placed, measured(terms), ["term"], spread_by=["wording_key"], how="left_semi")
         .withColumn("chain", chain)
+        .where("position % 2 = 0")
         .groupBy("wording_key", "tickets", "chain")
-        .agg(F.concat_ws(" ", first_word, other_words).alias("key_words"))
+        .agg(F.expr("listagg(term, ' ') WITHIN GROUP (ORDER BY position) AS key_words"))
+        .where(~F.col("key_words").isin(*NEGATIONS, *ascii_lowercase, ""))
         .drop("chain")
         .distinct()
     )

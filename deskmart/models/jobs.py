@@ -11,7 +11,7 @@ from deskmart.models.desk import Desk
 from deskmart.models.investors import support_summary
 from deskmart.models.tickets import clock_times, ticket_fact, ticket_tags, timed_tickets
 from deskmart.plans.build import publish_staging_views, publish_tested
-from deskmart.quality.column_tests import repeated_values
+from deskmart.quality.column_tests import DECLARED_TESTS, repeated_values
 from deskmart.settings import RUN_DATE
 from deskmart.storage import layout
 from deskmart.storage.warehouse import Warehouse
@@ -55,12 +55,19 @@ def stg_fund_closes(spark: SparkSession, source_dir: str, warehouse_dir: str | N
 
 
 def dim_requesters(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Resolve every address that raised a ticket to an investor, a manager, staff or an unknown."""
-    desk = Desk(spark, source_dir)
-    repeated = repeated_values(desk.staging_models("investors", "relationship_managers"))
-    for model, shared in repeated.where("column_name = 'email'").groupBy("model").count().collect():
-        logger.warning("%d addresses are shared within %s; their tickets go to the smallest id", shared, model)
-    return publish_tested(Warehouse(spark, warehouse_dir), layout.DIM_REQUESTERS, desk.requesters)
+    """Resolve every address that raised a ticket to an investor, a manager, staff or an unknown.
+
+    Addresses that several investors or several managers share are stored in ``audit.shared_addresses``.
+    """
+    desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
+    accounts = desk.staging_models("investors", "relationship_managers")
+    repeated = repeated_values(accounts, [test for test in DECLARED_TESTS if test.column == "email"])
+    shared = warehouse.replace(
+        layout.SHARED_ADDRESSES, repeated.selectExpr("model", "key_value AS email", "row_count AS accounts")
+    )
+    for model, count in shared.groupBy("model").count().collect():
+        logger.warning("%d addresses are shared within %s; their tickets go to the smallest id", count, model)
+    return publish_tested(warehouse, layout.DIM_REQUESTERS, desk.requesters)
 
 
 def fct_tickets(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

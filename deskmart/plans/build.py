@@ -20,7 +20,7 @@ from deskmart.storage.warehouse import Warehouse
 
 
 def publish_staging_views(desk: Desk, warehouse: Warehouse, *sources: str) -> dict[str, DataFrame]:
-    """Name each source ``raw.<source>``, publish ``staging.stg_<source>`` over it and report lost dates."""
+    """Name each source ``raw.<source>``, publish ``staging.stg_<source>`` over it and store its lost dates."""
     views = {}
     for source in sources:
         path = source_path(desk.source_dir, source)
@@ -29,7 +29,8 @@ def publish_staging_views(desk: Desk, warehouse: Warehouse, *sources: str) -> di
         views[f"stg_{source}"] = desk.spark.table(view)
     with_serials = {source: desk.raw(source) for source in sources if source in SERIAL_COLUMNS}
     if with_serials:
-        check_serials(unreadable_serials(with_serials)).report()
+        of_these = F.col("source_table").isin(*with_serials)
+        check_serials(warehouse.replace_where(layout.BAD_SERIALS, of_these, unreadable_serials(with_serials))).report()
     return views
 
 

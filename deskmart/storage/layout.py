@@ -71,6 +71,13 @@ FCT_TICKET_THEMES = TableSpec(
     "ticket_id bigint, key_words string, created_at timestamp_ntz, tags string",
     key=("ticket_id", "key_words"),
 )
+SUBJECT_THEMES = TableSpec(
+    "marts",
+    "subject_themes",
+    """key_words string, kind string, ticket_count bigint, first_day date, last_day date, nearest_tag string,
+    nearest_tag_share double""",
+    key=("key_words",),
+)
 FCT_INVESTOR_SUPPORT_SUMMARY = TableSpec(
     "marts",
     "fct_investor_support_summary",
@@ -124,6 +131,13 @@ REJECTED_CSV_LINES = TableSpec(
     "audit", "rejected_csv_lines", f"{SCHEMAS['ticket_csv_lines']}, reason string", key=("line_id",)
 )
 BAD_SERIALS = TableSpec("audit", "bad_serials", _BAD_SERIAL, key=("source_table", "column_name", "row_id"))
+SHARED_ADDRESSES = TableSpec(
+    "audit", "shared_addresses", "model string, email string, accounts bigint", key=("model", "email")
+)
+MODEL_SCORES = TableSpec("audit", "model_scores", "job string, measure string, value double", key=("job", "measure"))
+SEGMENT_PROFILES = TableSpec(
+    "audit", "segment_profiles", "segment int, investors bigint, tag string, share double", key=("segment", "tag")
+)
 
 FACT_VERSIONS = TableSpec("state", "fact_versions", f"ticket_id bigint, {_VERSION}", ("ticket_id",), BY_TICKET)
 TICKET_SENDERS = TableSpec(
