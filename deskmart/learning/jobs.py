@@ -3,11 +3,12 @@
 import logging
 from dataclasses import asdict
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deskmart.learning import scores, tagging, topics, triage
+from deskmart.learning import partner_staffing, scores, tagging, topics, triage
 from deskmart.learning.close_forecast import forecast_runups
 from deskmart.learning.daily_forecast import forecast_days, tickets_per_day
 from deskmart.learning.segments import segment_investors
@@ -81,6 +82,34 @@ def weekly_staffing_plan(
     return staffing_plan(desk.external_tickets, desk.staged("fund_closes"), run_date, weeks, capacity)
 
 
+def partner_staffing_plan(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    backtest_date: date = DAILY_BACKTEST_START,
+    weeks: int = 13,
+    agent_hours_per_week: float = Capacity.agent_hours_per_week,
+    weeks_to_clear_backlog: int = 12,
+) -> DataFrame:
+    """Say how many agents each partner's tickets will take in each coming week, ahead of its closes.
+
+    The same plan is also made as of ``backtest_date`` and scored on the weeks that are over. A week's forecasts
+    add up to that of ``weekly_staffing_plan`` for the same date. Handling time is the mean that agents logged.
+    """
+    desk = Desk(spark, source_dir, warehouse_dir)
+    fact = desk.fact_for_reuse(*partner_staffing.FACT_COLUMNS)
+    partners, closes, plans = desk.staged("partners"), desk.staged("fund_closes"), []
+    for plan_date in sorted({backtest_date, run_date}):
+        plan = partner_staffing.partner_plan(fact, partners, closes, plan_date, weeks, known_until=run_date)
+        minutes = partner_staffing.mean_minutes(fact, desk.raw("time_entries"), plan_date) or Capacity.routine_minutes
+        plans.append(partner_staffing.with_agents(plan, minutes, weeks_to_clear_backlog, agent_hours_per_week))
+    rows = checkpointed(reduce(DataFrame.unionByName, plans))
+    errors = scores.absolute_errors(rows, "actual_tickets", "forecast_tickets", "baseline_tickets")
+    _report(Warehouse(spark, warehouse_dir), "partner_staffing_plan", errors)
+    return rows.orderBy("plan_date", "week_start", "partner_id")
+
+
 def predict_resolution_hours(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from deskmart.storage.scratch import checkpointed
 
 @dataclass(frozen=True)
 class Capacity:
-    """Planning assumptions. The exports record how long tickets wait, but not how much work they take."""
+    """Planning assumptions: how much work tickets take, and how much an agent can do."""
 
     routine_minutes: float = 20.0
     high_priority_minutes: float = 45.0
@@ -42,13 +42,27 @@ def staffing_plan(tickets: DataFrame, closes: DataFrame, run_date: date, weeks:
             F.count_if(~F.col("is_resolved")).alias("open_tickets"),
         )
     )
-    # The days between the last export and the run date are unknown, not quiet, so they are forecast too.
-    last_known = daily.where(F.col("day") < F.lit(run_date)).agg(F.max("day")).first()[0]
-    first_unknown = last_known + timedelta(days=1) if last_known else run_date
-    backlog, high_share = _backlog_and_high_share(daily, first_unknown)
+    backlog, high_share = _backlog_and_high_share(daily, _first_unknown_day(daily, run_date))
     minutes_per_ticket = high_share * capacity.high_priority_minutes + (1 - high_share) * capacity.routine_minutes
+    clearing = F.datediff("day", F.lit(first_monday_from(run_date))) < 7 * capacity.weeks_to_clear_backlog
+    return (
+        forecast_weeks(daily, closes, run_date, weeks)
+        .withColumn("backlog_tickets", F.when(clearing, backlog / capacity.weeks_to_clear_backlog).otherwise(0.0))
+        .withColumn("work_hours", F.round(F.expr("forecast_tickets + backlog_tickets") * minutes_per_ticket / 60, 1))
+        .withColumn("agents_needed", F.ceil(F.col("work_hours") / capacity.agent_hours_per_week))
+        .withColumnRenamed("day", "week_start")
+        .orderBy("week_start")
+    )
+
+
+def first_monday_from(day: date) -> date:
+    """The day itself if it is a Monday, else the next one."""
+    return day + timedelta(days=-day.weekday() % 7)
+
 
-    first_monday = run_date + timedelta(days=-run_date.weekday() % 7)
+def forecast_weeks(daily: DataFrame, closes: DataFrame, run_date: date, weeks: int) -> DataFrame:
+    """For the Monday ``day`` of each of the next ``weeks`` whole weeks: its closes and its ``forecast_tickets``."""
+    first_unknown, first_monday = _first_unknown_day(daily, run_date), first_monday_from(run_date)
     forecast = forecast_days(daily, closes, first_unknown, (first_monday - first_unknown).days + 7 * weeks)
     forecast = forecast.withColumnRenamed("forecast_date", "day")
     mondays = forecast.where((F.col("day") == week_of("day")) & (F.col("day") >= F.lit(first_monday)))
@@ -58,16 +72,13 @@ def staffing_plan(tickets: DataFrame, closes: DataFrame, run_date: date, weeks:
         "closes_in_runup": DayRange("close_count", 1, 6 + RUNUP_DAYS),
         "forecast_tickets": DayRange("predicted_tickets", 0, 6),
     }
-    clearing = F.datediff("day", F.lit(first_monday)) < 7 * capacity.weeks_to_clear_backlog
-    return (
-        totals_around(mondays, series, [], in_week)
-        .withColumn("forecast_tickets", F.round("forecast_tickets", 1))
-        .withColumn("backlog_tickets", F.when(clearing, backlog / capacity.weeks_to_clear_backlog).otherwise(0.0))
-        .withColumn("work_hours", F.round(F.expr("forecast_tickets + backlog_tickets") * minutes_per_ticket / 60, 1))
-        .withColumn("agents_needed", F.ceil(F.col("work_hours") / capacity.agent_hours_per_week))
-        .withColumnRenamed("day", "week_start")
-        .orderBy("week_start")
-    )
+    return totals_around(mondays, series, [], in_week).withColumn("forecast_tickets", F.round("forecast_tickets", 1))
+
+
+def _first_unknown_day(daily: DataFrame, run_date: date) -> date:
+    """The days between the last export and the run date are unknown, not quiet, so they are forecast too."""
+    last_known = daily.where(F.col("day") < F.lit(run_date)).agg(F.max("day")).first()[0]
+    return last_known + timedelta(days=1) if last_known else run_date
 
 
 def _backlog_and_high_share(daily: DataFrame, as_of: date) -> tuple[int, float]:

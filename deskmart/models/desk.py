@@ -1,6 +1,7 @@
 """The models of one source folder, wired together."""
 
 import logging
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import cached_property
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from deskmart.functions.dates import wall_clock
 from deskmart.models.closes import close_volume, daily_load, with_days_until_close
-from deskmart.models.requesters import address_book, platform_people, resolve_requesters
+from deskmart.models.requesters import address_book, confirmed_links, platform_people, resolve_requesters
 from deskmart.models.staging import stage
 from deskmart.models.tickets import OWN_COLUMNS, Lookups, external_tickets, one_entry_per_label, ticket_fact
 from deskmart.settings import RUN_DATE, RUNUP_DAYS
@@ -69,11 +70,20 @@ class Desk:
         return address_book(self.people)
 
     @cached_property
-    def lookups(self) -> Lookups:
-        """What tickets are attributed with. A stored lookup comes from a CSV file, so it may repeat a label."""
+    def platform_lookups(self) -> Lookups:
+        """The platform's addresses, labels and partners. A stored lookup comes from a file that may repeat a label."""
         label_map = one_entry_per_label(self.label_map) if self._warehouse else self.label_map
         return Lookups(self.addresses, label_map, self.staged("partners"))
 
+    @cached_property
+    def lookups(self) -> Lookups:
+        """What tickets are attributed with: the platform's lookups and any confirmed links in the warehouse."""
+        verdicts = self._warehouse and self._warehouse.table(layout.ADDRESS_VERDICTS)
+        if not (verdicts and verdicts.exists()):
+            return self.platform_lookups
+        links = confirmed_links(verdicts.read(), self.people, self.addresses).drop("review_id")
+        return replace(self.platform_lookups, addresses=self.addresses.unionByName(links))
+
     @cached_property
     def requesters(self) -> DataFrame:
         """The mart ``dim_requesters``."""

@@ -40,6 +40,22 @@ def address_book(people: DataFrame) -> DataFrame:
     return best_row(with_address, ["requester_email"], [F.asc_nulls_last("investor_id"), "rm_id"])
 
 
+def named_accounts(people: DataFrame) -> DataFrame:
+    """The platform's people without their address, under the ``platform_role`` and ``platform_id`` of a review."""
+    names = {"platform_role": F.col("requester_type"), "platform_id": F.coalesce("investor_id", "rm_id")}
+    return people.drop("requester_email", "signed_up_at").withColumns(names)
+
+
+def confirmed_links(verdicts: DataFrame, people: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Further rows for the address book, with their ``review_id``: the verdicts that name an existing account.
+
+    A verdict on one of the platform's own ``addresses`` is ignored.
+    """
+    naming = verdicts.dropna(subset=["platform_role", "platform_id"]).join(addresses, "requester_email", "left_anti")
+    linked = lookup_join(naming, named_accounts(people), ["platform_role", "platform_id"], ["review_id"], "inner")
+    return linked.select(*addresses.columns, "review_id")
+
+
 def requester_type(spark: SparkSession) -> Column:
     """The type found in the address book, or else the one that the address's domain suggests."""
     return F.expr(

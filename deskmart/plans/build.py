@@ -1,5 +1,6 @@
 """The full build, from raw exports to tested marts."""
 
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -14,7 +15,9 @@ from deskmart.models.tickets import Lookups, one_entry_per_label, ticket_fact
 from deskmart.quality.column_tests import run_tests
 from deskmart.quality.source_checks import SERIAL_COLUMNS, check_serials, unreadable_serials
 from deskmart.sources.raw import SCHEMAS, source_path
+from deskmart.sources.ticket_csv import REJECTED_OUTCOMES, parse_ticket_lines
 from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import TableSpec
 from deskmart.storage.warehouse import Warehouse
 
@@ -48,29 +51,51 @@ def build_all(desk: Desk, warehouse: Warehouse, label_map: DataFrame, run_date:
     build is simply started again. Failed tests are reported and stored; they do not stop the build.
     """
     views = publish_staging_views(desk, warehouse, *STAGED_SOURCES)
-    tickets, partners = views["stg_tickets"], views["stg_partners"]
+    tables, results = build_marts(views, desk.addresses, warehouse, label_map, run_date)
+    sizes = [_size(name, "staging", "view", rows) for name, rows in views.items()]
+    sizes += [_size(spec.name, spec.namespace, "table", rows) for spec, rows in tables.items()]
+    tested = results.groupBy("model").agg(
+        F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
+    )
+    return reduce(DataFrame.unionByName, sizes).join(tested, "model").orderBy(F.desc("layer"), "model")
+
 
-    tables = {}
+def build_marts(
+    staged: Mapping[str, DataFrame], addresses: DataFrame, warehouse: Warehouse, label_map: DataFrame, run_date: date
+) -> tuple[dict[TableSpec, DataFrame], DataFrame]:
+    """Store the lookup and the three marts of the ``staged`` models; return them and the stored test results."""
+    tickets, partners, tables = staged["stg_tickets"], staged["stg_partners"], {}
 
     def store(spec: TableSpec, rows: DataFrame) -> DataFrame:
         tables[spec] = warehouse.replace(spec, rows)
         return tables[spec]
 
     label_map = store(layout.PARTNER_LABEL_MAP, label_map)
-    requesters = store(layout.DIM_REQUESTERS, resolve_requesters(tickets, desk.addresses, partners))
+    requesters = store(layout.DIM_REQUESTERS, resolve_requesters(tickets, addresses, partners))
     lookups = Lookups(requesters, one_entry_per_label(label_map), partners)
     fact = store(layout.FCT_TICKETS, ticket_fact(tickets, lookups))
-    pressure = close_volume(views["stg_fund_closes"], daily_load(fact), partners, run_date)
+    pressure = close_volume(staged["stg_fund_closes"], daily_load(fact), partners, run_date)
     store(layout.FCT_TICKET_VOLUME_BY_CLOSE, pressure)
 
-    verdict = run_tests({**views, **{spec.name: rows for spec, rows in tables.items()}})
-    results = warehouse.replace(layout.TEST_RESULTS, verdict.report())
-    sizes = [_size(name, "staging", "view", rows) for name, rows in views.items()]
-    sizes += [_size(spec.name, spec.namespace, "table", rows) for spec, rows in tables.items()]
-    tested = results.groupBy("model").agg(
-        F.count("*").alias("tests_run"), F.count_if(~F.col("passed")).alias("tests_failed")
-    )
-    return reduce(DataFrame.unionByName, sizes).join(tested, "model").orderBy(F.desc("layer"), "model")
+    verdict = run_tests({**staged, **{spec.name: rows for spec, rows in tables.items()}})
+    return tables, warehouse.replace(layout.TEST_RESULTS, verdict.report())
+
+
+def load_csv_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the tickets and the broken lines that are not stored yet, and return every line's outcome."""
+    outcomes = checkpointed(parse_ticket_lines(lines))
+    reasons = outcomes.where(F.col("outcome").isin(*REJECTED_OUTCOMES)).selectExpr("line_id", "outcome AS reason")
+    for spec, rows in (
+        (layout.CSV_TICKETS, outcomes.where("outcome = 'loaded'")),
+        (layout.REJECTED_CSV_LINES, lines.join(reasons, "line_id")),
+    ):
+        table = warehouse.table(spec)
+        if table.exists():
+            table.append(rows.join(table.read(), list(spec.key), "left_anti"))
+        else:
+            table.replace(rows)
+        warehouse.publish(spec)
+    return outcomes
 
 
 def _size(model: str, layer: str, materialized: str, rows: DataFrame) -> DataFrame:

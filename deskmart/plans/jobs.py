@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.closes import LOAD_COLUMNS, close_volume, daily_load
 from deskmart.models.desk import Desk
+from deskmart.models.requesters import confirmed_links
+from deskmart.models.staging import STAGED_SOURCES, stage
 from deskmart.models.tickets import ticket_fact
-from deskmart.plans import merges, refresh
-from deskmart.plans.build import build_all
+from deskmart.plans import consolidation, merges, refresh, reviews
+from deskmart.plans.build import build_all, build_marts, load_csv_lines
 from deskmart.plans.versions import export_batches, without_version
 from deskmart.settings import REFRESH_DATE, RUN_DATE
 from deskmart.sources.label_csv import read_label_csv
@@ -41,6 +43,24 @@ def build_support_marts(
     return build_all(desk, Warehouse(spark, warehouse_dir), label_map, run_date)
 
 
+def consolidate_ticket_feeds(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, run_date: date = REFRESH_DATE
+) -> DataFrame:
+    """Build tested marts from the full export, the daily exports and the CSV files, and account for every row.
+
+    Each input row is a broken or empty line, a repeat, superseded by a better version, internal or published.
+    The version of each ticket that counts is stored in ``raw.consolidated_tickets``.
+    """
+    desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
+    csv_outcomes = load_csv_lines(desk.raw("ticket_csv_lines"), warehouse)
+    versions = consolidation.all_versions(desk.raw("tickets"), desk.raw("ticket_updates"), csv_outcomes)
+    current = warehouse.replace(layout.CONSOLIDATED_TICKETS, consolidation.best_versions(versions))
+    staged = desk.staging_models(*STAGED_SOURCES) | {"stg_tickets": stage("tickets", current)}
+    marts, _test_results = build_marts(staged, desk.addresses, warehouse, desk.label_map, run_date)
+    fact, closes = marts[layout.FCT_TICKETS], staged["stg_fund_closes"]
+    return consolidation.row_accounts(versions, csv_outcomes, current, fact, closes)
+
+
 def tickets_upsert(
     spark: SparkSession,
     source_dir: str,
@@ -132,6 +152,26 @@ def relink_after_signups(spark: SparkSession, source_dir: str, warehouse_dir: st
     return corrections
 
 
+def apply_confirmed_links(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batch_days: int = 366
+) -> DataFrame:
+    """Attribute unknown addresses' tickets to the accounts that agents confirmed, and undo withdrawn links.
+
+    Returns every ticket's attribution with the review that it rests on. Later merges and streams into this
+    warehouse keep to the links; after a full build, run this again. Verdicts that name no existing account
+    are stored in ``audit.unknown_accounts``.
+    """
+    desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
+    lookups, people = desk.platform_lookups.for_reuse(), checkpointed(desk.people)
+    fact = warehouse.ensure(layout.FCT_TICKETS, lambda: ticket_fact(desk.staged("tickets"), lookups))
+    verdicts = warehouse.table(layout.ADDRESS_VERDICTS)
+    batches = export_batches(desk.raw("address_reviews"), batch_days, "reviewed_at", "review_id")
+    reviews.merge_reviews(fact, verdicts, batches, people, lookups)
+    standing = warehouse.publish(verdicts.spec)
+    warehouse.replace(layout.UNKNOWN_ACCOUNTS, reviews.unknown_accounts(standing, people))
+    return reviews.with_review_ids(warehouse.publish(fact.spec), confirmed_links(standing, people, lookups.addresses))
+
+
 def compact_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """Fold in the changes that are still pending: those of state tables, and those that a stopped job left.
 

@@ -20,7 +20,8 @@ from deskmart.storage.tables import Table
 Batches = Mapping[str, DataFrame]
 
 
-def _pending(batches: Batches, *tables: Table) -> Iterator[tuple[str, DataFrame]]:
+def pending_batches(batches: Batches, *tables: Table) -> Iterator[tuple[str, DataFrame]]:
+    """The batches that at least one of the tables does not hold yet."""
     applied = set.intersection(*(table.applied_batches() for table in tables))
     return ((name, updates) for name, updates in batches.items() if name not in applied)
 
@@ -32,7 +33,7 @@ def stored_rows_of(table: Table, tickets: DataFrame) -> DataFrame:
 
 def merge_raw_tickets(tickets: Table, batches: Batches) -> None:
     """Replace or add each ticket's raw row with its newest version."""
-    for name, updates in _pending(batches, tickets):
+    for name, updates in pending_batches(batches, tickets):
         tickets.merge(winning_versions(updates, stored_rows_of(tickets, updates)), batch=name)
 
 
@@ -44,7 +45,7 @@ def merge_ticket_fact(fact: Table, versions: Table, batches: Batches, lookups: L
     """
     if (known := versions.applied_batches()) and known.isdisjoint(fact.applied_batches()):
         versions.replace(versions.read().limit(0))
-    for name, updates in _pending(batches, fact, versions):
+    for name, updates in pending_batches(batches, fact, versions):
         newest = winning_versions(updates, stored_rows_of(versions, updates))
         winners = checkpointed(stage("tickets", newest, *VERSION_COLUMNS))
         versions.merge(winners, batch=name)
@@ -60,7 +61,7 @@ def merge_requesters(
     ``senders`` holds every current ticket's address, name and date. An address that has lost its newest
     ticket takes its name from the remaining ones there, and disappears if there are none.
     """
-    for name, updates in _pending(batches, requesters, senders):
+    for name, updates in pending_batches(batches, requesters, senders):
         staged = stage("tickets", updates, *VERSION_COLUMNS).selectExpr(*senders.spec.columns)
         former = checkpointed(stored_rows_of(senders, staged))
         winners = checkpointed(winning_versions(staged, former))

@@ -45,21 +45,23 @@ def winning_versions(updates: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def export_batches(updates: DataFrame, batch_days: int) -> dict[str, DataFrame]:
-    """Cut the updates into batches of ``batch_days`` export days, oldest first, each under a stable name.
+def export_batches(
+    updates: DataFrame, batch_days: int, time_column: str = "exported_at", id_column: str = "update_id"
+) -> dict[str, DataFrame]:
+    """Cut the updates into batches of ``batch_days`` days of ``time_column``, oldest first, each under a stable name.
 
-    The name holds a checksum of the version numbers, so a batch that has changed since it was applied is
-    applied again.
+    The name holds a checksum of the ids, so a batch that has changed since it was applied is applied again.
     """
     if batch_days < 1:
         raise ValueError("A batch must span at least one day.")
     first_export = F.lit(RUN_DATE + timedelta(days=1))
-    exported_on = day_of("exported_at")
+    exported_on = day_of(time_column)
     start = F.date_sub(exported_on, F.pmod(F.datediff(exported_on, first_export), batch_days))
-    checksums = updates.groupBy(start).agg(F.expr("hex(xxhash64(sum(CAST(xxhash64(update_id) AS DECIMAL(28)))))"))
+    hashes = F.xxhash64(id_column).cast("decimal(28)")
+    checksums = updates.groupBy(start).agg(F.hex(F.xxhash64(F.lit(id_column), F.sum(hashes))))
     batches = {}
     for first_day, checksum in sorted(checksums.collect()):
         end = first_day + timedelta(days=batch_days)
-        in_batch = (F.col("exported_at") >= wall_clock(first_day)) & (F.col("exported_at") < wall_clock(end))
+        in_batch = (F.col(time_column) >= wall_clock(first_day)) & (F.col(time_column) < wall_clock(end))
         batches[f"{first_day}_{batch_days}d_{checksum}"] = updates.where(in_batch)
     return batches

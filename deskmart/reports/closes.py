@@ -129,6 +129,33 @@ def next_close_of_tickets(fact: DataFrame, closes: DataFrame) -> DataFrame:
     )
 
 
+def charged_hours(fact: DataFrame, minutes: DataFrame, closes: DataFrame) -> DataFrame:
+    """The ``minutes`` logged on the tickets of each active close's run-up, as hours and per million committed.
+
+    A ticket in several run-ups is split evenly among them. All tickets of one partner and day are in the same
+    ones, so it is the daily totals that are split, and no ticket is paired with a close.
+    """
+    daily = (
+        fact.where("partner_id IS NOT NULL AND created_at IS NOT NULL")
+        .join(minutes, "ticket_id", "left")
+        .groupBy("partner_id", day_of("created_at").alias("day"))
+        .agg(
+            F.expr("count(minutes) AS timed_tickets"),
+            F.expr("count_if(minutes IS NULL) AS untimed_tickets"),
+            F.expr("sum(minutes) / 60 AS hours"),
+        )
+    )
+    shared = with_next_close(daily, closes).withColumn("charged_hours", F.try_divide("hours", "closes_in_runup"))
+    runup = {name: DayRange(name, -RUNUP_DAYS, -1) for name in ("timed_tickets", "untimed_tickets", "charged_hours")}
+    return with_load_around(active_closes(closes), shared, runup).selectExpr(
+        "close_id",
+        "partner_id",
+        "scheduled_close_date",
+        *runup,
+        "if(total_committed_aum_gbp > 0, charged_hours * 1e6 / total_committed_aum_gbp, NULL) AS hours_per_million_gbp",
+    )
+
+
 def pressure_calendar(closes: DataFrame, run_date: date) -> DataFrame:
     """For every day from ``run_date`` to the last upcoming close: the closes due and those in their run-up."""
     upcoming = closes.where("close_status = 'upcoming'").where(F.col("scheduled_close_date") >= F.lit(run_date))

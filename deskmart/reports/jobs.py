@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.desk import Desk
+from deskmart.models.effort import minutes_per_ticket
 from deskmart.models.tickets import timed_tickets
 from deskmart.reports import closes, repeats, requesters, resolution, topics, workload
 from deskmart.settings import RUN_DATE
@@ -220,6 +221,12 @@ def ticket_next_close(spark: SparkSession, source_dir: str, warehouse_dir: str |
     return closes.next_close_of_tickets(desk.fact, desk.staged("fund_closes"))
 
 
+def close_support_hours(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Charge agents' logged time to fund closes, each minute once, to show what a close costs the desk."""
+    desk = Desk(spark, source_dir, warehouse_dir)
+    return closes.charged_hours(desk.fact, minutes_per_ticket(desk.raw("time_entries")), desk.staged("fund_closes"))
+
+
 def close_pressure_calendar(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give support a day-by-day calendar of how many upcoming closes are in their run-up."""
     return closes.pressure_calendar(Desk(spark, source_dir).staged("fund_closes"), run_date)

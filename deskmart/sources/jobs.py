@@ -1,14 +1,12 @@
 """Jobs that load hand-kept files into the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from deskmart.plans.build import load_csv_lines
 from deskmart.quality.column_tests import run_tests
 from deskmart.sources.label_csv import read_label_csv
 from deskmart.sources.raw import read_source
-from deskmart.sources.ticket_csv import REJECTED_OUTCOMES, parse_ticket_lines
 from deskmart.storage import layout
-from deskmart.storage.scratch import checkpointed
 from deskmart.storage.warehouse import Warehouse
 
 
@@ -24,19 +22,4 @@ def ingest_ticket_csv(spark: SparkSession, source_dir: str, warehouse_dir: str |
 
     Tickets and lines that an earlier run has stored are not stored again.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    lines = read_source(spark, source_dir, "ticket_csv_lines")
-    outcomes = checkpointed(parse_ticket_lines(lines))
-    reasons = outcomes.where(F.col("outcome").isin(*REJECTED_OUTCOMES)).selectExpr("line_id", "outcome AS reason")
-
-    for spec, rows in (
-        (layout.CSV_TICKETS, outcomes.where("outcome = 'loaded'")),
-        (layout.REJECTED_CSV_LINES, lines.join(reasons, "line_id")),
-    ):
-        table = warehouse.table(spec)
-        if table.exists():
-            table.append(rows.join(table.read(), list(spec.key), "left_anti"))
-        else:
-            table.replace(rows)
-        warehouse.publish(spec)
-    return outcomes
+    return load_csv_lines(read_source(spark, source_dir, "ticket_csv_lines"), Warehouse(spark, warehouse_dir))

@@ -31,6 +31,10 @@ SCHEMAS = {
         scheduled_close_date string, close_status string, total_committed_aum bigint""",
     "partners": "partner_id string, partner_name string, partner_type string",
     "partner_label_map": "partner_label_normalised string, partner_id string, canonical_partner_name string",
+    "time_entries": "entry_id bigint, ticket_id bigint, agent_id bigint, started_at timestamp_ntz, minutes int",
+    "address_reviews": """
+        review_id bigint, requester_email string, platform_role string, platform_id string,
+        reviewed_at timestamp_ntz""",
 }
 
 

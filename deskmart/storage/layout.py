@@ -16,12 +16,14 @@ _RUN_OF_TICKETS = """
     requester_email string, first_day date, last_day date, ticket_count bigint,
     high_priority_tickets bigint"""
 _LOAD_COUNTS = "ticket_count bigint, investor_tickets bigint, rm_tickets bigint, high_priority_tickets bigint"
+_STATE = "requester_email string, status string, priority string, partner_label_raw string"
 _BAD_SERIAL = "source_table string, column_name string, row_id string, raw_value string, problem string"
 
 CURRENT_TICKETS = TableSpec(
     "raw", "current_tickets", f"{SCHEMAS['tickets']}, {_VERSION}", key=("ticket_id",), partitioning=BY_TICKET
 )
 CSV_TICKETS = TableSpec("raw", "csv_tickets", SCHEMAS["tickets"], key=("ticket_id",))
+CONSOLIDATED_TICKETS = TableSpec("raw", "consolidated_tickets", f"{SCHEMAS['tickets']}, feed string", ("ticket_id",))
 
 PARTNER_LABEL_MAP = TableSpec(
     "seeds", "partner_label_map", SCHEMAS["partner_label_map"], key=("partner_label_normalised",)
@@ -111,6 +113,7 @@ LIVE_STATUS_CHANGES = TableSpec(
     """ticket_id bigint, version_count bigint, status_changes bigint, reopenings bigint,
     pending_seconds bigint, last_status string, last_updated_at timestamp_ntz""",
     key=("ticket_id",),
+    partitioning=BY_TICKET,
 )
 LIVE_EXPORT_HEALTH = TableSpec(
     "live",
@@ -120,6 +123,14 @@ LIVE_EXPORT_HEALTH = TableSpec(
     key=("exported_at",),
 )
 LIVE_BURSTS = TableSpec("live", "requester_bursts", _RUN_OF_TICKETS, ("requester_email", "first_day"), BY_ADDRESS)
+LIVE_STATE_HISTORY = TableSpec(
+    "live",
+    "ticket_state_history",
+    f"""ticket_id bigint, period_number int, {_STATE}, valid_from timestamp_ntz, valid_to timestamp_ntz,
+    is_current boolean""",
+    key=("ticket_id", "period_number"),
+    partitioning=BY_TICKET,
+)
 
 TEST_RESULTS = TableSpec(
     "audit",
@@ -138,6 +149,7 @@ MODEL_SCORES = TableSpec("audit", "model_scores", "job string, measure string, v
 SEGMENT_PROFILES = TableSpec(
     "audit", "segment_profiles", "segment int, investors bigint, tag string, share double", key=("segment", "tag")
 )
+UNKNOWN_ACCOUNTS = TableSpec("audit", "unknown_accounts", SCHEMAS["address_reviews"], key=("requester_email",))
 
 FACT_VERSIONS = TableSpec("state", "fact_versions", f"ticket_id bigint, {_VERSION}", ("ticket_id",), BY_TICKET)
 TICKET_SENDERS = TableSpec(
@@ -164,5 +176,9 @@ STATUS_VERSIONS = TableSpec(
     "state", "status_versions", f"ticket_id bigint, status string, {_VERSION}", ("update_id",), BY_TICKET
 )
 REQUESTER_RUNS = TableSpec("state", "requester_runs", _RUN_OF_TICKETS, ("requester_email", "first_day"), BY_ADDRESS)
+STATE_VERSIONS = TableSpec(
+    "state", "state_versions", f"ticket_id bigint, {_STATE}, {_VERSION}", ("ticket_id", "update_id"), BY_TICKET
+)
+ADDRESS_VERDICTS = TableSpec("state", "address_verdicts", SCHEMAS["address_reviews"], ("requester_email",), BY_ADDRESS)
 
 ALL_TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

@@ -86,6 +86,16 @@ def stream_status_changes(
     return warehouse.publish(layout.LIVE_STATUS_CHANGES)
 
 
+def ticket_state_history(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, inbox_dir: str | None = None
+) -> DataFrame:
+    """Keep every ticket's past states with their periods, so that the queue can be read as of any moment."""
+    desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
+    feed = _feed(warehouse, "ticket_updates", source_dir, inbox_dir)
+    drain(feed, updates.state_history_writer(feed, desk.staged("tickets"), warehouse))
+    return warehouse.publish(layout.LIVE_STATE_HISTORY)
+
+
 def stream_export_health(
     spark: SparkSession,
     source_dir: str,

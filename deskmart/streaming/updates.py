@@ -8,13 +8,16 @@ from deskmart.functions.dates import SECONDS_PER_HOUR, seconds_between, whole_ho
 from deskmart.functions.measures import sums
 from deskmart.functions.serials import serial_date_sql
 from deskmart.functions.text import folded
+from deskmart.models.history import first_periods, state_periods
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute, ticket_fact
 from deskmart.operators.ordering import scan_in_order
 from deskmart.plans.merges import stored_rows_of
+from deskmart.plans.versions import VERSION_COLUMNS, without_version
 from deskmart.settings import RESOLVED_STATUSES, UNRESOLVED_STATUSES
 from deskmart.sources.raw import TICKET_TEXT_COLUMNS
 from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming.feeds import Feed, into_table
 from deskmart.streaming.tickets import add_counts
@@ -89,6 +92,23 @@ def status_changes_writer(feed: Feed, warehouse: Warehouse) -> DataStreamWriter:
     return into_table(feed.first_arrivals(statuses), histories, apply_batch)
 
 
+def state_history_writer(feed: Feed, exported_tickets: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Keep each ticket's ``state_periods``, starting from the staged full export.
+
+    All versions are kept, because a late one can split a period at a version that had changed nothing. A further
+    version never leaves a ticket with fewer periods, so none has to be deleted.
+    """
+    versions = warehouse.ensure(layout.STATE_VERSIONS, lambda: without_version(exported_tickets))
+    history = warehouse.ensure(layout.LIVE_STATE_HISTORY, lambda: first_periods(versions.read_as_built()))
+
+    def apply_batch(new: DataFrame, batch: str) -> None:
+        versions.append(new, batch)
+        history.merge(state_periods(stored_rows_of(versions, new)), batch=batch)
+
+    states = stage("tickets", feed.rows, *VERSION_COLUMNS).select(*versions.spec.columns)
+    return into_table(feed.first_arrivals(states), history, apply_batch)
+
+
 def export_health_writer(feed: Feed, warehouse: Warehouse, late_after_hours: int) -> DataStreamWriter:
     """Keep one row per export with its repeats, late and faulty versions and the time since the last one."""
     table = warehouse.table(layout.LIVE_EXPORT_HEALTH)

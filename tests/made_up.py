@@ -69,6 +69,8 @@ def messy_tables(seed: int, ticket_count: int = 900) -> dict[str, Rows]:
         "tickets": _with_copies(draw, tickets),
         "ticket_updates": _with_copies(draw, updates),
         "ticket_csv_lines": _csv_lines(draw, addresses),
+        "time_entries": _with_copies(draw, [_time_entry(draw, number, ticket_count) for number in range(ticket_count)]),
+        "address_reviews": _with_copies(draw, [_review(draw, number, known[:5] + _STRANGERS) for number in range(80)]),
     }
 
 
@@ -111,6 +113,27 @@ def _update(draw: random.Random, update_id: int, ticket_count: int, addresses: l
     }
 
 
+def _time_entry(draw: random.Random, entry_id: int, ticket_count: int) -> dict:
+    return {
+        "entry_id": entry_id,
+        "ticket_id": 2**33 + draw.randrange(ticket_count + 40) if draw.random() < 0.95 else None,
+        "started_at": draw.choice([datetime(2025, 3, 1), datetime(2025, 12, 1), None]),
+        "minutes": draw.choice([1, 7, 20, 45, 480, 481, 0, -5, None]),
+    }
+
+
+def _review(draw: random.Random, review_id: int, addresses: list[str | None]) -> dict:
+    investor, manager = ("investor", f"i{draw.randrange(36)}"), ("relationship_manager", f"m{draw.randrange(12)}")
+    role, account = draw.choice([*[investor, manager] * 3, (None, None), ("Investor", "i1"), ("investor", "m1")])
+    return {
+        "review_id": review_id,
+        "requester_email": draw.choice(addresses),
+        "platform_role": role,
+        "platform_id": account,
+        "reviewed_at": datetime(draw.choice([2024, 2025]), draw.choice([2, 8]), 1),
+    }
+
+
 def _platform(draw: random.Random) -> dict[str, Rows]:
     def addresses(pattern: str, count: int) -> enumerate:
         return enumerate([pattern.format(number) for number in range(count)] + _SHARED_ADDRESSES)
