@@ -90,7 +90,7 @@ class LanguageModel:
     def decode(self, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each row of predicted bits: the nearest codeword, its probability, and the bits that contradict it."""
         if_set, if_clear = self.reliability * (self.code > 0), self.reliability * (self.code < 0)
-        losses = np.logaddexp(0, -log_odds) @ if_set.T + np.logaddexp(0, log_odds) @ if_clear.T
+        losses = np.round(np.logaddexp(0, -log_odds) @ if_set.T + np.logaddexp(0, log_odds) @ if_clear.T, 12)
         nearest = losses.argmin(axis=1)
         # Two codewords differ in about half of the bits, so twice the gap of their mean losses is their log-odds.
         scores = 1 / np.exp(2 * (losses.min(axis=1, keepdims=True) - losses)).sum(axis=1)
