@@ -1,12 +1,13 @@
 """Small tools for looking at results and plans, and for making jobs fail on purpose."""
 
-import io
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from itertools import count
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from deskmart.operators.skew import SAMPLE_FRACTION
 from deskmart.sources.literal import literal_rows
@@ -36,10 +37,27 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    """The physical plan as text. ``explain`` only prints it, which threads cannot capture apart."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
+    """The plans of all that the block writes or checkpoints, by session. A stream has a session of its own."""
+    plans, write, checkpoint = defaultdict(list), DataFrameWriter.parquet, ClassicDataFrame.checkpoint
+
+    def recording_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans[writer._df.sparkSession].append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    def recording_checkpoint(rows: DataFrame) -> DataFrame:
+        plans[rows.sparkSession].append(plan_of(rows))
+        return checkpoint(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording_write)
+        patch.setattr(ClassicDataFrame, "checkpoint", recording_checkpoint)
+        yield plans
 
 
 @contextmanager

@@ -1,13 +1,13 @@
 """Every job that has a plain SQL statement returns exactly its columns, types and rows."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
 from deskmart.registry import all_jobs
 from deskmart.sql_specs import spec_names
 from tests.compare import assert_matches_spec
-from tests.helpers import AS_IF_LARGE, plan_of
+from tests.helpers import AS_IF_LARGE, plan_of, recorded_plans
 
 JOBS = all_jobs()
 STEPS_THAT_DO_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
@@ -34,6 +34,8 @@ SITUATIONS = {
         "join_grain_check",
         "weekday_hour_load",
         "close_lead_curve",
+        "consolidate_ticket_feeds",
+        "apply_confirmed_links",
         "frequent_tag_sets",
         "stream_fct_tickets",
     ],
@@ -43,6 +45,10 @@ SITUATIONS = {
         "double_submissions",
         "requester_alias_groups",
         "orphan_references",
+        "ticket_next_close",
+        "close_schedule_conflicts",
+        "close_support_hours",
+        "ticket_state_history",
     ],
     "clocks_jump_at_midnight": ["fct_tickets_incremental", "ticket_clock_times", "source_freshness"],
 }
@@ -51,7 +57,13 @@ CASES = [(situation, name) for situation, names in SITUATIONS.items() for name i
 
 
 @pytest.fixture(scope="module")
-def started(request, spark, messy_desk, empty_desk, supplied):
+def intermediate_plans():
+    with recorded_plans() as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def started(request, intermediate_plans, spark, messy_desk, empty_desk, supplied):
     """The selected cases, started side by side, because on so few rows a job mostly waits for its next stage."""
     source_dirs = {"supplied": str(supplied / "sf0.001"), "empty": empty_desk}
 
@@ -61,7 +73,8 @@ def started(request, spark, messy_desk, empty_desk, supplied):
             session.conf.set(key, value)
         return JOBS[name](session, source_dir), source_dir
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    items = (item for item in request.session.items if item.function is test_job_matches_its_sql)
+    selected = [item.callspec.params["case"] for item in items]
     with ThreadPoolExecutor(max_workers=4) as pool:
         yield {case: pool.submit(run, *case) for case in selected}
         pool.shutdown(cancel_futures=True)
@@ -73,3 +86,9 @@ def test_job_matches_its_sql(started, case):
     plan = plan_of(result)
     assert not [step for step in STEPS_THAT_DO_NOT_SCALE if step in plan]
     assert_matches_spec(result, case[1], source_dir)
+
+
+def test_what_the_jobs_write_or_checkpoint_on_their_way_scales_too(started, intermediate_plans):
+    wait(started.values())
+    plans = [plan for of_session in intermediate_plans.values() for plan in of_session]
+    assert not [plan for plan in plans if any(step in plan for step in STEPS_THAT_DO_NOT_SCALE)]

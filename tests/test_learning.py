@@ -3,6 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -38,50 +39,63 @@ def is_new(ticket) -> bool:
     return ticket.created_at is not None and ticket.created_at >= CUTOFF
 
 
+def stored_scores(spark, job: str) -> dict[str, float]:
+    return dict(tuples(spark.table("audit.model_scores").where(f"job = '{job}'"), "measure", "value"))
+
+
+def stored_error_ratio(spark, job: str) -> float:
+    errors = stored_scores(spark, job)
+    return errors["model_error"] / errors["baseline_error"]
+
+
 def error_ratio(rows) -> float:
     known = [row for row in rows if row.actual_tickets is not None]
     model = sum(abs(row.predicted_tickets - row.actual_tickets) for row in known)
     return model / sum(abs(row.baseline_tickets - row.actual_tickets) for row in known)
 
 
-def test_the_close_forecast_beats_the_training_mean(spark, source_dir):
+def test_the_close_forecast_beats_the_training_mean(spark, source_dir, warehouse_dir):
     closes = [row for row in spec_rows("fct_ticket_volume_by_close", source_dir) if row.scheduled_close_date]
     counts = [(row.close_id, row.scheduled_close_date, row.tickets_30d_before_close_same_partner) for row in closes]
-    rows = jobs.forecast_close_tickets(spark, source_dir).collect()
+    rows = jobs.forecast_close_tickets(spark, source_dir, warehouse_dir).collect()
     assert {row.close_id: row.actual_tickets for row in rows} == {
         close: count if day < date(2026, 1, 1) else None for close, day, count in counts if day >= date(2025, 7, 31)
     }
     assert rows[0].baseline_tickets == pytest.approx(mean(count for _, day, count in counts if day < CUTOFF.date()))
     assert error_ratio(rows) < 0.5
+    assert stored_error_ratio(spark, "forecast_close_tickets") == pytest.approx(error_ratio(rows))
 
 
-def test_the_daily_forecast_beats_last_quarters_mean(spark, source_dir, fact):
+def test_the_daily_forecast_beats_last_quarters_mean(spark, source_dir, warehouse_dir, fact):
     counts = Counter(ticket.created_at.date() for ticket in fact if ticket.created_at)
     days = [date(2025, 10, 1) + timedelta(offset) for offset in range(-91, 91)]
-    rows = sorted(jobs.forecast_daily_tickets(spark, source_dir).collect())
+    rows = sorted(jobs.forecast_daily_tickets(spark, source_dir, warehouse_dir).collect())
     assert [(row.forecast_date, row.actual_tickets) for row in rows] == [(day, counts[day]) for day in days[91:]]
     assert rows[0].baseline_tickets == pytest.approx(mean(counts[day] for day in days[:91]))
     assert error_ratio(rows) < 0.7
+    assert stored_error_ratio(spark, "forecast_daily_tickets") == pytest.approx(error_ratio(rows))
 
 
-def test_resolution_times_beat_the_training_median(spark, source_dir, fact):
+def test_resolution_times_beat_the_training_median(spark, source_dir, warehouse_dir, fact):
     hours = {t.ticket_id: t.resolution_time_hours for t in fact if t.is_resolved and t.resolved_at and t.created_at}
     hours = {number: value for number, value in hours.items() if value >= 0}
     usual = median(hours[t.ticket_id] for t in fact if t.ticket_id in hours and t.resolved_at < CUTOFF)
-    rows = jobs.predict_resolution_hours(spark, source_dir).collect()
+    rows = jobs.predict_resolution_hours(spark, source_dir, warehouse_dir).collect()
     expected = {ticket.ticket_id: hours.get(ticket.ticket_id) for ticket in fact if is_new(ticket)}
     assert {row.ticket_id: row.actual_hours for row in rows} == expected
     known = [row for row in rows if row.actual_hours is not None]
     model_error = sum(abs(row.predicted_hours - row.actual_hours) for row in known)
     assert model_error < 0.8 * sum(abs(usual - row.actual_hours) for row in known)
+    assert stored_scores(spark, "predict_resolution_hours")["model_error"] == pytest.approx(model_error / len(known))
 
 
-def test_urgency_ranks_well_and_is_right_on_average(spark, source_dir, fact):
-    predictions = jobs.predict_high_priority(spark, source_dir)
+def test_urgency_ranks_well_and_is_right_on_average(spark, source_dir, warehouse_dir, fact):
+    predictions = jobs.predict_high_priority(spark, source_dir, warehouse_dir)
     assert set(by_key(predictions, "ticket_id")) == {ticket.ticket_id for ticket in fact if is_new(ticket)}
     quality = scores.separation(predictions, "is_high_priority", "probability")
     assert quality.area_under_roc > 0.75
     assert quality.mean_probability == pytest.approx(quality.true_share, abs=0.04)
+    assert stored_scores(spark, "predict_high_priority") == vars(quality)
 
 
 def test_the_area_under_the_curve_counts_ties_half(spark):
@@ -90,23 +104,25 @@ def test_the_area_under_the_curve_counts_ties_half(spark):
     assert quality == scores.Separation(4, 0.875, pytest.approx(0.5), 0.5)
 
 
-def test_most_suggested_tags_are_among_the_real_ones(spark, source_dir, fact, tags_of):
-    rows = by_key(jobs.suggest_tags(spark, source_dir), "ticket_id")
+def test_most_suggested_tags_are_among_the_real_ones(spark, source_dir, warehouse_dir, fact, tags_of):
+    rows = by_key(jobs.suggest_tags(spark, source_dir, warehouse_dir), "ticket_id")
     assert set(rows) == {t.ticket_id for t in fact if is_new(t) or not t.created_at or not tags_of[t.ticket_id]}
     for number, row in rows.items():
         assert row.suggested_tag is not None
         assert row[2:] == ((True, row.suggested_tag in tags_of[number]) if tags_of[number] else (False, None))
     assert mean(row.hit for row in rows.values() if row.is_tagged) > 0.8
+    hits = [row.hit for row in rows.values() if row.is_tagged]
+    assert stored_scores(spark, "suggest_tags") == pytest.approx({"rows": len(hits), "hit_rate": mean(hits)})
 
 
-def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, source_dir, fact, tags_of):
+def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, source_dir, warehouse_dir, fact, tags_of):
     tickets = defaultdict(list)
     for ticket in fact:
         if ticket.investor_id:
             tickets[ticket.investor_id].append(tags_of[ticket.ticket_id])
     counts = Counter(tag for history in tickets.values() for tags in history for tag in tags)
     commonest = sorted(counts, key=lambda tag: (-counts[tag], tag))[:10]
-    rows = jobs.investor_segments(spark, source_dir).collect()
+    rows = jobs.investor_segments(spark, source_dir, warehouse_dir).collect()
     assert {row[:2] for row in rows} == {(who, len(history)) for who, history in tickets.items() if len(history) >= 3}
 
     profiles = np.array([[mean(tag in tags for tags in tickets[row.investor_id]) for tag in commonest] for row in rows])
@@ -117,6 +133,10 @@ def test_segments_are_tight_and_everyone_is_in_the_nearest(spark, source_dir, fa
     assert [row.distance for row in rows] == pytest.approx(own)
     assert (distances.argmin(axis=1) == segments).mean() >= 0.95
     assert (own**2).sum() <= 0.7 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    shares = tuples(spark.table("audit.segment_profiles"))
+    assert len(shares) == means.size
+    for segment, investors, tag, share in shares:
+        assert (investors, share) == pytest.approx(((segments == segment).sum(), means[segment, commonest.index(tag)]))
 
 
 @pytest.mark.parametrize(
@@ -191,8 +211,12 @@ def test_one_past_close_is_too_little_to_learn_from_so_its_count_is_the_forecast
     assert tuples(jobs.forecast_close_tickets(spark, desk)) == [("2025-12-01", date(2025, 12, 1), 1.0, 1.0, 0)]
 
 
-def test_a_rare_slow_kind_of_ticket_is_predicted_to_be_slow(spark, tmp_path):
+@pytest.mark.parametrize("pasted_mails", [0, 9])
+def test_a_rare_slow_kind_of_ticket_is_predicted_to_be_slow(spark, tmp_path, pasted_mails):
+    # A made-up mail of thousands of words, each of which is then commoner than those of the slow tickets.
+    mail = " ".join(map("".join, product("bcdfghjklmnpqrs", repeat=3)))
     past = [("password reset", "2025-01-01")] * 995 + [("legal dispute", "2025-01-31")] * 8
+    past += [(mail, "2025-01-01")] * pasted_mails
     tickets = [
         {"subject": subject, "status": "closed", "created_at": serial("2025-01-01"), "resolved_at": serial(day)}
         for subject, day in past
@@ -252,17 +276,87 @@ def test_the_staffing_plan_covers_the_forecast_and_clears_the_backlog(spark, tmp
 def test_planted_themes_are_found_unless_a_tag_names_them(spark, tmp_path, warehouse_dir):
     # Made-up subjects: each matter comes with each complaint.
     matters = {"Source of wealth form": "kyc", "magic link": "login", "capital call": "capital_call", "Gift deed": None}
+    matters["passkey"] = "login"
     complaints = ["{} not working", "Please help with the {}", "Re: {} looks wrong", "{}?", "{} (ref 12)"]
     subjects = [(complaint.format(matter), tag) for matter, tag in matters.items() for complaint in complaints] * 2
     subjects += [(None, None), ("once only", "kyc")]
     tickets = [{"ticket_id": number, "subject": text, "tags": tag} for number, (text, tag) in enumerate(subjects)]
     themes = jobs.discover_subject_topics(spark, write_desk(tmp_path / "desk", tickets=tickets), warehouse_dir)
-    assert tuples(themes, "key_words", "ticket_count", "nearest_tag", "kind") == [
+    assert tuples(spark.table("marts.subject_themes"), "key_words", "ticket_count", "nearest_tag", "kind") == [
         ("gift deed", 10, None, "cuts_across_tags"),
-        ("looks wrong", 8, "capital_call", "cuts_across_tags"),
+        ("looks wrong", 10, "login", "boilerplate"),
         ("magic link", 10, "login", "refines_tag"),
-        ("not working", 8, "capital_call", "cuts_across_tags"),
+        ("not working", 10, "login", "boilerplate"),
+        ("passkey", 10, "login", "refines_tag"),
         ("source wealth form", 10, "kyc", "refines_tag"),
     ]
-    members = spark.table("marts.fct_ticket_themes").where("key_words = 'magic link'")
-    assert set(by_key(members, "ticket_id")) == {row["ticket_id"] for row in tickets if row["tags"] == "login"}
+    rows = themes.collect()
+    assert [row.kind == "boilerplate" for row in rows] == [False] * 40 + [True] * 20
+    expected = [ticket["ticket_id"] for ticket in tickets if "passkey" in (ticket["subject"] or "")]
+    assert [row.ticket_id for row in rows if row.key_words == "passkey"] == expected
+    assert tuples(spark.table("marts.fct_ticket_themes"), "ticket_id") == tuples(themes, "ticket_id")
+
+
+def test_the_only_theme_of_a_desk_is_no_boilerplate(spark, tmp_path):
+    tickets = [{"ticket_id": number, "subject": "passkey", "tags": "login"} for number in range(100)]
+    themes = jobs.discover_subject_topics(spark, write_desk(tmp_path, tickets=tickets))
+    assert tuples(themes, "key_words", "kind") == [("passkey", "refines_tag")] * 100
+
+
+def daily_forecast(spark, folder, tickets_by_age: dict[int, int]) -> list[float]:
+    days = [serial(date(2025, 10, 1) - timedelta(age)) for age, count in tickets_by_age.items() for _ in range(count)]
+    desk = write_desk(folder, tickets=[{"ticket_id": number, "created_at": day} for number, day in enumerate(days)])
+    return [row.predicted_tickets for row in sorted(jobs.forecast_daily_tickets(spark, desk).collect())]
+
+
+@pytest.mark.parametrize("days", [1, 55, 56])
+def test_a_flat_history_is_forecast_flat_however_short(spark, tmp_path, days):
+    assert daily_forecast(spark, tmp_path, dict.fromkeys(range(1, days + 1), 100)) == [100.0] * 91
+
+
+def test_tickets_older_than_two_years_affect_the_forecast_but_a_misdated_one_hardly(spark, tmp_path):
+    flat = dict.fromkeys(range(1, 750), 10)
+    grown = daily_forecast(spark, tmp_path / "grown", flat | dict.fromkeys(range(750, 1100), 2))
+    assert 10.5 < grown[0] < grown[-1]
+    assert daily_forecast(spark, tmp_path / "misdated", flat | {9000: 1}) == pytest.approx([10] * 91, rel=0.05)
+
+
+def test_the_partners_plans_beat_their_baselines_and_add_up_to_the_desks(spark, source_dir, warehouse_dir, fact):
+    rows = jobs.partner_staffing_plan(spark, source_dir, warehouse_dir).collect()
+    assert {row.partner_id for row in rows} == {row.partner_id for row in fact + spec_rows("stg_partners", source_dir)}
+    counts = Counter((ticket.partner_id, ticket.ticket_week.date()) for ticket in fact if ticket.created_at)
+    for row in rows:
+        is_over = row.week_start <= date(2025, 12, 22)
+        assert row.actual_tickets == (counts[row.partner_id, row.week_start] if is_over else None)
+    assert stored_error_ratio(spark, "partner_staffing_plan") < 0.8
+
+    for week in jobs.weekly_staffing_plan(spark, source_dir).collect():
+        planned = sum(row.forecast_tickets for row in rows if row.week_start == week.week_start)
+        assert planned == pytest.approx(week.forecast_tickets, rel=0.001)
+
+
+def test_a_partners_agents_follow_from_its_past_alone(spark, tmp_path):
+    # A made-up desk with one ticket a day for a partner and one for nobody, and a rush on the plan date.
+    plan_date = date(2025, 10, 1)
+    tickets = [
+        {"created_at": serial(plan_date - timedelta(age)), "status": "open" if age <= 12 else "closed", **sender}
+        for age in [0] * 50 + list(range(1, 120))
+        for sender in ({"requester_email": "m@x.example"}, {})
+    ]
+    logged = [(200, 20, 9), (200, 40, 9), (201, 120, 9), (201, 480, 10)]
+    desk = write_desk(
+        tmp_path,
+        tickets=[{"ticket_id": number, **row} for number, row in enumerate(tickets)],
+        partners=[{"partner_id": "busy"}, {"partner_id": "idle"}],
+        relationship_managers=[{"rm_id": "m", "partner_id": "busy", "email": "m@x.example"}],
+        time_entries=[
+            {"entry_id": number, "ticket_id": ticket, "minutes": minutes, "started_at": datetime(2025, month, 1)}
+            for number, (ticket, minutes, month) in enumerate(logged)
+        ],
+    )
+    plan = jobs.partner_staffing_plan(spark, desk, run_date=plan_date, backtest_date=plan_date, weeks=1)
+    assert tuples(plan.drop("plan_date", "week_start")) == [
+        ("busy", 7.0, 7.0, None, 12, 12.0, 0.4),
+        ("idle", 0.0, 0.0, None, 0, 0.0, 0.0),
+        (None, 7.0, 7.0, None, 12, 12.0, 0.4),
+    ]

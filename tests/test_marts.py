@@ -191,8 +191,9 @@ def test_a_label_repeated_in_the_csv_file_is_reported_but_doubles_no_ticket(spar
 
 
 def test_a_large_fact_is_stored_by_month_and_read_by_month(spark, messy_desk, warehouse_dir, as_if_large):
-    jobs.fct_tickets(spark, messy_desk, warehouse_dir)
-    assert_matches_spec(spark.table("marts.fct_tickets"), "fct_tickets", messy_desk)
+    fact = jobs.fct_tickets(spark, messy_desk, warehouse_dir)
+    assert_matches_spec(fact, "fct_tickets", messy_desk)
+    assert_matches_spec(spark.table("marts.fct_tickets").select(*fact.columns), "fct_tickets", messy_desk)
     report = struggling_investors(spark, messy_desk, warehouse_dir)
     assert "PartitionFilters: [isnotnull(ticket_month" in plan_of(report)
     assert_matches_spec(report, "struggling_investors", messy_desk)

@@ -37,6 +37,7 @@ def test_versions_may_arrive_in_any_order_and_more_than_once(spark, messy_desk,
         ("fct_tickets_incremental", "fct_tickets", 2),
         ("fct_tickets_incremental", "fct_tickets", 3),
         ("close_volume_refresh", "fct_ticket_volume_by_close", 3),
+        ("apply_confirmed_links", "fct_tickets", 3),
     ],
 )
 def test_a_stopped_run_resumes(spark, messy_desk, warehouse_dir, name, table, write):
@@ -156,3 +157,51 @@ def test_the_built_marts_are_tables_at_every_size(spark, messy_desk, warehouse_d
     assert_matches_spec(summary, "build_support_marts", messy_desk)
     for (mart,) in tuples(summary.where("layer = 'marts'"), "model"):
         assert spark.catalog.getTable(f"marts.{mart}").tableType == "EXTERNAL"
+
+
+def test_a_confirmed_link_outlasts_a_merge_until_a_newer_review_withdraws_it(spark, tmp_path, warehouse_dir):
+    ticket = {"ticket_id": 1, "requester_email": "second@x.example"}
+
+    def desk_with(year: int, account: str) -> str:
+        review = {"review_id": year, "reviewed_at": datetime(year, 1, 1), "requester_email": " Second@x.example"}
+        return write_desk(
+            tmp_path / str(year),
+            tickets=[ticket],
+            ticket_updates=[{**one_version(1, 2026)[0], **ticket}],
+            investors=[{"investor_id": "ann", "email": "first@x.example"}],
+            address_reviews=[{**review, "platform_role": "investor", "platform_id": account}],
+        )
+
+    def attribution(source_dir: str) -> list[tuple]:
+        linked = jobs.apply_confirmed_links(spark, source_dir, warehouse_dir)
+        return tuples(linked, "requester_type", "investor_id", "review_id")
+
+    confirmed = desk_with(2024, "ann")
+    assert attribution(confirmed) == [("investor", "ann", 2024)]
+    merged = jobs.fct_tickets_merge(spark, confirmed, warehouse_dir)
+    assert tuples(merged, "subject", "investor_id") == [("version 1", "ann")]
+    assert attribution(desk_with(2025, "nobody")) == [("unknown_business", None, None)]
+    assert attribution(desk_with(2023, "ann")) == [("unknown_business", None, None)]
+    assert tuples(spark.table("audit.unknown_accounts"), "review_id", "platform_id") == [(2025, "nobody")]
+
+
+def test_a_stopped_consolidation_ends_with_every_row_accounted_for(spark, tmp_path, warehouse_dir):
+    lines = ["2,,,from csv,,,,,,", "4,,,from csv,,,,,,", "4,,,again,,,,,,", "5,cut off"]
+    tickets = [{"ticket_id": number, "subject": "exported"} for number in (1, 2, 2)]
+    source_dir = write_desk(
+        tmp_path / "desk",
+        tickets=[*tickets, {"ticket_id": 3, "requester_email": "qa@corp.example"}],
+        ticket_updates=one_version(1, 2026) + one_version(2, 2025),
+        ticket_csv_lines=[{"line_id": number, "file_name": "f", "line": line} for number, line in enumerate(lines)],
+    )
+    with stopped_at_write("dim_requesters", 1):
+        jobs.consolidate_ticket_feeds(spark, source_dir, warehouse_dir)
+    assert tuples(jobs.consolidate_ticket_feeds(spark, source_dir, warehouse_dir), "feed", "outcome", "row_count") == [
+        *(("ticket_csv_lines", outcome, 1) for outcome in ("malformed", "published", "repeat", "superseded")),
+        *(("ticket_updates", outcome, 1) for outcome in ("published", "superseded")),
+        *(("tickets", outcome, 1) for outcome in ("internal", "published", "repeat", "superseded")),
+    ]
+    subjects = tuples(spark.table("marts.fct_tickets"), "ticket_id", "subject")
+    assert subjects == [(1, "version 1"), (2, "exported"), (4, "from csv")]
+    assert tuples(spark.table("audit.rejected_csv_lines"), "line", "reason") == [("5,cut off", "malformed")]
+    assert spark.table("audit.test_results").count() == 45

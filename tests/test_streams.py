@@ -2,7 +2,7 @@
 
 import os
 import random
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import DataFrameReader
@@ -27,10 +27,11 @@ from tests.made_up import messy_tables, serial, write_desk, write_table
         ("open_queue", "ticket_updates"),
         ("status_changes", "ticket_updates"),
         ("export_health", "ticket_updates"),
+        ("ticket_state_history", "ticket_updates"),
     ],
 )
 def test_a_stream_stopped_within_a_batch_resumes(spark, messy_desk, tmp_path, warehouse_dir, table, source):
-    name, inbox = f"stream_{table}", tmp_path / "inbox"
+    name, inbox = table if hasattr(jobs, table) else f"stream_{table}", tmp_path / "inbox"
     rows = messy_tables(seed=1)[source]
     random.Random(0).shuffle(rows)
 
@@ -120,3 +121,16 @@ def test_a_large_live_fact_is_pruned_by_month(spark, messy_desk, warehouse_dir,
     december = spark.table("live.fct_tickets").where("ticket_month = TIMESTAMP_NTZ '2025-12-01'")
     assert "PartitionFilters: [isnotnull(ticket_month" in plan_of(december)
     assert len(december.inputFiles()) == 1
+
+
+def test_a_late_version_splits_a_stored_period(spark, tmp_path, warehouse_dir):
+    desk, inbox = write_desk(tmp_path / "desk", tickets=[{"ticket_id": 1, "status": "open"}]), tmp_path / "inbox"
+
+    def periods_after(day: int, status: str) -> list[tuple]:
+        version = {"update_id": day, "ticket_id": 1, "status": status, "updated_at": datetime(2026, 1, day)}
+        write_table(inbox / f"{day}.parquet", "ticket_updates", [version])
+        history = jobs.ticket_state_history(spark, desk, warehouse_dir, str(inbox))
+        return tuples(history.selectExpr("period_number", "status", "day(valid_from)", "day(valid_to)", "is_current"))
+
+    assert periods_after(9, " Open") == [(1, "open", None, None, True)]
+    assert periods_after(5, "closed") == [(1, "open", None, 5, False), (2, "closed", 5, 9, False), (3, "open", 9, None, True)]
