@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from deskmart.llm.batches import sliced_udf, utf8
 from deskmart.llm.fitting import fit_calibration, sample_texts, sigmoid
 
-BLOCK_BYTES = 2048
+BLOCK_BYTES = 1024
 LEVEL = 3
 FOLDS = 3
 # The header bytes of a zstandard frame of one block, which say nothing about its content.
@@ -26,6 +26,8 @@ FRAME_BYTES = 9
 # Added to lengths, so that one byte more or less is weak evidence in a very short text.
 SMOOTHING_BYTES = 32
 MIN_DICTIONARY_BYTES = 256
+# A dictionary is made of stretches this short, which leaves room for the words of the rarer languages.
+SEGMENT_BYTES = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ def fit_quality_model(
     labels: DataFrame,
     sample_rows: int = 4000,
     sample_bytes: int = 16 * 1024**2,
-    dictionary_bytes: int = 16 * 1024,
+    dictionary_bytes: int = 32 * 1024,
 ) -> QualityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 1 for good or 0 for bad.
 
@@ -126,7 +128,7 @@ def _build_dictionaries(good: Sequence[bytes], bad: Sequence[bytes], most_bytes:
 def _build_dictionary(texts: Sequence[bytes], size: int) -> bytes:
     blocks = [block for text in texts for block in _blocks(text)]
     try:
-        return zstandard.train_dictionary(size, blocks, k=64, d=6, level=LEVEL, split_point=1.0).as_bytes()
+        return zstandard.train_dictionary(size, blocks, k=SEGMENT_BYTES, d=8, level=LEVEL, split_point=1.0).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of blocks; zstandard then takes the text itself as a dictionary.
         return b"\n".join(texts)[-size:]
