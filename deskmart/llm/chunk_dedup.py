@@ -5,8 +5,9 @@ its 16 bits depend on the last 16 bytes alone. Among any ``chunk_words`` consecu
 least hash ends a chunk. Cuts thus follow the content, and an insertion changes only the chunks around it. Unlike a
 bit mask with a forced maximum, this rule bounds the size of chunks without ever depending on an earlier cut.
 
-Chunks are compared by digest. One that a document with a smaller id holds is a repeat, and a long enough run of
-repeats is cut out. Short runs stay, since common phrases repeat everywhere.
+Chunks are compared by digest. One that a document with a smaller id holds is a repeat, and runs of repeats are cut
+out. But the larger a corpus, the more of its short chunks repeat by chance, each from somewhere else. So a run must
+have a witness: a longer stretch from one of its cuts, picked by the same hash, that an earlier document holds too.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskmart.llm.batches import byte_buffers, sliced_udf, slices, stretches, unused_name, utf8
+from deskmart.llm.batches import byte_buffers, offsets_of, sliced_udf, slices, stretches, unused_name, utf8
 
 GEAR_BYTES = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) >> 16 for value in range(256)], np.uint16)
@@ -26,18 +27,41 @@ SPACE = ord(" ")
 SPANS = "array<struct<start: long, end: long>>"
 
 
+@dataclass(frozen=True)
+class Chunking:
+    """Chunks of at most ``chunk_words`` words that reveal every shared passage of over ``passage_words``."""
+
+    passage_words: int = 50
+    chunk_words: int = 10
+
+    def __post_init__(self) -> None:
+        if not 0 < 2 * self.chunk_words <= self.witness_words:
+            raise ValueError(f"Chunks of {self.chunk_words} words cannot single out passages of {self.passage_words}.")
+
+    @property
+    def witness_words(self) -> int:
+        """What is surely left of a passage after the first witness in it starts.
+
+        The hash may need eight one-letter words to forget what came before, and witnesses start up to two
+        chunks apart.
+        """
+        return self.passage_words + 1 - GEAR_BYTES // 2 - 2 * self.chunk_words
+
+
 @dataclass(frozen=True)
 class Chunks:
-    """The chunks of some texts in order: each one's text, its bytes there, its number of words and its digest.
+    """The chunks of some texts in order: each one's text, its bytes there and its digest.
 
-    A chunk includes the white space that follows it, though its digest does not.
+    A chunk includes the white space that follows it, though its digest does not. ``witnesses`` holds the digest
+    of the witness that starts with each of the ``witnessed`` chunks.
     """
 
     rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    words: np.ndarray
     digests: np.ndarray
+    witnessed: np.ndarray
+    witnesses: np.ndarray
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -49,8 +73,8 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_texts(texts: pa.Array, chunk_words: int) -> Chunks:
-    """Cut texts into chunks of 1 to ``chunk_words`` words. All ASCII white space counts as a space."""
+def chunk_texts(texts: pa.Array, chunking: Chunking) -> Chunks:
+    """Cut texts into chunks of whole words. All ASCII white space counts as a space."""
     data, offsets = byte_buffers(texts)
     data = np.where((data >= ord("\t")) & (data <= ord("\r")), np.uint8(SPACE), data)
     in_word = data != SPACE
@@ -65,35 +89,34 @@ def chunk_texts(texts: pa.Array, chunk_words: int) -> Chunks:
     age = np.minimum(word_ends - offsets[rows], GEAR_BYTES)
     hashes = (rolled[word_ends] - (rolled[offsets[rows]].astype(np.int64) << age)) & 0xFFFF
 
-    is_last = np.diff(rows, append=len(texts)) > 0
-    is_cut = is_last.copy()
-    least = _places_of_minima(hashes, chunk_words)
-    is_cut[least[rows[: len(least)] == rows[chunk_words - 1 :]]] = True
-    last = np.flatnonzero(is_cut)
-    words = np.diff(last, prepend=-1)
-    starts, rows = word_starts[last - words + 1], rows[last]
-    ends = np.where(is_last[last], offsets[rows + 1], np.roll(starts, -1))
+    content = data.tobytes()
 
-    contents = map(data.tobytes().__getitem__, map(slice, starts.tolist(), word_ends[last].tolist()))
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(last)).view(np.int64)
-    return Chunks(rows, starts - offsets[rows], ends - offsets[rows], words, digests)
+    def digests(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        pieces = map(content.__getitem__, map(slice, word_starts[first].tolist(), word_ends[last].tolist()))
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64, len(first)).view(np.int64)
 
+    words_left = first_words[rows + 1] - np.arange(len(rows)) - 1
+    last = np.flatnonzero(_is_least(hashes, rows, chunking.chunk_words) | (words_left == 0))
+    first = last - np.diff(last, prepend=-1) + 1
+    is_anchor = _is_least(hashes, rows, 2 * chunking.chunk_words) & (words_left >= chunking.witness_words)
+    witnessed = np.roll(is_anchor[last], 1)
+    witnesses = np.zeros(len(last), np.int64)
+    witnesses[witnessed] = digests(first[witnessed], first[witnessed] + chunking.witness_words - 1)
 
-def _places_of_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For each window of ``width`` hashes, the place of its first smallest one."""
+    starts, rows = word_starts[first], rows[last]
+    ends = np.where(words_left[last] == 0, offsets[rows + 1], np.roll(starts, -1))
+    return Chunks(rows, starts - offsets[rows], ends - offsets[rows], digests(first, last), witnessed, witnesses)
+
+
+def _is_least(hashes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
+    """Whether each hash is the first smallest of some ``width`` consecutive ones of its text."""
     keys, covered = hashes << 32 | np.arange(len(hashes)), 1
     while covered < width:
         step = min(covered, width - covered)
         keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-    return keys & 0xFFFFFFFF
-
-
-def shortest_run(passage_words: int, chunk_words: int) -> int:
-    """How many words of any shared passage of over ``passage_words`` words are sure to lie in shared chunks.
-
-    The hash may need eight one-letter words to forget what came before, and each end may lose up to a chunk.
-    """
-    return passage_words + 2 - GEAR_BYTES // 2 - 2 * chunk_words
+    is_least = np.zeros(len(hashes), bool)
+    is_least[keys[rows[: len(keys)] == rows[width - 1 :]] & 0xFFFFFFFF] = True
+    return is_least
 
 
 def remove_repeated_passages(
@@ -101,34 +124,33 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut from each ``text`` the passages that a document with a smaller ``doc_id`` holds too.
 
-    Every shared passage of over ``passage_words`` words is cut, but for a few words at its ends; so may be a
-    shorter one, down to ``shortest_run`` words. The column ``spans`` lists each cut's ``start`` and ``end``, as
-    code points of the original text with the end excluded. Other columns are kept, unless they bear that name.
+    Every shared passage of over ``passage_words`` words is cut, but for a few words at its ends. So may be a
+    shorter one, down to the length of a witness: 23 words by default. The column ``spans`` lists each cut's
+    ``start`` and ``end``, as code points of the original text with the end excluded. Other columns are kept,
+    unless they bear that name.
 
     Null, empty and short texts are unchanged, and long ones are searched in full. What repeats only within one
     document stays. Repeated rows are one document and are cut alike. A row without an id is neither cut nor a
     reason to cut. No rows give no rows.
     """
-    min_words = shortest_run(passage_words, chunk_words)
-    if not 0 < chunk_words < min_words:
-        raise ValueError(f"Chunks of {chunk_words} words cannot single out passages of {passage_words}.")
+    chunking = Chunking(passage_words, chunk_words)
     key, repeats, outcome = (unused_name(docs, f"{spans}_{stem}") for stem in ("key", "repeats", "outcome"))
     cut = sliced_udf(
-        lambda texts, digests: _cut_runs(texts, digests, chunk_words, min_words),
+        lambda texts, digests: _cut_runs(texts, digests, chunking),
         f"struct<text: string, spans: {SPANS}>",
     )
     return (
-        docs.join(_repeated_chunks(docs, chunk_words).toDF(key, repeats), F.col("doc_id") == F.col(key), "left")
+        docs.join(_repeated_chunks(docs, chunking).toDF(key, repeats), F.col("doc_id") == F.col(key), "left")
         .withColumn(outcome, cut("text", repeats))
         .withColumns({"text": F.coalesce(F.col(outcome)["text"], "text"), spans: F.col(outcome)["spans"]})
         .drop(key, repeats, outcome)
     )
 
 
-def _repeated_chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """``doc_id`` and the ``digests`` of its chunks that an earlier document holds."""
+def _repeated_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """``doc_id`` and the ``digests`` of its chunks and witnesses that an earlier document holds."""
     identified = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    claims = identified.mapInArrow(lambda rows: _claims(rows, chunk_words), "digest long, doc_id long, salt long")
+    claims = identified.mapInArrow(lambda rows: _claims(rows, chunking), "digest long, doc_id long, salt long")
     owner = F.min("doc_id").over(Window.partitionBy("digest", "salt"))
     return (
         claims.withColumn("is_repeat", F.col("salt").isNotNull() | (F.col("doc_id") > owner))
@@ -140,7 +162,7 @@ def _repeated_chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
     )
 
 
-def _claims(batches: Iterable[pa.RecordBatch], chunk_words: int) -> Iterator[pa.RecordBatch]:
+def _claims(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[pa.RecordBatch]:
     """Each document's distinct digests.
 
     Only the smallest id of a batch competes for a digest. The others have lost already, and are salted with
@@ -149,9 +171,10 @@ def _claims(batches: Iterable[pa.RecordBatch], chunk_words: int) -> Iterator[pa.
     for batch in filter(len, batches):
         ids, digests = [], []
         for rows in slices(batch["text"]):
-            chunks = chunk_texts(batch["text"][rows], chunk_words)
-            ids.append(batch["doc_id"][rows].to_numpy()[chunks.rows])
-            digests.append(chunks.digests)
+            chunks = chunk_texts(batch["text"][rows], chunking)
+            holders = batch["doc_id"][rows].to_numpy()[chunks.rows]
+            ids += [holders, holders[chunks.witnessed]]
+            digests += [chunks.digests, chunks.witnesses[chunks.witnessed]]
         ids, digests = np.concatenate(ids), np.concatenate(digests)
         order = np.lexsort((ids, digests))
         ids, digests = ids[order], digests[order]
@@ -162,20 +185,20 @@ def _claims(batches: Iterable[pa.RecordBatch], chunk_words: int) -> Iterator[pa.
         yield claims.filter(is_distinct)
 
 
-def _cut_runs(texts: pa.Array, repeats: pa.Array, chunk_words: int, min_words: int) -> pa.Array:
-    chunks, contents = chunk_texts(texts, chunk_words), utf8(texts)
+def _cut_runs(texts: pa.Array, repeats: pa.Array, chunking: Chunking) -> pa.Array:
+    chunks, contents = chunk_texts(texts, chunking), utf8(texts)
     outcomes = [{"text": None, "spans": []}] * len(texts)
     for own in stretches(chunks.rows):
         row = int(chunks.rows[own.start])
         if not repeats[row].is_valid:
             continue
-        known, digests = np.sort(repeats[row].values.to_numpy()), chunks.digests[own]
-        is_repeat = known[np.searchsorted(known, digests) % len(known)] == digests
+        known, digests = np.sort(repeats[row].values.to_numpy()), np.array([chunks.digests[own], chunks.witnesses[own]])
+        is_repeat, is_borne_out = known[np.searchsorted(known, digests) % len(known)] == digests
         first, after = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False)).reshape(-1, 2).T
-        words_before = np.concatenate([[0], np.cumsum(chunks.words[own])])
-        is_long = words_before[after] - words_before[first] >= min_words
-        if is_long.any():
-            cuts = zip(chunks.starts[own][first[is_long]].tolist(), chunks.ends[own][after[is_long] - 1].tolist())
+        witnesses_before = offsets_of(is_borne_out & chunks.witnessed[own])
+        is_cut = witnesses_before[after] > witnesses_before[first]
+        if is_cut.any():
+            cuts = zip(chunks.starts[own][first[is_cut]].tolist(), chunks.ends[own][after[is_cut] - 1].tolist())
             outcomes[row] = _without(contents[row].as_py(), cuts)
     span = pa.struct({"start": pa.int64(), "end": pa.int64()})
     return pa.array(outcomes, pa.struct({"text": pa.string(), "spans": pa.list_(span)}))

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from deskmart.llm.chunk_dedup import GEAR, chunk_texts, gear_hashes, remove_repeated_passages, shortest_run
+from deskmart.llm.chunk_dedup import GEAR, Chunking, chunk_texts, gear_hashes, remove_repeated_passages
 from tests.helpers import by_key, tuples
 from tests.llm.samples import documents, prose
 
@@ -14,7 +14,7 @@ PASSAGE = prose(1000, 51)
 
 
 def digests(*texts: str | None) -> list[list[int]]:
-    chunks = chunk_texts(pa.array(texts, pa.string()), 10)
+    chunks = chunk_texts(pa.array(texts, pa.string()), Chunking())
     return [chunks.digests[chunks.rows == row].tolist() for row in range(len(texts))]
 
 
@@ -29,9 +29,10 @@ def test_the_gear_hash_equals_its_byte_by_byte_form():
 def test_chunks_cover_a_text_and_do_not_depend_on_its_neighbours():
     texts = [prose(0, 200), None, "", "x", " \n", *(prose(seed, seed) for seed in range(40))]
     assert digests(*texts) == [digests(text)[0] for text in texts]
-    chunks = chunk_texts(pa.array(texts[:1]), 10)
+    chunks = chunk_texts(pa.array(texts[:1]), Chunking())
     assert [0, *chunks.ends] == [*chunks.starts, len(texts[0].encode())]
-    assert chunks.words.sum() == 200 and chunks.words.max() <= 10
+    words = [len(texts[0].encode()[start:end].split()) for start, end in zip(chunks.starts, chunks.ends)]
+    assert sum(words) == 200 and max(words) <= 10
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -39,14 +40,23 @@ def test_an_insertion_changes_only_the_chunks_around_it():
     assert 0 < len(set(before) - set(after)) <= 4
 
 
-@pytest.mark.parametrize("alphabet", [("a", "b"), ("long", "words", "here")])
-def test_any_passage_of_over_fifty_words_shares_a_long_run_of_chunks(alphabet):
-    for seed in range(300):
-        passage = " ".join(random.Random(seed).choices(alphabet, k=51))
-        (first,) = digests(f"{prose(seed, 17)} {passage} {prose(seed + 1, 30)}")
-        chunks = chunk_texts(pa.array([f"{prose(seed + 2, seed % 20)}\n{passage} {prose(seed + 3, seed % 7)}"]), 10)
-        runs = "".join("x" * words if digest in first else " " for digest, words in zip(chunks.digests, chunks.words))
-        assert max(map(len, runs.split())) >= shortest_run(50, 10)
+def test_any_passage_of_over_fifty_words_loses_at_least_its_middle(spark):
+    rows = []
+    for seed in range(600):
+        passage = " ".join(random.Random(seed).choices("ab" if seed % 2 else ("long", "words", "here"), k=51))
+        rows.append((seed, f"{prose(seed, 17)} {passage} {prose(seed + 600, 30)}"))
+        rows.append((seed + 600, f"{prose(seed + 1200, seed % 20)}\n{passage} {prose(seed + 1800, seed % 7)}"))
+    texts = dict(rows)
+    for row in remove_repeated_passages(documents(spark, rows)).where("doc_id >= 600").collect():
+        assert max(len(texts[row.doc_id][start:end].split()) for start, end in row.removed_spans) >= 24
+
+
+def test_a_text_whose_every_chunk_occurs_somewhere_else_is_no_repeat(spark):
+    words = prose(7, 150).split()
+    fragments = [(start, " ".join(words[start : start + 22])) for start in range(150)]
+    assert set(digests(" ".join(words))[0]) <= {digest for _, text in fragments for digest in digests(text)[0]}
+    result = remove_repeated_passages(documents(spark, [*fragments, (150, " ".join(words))]))
+    assert result.where("size(removed_spans) > 0").collect() == []
 
 
 def test_a_passage_stays_in_its_first_document_only_and_the_rest_is_untouched(spark, at_both_sizes):
