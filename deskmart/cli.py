@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
@@ -32,11 +32,11 @@ _WRITE_OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job: those given, or else all of the desk's."""
     parser = argparse.ArgumentParser(prog="deskmart", description="Support-desk analytics on Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         _add_options(subcommands.add_parser(name, help=description.splitlines()[0], description=description), job)
     return parser
@@ -57,9 +57,9 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parser.set_defaults(job=job)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 for a check that fails under ``--strict``, and 2 for a bad path or query."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, output, file_format, shown_rows = (options.pop(name) for name in ("job", "output", "format", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("deskmart").setLevel(logging.INFO)
