@@ -8,6 +8,9 @@ so the binomial distribution gives the count that nearly every true link reaches
 Collisions are counted inside tasks, on tiles of bounded size, and never become rows. A label of many tiles is
 first divided by the signs of further projections, several times over, so that a vector meets only the tiles
 around it. A tile reports one row per linked vector: its number of links and its group within the tile.
+
+Large groups of copies are never compared pair by pair. Equal vectors count as one. Near copies that lie in one
+ball, of half the threshold's angle, all link by the triangle inequality, and meet only the vectors outside it.
 """
 
 import math
@@ -22,12 +25,17 @@ from pyspark.sql import functions as F
 
 from deskmart.llm.batches import lengths_of, offsets_of, ranges, sliced_udf, steps
 from deskmart.llm.groups import smallest_reachable, united
-from deskmart.llm.vectors import as_matrix, dot_products, is_usable, of_pairs
+from deskmart.llm.vectors import as_matrix, dot_products, draw_vectors, is_usable, of_pairs
 from deskmart.operators.joins import lookup_join
 from deskmart.storage.scratch import staged
 
 QUERIES_PER_COUNT = 128
 MAX_SIGN_BITS = 30
+# Balls are looked for in a sample of this many vectors, around those with this many near copies in it.
+BALL_SAMPLE_ROWS = 2048
+MIN_SAMPLED_COPIES = 16
+NO_BALL = -1
+NUMBERS_PER_SLICE = 2**17
 SCOPE = ["label", "dimensions"]
 BUCKET = [*SCOPE, "division", "bucket"]
 
@@ -74,7 +82,7 @@ def group_embeddings(vectors: DataFrame, rule: CollisionRule = CollisionRule(),
     """Link the vectors of equal ``label`` whose cosine, in double precision, reaches the rule's threshold.
 
     Returns one row per vector: ``vec_id``; ``n_links``, the other vectors linked to it directly; ``component_id``,
-    the smallest id that links lead to; and ``kept``, whether that is its own. Equal vectors are compared as one.
+    the smallest id that links lead to; and ``kept``, whether that is its own.
 
     A vector links with nothing if its label is null, or it is null, zero or holds a null or non-finite component;
     nor do vectors of different lengths link. Rows without an id are left out, repeated rows count once, other
@@ -92,11 +100,10 @@ def group_embeddings(vectors: DataFrame, rule: CollisionRule = CollisionRule(),
     distinct = rows.where(F.col("digest").isNotNull()).drop("vec_id").dropDuplicates(["digest"])
     classes = staged(distinct.join(copies, "digest").withColumn("dimensions", F.size("embedding")))
 
-    found = staged(
-        _tiles(classes, rule, tile_rows)
-        .groupBy(*BUCKET, "low_shard", "high_shard")
-        .applyInArrow(lambda tile: _link_tile(tile, rule), "node long, other long, links long")
-    )
+    routed = staged(_routed(classes, rule, tile_rows))
+    tiles = _tiles(routed, tile_rows).groupBy(*BUCKET, "low_shard", "high_shard")
+    verified = tiles.applyInArrow(lambda tile: _link_tile(tile, rule), "node long, other long, links long")
+    found = staged(verified.unionByName(_links_within_balls(routed)))
     nodes = classes.select("digest", "copies", "node", F.col("node").alias("first_id"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = staged(smallest_reachable(nodes, found.select("node", "other")).join(links, "node", "left"))
@@ -111,28 +118,62 @@ def group_embeddings(vectors: DataFrame, rule: CollisionRule = CollisionRule(),
     )
 
 
-def _tiles(classes: DataFrame, rule: CollisionRule, tile_rows: int) -> DataFrame:
-    """One row for each tile of each vector. A bucket too large for a tile is cut into shards that meet in twos."""
+def _routed(classes: DataFrame, rule: CollisionRule, tile_rows: int) -> DataFrame:
+    """The distinct vectors with their ``ball`` and their ``buckets``, one for each division of their label."""
     worthwhile_bits = F.lit([bits if rule.divisions(bits) < 2**bits else 0 for bits in range(MAX_SIGN_BITS + 1)])
     halvings = F.least(F.ceil(F.log2(F.ceil(F.col("count") / tile_rows))), F.lit(MAX_SIGN_BITS)).cast("int")
     scopes = staged(classes.groupBy(*SCOPE).count().select(*SCOPE, worthwhile_bits[halvings].alias("bits")))
-    buckets_of = sliced_udf(lambda embeddings, bits: _buckets(embeddings, bits, rule), "array<int>", 2**17)
-    routed = staged(
-        lookup_join(classes, scopes, SCOPE, spread_by=["node"]).select(
-            *SCOPE, "node", "copies", "embedding", buckets_of("embedding", "bits").alias("buckets")
-        )
+    centres = _ball_centres(draw_vectors(classes, "node", BALL_SAMPLE_ROWS, classes.count()), rule)
+    ball_of = sliced_udf(lambda embeddings: _balls(embeddings, centres, rule), "int", NUMBERS_PER_SLICE)
+    buckets_of = sliced_udf(lambda embeddings, bits: _buckets(embeddings, bits, rule), "array<int>", NUMBERS_PER_SLICE)
+    return (
+        lookup_join(classes, scopes, SCOPE, spread_by=["node"])
+        .withColumns({"ball": ball_of("embedding"), "buckets": buckets_of("embedding", "bits")})
+        .drop("digest", "bits")
     )
+
+
+def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
+    """One row for each tile of each vector.
+
+    A bucket too large for a tile is cut into shards that meet in twos. Its fullest ball gets the last shards to
+    itself, and those meet only the outer ones.
+    """
     placed = routed.select("*", F.posexplode("buckets").alias("division", "bucket"))
-    shards = placed.groupBy(*BUCKET).agg(F.ceil(F.count("*") / tile_rows).alias("shards"))
+    crowded = (
+        placed.groupBy(*BUCKET, "ball")
+        .count()
+        .groupBy(*BUCKET)
+        .agg(F.expr("sum(count) AS total"), F.expr(f"max(struct(count, ball)) FILTER (WHERE ball != {NO_BALL}) AS top"))
+        .where(F.col("total") > tile_rows)
+        .selectExpr(
+            *BUCKET,
+            "top.ball AS inner_ball",
+            f"ceil(top.count / {tile_rows}) AS inner_shards",
+            f"ceil((total - coalesce(top.count, 0)) / {tile_rows}) AS outer_shards",
+        )
+    )
+    shard = "if(is_inner, outer_shards + pmod(xxhash64(node), inner_shards), pmod(xxhash64(node), outer_shards))"
     return (
-        lookup_join(placed, staged(shards.where("shards > 1")), BUCKET, spread_by=["node"])
-        .fillna({"shards": 1})
-        .selectExpr("*", "pmod(xxhash64(node), shards) AS shard", "explode(sequence(0L, shards - 1)) AS partner")
+        lookup_join(placed, staged(crowded), BUCKET, spread_by=["node"])
+        .fillna({"inner_shards": 0, "outer_shards": 1})
+        .selectExpr("*", "ball <=> inner_ball AS is_inner")
+        .selectExpr(*placed.columns, f"{shard} AS shard", "outer_shards + if(is_inner, 0, inner_shards) AS partners")
+        .where("partners > 0")
+        .selectExpr("*", "explode(sequence(0L, partners - 1)) AS partner")
         .selectExpr("*", "least(shard, partner) AS low_shard", "greatest(shard, partner) AS high_shard")
-        .drop("shards", "partner")
+        .drop("partners", "partner")
     )
 
 
+def _links_within_balls(routed: DataFrame) -> DataFrame:
+    """What a tile would report for the vectors that share a label and a ball."""
+    inside = routed.where(F.col("ball") != NO_BALL).select(*SCOPE, "ball", "node", "copies")
+    balls = staged(inside.groupBy(*SCOPE, "ball").agg(F.min("node").alias("other"), F.sum("copies").alias("total")))
+    members = lookup_join(inside, balls, [*SCOPE, "ball"], spread_by=["node"])
+    return members.selectExpr("node", "other", "total - copies AS links")
+
+
 def _rescaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Each vector times a power of two, which changes no cosine and keeps squares from overflowing or vanishing."""
     matrix = as_matrix(embeddings)
@@ -140,6 +181,39 @@ def _rescaled(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
+def _units(embeddings: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length that occurs: that length, the rows that have it, and their unit vectors."""
+    lengths = lengths_of(embeddings)
+    for dimensions in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == dimensions)
+        matrix = _rescaled(embeddings.take(rows))
+        yield dimensions, rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _ball_centres(sample: pa.Array, rule: CollisionRule) -> dict[int, list[np.ndarray]]:
+    """By length, the mean directions of the sample's groups of near copies. They save work but change no link."""
+    centres: dict[int, list[np.ndarray]] = {}
+    for dimensions, _rows, units in _units(sample):
+        is_near, is_free = units @ units.T >= rule.threshold, np.ones(len(units), bool)
+        for row in np.argsort(-is_near.sum(axis=1), kind="stable"):
+            copies = is_near[row] & is_free
+            if copies.sum() >= MIN_SAMPLED_COPIES:
+                direction = units[copies].sum(axis=0)
+                centres.setdefault(dimensions, []).append(direction / np.linalg.norm(direction))
+                is_free &= ~copies
+    return centres
+
+
+def _balls(embeddings: pa.Array, centres: dict[int, list[np.ndarray]], rule: CollisionRule) -> pa.Array:
+    """The number of each vector's nearest centre, if that is safely within half the threshold's angle."""
+    balls, least_cosine = np.full(len(embeddings), NO_BALL, np.int32), math.sqrt((1 + rule.threshold) / 2) + 1e-9
+    for dimensions, rows, units in _units(embeddings):
+        if dimensions in centres:
+            cosines = units @ np.array(centres[dimensions]).T
+            balls[rows] = np.where(cosines.max(axis=1) >= least_cosine, cosines.argmax(axis=1), NO_BALL)
+    return pa.array(balls)
+
+
 def _buckets(embeddings: pa.Array, sign_bits: pa.Array, rule: CollisionRule) -> pa.Array:
     """Each vector's bucket in every division of its label."""
     shapes, shape_of_row = np.unique(np.column_stack([lengths_of(embeddings), sign_bits]), axis=0, return_inverse=True)
@@ -173,7 +247,7 @@ def frequent_collisions(
 
 def _link_tile(tile: pa.Table, rule: CollisionRule) -> pa.Table:
     tile = tile.sort_by("node")
-    nodes, copies, shards = (tile[name].to_numpy() for name in ("node", "copies", "shard"))
+    nodes, copies, shards, balls = (tile[name].to_numpy() for name in ("node", "copies", "shard", "ball"))
     division, low_shard, high_shard = (tile[name][0].as_py() for name in ("division", "low_shard", "high_shard"))
     earlier_buckets = as_matrix(tile["buckets"]).T[:division]
     matrix = _rescaled(tile["embedding"])
@@ -184,8 +258,9 @@ def _link_tile(tile: pa.Table, rule: CollisionRule) -> pa.Table:
     links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for rows, columns in frequent_collisions(projected[low], projected[high], rule.reach, rule.needed_collisions):
         left, right = low[rows], high[columns]
-        # A pair counts once: in one order, and in the first division in which it shares a bucket.
+        # A pair counts once: in one order, in the first division in which it shares a bucket, and not within a ball.
         is_due = (left < right) | (low_shard != high_shard)
+        is_due &= (balls[left] != balls[right]) | (balls[left] == NO_BALL)
         for buckets in earlier_buckets:
             is_due &= buckets[left] != buckets[right]
         left, right = left[is_due], right[is_due]

@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm.batches import steps
-from deskmart.llm.fitting import HASH_RANGE, hash_limit
-from deskmart.llm.vectors import as_lists, as_matrix, is_usable, squared_distances
+from deskmart.llm.vectors import as_lists, as_matrix, draw_vectors, is_usable, squared_distances
 from deskmart.operators.ordering import top_rows
 from deskmart.storage.scratch import staged
 
@@ -90,9 +89,7 @@ def build_index(
         return None
     usable, count = usable.where(F.size("embedding") == commonest["length"]), commonest["count"]
 
-    draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(HASH_RANGE))
-    drawn = usable.where(draw < hash_limit(sample_rows, count)).orderBy(draw, "vec_id").limit(sample_rows)
-    sample = as_matrix(drawn.toArrow()["embedding"])
+    sample = as_matrix(draw_vectors(usable, "vec_id", sample_rows, count))
     lists = max(1, min(math.isqrt(count), len(sample) // SAMPLE_ROWS_PER_LIST))
     rotation, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((sample.shape[1],) * 2))
     layout = Layout(np.median(sample, axis=0), rotation, _fit_centroids(sample, lists), block_width)

@@ -5,10 +5,11 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskmart.llm.batches import steps
+from deskmart.llm.fitting import HASH_RANGE, hash_limit
 
 # The most numbers that are gathered at once when rows are compared in pairs.
 GATHERED_NUMBERS = 2**18
@@ -20,6 +21,13 @@ def is_usable(embedding: str = "embedding") -> Column:
     return F.coalesce(finite & F.exists(embedding, lambda value: value != 0), F.lit(False))
 
 
+def draw_vectors(rows: DataFrame, id_column: str, wanted: int, available: int) -> pa.Array:
+    """Collect at most ``wanted`` of the ``available`` embeddings, chosen and ordered by a hash of their ids."""
+    draw = F.pmod(F.xxhash64(id_column), F.lit(HASH_RANGE))
+    drawn = rows.where(draw < hash_limit(wanted, available)).orderBy(draw, id_column).limit(wanted)
+    return drawn.select("embedding").toArrow()["embedding"].combine_chunks()
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more vectors of equal length as the rows of a matrix of doubles."""
     return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -20,13 +20,21 @@ def test_divided_labels_and_sharded_buckets_count_every_link_once(spark, as_if_l
     draw = np.random.default_rng(0)
     # Clusters whose cosines straddle the threshold. One holds a third of the rows, and some rows are copies.
     centres = draw.normal(size=(60, 16))[np.r_[np.zeros(150, int), draw.integers(60, size=300)]]
-    matrix = centres + 0.15 * draw.normal(size=(450, 16))
+    matrix = centres + draw.uniform(0.02, 0.22, size=(450, 1)) * draw.normal(size=(450, 16))
     matrix[::10] = matrix[1]
     labels = (np.arange(450) % 9 == 0).astype(int)
     rows = stored(spark, list(zip(range(450), matrix.tolist(), labels.tolist())), VECTORS)
     assert tuples(group_embeddings(rows, tile_rows=40)) == brute_force(matrix, labels)
 
 
+def test_a_huge_group_of_near_copies_is_linked_without_comparing_its_pairs(spark):
+    # Comparing these 30,000 vectors with each other would take minutes.
+    crowd = "array(1, id % 200 / 1e4, id div 200 / 1e4)"
+    embedding = f"CASE id WHEN 0 THEN array(0, 1, 0) WHEN 1 THEN array(1, -0.15, 0) ELSE {crowd} END AS embedding"
+    groups = group_embeddings(spark.range(30_002).selectExpr("id AS vec_id", embedding, "0 AS label"))
+    assert tuples(groups.groupBy("n_links", "component_id").count()) == [(0, 0, 1), (30_000, 1, 30_001)]
+
+
 def test_odd_rows_link_with_nothing(spark):
     ones = [1.0] * 8
     linked = [(1, ones, 0), (1, ones, 0), (2, ones, 0), (3, [1e300] * 8, 0), (4, [1e-300] * 8, 0)]
