@@ -120,29 +120,30 @@ def link_fingerprints(fingerprints: DataFrame, radius: int = 3, bucket_rows: int
     """
     if not 0 <= radius <= MAX_RADIUS or bucket_rows < 2**radius:
         raise ValueError(f"The radius must be 0 to {MAX_RADIUS}, and bucket_rows at least 2 ** radius.")
-    spark = fingerprints.sparkSession
-    pending, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        # These masks depend on the radius and the depth alone, so their number does not grow with the data.
-        covers = [(mask, covering_masks(radius, mask)) for mask in masks]
-        entries = (
-            pending.join(F.broadcast(literal_rows(spark, covers, "mask long, cover array<long>")), "mask")
-            .selectExpr("fingerprint", "explode(cover) AS mask")
-            .selectExpr("*", "fingerprint & mask AS masked")
-        )
-        if settled:
-            entries = staged(entries.distinct())
+    entries, settled = _entries(fingerprints, F.lit(covering_masks(radius)).cast("array<long>")), []
+    while True:
         crowded = staged(entries.groupBy(*BUCKET).count().where(F.col("count") > bucket_rows).select(*BUCKET))
         settled.append(lookup_join(entries, crowded, BUCKET, spread_by=["fingerprint"], how="left_anti"))
+        # There are only so many masks for a radius and a depth, however many buckets are crowded.
+        covers = [(row.mask, covering_masks(radius, row.mask)) for row in crowded.select("mask").distinct().collect()]
+        if not covers:
+            break
         pending = lookup_join(entries, crowded, BUCKET, spread_by=["fingerprint"], how="left_semi")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
+        further = F.broadcast(literal_rows(pending.sparkSession, covers, "mask long, cover array<long>"))
+        entries = staged(_entries(pending.join(further, "mask"), F.col("cover")).distinct())
 
     buckets = (
         level.repartition(*BUCKET).groupBy(*BUCKET).agg(F.collect_list("fingerprint").alias("members"))
         for level in settled
     )
     shared = reduce(DataFrame.unionByName, buckets).where(F.size("members") > 1).select("members")
-    return shared.mapInArrow(lambda batches: _link_buckets(batches, radius), "node long, other long")
+    # Which links a task reports depends on its batches, so they are stored before a repeated task could mix them.
+    return staged(shared.mapInArrow(lambda batches: _link_buckets(batches, radius), "node long, other long"))
+
+
+def _entries(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    spread = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return spread.selectExpr("*", "fingerprint & mask AS masked")
 
 
 def _link_buckets(batches: Iterable[pa.RecordBatch], radius: int) -> Iterator[pa.RecordBatch]:
