@@ -29,6 +29,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 NO_URL = "about:blank"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 GZIP = 16 + zlib.MAX_WBITS
+GZIP_LEVEL = 3
 BLANK_LINE = b"\r\n\r\n"
 INFLATE_BYTES = 16 * 1024
 RECORDS_PER_BATCH = 256
@@ -50,13 +51,14 @@ RECORDS = pa.schema(
 
 
 def write_archives(
-    pages: DataFrame, folder: str, captured_at: Column, min_revisit_bytes: int = 0, level: int = 3
+    pages: DataFrame, folder: str, captured_at: Column, min_revisit_bytes: int = 0, archive_records: int = 10_000
 ) -> None:
     """Write one record per row to ``*.warc.gz`` files in a ``folder`` that does not exist yet.
 
     The payload is ``html`` in UTF-8. Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest ``page_id`` is a response and the others are revisits of it. Only digests are grouped, and the
-    pages themselves are shuffled only if the repeated payloads are too many to broadcast.
+    pages themselves are shuffled only if the repeated payloads are too many to broadcast. An archive is later
+    read in one piece, so it holds at most ``archive_records`` records.
 
     Null html is an empty payload, a null url is ``about:blank`` and a null time is the start of 1970. White space
     and control characters in a url are percent-encoded. A row without an id is always a response, and no revisit
@@ -78,8 +80,8 @@ def write_archives(
         .drop("last_id")
     )
     marked = lookup_join(rows, staged(originals), ["content"], spread_by=["page_id"]).drop("content")
-    lines = marked.mapInArrow(lambda batches: _record_lines(batches, level), "line binary")
-    lines.select(F.col("line").cast("string")).write.text(folder, compression="none", lineSep="\0")
+    lines = marked.mapInArrow(_record_lines, "line binary").select(F.col("line").cast("string"))
+    lines.write.option("maxRecordsPerFile", archive_records).text(folder, compression="none", lineSep="\0")
     for path in files.matching(spark, f"{folder}/part-*.txt"):
         files.rename(spark, path, f"{path.removesuffix('.txt')}.warc.gz")
 
@@ -117,10 +119,10 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload, usedforsecurity=False).digest()).decode()
 
 
-def _record_lines(batches: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+def _record_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in slices(batch["payload"]):
-            members = (zlib.compress(_record(page), level, GZIP) for page in batch[rows].to_pylist())
+            members = (zlib.compress(_record(page), GZIP_LEVEL, GZIP) for page in batch[rows].to_pylist())
             yield pa.record_batch({"line": pa.array(map(_as_line, members), pa.binary())})
 
 
