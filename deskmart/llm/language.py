@@ -135,7 +135,8 @@ def fit_language_model(docs: DataFrame, sample_rows: int = 6000, sample_bytes: i
     all_means, true_bits = np.vstack(means), np.repeat(code, [len(own) for own in texts], axis=0) > 0
     for bit in range(bits):
         (slopes[bit],), intercepts[bit] = fit_calibration(all_means[:, [bit]], true_bits[:, bit])
-    hits = np.array([((own * slopes + intercepts) * codeword > 0).sum(axis=0) + 1 for codeword, own in zip(code, means)])
+    is_right = [(own * slopes + intercepts) * codeword > 0 for codeword, own in zip(code, means)]
+    hits = np.array([own.sum(axis=0) + 1 for own in is_right])
     return LanguageModel(languages, code, weights, slopes, intercepts, hits / hits.sum(axis=1, keepdims=True))
 
 

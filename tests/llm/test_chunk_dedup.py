@@ -60,7 +60,8 @@ def test_a_text_whose_every_chunk_occurs_somewhere_else_is_no_repeat(spark):
 
 
 def test_a_passage_stays_in_its_first_document_only_and_the_rest_is_untouched(spark, at_both_sizes):
-    texts = {n: f"{prose(n, 10 + n)} 😀 {PASSAGE if n % 3 else 'a short common line'} {prose(500 + n, 40)}" for n in range(60)}
+    shared = ["a short common line", PASSAGE, PASSAGE]
+    texts = {n: f"{prose(n, 10 + n)} 😀 {shared[n % 3]} {prose(500 + n, 40)}" for n in range(60)}
     rows = by_key(remove_repeated_passages(documents(spark, reversed(texts.items()))), "doc_id")
     for number, row in rows.items():
         if number % 3 == 0 or number == 1:

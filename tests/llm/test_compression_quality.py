@@ -38,13 +38,15 @@ def test_held_out_documents_are_classified_and_the_scores_are_calibrated(spark,
 
 
 def test_the_whole_text_counts_and_not_just_its_beginning(model):
-    good, junk_after_good = model.scores([prose(100, 50_000).encode(), (prose(100, 600) + shouted(101, 50_000)).encode()])
+    texts = prose(100, 50_000), prose(100, 600) + shouted(101, 50_000)
+    good, junk_after_good = model.scores([text.encode() for text in texts])
     assert good > 0.9 and junk_after_good < 0.2
 
 
 def test_odd_rows_are_scored_without_a_shuffle(spark, model):
     text = prose(200, 100)
-    scored = score_quality(documents(spark, [(1, None), (2, ""), (3, text), (3, text), (None, text)], "score", "x"), model)
+    docs = documents(spark, [(1, None), (2, ""), (3, text), (3, text), (None, text)], "score", "x")
+    scored = score_quality(docs, model)
     own = model.scores([text.encode()])[0]
     assert model.prior == pytest.approx(61 / 82)
     assert tuples(scored, "doc_id", "score") == [(1, model.prior), (2, model.prior), (3, own), (3, own), (None, own)]

@@ -45,7 +45,8 @@ def standalone_spans(text: str) -> list[tuple[str, int, int]]:
 
 def test_standalone_findings_equal_those_of_a_plain_search(spark, tmp_path):
     draw = random.Random(0)
-    pieces = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abc", "AKIA", ACCESS, ACCESS[:-1], HEX[:23], HEX]
+    pieces = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "😀", "abc"]
+    pieces += ["AKIA", ACCESS, ACCESS[:-1], HEX[:23], HEX]
     texts = [None, "", "token:token: abcdefg", *("".join(draw.choices(pieces, k=30)) for _ in range(300))]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     rows = by_key(jobs.secret_findings(spark, str(tmp_path)), "doc_id")
@@ -72,7 +73,7 @@ def test_masking_odd_rows_runs_no_python(spark):
     cases = [
         (1, None, None),
         (2, "", ""),
-        *[(3, f"﻿😀 token={HEX}.x 😀", "﻿😀 token=# 😀")] * 2,
+        *[(3, f"\ufeff😀 token={HEX}.x 😀", "\ufeff😀 token=# 😀")] * 2,
         (3, ACCESS + HEX[10:] * 2, "#"),
         (None, f"{HEX} {HEX}", "# #"),
         (None, "clean", "clean"),

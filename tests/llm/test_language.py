@@ -20,7 +20,8 @@ LANGUAGES = {name: tuple(name) for name in ("abc", "def", "ghi", "jkl", "mno", "
 def test_held_out_documents_get_their_language(spark, supplied):
     source_dir = str(supplied / "sf0.01")
     rows = by_key(jobs.document_languages(spark, source_dir), "doc_id")
-    assert all(row.held_out == (zlib.crc32(str(n).encode()) % 5 == 0) and 0 <= row.score <= 1 for n, row in rows.items())
+    assert all(row.held_out == (zlib.crc32(str(n).encode()) % 5 == 0) for n, row in rows.items())
+    assert all(0 <= row.score <= 1 for row in rows.values())
     docs = jobs.read_table(spark, source_dir, "documents").collect()
     assert mean(rows[doc.doc_id].lang_pred == doc.lang for doc in docs if rows[doc.doc_id].held_out) >= 0.98
 
@@ -46,8 +47,9 @@ def test_decoding_corrects_a_wrong_bit_and_discounts_unreliable_ones():
 
 
 def test_odd_and_mixed_texts(spark):
-    rows = [(8 * n + place, prose(n, 40, LANGUAGES[name]), name) for n in range(40) for place, name in enumerate(LANGUAGES)]
-    model = fit_language_model(stored(spark, [*rows, (-1, "zzz", None), (-2, None, "none"), (None, "q", "q")], LABELLED))
+    rows = [(n, prose(n // 8, 40, LANGUAGES[name]), name) for n, name in enumerate([*LANGUAGES] * 40)]
+    rows += [(-1, "zzz", None), (-2, None, "none"), (None, "q", "q")]
+    model = fit_language_model(stored(spark, rows, LABELLED))
     assert model.languages == sorted(LANGUAGES)
 
     long_text = f"{prose(1, 2000, LANGUAGES['abc'])} {prose(2, 100_000, LANGUAGES['где']).upper()}"

@@ -31,7 +31,8 @@ def recall_of(found: list[tuple], vectors: dict[int, np.ndarray], queries: list[
 
 def test_recall_on_the_supplied_embeddings(spark, supplied):
     source_dir = str(supplied / "sf0.1")
-    vectors = {row.vec_id: np.array(row.embedding) for row in jobs.read_table(spark, source_dir, "embeddings").collect()}
+    embeddings = jobs.read_table(spark, source_dir, "embeddings").collect()
+    vectors = {row.vec_id: np.array(row.embedding) for row in embeddings}
     found = jobs.nearest_neighbours(spark, source_dir)
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
     assert recall_of(tuples(found), vectors, [number for number in vectors if number % 100 == 0], 10) >= 0.9
@@ -56,7 +57,8 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [(None, [1.0] * 8, 0), (4, [1.0], 0), *((10 + n, vector, 0) for n, vector in enumerate(UNUSABLE_VECTORS))]
     rows = stored(spark, usable + odd, VECTORS).withColumns(dict.fromkeys(["list_id", "radius", "rank"], F.lit("x")))
     found = search(build_index(rows), rows)
-    assert tuples(found, "query_id", "rank", "vec_id") == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+    expected = [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+    assert tuples(found, "query_id", "rank", "vec_id") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0)]])

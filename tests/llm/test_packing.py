@@ -13,7 +13,7 @@ from deskmart.llm import jobs, packing
 from tests.helpers import tuples
 from tests.llm.samples import documents, prose
 
-ODD_TEXTS = [None, "", " \n", "It's 1,234 ΟΔΟΣ e ́ \x1c😀", "a<|endoftext|>b <|endoftext|>", "x" * 3000]
+ODD_TEXTS = [None, "", " \n", "It's 1,234 ΟΔΟΣ\u00a0e \u0301 \x1c😀", "a<|endoftext|>b <|endoftext|>", "x" * 3000]
 
 
 def ids_by_library(file_name: str):

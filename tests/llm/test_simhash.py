@@ -26,7 +26,7 @@ def is_near(one: int, other: int) -> bool:
     return ((one ^ other) & UNSIGNED).bit_count() <= 3
 
 
-@pytest.mark.parametrize("text", ["", " \t\n", "One", "a B", "a b c d", "É é x\x1c y\x0bz İ", "x y " * 9])
+@pytest.mark.parametrize("text", ["", " \t\n", "One", "a B", "a b c d", "É é\u00a0x\x1c y\x0bz İ", "x y " * 9])
 def test_fingerprints_follow_the_definition(text):
     assert fingerprint_of(text.encode(), 3) & UNSIGNED == plain_fingerprint(text)
 
@@ -57,7 +57,8 @@ def test_crowded_buckets_are_divided_without_losing_a_link(spark, at_both_sizes)
 
 def test_the_supplied_documents_group_as_by_brute_force(spark, supplied):
     source_dir = str(supplied / "sf0.001")
-    prints = {row.doc_id: plain_fingerprint(row.text) for row in jobs.read_table(spark, source_dir, "documents").collect()}
+    docs = jobs.read_table(spark, source_dir, "documents").collect()
+    prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
     groups = smallest_connected(prints, ((a, b) for a, b in combinations(prints, 2) if is_near(prints[a], prints[b])))
     expected = {number: (number, f"{value:016x}", groups[number]) for number, value in prints.items()}
     assert by_key(jobs.simhash_duplicates(spark, source_dir), "doc_id") == expected

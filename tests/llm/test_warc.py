@@ -44,11 +44,13 @@ def test_url_keys(url, key):
 
 
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, at_both_sizes):
-    rows = [(3, "c", DECOY), (1, "a b\r\n", DECOY), (1, "a b\r\n", DECOY), (None, "n", DECOY), (5, None, None), (4, "", "")]
+    rows = [(3, "c", DECOY), (1, "a b\r\n", DECOY), (1, "a b\r\n", DECOY), (None, "n", DECOY)]
+    rows += [(5, None, None), (4, "", "")]
     pages = stored(spark, rows, PAGES).withColumns(dict.fromkeys(["content", "original", "payload"], F.lit("x")))
     write_archives(pages, str(tmp_path / "out"), F.lit(None))
     records = read_archives(spark, str(tmp_path / "out"))
-    assert tuples(records, "page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest") == [
+    columns = "page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"
+    assert tuples(records, *columns) == [
         *[(1, "a%20b%0D%0A", "response", None, DECOY.encode(), *described(DECOY))] * 2,
         (3, "c", "revisit", 1, None, *described(DECOY)),
         (4, "", "response", None, b"", *described("")),
