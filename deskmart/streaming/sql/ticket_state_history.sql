@@ -2,7 +2,8 @@
 WITH versions AS (
     SELECT DISTINCT ticket_id, updated_at, update_id,
            {requester_email: lower(trim(requester_email, ' ')), status: lower(trim(status, ' ')),
-            priority: lower(trim(priority, ' ')), partner_label_raw: nullif(lower(trim(partner_label, ' ')), '')} AS state
+            priority: lower(trim(priority, ' ')),
+            partner_label_raw: nullif(lower(trim(partner_label, ' ')), '')} AS state
     FROM (FROM tickets UNION ALL BY NAME FROM ticket_updates)
 ), starts AS (
     FROM versions

@@ -66,9 +66,10 @@ def test_a_close_is_compared_with_every_other_of_its_fund(spark, desk):
 
 
 def test_shared_addresses_are_stored_and_their_owner_is_named(spark, desk, warehouse_dir):
+    others = [{"investor_id": "abe", "email": " ANN@x.example"}, {"investor_id": "cy", "email": "c@x.example"}]
     source_dir = desk(
         ticket(-1),
-        investors=[ANN, {"investor_id": "abe", "email": " ANN@x.example"}, {"investor_id": "cy", "email": "c@x.example"}],
+        investors=[ANN, *others],
         relationship_managers=[{"rm_id": "a", "email": "c@x.example"}, {"rm_id": "b"}, {"rm_id": "c"}],
     )
     assert tuples(identity.contested_addresses(spark, source_dir)) == [
@@ -138,9 +139,10 @@ def test_the_next_close_is_found_however_far_ahead_it_is(spark, desk):
 
 def test_logged_time_is_split_between_the_closes_that_count_a_ticket(spark, desk):
     logged = [(0, 0, 60), (0, 0, 60), (1, 1, 480), (2, 1, 481), (3, 2, 0), (4, 3, 30), (5, None, 30)]
+    dated = [close("a", 0, total_committed_aum=2_000_000), close("b", 10, total_committed_aum=0)]
     source_dir = desk(
         *map(ticket, [-30, -1, -1, 10]),
-        fund_closes=[close("a", 0, total_committed_aum=2_000_000), close("b", 10, total_committed_aum=0), close("c", None)],
+        fund_closes=[*dated, close("c", None)],
         time_entries=[dict(zip(("entry_id", "ticket_id", "minutes"), entry)) for entry in logged],
     )
     hours = reports.close_support_hours(spark, source_dir).drop("partner_id", "scheduled_close_date")

@@ -133,4 +133,5 @@ def test_a_late_version_splits_a_stored_period(spark, tmp_path, warehouse_dir):
         return tuples(history.selectExpr("period_number", "status", "day(valid_from)", "day(valid_to)", "is_current"))
 
     assert periods_after(9, " Open") == [(1, "open", None, None, True)]
-    assert periods_after(5, "closed") == [(1, "open", None, 5, False), (2, "closed", 5, 9, False), (3, "open", 9, None, True)]
+    split = [(1, "open", None, 5, False), (2, "closed", 5, 9, False), (3, "open", 9, None, True)]
+    assert periods_after(5, "closed") == split
