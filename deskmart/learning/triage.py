@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -22,8 +22,8 @@ from deskmart.models.closes import attach_next_close
 from deskmart.settings import ROUTINE_PRIORITIES, RUNUP_DAYS
 from deskmart.storage.scratch import checkpointed
 
-# Every term counts. It is hashed to one of this many weights, so a model's size does not grow with the data.
-TERM_WEIGHTS = 2**18
+# Every term counts. It is hashed to one of this many weights, which bounds a model's size whatever the data.
+TERM_WEIGHTS = 2**20
 # A weight is drawn towards zero as if by this many tickets, which tames rare terms and hardly touches others.
 HOURS_PRIOR_TICKETS = 1
 URGENCY_PRIOR_TICKETS = 10
@@ -92,9 +92,11 @@ def predict_urgency(fact: DataFrame, closes: DataFrame, cutoff: date) -> DataFra
 def _terms(*facts: str) -> Column:
     tags = F.transform(tag_list(), lambda tag: F.concat(F.lit("tag="), tag))
     named = F.array(*(F.expr(f"'{fact}=' || coalesce(string({fact}), '')") for fact in facts))
-    return F.concat(F.array_distinct(words("subject")), tags, named).alias("terms")
+    terms = F.concat(F.array_distinct(words("subject")), tags, named)
+    return F.transform(terms, lambda term: F.pmod(F.xxhash64(term), TERM_WEIGHTS).cast("string")).alias("terms")
 
 
 def _fit(training: DataFrame, estimator: Estimator) -> PipelineModel:
-    encoder = HashingTF(numFeatures=TERM_WEIGHTS, binary=True, inputCol="terms", outputCol="features")
+    """The encoder has room for every hash, but leaves out the unused ones, whose weights would stay zero."""
+    encoder = CountVectorizer(vocabSize=TERM_WEIGHTS, binary=True, inputCol="terms", outputCol="features")
     return Pipeline(stages=[encoder, estimator]).fit(training)
