@@ -12,7 +12,7 @@ from deskmart.learning import partner_staffing, scores, tagging, topics, triage
 from deskmart.learning.close_forecast import forecast_runups
 from deskmart.learning.daily_forecast import forecast_days, tickets_per_day
 from deskmart.learning.segments import segment_investors
-from deskmart.learning.staffing import Capacity, staffing_plan
+from deskmart.learning.staffing import PLAN_WEEKS, Capacity, staffing_plan
 from deskmart.models.desk import Desk
 from deskmart.settings import DAILY_BACKTEST_START, RUN_DATE, TRAINING_CUTOFF
 from deskmart.sources.literal import literal_rows
@@ -70,7 +70,7 @@ def weekly_staffing_plan(
     source_dir: str,
     warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
-    weeks: int = 13,
+    weeks: int = PLAN_WEEKS,
     routine_minutes: float = Capacity.routine_minutes,
     high_priority_minutes: float = Capacity.high_priority_minutes,
     agent_hours_per_week: float = Capacity.agent_hours_per_week,
@@ -88,9 +88,9 @@ def partner_staffing_plan(
     warehouse_dir: str | None = None,
     run_date: date = RUN_DATE,
     backtest_date: date = DAILY_BACKTEST_START,
-    weeks: int = 13,
+    weeks: int = PLAN_WEEKS,
     agent_hours_per_week: float = Capacity.agent_hours_per_week,
-    weeks_to_clear_backlog: int = 12,
+    weeks_to_clear_backlog: int = Capacity.weeks_to_clear_backlog,
 ) -> DataFrame:
     """Say how many agents each partner's tickets will take in each coming week, ahead of its closes.
 

@@ -14,6 +14,9 @@ from deskmart.operators.days import DayRange, totals_around
 from deskmart.settings import RUNUP_DAYS
 from deskmart.storage.scratch import checkpointed
 
+# The whole weeks that fit into a quarter, whichever weekday it starts on.
+PLAN_WEEKS = 12
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -22,7 +25,7 @@ class Capacity:
     routine_minutes: float = 20.0
     high_priority_minutes: float = 45.0
     agent_hours_per_week: float = 30.0
-    weeks_to_clear_backlog: int = 13
+    weeks_to_clear_backlog: int = PLAN_WEEKS
 
     def __post_init__(self) -> None:
         if min(vars(self).values()) <= 0:
