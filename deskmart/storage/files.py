@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def refuse_pattern(folder: str) -> None:
+    """Raise if Spark would write to ``folder`` but take its name for a glob pattern when reading."""
+    if set(folder) & set("*?[]{}\\"):
+        raise ValueError(f"Spark would read {folder} as a pattern and miss the files in it.")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, location = _resolve(spark, pattern)

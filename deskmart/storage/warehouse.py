@@ -24,8 +24,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
         self.folder = files.qualified(spark, folder or new_scratch_folder(spark))
-        if set(self.folder) & set("*?[]{}\\"):
-            raise ValueError(f"Spark would read {self.folder} as a pattern and miss the tables in it.")
+        files.refuse_pattern(self.folder)
         self.is_trial = not folder
         self._prefix = f"trial_{uuid.uuid4().hex[:8]}_" if self.is_trial else ""
 
