@@ -4,6 +4,7 @@ After a random rotation, any few coordinates are a fair sample of a distance. ``
 up on most candidates before it has seen all of their blocks.
 """
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from deskmart.llm.vectors import as_lists, as_matrix, draw_vectors, is_usable, s
 from deskmart.operators.ordering import top_rows
 from deskmart.storage.scratch import staged
 
+logger = logging.getLogger(__name__)
+
 KMEANS_PASSES = 10
 SAMPLE_ROWS_PER_LIST = 16
 ROWS_PER_PRODUCT = 1024
@@ -100,7 +103,9 @@ def build_index(
         list_sizes[list_id] = size
     places = _places_of_true_neighbours(rows, layout, sample[:trial_queries], k)
     probes = int(np.quantile(places, target_recall, method="higher")) + 1
-    return VectorIndex(rows, layout, list_sizes, probes, float(np.mean(places < probes)))
+    recall = float(np.mean(places < probes))
+    logger.info("Probing %d of %d lists reaches %.3f of the true neighbours", probes, len(list_sizes), recall)
+    return VectorIndex(rows, layout, list_sizes, probes, recall)
 
 
 def _nearest_centroids(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:

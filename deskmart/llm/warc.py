@@ -65,6 +65,7 @@ def write_archives(
     refers to it. Repeated rows get a record each, of the same type. Other columns are ignored, and no rows give
     an empty archive.
     """
+    files.refuse_pattern(folder)
     spark = pages.sparkSession
     rows = pages.select(
         F.col("page_id").cast("long"),
