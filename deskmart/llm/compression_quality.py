@@ -64,7 +64,7 @@ def fit_quality_model(
     labels: DataFrame,
     sample_rows: int = 4000,
     sample_bytes: int = 16 * 1024**2,
-    dictionary_bytes: int = 32 * 1024,
+    dictionary_bytes: int = 110 * 1024,
 ) -> QualityModel:
     """Learn from the ``docs`` that ``labels`` (``doc_id``, ``quality``) marks 1 for good or 0 for bad.
 
