@@ -99,6 +99,7 @@ def score_quality(docs: DataFrame, model: QualityModel, score: str = "score") ->
 
     Every row is scored on its own, whatever its id, and equal texts score alike. A null or empty text is no
     evidence and gets the model's prior. Other columns are kept, but one named like ``score`` is replaced.
+    No rows give no rows.
     """
     scores = sliced_udf(lambda texts: pa.array(model.scores(utf8(texts).to_pylist())), "double")
     return docs.withColumn(score, scores("text"))

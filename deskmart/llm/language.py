@@ -147,7 +147,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     corrected, and ``ambiguous``, whether the score is below ``min_score``. Others are kept unless so named.
 
     A text that is null or has no letter is ``und``, with score 0, and ambiguous; so is every text if no language
-    was learnt. Ties go to the first language in the alphabet. Every row is judged on its own, whatever its id.
+    was learnt. Ties go to the first language in the alphabet. Every row is judged on its own, whatever its id and
+    however often it is repeated. No rows give no rows.
     """
     names = np.array([*model.languages, UNDETERMINED])
 
