@@ -146,12 +146,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Null and empty texts have no ids. Every row is encoded on its own, whatever its id and however often it is
     repeated. Other columns are kept, but one named ``ids`` is replaced. No rows give no rows.
     """
-    cache = TokenCache(vocabulary.encode_pieces)
+    cache = TokenCache()
+
+    def encode_new(pieces: pa.Array) -> pa.Array:
+        return pa.array(vocabulary.encode_pieces(pieces.to_pylist()), pa.binary())
 
     def ids_of(texts: pa.Array) -> pa.Array:
         split = regex.compile(vocabulary.split_pattern).findall
         pieces = [split(text.decode(errors="replace")) for text in utf8(texts).to_pylist()]
-        return cache.ids(pa.array(pieces, pa.list_(pa.string())))
+        return cache.ids(pa.array(pieces, pa.list_(pa.string())), encode_new)
 
     # Spark would otherwise encode again for every Python function that reads the ids.
     return docs.withColumn("ids", sliced_udf(ids_of, "array<int>").asNondeterministic()("text"))

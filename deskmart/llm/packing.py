@@ -10,26 +10,20 @@ bounds each task's memory, mixes the sources, and gives the same result however
 """
 
 import math
-import os
-import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from deskmart.llm.batches import lengths_of, offsets_of, ranges, sliced_udf, slices, steps, unused_name
-from deskmart.llm.token_cache import ID_TYPE, TokenCache
+from deskmart.llm.batches import lengths_of, offsets_of, ranges, sliced_udf, slices, unused_name
+from deskmart.llm.text_tokenizer import TextTokenizer
+from deskmart.llm.token_cache import ID_TYPE, packed_ids
 
 WINDOW = 2048
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-# Shows whether a tokenizer treats each word alike, whatever white space and words surround it.
-PROBE = "It's  a test,\tin the\n\nend: 12 of 34 . \r\n"
-WORDS_PER_CALL = 128
 
 
 class OpenSequences:
@@ -91,13 +85,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, window: i
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = None
+        tokenizer = None
         for batch in filter(len, batches):
-            ids_of = ids_of or _load_tokenizer(definition)
+            tokenizer = tokenizer or TextTokenizer(definition)
             for rows in slices(batch["text"]):
                 distinct = pa.table(batch[rows]).group_by(["doc_id", "text"], use_threads=False).aggregate([])
                 doc_ids, texts = distinct["doc_id"].combine_chunks(), distinct["text"].combine_chunks()
-                yield _cut(doc_ids, ids_of(texts), end_id, window)
+                yield _cut(doc_ids, tokenizer.ids(texts), end_id, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"))
     return texts.mapInArrow(pieces, PIECES).withColumn("piece_hash", F.xxhash64("doc_id", "start", "doc_tokens", "ids"))
@@ -159,27 +153,6 @@ def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) ->
     )
 
 
-def _load_tokenizer(definition: str) -> Callable[[pa.Array], pa.ListArray]:
-    """A function from texts to their ids. It works word by word, with a cache, if the tokenizer itself does."""
-    # Spark runs a task on every core already.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> Iterator[bytes]:
-        for some in steps(len(texts), WORDS_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(texts[some], add_special_tokens=False):
-                yield struct.pack(f"<{len(encoding)}i", *encoding.ids)
-
-    cache = TokenCache(encode)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = " ".join([PROBE, *added])
-    if b"".join(encode(probe.split())) == b"".join(encode([probe])):
-        return lambda texts: cache.ids(pc.ascii_split_whitespace(texts))
-    return lambda texts: cache.ids(pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts))
-
-
 def _cut(doc_ids: pa.Array, token_lists: pa.ListArray, end_id: int, window: int) -> pa.RecordBatch:
     text_tokens = lengths_of(token_lists).astype(np.int64)
     ids = np.insert(token_lists.flatten().to_numpy(), offsets_of(text_tokens)[1:], end_id)
@@ -187,8 +160,7 @@ def _cut(doc_ids: pa.Array, token_lists: pa.ListArray, end_id: int, window: int)
     docs = np.repeat(np.arange(len(doc_ids)), piece_counts)
     starts, doc_tokens = ranges(np.zeros_like(piece_counts), piece_counts) * window, text_tokens[docs] + 1
     lengths = np.minimum(window, doc_tokens - starts)
-    offsets = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(docs), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
+    packed = packed_ids(ids, lengths)
     return pa.record_batch(
         {"doc_id": doc_ids.take(docs), "start": starts, "length": lengths, "doc_tokens": doc_tokens, "ids": packed}
     )

@@ -1,39 +1,46 @@
 """Tokenizing each distinct word once. Most of a corpus consists of few different words."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from deskmart.llm.batches import byte_buffers, lengths_of, offsets_of
 
-# Token ids are kept as little-endian 32-bit numbers.
+# Token ids are packed as little-endian 32-bit numbers.
 ID_TYPE = np.dtype("<i4")
-CACHE_BYTES = 96 * 1024**2
-# What Python needs for an entry besides its characters and ids.
-ENTRY_BYTES = 150
+CACHE_BYTES = 24 * 1024**2
 
 
 class TokenCache:
-    """Turns lists of words into lists of ids. ``encode`` gives the packed ids of words that were not seen lately."""
+    """Words and their packed ids, in Arrow arrays. When full it keeps its older half, which has the common words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+    def __init__(self, max_bytes: int = CACHE_BYTES) -> None:
+        self._max_bytes = max_bytes
+        self._words, self._packed = pa.array([], pa.string()), pa.array([], pa.binary())
 
-    def ids(self, words: pa.ListArray) -> pa.ListArray:
-        """For each list, the ids of its words one after the other."""
-        if self._bytes > CACHE_BYTES:
-            self._known, self._bytes = {}, 0
+    def ids(self, words: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.ListArray:
+        """For each list, the ids of its words one after the other. ``encode`` gives the packed ids of new words."""
+        while len(self._words) and self._words.nbytes + self._packed.nbytes > self._max_bytes:
+            self._words, self._packed = self._words[: len(self._words) // 2], self._packed[: len(self._words) // 2]
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        new = [word for word in distinct if word not in self._known]
-        encoded = list(self._encode(new))
-        self._known.update(zip(new, encoded, strict=True))
-        self._bytes += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-
-        packed = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        data, word_offsets = byte_buffers(packed.take(coded.indices))
+        # The cache is looked up among these words rather than the other way round, which hashes the smaller side.
+        matches = pc.index_in(self._words, value_set=coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = coded.dictionary.filter(places < 0)
+        if len(new):
+            places[places < 0] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, new])
+            self._packed = pa.concat_arrays([self._packed, encode(new)])
+
+        data, word_offsets = byte_buffers(self._packed.take(places).take(coded.indices))
         offsets = word_offsets[offsets_of(lengths_of(words))] // ID_TYPE.itemsize
         return pa.ListArray.from_arrays(offsets, data.view(ID_TYPE))
+
+
+def packed_ids(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive stretches of ``ids``, each as one binary value."""
+    offsets = (offsets_of(lengths) * ID_TYPE.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(ids)])
