@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from deskmart.llm.batches import lengths_of, offsets_of, ranges, sliced_udf, slices, unused_name
 from deskmart.llm.text_tokenizer import TextTokenizer
 from deskmart.llm.token_cache import ID_TYPE, packed_ids
+from deskmart.storage.sizes import shuffle_partitions
 
 WINDOW = 2048
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
@@ -126,7 +127,10 @@ def pack(pieces: DataFrame, piece_count: int, window: int = WINDOW, pool_pieces:
         )
 
     schema = pieces.withColumns(dict.fromkeys(["sequence_id", "offset"], F.lit(None).cast("long"))).schema
-    return pieces.withColumn(pool, F.pmod("piece_hash", F.lit(pools))).groupBy(pool).applyInArrow(pack_pool, schema)
+    pooled = pieces.withColumn(pool, F.pmod("piece_hash", F.lit(pools)).cast("int"))
+    # Pools are few and large, so they are dealt to the tasks in turn; hashing them would give some task several.
+    tasks = min(pools, shuffle_partitions(pieces.sparkSession))
+    return pooled.repartitionById(tasks, pool).groupBy(pool).applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(packed: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
