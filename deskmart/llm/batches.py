@@ -7,11 +7,23 @@ from typing import Iterator, Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A slice exceeds this by at most one row, so a task's memory follows its longest text and not its partition.
 SLICE_BYTES = 2 * 1024**2
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * SLICE_BYTES
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have a session hand texts to Python in small batches from now on, unless it has a setting of its own.
+
+    A batch is copied several times outside the JVM's heap, which at Spark's default size takes hundreds of
+    megabytes per executor. No result depends on this.
+    """
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
 def unused_name(rows: DataFrame, stem: str) -> str:
