@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskmart.llm import jobs, packing
-from deskmart.llm.batches import unused_name
+from deskmart.llm.batches import prefer_small_batches, unused_name
 from deskmart.llm.chunk_dedup import remove_repeated_passages
 from deskmart.llm.compression_quality import score_quality
 from deskmart.llm.credentials import mask_secrets
@@ -23,6 +23,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     Rows are judged by their text alone, so null ids and repeated rows are no special case. A null or empty text
     scores the share of good labels, and so does every text unless both good and bad ones are labelled.
     """
+    prefer_small_batches(spark)
     score = unused_name(docs, "score")
     scored = score_quality(docs, jobs.quality_model(spark, sf_dir), score)
     return scored.where(F.col(score) >= jobs.MIN_QUALITY).drop(score)
@@ -33,6 +34,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Null, empty and blank texts form one group. A repeated row stays once, and a row without an id always stays.
     """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=3)
 
 
@@ -42,6 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Every row stays, even if nothing is left of its text. Null and empty texts and rows without an id are
     unchanged, and repeated rows are cut alike.
     """
+    prefer_small_batches(spark)
     spans = unused_name(docs, "spans")
     return _recounted(remove_repeated_passages(docs, passage_words=50, spans=spans).drop(spans))
 
@@ -60,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is the end-of-document id alone. Rows without an id are packed too, repeated rows once,
     and other columns are ignored. ``packing.assemble_sequences`` turns the result into padded sequences.
     """
+    prefer_small_batches(spark)
     pieces = packing.cut_into_pieces(docs, jobs.tokenizer_file(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT_ID)
     return packing.pack(pieces, packing.estimate_pieces(docs)).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
