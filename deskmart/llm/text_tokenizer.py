@@ -7,16 +7,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from deskmart.llm.batches import byte_buffers
 from deskmart.llm.token_cache import ID_TYPE, TokenCache, packed_ids
 
-# Shows whether a tokenizer treats each word alike, whatever white space and words surround it.
-PROBE = "It's  a test,\tin the\n\nend: 12 of 34 . \r\n"
-WORDS_PER_CALL = 32
-SEPARATOR = "\x01"
+# Shows whether a tokenizer gives a text the ids of its ``plain_words``.
+PROBE = "It's  a test,\tin The\n\nend: 12 of 34 . Is it? Yes; it is!\r\nSo (it. is).. "
+# Marks that neither start a contraction nor tend to occur within special tokens.
+PUNCTUATION = b'.,;:!?"#$%&()*+-/=@'
+WORDS_PER_CALL = 64
 
 
 class TextTokenizer:
-    """Gives the library's ids without special tokens. It works word by word, with a cache, if the tokenizer does."""
+    """Gives the library's ids, without adding special tokens.
+
+    A tokenizer that ignores case and white space and splits off punctuation is asked only once about each distinct
+    word. Any other is given the whole texts.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark runs a task on every core already.
@@ -24,33 +30,57 @@ class TextTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._encode(SEPARATOR)
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " ".join([PROBE, SEPARATOR, *added])
-        by_word = np.array_equal(np.concatenate([self._encode(word) for word in probe.split()]), self._encode(probe))
-        self._cache = TokenCache() if by_word and len(self._separator) == 1 else None
+        self._ends_word = _word_ending_ids(self._tokenizer)
+        added = " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = f"{PROBE} {added} {added.title()}"
+        by_word = self._encode_each(plain_words(pa.array([probe])).flatten()).to_pylist()
+        self._cache = TokenCache() if b"".join(by_word) == self._encode(probe).tobytes() else None
 
     def ids(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, none of which may be null."""
         if self._cache:
-            return self._cache.ids(pc.ascii_split_whitespace(texts), self._encode_words)
+            return self._cache.ids(plain_words(texts), self._encode_words)
         return pa.array([self._encode(text) for text in texts.to_pylist()], pa.list_(pa.int32()))
 
     def _encode(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        return pa.array([self._encode(word).tobytes() for word in words.to_pylist()], pa.binary())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """A call costs as much as a word, so words share one, with a separator after each.
-
-        If a word holds the separator itself, the words are halved until it stands alone.
-        """
-        if len(words) == 1:
-            return pa.array([self._encode(words[0].as_py()).tobytes()])
-        calls = pa.ListArray.from_arrays([*range(0, len(words), WORDS_PER_CALL), len(words)], words)
-        joined = pc.binary_join(calls, f" {SEPARATOR} ").to_pylist()
-        ids = np.concatenate([self._encode(f"{text} {SEPARATOR}") for text in joined])
-        separators = np.flatnonzero(ids == self._separator)
-        if len(separators) == len(words):
-            return packed_ids(np.delete(ids, separators), np.diff(separators, prepend=-1) - 1)
-        middle = len(words) // 2
-        return pa.concat_arrays([self._encode_words(words[:middle]), self._encode_words(words[middle:])])
+        """A call costs as much as a word, so words of letters alone share one if their last tokens tell them apart."""
+        is_letters = np.asarray(pc.utf8_is_alpha(words))
+        if self._ends_word.any() and is_letters.any():
+            lettered = words.filter(is_letters)
+            calls = pa.ListArray.from_arrays([*range(0, len(lettered), WORDS_PER_CALL), len(lettered)], lettered)
+            ids = np.concatenate([self._encode(text) for text in pc.binary_join(calls, " ").to_pylist()])
+            lengths = np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+            if len(lengths) == len(lettered):
+                both = pa.concat_arrays([self._encode_each(words.filter(~is_letters)), packed_ids(ids, lengths)])
+                return both.take(np.argsort(np.argsort(is_letters, kind="stable")))
+        return self._encode_each(words)
+
+
+def plain_words(texts: pa.Array) -> pa.ListArray:
+    """Each text's words, with an initial ASCII capital lowered and punctuation after an ASCII letter set apart."""
+    data, offsets = byte_buffers(texts)
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_initial = np.zeros(len(data), bool)
+    # A letter must follow, because an accent may combine with a small letter and not with its capital.
+    is_initial[1:-1] = (data[:-2] <= ord(" ")) & is_letter[1:-1] & is_letter[2:]
+    after_letters = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    marks = after_letters[np.isin(data[after_letters], list(PUNCTUATION))]
+    spaced = np.insert(np.where(is_initial, lowered, data), marks, ord(" "))
+    offsets = (offsets + np.searchsorted(marks, offsets)).astype(np.int32)
+    return pc.ascii_split_whitespace(pa.StringArray.from_buffers(len(texts), *map(pa.py_buffer, (offsets, spaced))))
+
+
+def _word_ending_ids(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether each id ends a word. None does unless the model marks the end of every word."""
+    vocabulary, suffix = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and tokenizer.model.unk_token is None:
+        ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
