@@ -25,6 +25,7 @@ GEAR_BYTES = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) >> 16 for value in range(256)], np.uint16)
 SPACE = ord(" ")
 SPANS = "array<struct<start: long, end: long>>"
+CLAIMS = "digest long, doc_id long, is_witness boolean, salt long"
 
 
 @dataclass(frozen=True)
@@ -141,24 +142,29 @@ def remove_repeated_passages(
     )
     return (
         docs.join(_repeated_chunks(docs, chunking).toDF(key, repeats), F.col("doc_id") == F.col(key), "left")
-        .withColumn(outcome, cut("text", repeats))
+        .withColumn(outcome, cut(F.when(F.col(repeats).isNotNull(), F.col("text")), repeats))
         .withColumns({"text": F.coalesce(F.col(outcome)["text"], "text"), spans: F.col(outcome)["spans"]})
         .drop(key, repeats, outcome)
     )
 
 
 def _repeated_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    """``doc_id`` and the ``digests`` of its chunks and witnesses that an earlier document holds."""
+    """``doc_id`` and the ``digests`` of its chunks and witnesses that an earlier document holds.
+
+    A document without such a witness has nothing to cut. It is left out, and so is not chunked a second time.
+    """
     identified = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    claims = identified.mapInArrow(lambda rows: _claims(rows, chunking), "digest long, doc_id long, salt long")
+    claims = identified.mapInArrow(lambda rows: _claims(rows, chunking), CLAIMS)
     owner = F.min("doc_id").over(Window.partitionBy("digest", "salt"))
     return (
         claims.withColumn("is_repeat", F.col("salt").isNotNull() | (F.col("doc_id") > owner))
         .where("is_repeat")
-        .select("doc_id", "digest")
+        .select("doc_id", "digest", "is_witness")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_list("digest").alias("digests"))
+        .agg(F.collect_set("digest").alias("digests"), F.bool_or("is_witness").alias("has_witness"))
+        .where("has_witness")
+        .select("doc_id", "digests")
     )
 
 
@@ -169,19 +175,21 @@ def _claims(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[p
     their id, so a passage that is everywhere sends just one row per batch to the task of its digest.
     """
     for batch in filter(len, batches):
-        ids, digests = [], []
+        ids, digests, is_witness = [], [], []
         for rows in slices(batch["text"]):
             chunks = chunk_texts(batch["text"][rows], chunking)
             holders = batch["doc_id"][rows].to_numpy()[chunks.rows]
             ids += [holders, holders[chunks.witnessed]]
             digests += [chunks.digests, chunks.witnesses[chunks.witnessed]]
-        ids, digests = np.concatenate(ids), np.concatenate(digests)
+            is_witness += [np.zeros(len(holders), bool), np.ones(chunks.witnessed.sum(), bool)]
+        ids, digests, is_witness = map(np.concatenate, (ids, digests, is_witness))
         order = np.lexsort((ids, digests))
-        ids, digests = ids[order], digests[order]
+        ids, digests, is_witness = ids[order], digests[order], is_witness[order]
         is_first, is_distinct = np.ones((2, len(ids)), bool)
         is_first[1:] = digests[1:] != digests[:-1]
         is_distinct[1:] = is_first[1:] | (ids[1:] != ids[:-1])
-        claims = pa.record_batch({"digest": digests, "doc_id": ids, "salt": pa.array(ids, mask=is_first)})
+        salts = pa.array(ids, mask=is_first)
+        claims = pa.record_batch({"digest": digests, "doc_id": ids, "is_witness": is_witness, "salt": salts})
         yield claims.filter(is_distinct)
 
 

@@ -83,6 +83,14 @@ def test_odd_rows_have_defined_results(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_a_row_repeated_in_every_partition_is_cut_as_a_single_one_is(spark):
+    first, later, clean = (1, PASSAGE), (2, f"{prose(2, 30)} {PASSAGE}"), (3, prose(3, 80))
+    once = tuples(remove_repeated_passages(documents(spark, [first, later, clean])))
+    assert [len(spans) for _, _, spans in once] == [0, 1, 0]
+    repeated = remove_repeated_passages(documents(spark, [first, *[later] * 50, clean]).repartition(7))
+    assert tuples(repeated) == [once[0], *[once[1]] * 50, once[2]]
+
+
 def test_chunks_too_coarse_for_the_passages_are_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_passages(documents(spark, []), passage_words=20)
