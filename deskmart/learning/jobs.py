@@ -1,6 +1,7 @@
 """Jobs that learn from past tickets. How well each did on what it was not shown goes to ``audit.model_scores``."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import asdict
 from datetime import date
 from functools import reduce
@@ -14,6 +15,8 @@ from deskmart.learning.daily_forecast import forecast_days, tickets_per_day
 from deskmart.learning.segments import segment_investors
 from deskmart.learning.staffing import PLAN_WEEKS, Capacity, staffing_plan
 from deskmart.models.desk import Desk
+from deskmart.models.effort import rostered_hours
+from deskmart.reports import rota
 from deskmart.settings import DAILY_BACKTEST_START, RUN_DATE, TRAINING_CUTOFF
 from deskmart.sources.literal import literal_rows
 from deskmart.storage import layout
@@ -37,6 +40,20 @@ def _with_errors_reported(predictions: DataFrame, warehouse_dir: str | None, job
     return predictions
 
 
+def _partner_plans(desk: Desk, plan_dates: Iterable[date], run_date: date, weeks: int, capacity: Capacity) -> DataFrame:
+    fact = desk.fact_for_reuse(*partner_staffing.FACT_COLUMNS)
+    partners, closes = desk.staged("partners"), desk.staged("fund_closes")
+
+    def made_on(plan_date: date) -> DataFrame:
+        plan = partner_staffing.partner_plan(fact, partners, closes, plan_date, weeks, known_until=run_date)
+        minutes = partner_staffing.mean_minutes(fact, desk.raw("time_entries"), plan_date) or capacity.routine_minutes
+        return partner_staffing.with_agents(
+            plan, minutes, capacity.weeks_to_clear_backlog, capacity.agent_hours_per_week
+        )
+
+    return reduce(DataFrame.unionByName, map(made_on, plan_dates))
+
+
 def forecast_close_tickets(
     spark: SparkSession,
     source_dir: str,
@@ -98,18 +115,32 @@ def partner_staffing_plan(
     add up to that of ``weekly_staffing_plan`` for the same date. Handling time is the mean that agents logged.
     """
     desk = Desk(spark, source_dir, warehouse_dir)
-    fact = desk.fact_for_reuse(*partner_staffing.FACT_COLUMNS)
-    partners, closes, plans = desk.staged("partners"), desk.staged("fund_closes"), []
-    for plan_date in sorted({backtest_date, run_date}):
-        plan = partner_staffing.partner_plan(fact, partners, closes, plan_date, weeks, known_until=run_date)
-        minutes = partner_staffing.mean_minutes(fact, desk.raw("time_entries"), plan_date) or Capacity.routine_minutes
-        plans.append(partner_staffing.with_agents(plan, minutes, weeks_to_clear_backlog, agent_hours_per_week))
-    rows = checkpointed(reduce(DataFrame.unionByName, plans))
+    capacity = Capacity(agent_hours_per_week=agent_hours_per_week, weeks_to_clear_backlog=weeks_to_clear_backlog)
+    rows = checkpointed(_partner_plans(desk, sorted({backtest_date, run_date}), run_date, weeks, capacity))
     errors = scores.absolute_errors(rows, "actual_tickets", "forecast_tickets", "baseline_tickets")
     _report(Warehouse(spark, warehouse_dir), "partner_staffing_plan", errors)
     return rows.orderBy("plan_date", "week_start", "partner_id")
 
 
+def rota_shortfall(
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    weeks: int = PLAN_WEEKS,
+    agent_hours_per_week: float = Capacity.agent_hours_per_week,
+    weeks_to_clear_backlog: int = Capacity.weeks_to_clear_backlog,
+) -> DataFrame:
+    """Show in which coming weeks the rota holds fewer hours than the tickets will take, and by how many agents.
+
+    The hours needed are those of ``partner_staffing_plan``, summed over the partners.
+    """
+    desk = Desk(spark, source_dir, warehouse_dir)
+    capacity = Capacity(agent_hours_per_week=agent_hours_per_week, weeks_to_clear_backlog=weeks_to_clear_backlog)
+    plan = _partner_plans(desk, [run_date], run_date, weeks, capacity)
+    return rota.shortfall(plan, rostered_hours(desk.raw("agent_rota")), agent_hours_per_week)
+
+
 def predict_resolution_hours(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, cutoff: date = TRAINING_CUTOFF
 ) -> DataFrame:

@@ -1,10 +1,13 @@
-"""The working time that agents logged on tickets."""
+"""The working time that agents logged on tickets, and the time that the rota set aside for it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskmart.functions.dates import day_of, week_of
+
 # A longer entry comes from a timer that was left running.
 MAX_ENTRY_MINUTES = 480
+HOURS_IN_A_WEEK = 7 * 24
 
 
 def minutes_per_ticket(entries: DataFrame) -> DataFrame:
@@ -12,3 +15,36 @@ def minutes_per_ticket(entries: DataFrame) -> DataFrame:
     usable = entries.where(f"ticket_id IS NOT NULL AND minutes BETWEEN 1 AND {MAX_ENTRY_MINUTES}")
     distinct = usable.select("entry_id", "ticket_id", "minutes").distinct()
     return distinct.groupBy("ticket_id").agg(F.sum("minutes").alias("minutes"))
+
+
+def worked_hours(entries: DataFrame) -> DataFrame:
+    """Per agent and ``week_start``: the ``logged_hours``, and the ``busy_hours``, in which overlaps count once.
+
+    Each plausible entry is cut at the full hours, and its minutes in an hour become the bits of a number. Uniting
+    those is a plain aggregate, so an agent's entries are never sorted in one task.
+    """
+    spans = (
+        entries.where(F.col("minutes").between(1, MAX_ENTRY_MINUTES))
+        .select("entry_id", "agent_id", "started_at", "minutes")
+        .dropna()
+        .distinct()
+        .withColumn("start", F.hour("started_at") * 60 + F.minute("started_at"))
+        .withColumn("end", F.col("start") + F.col("minutes"))
+    )
+    minute_bits = "shiftleft(1L, least(end - 60 * hour, 60)) - shiftleft(1L, greatest(start - 60 * hour, 0))"
+    day = F.date_add(day_of("started_at"), F.expr("int(hour div 24)"))
+    return (
+        spans.withColumn("hour", F.expr("explode(sequence(int(start div 60), int((end - 1) div 60)))"))
+        .withColumn("bits", F.expr(minute_bits))
+        .groupBy("agent_id", day.alias("day"), F.col("hour") % 24)
+        .agg(F.sum(F.bit_count("bits")).alias("logged"), F.bit_count(F.bit_or("bits")).alias("busy"))
+        .groupBy("agent_id", week_of("day").alias("week_start"))
+        .agg((F.sum("logged") / 60).alias("logged_hours"), (F.sum("busy") / 60).alias("busy_hours"))
+    )
+
+
+def rostered_hours(rota: DataFrame) -> DataFrame:
+    """Per agent and ``week_start``: the ``rota_hours`` for tickets, null if not filled in. The last row stands."""
+    hours = F.when(F.col("ticket_hours").between(0, HOURS_IN_A_WEEK), F.col("ticket_hours"))
+    by_week = rota.groupBy("agent_id", week_of("week_start").alias("week_start"))
+    return by_week.agg(F.max_by(hours, "rota_id").alias("rota_hours"))

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.desk import Desk
-from deskmart.models.effort import minutes_per_ticket
+from deskmart.models.effort import minutes_per_ticket, rostered_hours, worked_hours
 from deskmart.models.tickets import timed_tickets
-from deskmart.reports import closes, repeats, requesters, resolution, topics, workload
+from deskmart.reports import closes, repeats, requesters, resolution, rota, topics, workload
 from deskmart.settings import RUN_DATE
 
 # Who raises tickets
@@ -144,6 +144,12 @@ def daily_volume_spikes(spark: SparkSession, source_dir: str, warehouse_dir: str
     return workload.volume_spikes(desk.daily_load, desk.staged("fund_closes"))
 
 
+def agent_utilisation(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Set the time each agent spent on tickets, overlapping timers counted once, against the rota, week by week."""
+    desk = Desk(spark, source_dir)
+    return rota.utilisation(worked_hours(desk.raw("time_entries")), rostered_hours(desk.raw("agent_rota")), run_date)
+
+
 # Resolution times
 
 

@@ -32,6 +32,7 @@ SCHEMAS = {
     "partners": "partner_id string, partner_name string, partner_type string",
     "partner_label_map": "partner_label_normalised string, partner_id string, canonical_partner_name string",
     "time_entries": "entry_id bigint, ticket_id bigint, agent_id bigint, started_at timestamp_ntz, minutes int",
+    "agent_rota": "rota_id bigint, agent_id bigint, week_start date, ticket_hours double",
     "address_reviews": """
         review_id bigint, requester_email string, platform_role string, platform_id string,
         reviewed_at timestamp_ntz""",

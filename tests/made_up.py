@@ -13,7 +13,14 @@ from deskmart.sources.raw import SCHEMAS, TICKET_COLUMNS
 
 Rows = list[dict]
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 _BAD_SERIALS = [None, "", "  ", "#VALUE!", "14/03/2024", "45310,5", "0", "60.9", "20240314", "4.5e4", "45900\n"]
 _STATUSES = ["open", " Pending", "RESOLVED", "closed ", "closed", "resolved", "pending", "on hold", "", None]
@@ -71,6 +78,7 @@ def messy_tables(seed: int, ticket_count: int = 900) -> dict[str, Rows]:
         "ticket_csv_lines": _csv_lines(draw, addresses),
         "time_entries": _with_copies(draw, [_time_entry(draw, number, ticket_count) for number in range(ticket_count)]),
         "address_reviews": _with_copies(draw, [_review(draw, number, known[:5] + _STRANGERS) for number in range(80)]),
+        "agent_rota": [_rota_row(draw, number) for number in range(40)],
     }
 
 
@@ -114,14 +122,25 @@ def _update(draw: random.Random, update_id: int, ticket_count: int, addresses: l
 
 
 def _time_entry(draw: random.Random, entry_id: int, ticket_count: int) -> dict:
+    delay = timedelta(minutes=17 * entry_id, seconds=entry_id % 60)
     return {
         "entry_id": entry_id,
+        "agent_id": entry_id % 4 or None,
         "ticket_id": 2**33 + draw.randrange(ticket_count + 40) if draw.random() < 0.95 else None,
-        "started_at": draw.choice([datetime(2025, 3, 1), datetime(2025, 12, 1), None]),
+        "started_at": draw.choice([datetime(2025, 3, 1) + delay, datetime(2025, 12, 1) + delay, None]),
         "minutes": draw.choice([1, 7, 20, 45, 480, 481, 0, -5, None]),
     }
 
 
+def _rota_row(draw: random.Random, rota_id: int) -> dict:
+    return {
+        "rota_id": rota_id,
+        "agent_id": draw.randint(1, 4),
+        "week_start": date(2025, 12, 1) + timedelta(days=draw.choice([0, 3, 7, 21, 28, 35])),
+        "ticket_hours": draw.choice([30.0, 30.0, 7.5, 0.0, -1.0, float("nan"), None]),
+    }
+
+
 def _review(draw: random.Random, review_id: int, addresses: list[str | None]) -> dict:
     investor, manager = ("investor", f"i{draw.randrange(36)}"), ("relationship_manager", f"m{draw.randrange(12)}")
     role, account = draw.choice([*[investor, manager] * 3, (None, None), ("Investor", "i1"), ("investor", "m1")])

@@ -33,6 +33,7 @@ SITUATIONS = {
         "source_column_profile",
         "join_grain_check",
         "weekday_hour_load",
+        "agent_utilisation",
         "close_lead_curve",
         "consolidate_ticket_feeds",
         "apply_confirmed_links",
