@@ -24,8 +24,9 @@ from deskmart.llm.batches import byte_buffers, offsets_of, sliced_udf, slices, s
 GEAR_BYTES = 16
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([value])) >> 16 for value in range(256)], np.uint16)
 SPACE = ord(" ")
+# Set in the digests of witnesses and in no others, which spares the shuffle a column.
+WITNESS_BIT = 1
 SPANS = "array<struct<start: long, end: long>>"
-CLAIMS = "digest long, doc_id long, is_witness boolean, salt long"
 
 
 @dataclass(frozen=True)
@@ -102,11 +103,12 @@ def chunk_texts(texts: pa.Array, chunking: Chunking) -> Chunks:
     is_anchor = _is_least(hashes, rows, 2 * chunking.chunk_words) & (words_left >= chunking.witness_words)
     witnessed = np.roll(is_anchor[last], 1)
     witnesses = np.zeros(len(last), np.int64)
-    witnesses[witnessed] = digests(first[witnessed], first[witnessed] + chunking.witness_words - 1)
+    witnesses[witnessed] = digests(first[witnessed], first[witnessed] + chunking.witness_words - 1) | WITNESS_BIT
 
     starts, rows = word_starts[first], rows[last]
     ends = np.where(words_left[last] == 0, offsets[rows + 1], np.roll(starts, -1))
-    return Chunks(rows, starts - offsets[rows], ends - offsets[rows], digests(first, last), witnessed, witnesses)
+    chunk_digests = digests(first, last) & ~WITNESS_BIT
+    return Chunks(rows, starts - offsets[rows], ends - offsets[rows], chunk_digests, witnessed, witnesses)
 
 
 def _is_least(hashes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
@@ -154,17 +156,16 @@ def _repeated_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
     A document without such a witness has nothing to cut. It is left out, and so is not chunked a second time.
     """
     identified = docs.select(F.col("doc_id").cast("long"), "text").dropna()
-    claims = identified.mapInArrow(lambda rows: _claims(rows, chunking), CLAIMS)
+    claims = identified.mapInArrow(lambda rows: _claims(rows, chunking), "digest long, doc_id long, salt long")
     owner = F.min("doc_id").over(Window.partitionBy("digest", "salt"))
     return (
         claims.withColumn("is_repeat", F.col("salt").isNotNull() | (F.col("doc_id") > owner))
         .where("is_repeat")
-        .select("doc_id", "digest", "is_witness")
+        .select("doc_id", "digest")
         .repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_set("digest").alias("digests"), F.bool_or("is_witness").alias("has_witness"))
-        .where("has_witness")
-        .select("doc_id", "digests")
+        .agg(F.collect_set("digest").alias("digests"))
+        .where(F.exists("digests", lambda digest: digest.bitwiseAND(WITNESS_BIT) != 0))
     )
 
 
@@ -175,21 +176,19 @@ def _claims(batches: Iterable[pa.RecordBatch], chunking: Chunking) -> Iterator[p
     their id, so a passage that is everywhere sends just one row per batch to the task of its digest.
     """
     for batch in filter(len, batches):
-        ids, digests, is_witness = [], [], []
+        ids, digests = [], []
         for rows in slices(batch["text"]):
             chunks = chunk_texts(batch["text"][rows], chunking)
             holders = batch["doc_id"][rows].to_numpy()[chunks.rows]
             ids += [holders, holders[chunks.witnessed]]
             digests += [chunks.digests, chunks.witnesses[chunks.witnessed]]
-            is_witness += [np.zeros(len(holders), bool), np.ones(chunks.witnessed.sum(), bool)]
-        ids, digests, is_witness = map(np.concatenate, (ids, digests, is_witness))
+        ids, digests = np.concatenate(ids), np.concatenate(digests)
         order = np.lexsort((ids, digests))
-        ids, digests, is_witness = ids[order], digests[order], is_witness[order]
+        ids, digests = ids[order], digests[order]
         is_first, is_distinct = np.ones((2, len(ids)), bool)
         is_first[1:] = digests[1:] != digests[:-1]
         is_distinct[1:] = is_first[1:] | (ids[1:] != ids[:-1])
-        salts = pa.array(ids, mask=is_first)
-        claims = pa.record_batch({"digest": digests, "doc_id": ids, "is_witness": is_witness, "salt": salts})
+        claims = pa.record_batch({"digest": digests, "doc_id": ids, "salt": pa.array(ids, mask=is_first)})
         yield claims.filter(is_distinct)
 
 
