@@ -67,12 +67,13 @@ SCOPE_BREAK = Detector("scope", r"(\n)(?=[ \t\r]*+\n|\[[\w .-]++\][ \t\r]*+\n|--
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
-def find_secrets(docs: DataFrame, reach: int = 200, spans: str = "secrets") -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = 200, spans: str = "secrets", with_names: bool = False) -> DataFrame:
     """Add the list of what was found in each whole ``text``: ``kind``, ``start`` and ``end`` of every value.
 
     Positions are code points from 0, the end excluded, and ordered by start and then as in ``DETECTORS``. Each
     detector takes its leftmost matches that do not overlap, so spans of different kinds may. Complementary parts
-    are at most ``reach`` code points apart.
+    are at most ``reach`` code points apart. If ``with_names``, an 'assign' span is the whole match, from the name
+    that the value is assigned to; what is found stays the same.
 
     Null and empty texts have an empty list. Null and repeated ids are scanned like any other. Other columns are
     kept, but one named like ``spans`` is replaced. No rows give no rows.
@@ -87,7 +88,8 @@ def find_secrets(docs: DataFrame, reach: int = 200, spans: str = "secrets") -> D
         lambda part: F.struct(kinds[part["detector"]], part["start"], part["end"]),
     )
     found = unused_name(docs, f"{spans}_found")
-    reported = parts.where("NOT is_weak").unionByName(_confirmed(parts, reach))
+    strong = parts.where("NOT is_weak").withColumn("start", F.col("match_start" if with_names else "start"))
+    reported = strong.unionByName(_confirmed(parts, reach))
     by_doc = staged(reported.groupBy("doc").agg(in_order.cast(SPANS).alias("spans")).select(F.struct("*").alias(found)))
     return (
         docs.join(by_doc, key == F.col(found)["doc"], "left")
@@ -138,6 +140,7 @@ def _parts(texts: DataFrame) -> DataFrame:
         .select(
             "doc",
             "detector",
+            F.expr("end - match.whole").alias("match_start"),
             F.expr("end - match.value").alias("start"),
             "end",
             of_detector("is_secret"),

@@ -35,7 +35,7 @@ LINKED = {
 
 def standalone_spans(text: str) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in STANDALONE.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -59,6 +59,15 @@ def test_standalone_findings_equal_those_of_a_plain_search(spark, tmp_path):
         assert [span for span in row.spans.split(",") if span.split(":")[0] in STANDALONE] == listed
 
 
+def test_a_listed_assignment_starts_at_its_name(spark, tmp_path):
+    texts = [f'😀 token = "{HEX}" login: ann', f"{HEX}api_key=madeup"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(jobs.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == [
+        (0, "assign:2:43,hex:11:43,account:52:55", sha256(b"assign:2:43,hex:11:43").hexdigest()),
+        (1, "hex:0:33,assign:32:46", sha256(b"hex:0:33,assign:32:46").hexdigest()),
+    ]
+
+
 @pytest.fixture(scope="module")
 def linked(spark):
     return by_key(find_secrets(documents(spark, enumerate(LINKED))), "text")
