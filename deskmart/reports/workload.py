@@ -11,6 +11,7 @@ from deskmart.models.closes import with_next_close
 from deskmart.models.tickets import external_tickets
 from deskmart.operators.days import days_around, fill_gaps
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import tasks_for
 
 # The oldest age, in days, of each band of open tickets; older ones are 'over_90'.
 AGE_BANDS = {"up_to_7": 7, "8_to_30": 30, "31_to_90": 90}
@@ -88,7 +89,8 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
 
     ``totalled`` has a bit for each dimension that is totalled out, which tells a total from a real null.
     Spark's ``cube`` would shuffle every requester once per level to count them exactly. Here each
-    requester's cells are brought together first, so that the levels are rolled up where they lie.
+    requester's cells are brought together first, so that the levels are rolled up where they lie. That takes
+    more tasks as the fact grows, or each would have more groups than it can hold.
     """
     dimensions = ["ticket_month", "partner_type", "requester_type", "priority"]
     counts = {
@@ -97,13 +99,16 @@ def kpi_cube(fact: DataFrame) -> DataFrame:
         "hours": F.sum(resolved_hours()),
         "timed": F.count(resolved_hours()),
     }
+    levels = 2 ** len(dimensions)
+    # Spark holds each group twice, as a partial and as a final aggregate.
+    tasks = tasks_for(fact, growth=2 * levels)
     kept = {name: F.expr(f"if(getbit(totalled, {bit}) = 0, {name}, NULL)") for bit, name in enumerate(dimensions[::-1])}
     return (
         fact.withColumn("ticket_month", day_of("ticket_month"))
         .groupBy("requester_email", *dimensions)
         .agg(*(count.alias(name) for name, count in counts.items()))
-        .repartition("requester_email")
-        .withColumn("totalled", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .repartition(tasks, "requester_email")
+        .withColumn("totalled", F.expr(f"explode(sequence(0, {levels - 1}))"))
         .withColumns(kept)
         .groupBy("requester_email", "totalled", *dimensions)
         .agg(*sums(counts))

@@ -1,6 +1,8 @@
 """Size checks that decide how data is joined and stored."""
 
+import math
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,8 @@ UNCOUNTED_BYTES = 3 * 1024**2
 MAX_BROADCAST_ROWS = 1_000_000
 # A table is split into partition folders once it is this many times the size of a small one.
 PARTITIONING_FACTOR = 64
+# What Spark gives as the size of an input that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
 
 
 def parse_bytes(size: str) -> int:
@@ -34,20 +38,35 @@ def input_bytes(rows: DataFrame) -> int:
 
     Spark's own estimate multiplies the sizes of joined inputs, so it calls even tiny joins large.
     """
+    return sum(size for _source, size in _scans(rows))
+
+
+def _scans(rows: DataFrame) -> Iterator[tuple[int, int]]:
+    """For each time that ``rows`` reads an input, a number that stands for the input, and its bytes."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    total = 0
     for leaf in map(leaves.apply, range(leaves.size())):
         if leaf.nodeName() == "LogicalRDD" and leaf.rdd().getCheckpointFile().isDefined():
-            total += files.size_in_bytes(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
+            yield leaf.semanticHash(), files.size_in_bytes(rows.sparkSession, leaf.rdd().getCheckpointFile().get())
         else:
-            total += int(leaf.stats().sizeInBytes())
-    return total
+            yield leaf.semanticHash(), int(leaf.stats().sizeInBytes())
 
 
 def _small_bytes(rows: DataFrame) -> int:
     return parse_bytes(rows.sparkSession.conf.get(SMALL_BYTES, DEFAULT_SMALL_BYTES))
 
 
+def tasks_for(rows: DataFrame, growth: int) -> int:
+    """The tasks for a step that multiplies ``rows`` by ``growth``, such that each gets as much as a task of a scan.
+
+    Spark sizes tasks by the bytes shuffled, and so cannot allow for what these unfold to afterwards.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    per_task = parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size * growth / per_task))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is made from so little data that any one task could hold all of it."""
     return input_bytes(rows) <= _small_bytes(rows)
@@ -63,5 +82,8 @@ def can_broadcast(rows: DataFrame) -> bool:
 
 
 def is_worth_partitioning(rows: DataFrame) -> bool:
-    """Whether ``rows`` is large enough that partition folders would not just hold tiny files."""
-    return input_bytes(rows) > PARTITIONING_FACTOR * _small_bytes(rows)
+    """Whether ``rows`` is large enough that partition folders would not just hold tiny files.
+
+    An input that is read in several parts counts once.
+    """
+    return sum(size for _source, size in set(_scans(rows))) > PARTITIONING_FACTOR * _small_bytes(rows)
