@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from deskmart.operators.skew import find_hot_keys, find_hot_keys_of_each, with_pieces
 from deskmart.storage.scratch import checkpointed
-from deskmart.storage.sizes import can_broadcast, is_small
+from deskmart.storage.sizes import can_broadcast, is_small, shuffle_partitions, tasks_for
+
+# How much less of its files a task takes than a scan would, as it sorts its rows both before and after the join.
+JOIN_GROWTH = 6
 
 
 def measured(lookup: DataFrame) -> DataFrame:
@@ -53,11 +56,14 @@ def distinct_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str],
     """
     if is_small(rows) or can_broadcast(lookup):
         return lookup_join(rows.dropDuplicates([row_id]), lookup, on, [row_id])
+    tasks = tasks_for(rows, JOIN_GROWTH)
     hot_keys, much_copied = find_hot_keys_of_each(rows, [on, [row_id]])
     if much_copied is not None:
         rows = rows.dropDuplicates([row_id])
     rows, lookup, keys = _salted(rows, lookup, on, [row_id], hot_keys)
-    once = rows.repartition(*keys).dropDuplicates([*keys, row_id])
+    needs_more_tasks = tasks > shuffle_partitions(rows.sparkSession)
+    spread = rows.repartition(tasks, *keys) if needs_more_tasks else rows.repartition(*keys)
+    once = spread.dropDuplicates([*keys, row_id])
     return once.join(lookup, keys, "left").drop("_salt")
 
 

@@ -28,7 +28,7 @@ def _sample_fraction(spark: SparkSession) -> float:
     raise ValueError(f"{SAMPLE_FRACTION} must be above 0 and at most 1, not {setting!r}.")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
     """Hashed as text, so that equal keys of different integer widths agree."""
     return F.xxhash64(F.lit(0), *(F.col(key).cast("string") for key in keys))
 
@@ -52,7 +52,7 @@ def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) ->
     fraction = _sample_fraction(spark)
     if is_small(rows):
         return [None] * len(key_sets)
-    hashes = F.posexplode(F.array(*map(_key_hash, key_sets))).alias("key_set", "_key_hash")
+    hashes = F.posexplode(F.array(*map(key_hash, key_sets))).alias("key_set", "_key_hash")
     counts = rows.sample(fraction, seed=0).select(hashes).groupBy("key_set", "_key_hash").count()
     average_partition = grand_total(counts, "count") / len(key_sets) / shuffle_partitions(spark)
     hot = (
@@ -67,5 +67,5 @@ def find_hot_keys_of_each(rows: DataFrame, key_sets: Sequence[Sequence[str]]) ->
 
 def with_pieces(rows: DataFrame, keys: Sequence[str], hot_keys: DataFrame) -> DataFrame:
     """Add ``_pieces`` from the result of ``find_hot_keys``: 1 for the rows of all other keys."""
-    marked = rows.withColumn("_key_hash", _key_hash(keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
+    marked = rows.withColumn("_key_hash", key_hash(keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
     return marked.withColumn("_pieces", F.expr("coalesce(_pieces, 1)")).drop("_key_hash")

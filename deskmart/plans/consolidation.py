@@ -12,6 +12,7 @@ from deskmart.functions.dates import day_of
 from deskmart.models.closes import attach_next_close
 from deskmart.models.staging import stage
 from deskmart.operators.ordering import best_row
+from deskmart.operators.sieve import only_at_repeats
 
 FULL_EXPORT, DAILY_EXPORTS, CSV_FILES = "tickets", "ticket_updates", "ticket_csv_lines"
 
@@ -25,9 +26,9 @@ def all_versions(tickets: DataFrame, updates: DataFrame, csv_outcomes: DataFrame
 
 
 def best_versions(versions: DataFrame) -> DataFrame:
-    """The one version of each ticket that counts."""
+    """The one version of each ticket that counts. Most tickets have just one, and need no shuffle."""
     order = [F.desc_nulls_last("updated_at"), F.desc("update_id"), F.col("feed") == CSV_FILES]
-    return best_row(versions, ["ticket_id"], order)
+    return only_at_repeats(versions, ["ticket_id"], lambda rivals: best_row(rivals, ["ticket_id"], order))
 
 
 def row_accounts(

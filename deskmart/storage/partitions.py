@@ -14,15 +14,22 @@ KEY_BUCKETS = 64
 
 
 class Partitioning(NamedTuple):
-    """A partition column and the SQL that gives it: one of the table's columns, or a bucket derived from one."""
+    """A partition column and the SQL that gives it: one of the table's columns, or a bucket derived from one.
+
+    ``gathers_full_copies`` says whether fewer, larger files are worth a shuffle of the whole table.
+    """
 
     column: str
     expression: str
+    gathers_full_copies: bool = True
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows shuffled so that a small partition lies in one task and a large one is split over many."""
+        return rows.withColumn("_partition", F.expr(self.expression)).hint("rebalance", "_partition").drop("_partition")
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that gathers small partitions into one file each and splits large ones over many tasks."""
-        placed = rows.withColumn(self.column, F.expr(self.expression))
-        return placed.hint("rebalance", self.column).write.partitionBy(self.column)
+        """A writer with which each task writes one file for each partition that it holds rows of."""
+        return rows.withColumn(self.column, F.expr(self.expression)).write.partitionBy(self.column)
 
     def names_of(self, rows: DataFrame) -> set[str]:
         """The names of the folders that ``rows`` belong in. There are no more than months or buckets."""
@@ -38,7 +45,8 @@ class Partitioning(NamedTuple):
         return unquote(name.removeprefix(f"{self.column}="))
 
 
-BY_MONTH = Partitioning("ticket_month", "ticket_month")
+# Fact rows are so wide that gathering them would move twice as much as attributing them does.
+BY_MONTH = Partitioning("ticket_month", "ticket_month", gathers_full_copies=False)
 # Neighbouring numbers share a bucket, because it is the recent tickets that change.
 BY_TICKET = Partitioning("key_bucket", f"pmod(xxhash64(ticket_id div 16384), {KEY_BUCKETS})")
 BY_ADDRESS = Partitioning("key_bucket", f"pmod(xxhash64(requester_email), {KEY_BUCKETS})")

@@ -12,7 +12,6 @@ ends, the changes are folded in, so that reading is a plain scan again. Nothing
 ``superseded_folders``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from typing import NamedTuple
@@ -23,12 +22,15 @@ from pyspark.sql.types import StructType
 
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import best_row
+from deskmart.operators.sieve import Step, only_at_keys, sifted
 from deskmart.sources.literal import literal_rows
 from deskmart.storage import files
 from deskmart.storage.partitions import Partitioning
-from deskmart.storage.sizes import is_worth_partitioning
+from deskmart.storage.sizes import can_broadcast, is_worth_partitioning
 
 MAX_PENDING_CHANGES = 8
+# Unless the session names a codec. Ids and addresses, which are most of a table, shrink little under Snappy.
+DEFAULT_CODEC = "zstd"
 _FULL_COPIES = ("replace", "rewrite")
 _CHANGES = ("merge", "append")
 
@@ -117,7 +119,12 @@ class Table:
         snapshot = self.snapshot()
         if snapshot.partitions:
             snapshot = _narrowed(snapshot, self.spec.partitioning.names_of(wanted))
-        return self._overlaid(snapshot, lambda rows: lookup_join(rows, wanted, wanted.columns, self.spec.key, "semi"))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            near = rows if can_broadcast(wanted) else sifted(rows, wanted)
+            return lookup_join(near, wanted, wanted.columns, self.spec.key, "semi", keys_like=rows)
+
+        return self._with_changes(matching(self._settled(snapshot)), snapshot, matching)
 
     def read_as_built(self) -> DataFrame:
         """The rows with which the table was last replaced, without the changes since."""
@@ -160,7 +167,8 @@ class Table:
             # A partition that loses all of its rows is hidden by its empty folder.
             for name in touched & snapshot.partitions.keys():
                 files.make_folder(self.spark, f"{commit.folder}/{name}")
-            self._write(self._overlaid(_narrowed(snapshot, touched)), commit, self.spec.partitioning)
+            rows = self._overlaid(_narrowed(snapshot, touched), self.spec.partitioning.gathered)
+            self._write(rows, commit, self.spec.partitioning)
         elif snapshot.pending:
             self.rewrite(self._overlaid(snapshot))
         return len(snapshot.pending)
@@ -198,8 +206,21 @@ class Table:
         same_key = " AND ".join(f"settled.{column} <=> changed.{column}" for column in self.spec.key)
         return settled.alias("settled").join(changes.alias("changed"), F.expr(same_key), how)
 
-    def _overlaid(self, snapshot: Snapshot, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        rows = choose(self._read_folders([snapshot.whole] if snapshot.whole else list(snapshot.partitions.values())))
+    def _settled(self, snapshot: Snapshot) -> DataFrame:
+        return self._read_folders([snapshot.whole] if snapshot.whole else list(snapshot.partitions.values()))
+
+    def _overlaid(self, snapshot: Snapshot, gather: Step = lambda rows: rows) -> DataFrame:
+        """The current rows. Settled rows whose keys no merge names are neither joined nor gathered."""
+
+        def changed(rows: DataFrame) -> DataFrame:
+            return gather(self._with_changes(rows, snapshot))
+
+        if not _has_merges(snapshot):
+            return changed(self._settled(snapshot))
+        keys = self._read_changes(snapshot.pending).select(*self.spec.key)
+        return only_at_keys(self._settled(snapshot), keys, changed)
+
+    def _with_changes(self, rows: DataFrame, snapshot: Snapshot, choose: Step = lambda rows: rows) -> DataFrame:
         if snapshot.pending:
             changes = choose(self._read_changes(snapshot.pending))
             if _has_merges(snapshot):
@@ -213,12 +234,16 @@ class Table:
         changes = self._read_changes(snapshot.pending)
         rows = changes.where("NOT is_deleted").selectExpr(*self.spec.columns)
         if _has_merges(snapshot):
-            rows = rows.unionByName(self._by_key(self._overlaid(snapshot._replace(pending=[])), changes, "left_semi"))
+            near = sifted(self._settled(snapshot), changes.select(*self.spec.key))
+            rows = rows.unionByName(self._by_key(near, changes, "left_semi"))
         return self.spec.partitioning.names_of(rows)
 
     def _write_full_copy(self, rows: DataFrame, action: str) -> None:
         partitioning = self.spec.partitioning if self.spec.partitioning and is_worth_partitioning(rows) else None
-        self._write(rows.selectExpr(*self.spec.columns), self._next_commit(action), partitioning)
+        rows = rows.selectExpr(*self.spec.columns)
+        if partitioning and partitioning.gathers_full_copies:
+            rows = partitioning.gathered(rows)
+        self._write(rows, self._next_commit(action), partitioning)
 
     def _write_changes(self, changes: DataFrame, action: str, batch: str) -> None:
         if batch not in self.applied_batches():
@@ -232,6 +257,7 @@ class Table:
             if rows.schema[field.name].dataType != field.dataType:
                 raise TypeError(f"{self.spec.name}.{field.name} must be {field.dataType.simpleString()}")
         writer = partitioning.writer(rows) if partitioning else rows.write
+        writer.option("compression", self.spark.conf.get("spark.sql.parquet.compression.codec", None) or DEFAULT_CODEC)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder, mode="append")
 
 

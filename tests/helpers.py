@@ -60,6 +60,20 @@ def recorded_plans() -> Iterator[dict[SparkSession, list[str]]]:
         yield plans
 
 
+@contextmanager
+def rows_reaching(owner: object, function: str) -> Iterator[list[int]]:
+    """For each call of a function in the block, the number of rows in its first DataFrame."""
+    counts, original = [], getattr(owner, function)
+
+    def counting(*arguments: object) -> object:
+        counts.append(next(argument for argument in arguments if isinstance(argument, DataFrame)).count())
+        return original(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, function, counting)
+        yield counts
+
+
 @contextmanager
 def stopped_at_write(table: str, number: int, after: bool = False) -> Iterator[None]:
     """Expect the block to be stopped just before, or ``after``, its ``number``-th write to a stored table."""
