@@ -19,6 +19,7 @@ from deskmart.functions.text import mailbox, person_name
 from deskmart.identity.addresses import unknown_senders
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import top_rows
+from deskmart.operators.sieve import sifted
 from deskmart.operators.spelling import one_edit_pairs
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.sizes import can_broadcast
@@ -48,6 +49,8 @@ def rank_candidates(requesters: DataFrame, fact: DataFrame, people: DataFrame, p
     filed = accounts.select(_each_combination(), *_OLDEST_FIRST)
     if can_broadcast(unknown):
         filed = filed.join(F.broadcast(searches.select("combination")), "combination", "left_semi")
+    else:
+        filed = sifted(filed, searches.select("combination"))
     shortlists = checkpointed(
         top_rows(filed, ["combination"], _OLDEST_FIRST, places)
         .groupBy("combination")
@@ -58,7 +61,8 @@ def rank_candidates(requesters: DataFrame, fact: DataFrame, people: DataFrame, p
         .select("requester_email", F.inline("shortlist"))
         .distinct()
     )
-    described = lookup_join(pairs, accounts, _ACCOUNT_KEY, spread_by=["requester_email"])
+    shortlisted = sifted(accounts, pairs.select(*_ACCOUNT_KEY))
+    described = lookup_join(pairs, shortlisted, _ACCOUNT_KEY, spread_by=["requester_email"])
     scored = _scored(described.join(_clue_weights(unknown, accounts), "requester_email"))
     return top_rows(scored, ["requester_email"], [F.desc("score"), *_OLDEST_FIRST], places).select(
         "requester_email",
@@ -136,7 +140,7 @@ def _clue_weights(unknown: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per unknown address, with the ``bits`` of each of its clues that some account shares."""
     each_clue = F.explode(F.array_compact(F.array(*CLUES))).alias("clue")
     bits = F.log2(F.lit(accounts.count()) / F.count("*"))
-    rarity = accounts.select(each_clue).groupBy("clue").agg(bits.alias("bits"))
+    rarity = sifted(accounts.select(each_clue), unknown.select(each_clue)).groupBy("clue").agg(bits.alias("bits"))
     requester = ["requester_email", "requester_name", "first_ticket_at"]
     shared = lookup_join(unknown.select(*requester, each_clue), rarity, ["clue"], ["requester_email"], "inner")
     return shared.groupBy(*requester).agg(F.map_from_entries(F.collect_set(F.struct("clue", "bits"))).alias("bits"))

@@ -6,7 +6,36 @@ An edit inserts, deletes or replaces one code point.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskmart.operators.joins import lookup_join
+from deskmart.operators.sieve import sifted
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import is_small
+
+# The number of stretches that a text is cut into to tell whether it can be one edit from another.
+STRETCHES = 4
+
+
+def _outlines(length: str) -> str:
+    """A row for each stretch of a text of that ``length``, with a hash of as much of ``text`` as lies around it."""
+    hashes = (
+        f"xxhash64({length}, {number}, left(text, int({length} * {number} div {STRETCHES})), "
+        f"right(text, int({length} - {length} * {number + 1} div {STRETCHES})))"
+        for number in range(STRETCHES)
+    )
+    return f"explode(array({', '.join(hashes)})) AS outline"
+
+
+def _within_reach(strings: DataFrame) -> DataFrame:
+    """The left ``strings``, and those others that agree with a left one outside one of their own stretches.
+
+    One edit lies within one stretch, so no pair is lost, and most texts are spared a row for each character.
+    """
+    left = strings.where("is_left")
+    lengths = left.selectExpr("text", "explode(sequence(greatest(length(text) - 1, 0), length(text) + 1)) AS size")
+    sought = lengths.selectExpr(_outlines("size"))
+    offered = strings.where("NOT is_left").selectExpr("*", _outlines("length(text)"))
+    near = lookup_join(sifted(offered, sought), sought.distinct(), ["outline"], ["text"], "left_semi", offered)
+    return left.unionByName(near.select(*strings.columns).distinct())
 
 
 def _shared_variants(strings: DataFrame) -> DataFrame:
@@ -34,13 +63,14 @@ def _shared_variants(strings: DataFrame) -> DataFrame:
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pair of a ``left`` and a ``right`` string exactly one edit apart.
 
-    Each input has one column, and the result has these two.
+    Each input has one column, and the result has these two. The smaller input should be the left one.
     """
     (left_name,), (right_name,) = left.columns, right.columns
     strings = left.selectExpr(f"{left_name} AS text", "true AS is_left").unionByName(
         right.selectExpr(f"{right_name} AS text", "false AS is_left")
     )
-    variants = _shared_variants(checkpointed(strings.where("text IS NOT NULL").distinct()))
+    strings = checkpointed(strings.where("text IS NOT NULL").distinct())
+    variants = _shared_variants(strings if is_small(strings) else checkpointed(_within_reach(strings)))
     # A cut text meets the texts cut at the same place and the whole text; a whole text meets all cut ones.
     seekers = variants.where("is_left").selectExpr(
         f"text AS {left_name}", "variant", "explode(if(cut = 0, array(-1), array(cut, 0))) AS slot"
