@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from deskmart.functions.dates import day_of, wall_clock
 from deskmart.models.tickets import distinct_tickets
 from deskmart.operators.ordering import best_row
+from deskmart.operators.sieve import only_at_repeats
 from deskmart.settings import RUN_DATE
 
 VERSION_COLUMNS = ("update_id", "updated_at")
@@ -19,7 +20,7 @@ VERSION_COLUMNS = ("update_id", "updated_at")
 
 def without_version(tickets: DataFrame) -> DataFrame:
     """Each ticket of the full export once, with the null version that every update beats."""
-    return distinct_tickets(tickets).selectExpr(
+    return only_at_repeats(tickets, ["ticket_id"], distinct_tickets).selectExpr(
         "*", "CAST(NULL AS BIGINT) AS update_id", "CAST(NULL AS TIMESTAMP_NTZ) AS updated_at"
     )
 
