@@ -13,6 +13,7 @@ from deskmart.models.closes import close_volume, daily_load, with_days_until_clo
 from deskmart.models.requesters import address_book, confirmed_links, platform_people, resolve_requesters
 from deskmart.models.staging import stage
 from deskmart.models.tickets import OWN_COLUMNS, Lookups, external_tickets, one_entry_per_label, ticket_fact
+from deskmart.operators.sieve import sifted
 from deskmart.settings import RUN_DATE, RUNUP_DAYS
 from deskmart.sources.raw import read_source
 from deskmart.storage import layout
@@ -107,6 +108,13 @@ class Desk:
             return stored.where(condition)
         return ticket_fact(self.staged("tickets").where(condition), self.lookups)
 
+    def fact_covering(self, tickets: DataFrame, lookups: Lookups) -> DataFrame:
+        """The fact rows of all ``tickets``, by ``ticket_id``, and of some others. The rest is never attributed."""
+        stored, numbers = self._stored(layout.FCT_TICKETS), tickets.select("ticket_id")
+        if stored is not None:
+            return sifted(stored, numbers)
+        return ticket_fact(stage("tickets", sifted(self.raw("tickets"), numbers)), lookups)
+
     def fact_for_reuse(self, *columns: str) -> DataFrame:
         """Some columns of the fact, for a job that reads them more than once but must attribute only once."""
         stored = self._stored(layout.FCT_TICKETS)

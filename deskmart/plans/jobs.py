@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskmart.models.closes import LOAD_COLUMNS, close_volume, daily_load
 from deskmart.models.desk import Desk
-from deskmart.models.requesters import confirmed_links
+from deskmart.models.requesters import confirmed_links, resolve_requesters
 from deskmart.models.staging import STAGED_SOURCES, stage
 from deskmart.models.tickets import ticket_fact
 from deskmart.plans import consolidation, merges, refresh, reviews
@@ -97,12 +97,13 @@ def dim_requesters_merge(
 ) -> DataFrame:
     """Keep the requester dimension current with the daily exports, and mark what changed since its build."""
     desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
-    requesters = warehouse.ensure(layout.DIM_REQUESTERS, lambda: desk.requesters)
+    tickets, addresses, partners = desk.staged("tickets"), checkpointed(desk.addresses), desk.staged("partners")
+    requesters = warehouse.ensure(layout.DIM_REQUESTERS, lambda: resolve_requesters(tickets, addresses, partners))
     senders = warehouse.table(layout.TICKET_SENDERS)
     if not requesters.applied_batches():
-        senders.replace(without_version(desk.staged("tickets")))
+        senders.replace(without_version(tickets))
     batches = export_batches(desk.raw("ticket_updates"), batch_days)
-    merges.merge_requesters(requesters, senders, batches, desk.addresses, desk.staged("partners"))
+    merges.merge_requesters(requesters, senders, batches, addresses, partners)
     return merges.with_change_kind(warehouse.publish(requesters.spec), requesters.read_as_built())
 
 
@@ -118,7 +119,8 @@ def fct_tickets_incremental(spark: SparkSession, source_dir: str, warehouse_dir:
 def incremental_gap_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """List the tickets that a refresh by creation date misses, leaves stale or fails to remove."""
     desk = Desk(spark, source_dir, warehouse_dir)
-    return refresh.missed_since_mark(desk.fact, desk.raw("ticket_updates"), desk.lookups)
+    updates, lookups = desk.raw("ticket_updates"), desk.lookups.for_reuse()
+    return refresh.missed_since_mark(desk.fact_covering(updates, lookups), desk.external_tickets, updates, lookups)
 
 
 def close_volume_refresh(

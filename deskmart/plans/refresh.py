@@ -43,16 +43,16 @@ def load_since_mark(fact: Table, tickets: DataFrame, updates: DataFrame, lookups
     fact.merge(attribute(checkpointed(recent), lookups))
 
 
-def missed_since_mark(fact: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
+def missed_since_mark(fact: DataFrame, tickets: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
     """Where ``load_since_mark`` leaves a fact different from merging all ``updates`` into it.
 
-    Neither way touches a ticket without updates, so only the updated ones are compared.
+    Neither way touches a ticket without updates, so ``fact`` need hold only the updated ones; the mark is taken
+    from all of its ``tickets``. Both ways give a recent ticket the same row, so only the others are compared.
     """
-    newest = checkpointed(stage("tickets", newest_versions(updates)))
-    merged = checkpointed(attribute(newest.where("NOT is_internal"), lookups))
-    loaded = merged.where(_is_since_mark(fact))
-    passed_over = newest.select("ticket_id").join(loaded, "ticket_id", "left_anti")
-    return compare_facts(loaded.unionByName(fact.join(passed_over, "ticket_id", "left_semi")), merged)
+    is_loaded = F.coalesce(_is_since_mark(tickets) & ~F.col("is_internal"), F.lit(False))
+    passed_over = checkpointed(stage("tickets", newest_versions(updates)).where(~is_loaded))
+    merged = attribute(passed_over.where("NOT is_internal"), lookups)
+    return compare_facts(fact.join(passed_over, "ticket_id", "left_semi"), merged)
 
 
 def load_after_updates(fact: DataFrame, updates: DataFrame, lookups: Lookups) -> DataFrame:
