@@ -69,13 +69,14 @@ def requester_type(spark: SparkSession) -> Column:
 
 
 def resolve_requesters(tickets: DataFrame, addresses: DataFrame, partners: DataFrame) -> DataFrame:
-    """The requester dimension: one row per address of the staged ``tickets``, staff and null included.
+    """The requester dimension: one row per address of the staged ``tickets``, staff and null included."""
+    return identify(named_senders(tickets), addresses, partners)
 
-    The name is that on the newest ticket, where an undated ticket counts as the newest.
-    """
+
+def named_senders(tickets: DataFrame) -> DataFrame:
+    """Each address with the name on its newest ticket, where an undated ticket counts as the newest."""
     newest_name = "max_by(requester_name, struct(created_at IS NULL, created_at, ticket_id))"
-    senders = tickets.groupBy("requester_email").agg(F.expr(newest_name).alias("requester_name"))
-    return identify(senders, addresses, partners)
+    return tickets.groupBy("requester_email").agg(F.expr(newest_name).alias("requester_name"))
 
 
 def identify(senders: DataFrame, addresses: DataFrame, partners: DataFrame) -> DataFrame:

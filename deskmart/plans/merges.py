@@ -9,10 +9,11 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskmart.models.requesters import resolve_requesters
+from deskmart.models.requesters import identify, named_senders
 from deskmart.models.staging import stage
 from deskmart.models.tickets import Lookups, attribute
-from deskmart.operators.joins import lookup_join, measured
+from deskmart.operators.joins import measured
+from deskmart.operators.sieve import only_at_keys, sifted
 from deskmart.plans.versions import VERSION_COLUMNS, winning_versions
 from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import Table
@@ -67,18 +68,22 @@ def merge_requesters(
         winners = checkpointed(winning_versions(staged, former))
         # Outdated versions count too: a stopped run may have stored their addresses while they were the newest.
         touched = checkpointed(former.unionByName(staged).select("requester_email").distinct())
-        unchanged = _at_addresses(senders.read(), touched).join(winners, "ticket_id", "left_anti")
-        remaining = unchanged.unionByName(winners)
+        remaining = _remaining_senders(senders.read(), winners, touched)
         # The dimension goes first: once ``senders`` has moved on, the former addresses are forgotten.
-        requesters.merge(resolve_requesters(remaining, addresses, partners), deletes=touched, batch=name)
+        requesters.merge(identify(remaining, sifted(addresses, touched), partners), deletes=touched, batch=name)
         senders.merge(winners, batch=name)
 
 
-def _at_addresses(tickets: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The tickets at any of the addresses, where the null address equals itself and nothing else."""
-    key = F.expr("coalesce('=' || requester_email, '') AS address_key")
-    matching = lookup_join(tickets.select("*", key), addresses.select(key), ["address_key"], ["ticket_id"], "left_semi")
-    return matching.drop("address_key")
+def _remaining_senders(tickets: DataFrame, winners: DataFrame, touched: DataFrame) -> DataFrame:
+    """The ``named_senders`` among the ``touched`` addresses, null included, once ``winners`` replace their tickets.
+
+    Busy addresses are touched by every batch, so their tickets are reduced to one name before they are joined.
+    """
+    unchanged = only_at_keys(
+        sifted(tickets, touched), winners.select("ticket_id"), lambda near: near.join(winners, "ticket_id", "left_anti")
+    )
+    names = named_senders(unchanged.unionByName(winners))
+    return names.join(touched.toDF("touched_email"), F.expr("requester_email <=> touched_email"), "left_semi")
 
 
 def with_change_kind(requesters: DataFrame, before: DataFrame) -> DataFrame:

@@ -48,6 +48,12 @@ def test_the_declared_tests_attribute_the_tickets_once(spark, messy_desk):
     assert len(re.findall(r"ReadSchema: .*partner_label:", "\n".join(plans[spark]))) == 1
 
 
+def test_merging_requesters_works_out_the_address_book_once(spark, messy_desk):
+    with recorded_plans() as plans:
+        JOBS["dim_requesters_merge"](spark, messy_desk)
+    assert len(re.findall(r"ReadSchema: .*full_name:", "\n".join(plans[spark]))) == 1
+
+
 @pytest.mark.parametrize("name", ["resolution_hours_by_partner", "resolution_percentiles"])
 def test_unresolved_tickets_are_dropped_at_the_scan(spark, messy_desk, name):
     assert re.search(r"Condition : .*\(resolved,closed\)", plan_of(JOBS[name](spark, messy_desk)))
