@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from deskmart.functions.dates import wall_clock, whole_hours_between
 from deskmart.functions.serials import serial_problem
 from deskmart.functions.text import folded
+from deskmart.operators.skew import find_hot_keys, with_pieces
 from deskmart.quality.verdict import Verdict
 from deskmart.sources.literal import literal_rows
 from deskmart.storage.scratch import checkpointed
+from deskmart.storage.sizes import tasks_for
 
 # The columns of each raw source that hold spreadsheet serials.
 SERIAL_COLUMNS = {
@@ -20,6 +22,8 @@ SERIAL_COLUMNS = {
     "investors": ("created_at",),
     "fund_closes": ("scheduled_close_date",),
 }
+# About how many times its size in a file a table takes when each of its values is a group in memory.
+PROFILE_GROWTH = 16
 
 
 def unreadable_serials(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -73,16 +77,25 @@ def check_freshness(
 def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     """Per column of each source: its nulls, blanks, longest value, and distinct values as typed and folded.
 
-    All columns share one scan and one chain of shrinking aggregations: cells, values, folded values, columns.
+    All columns share one chain of shrinking aggregations: cells, values, folded values, columns. One shuffle
+    brings the spellings of a value together, over as many tasks as keep each one's share of the values bounded.
     """
-    column = ["source_table", "column_name"]
-    cells = [
-        raw.selectExpr(f"'{source}' AS source_table", *(f"string({name}) AS {name}" for name in raw.columns))
-        .unpivot("source_table", None, "column_name", "value")
-        for source, raw in sources.items()
-    ]
-    values = reduce(DataFrame.unionByName, cells).groupBy(*column, "value").agg(F.count("*").alias("cells"))
-    folded_values = values.groupBy(*column, folded("value").alias("folded")).agg(
+    names = [(source, name) for source, raw in sources.items() for name in raw.columns]
+
+    def cells_of(source: str) -> DataFrame:
+        columns = sources[source].columns
+        numbered = ", ".join(f"{names.index((source, name))}, string({name})" for name in columns)
+        return sources[source].selectExpr(f"stack({len(columns)}, {numbered}) AS (column_number, value)")
+
+    cells = reduce(DataFrame.unionByName, map(cells_of, sources))
+    values = (
+        _with_frequent_values_counted(cells)
+        .repartition(tasks_for(cells, PROFILE_GROWTH), "column_number", folded("value"))
+        .withColumn("folded", folded("value"))
+        .groupBy("column_number", "folded", "value")
+        .agg(F.sum("cells").alias("cells"))
+    )
+    folded_values = values.groupBy("column_number", "folded").agg(
         F.sum("cells").alias("cells"),
         F.count("value").alias("spellings"),
         F.max(F.length("value")).alias("max_length"),
@@ -94,10 +107,27 @@ def column_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
         "distinct_count": "sum(spellings)",
         "folded_distinct_count": "count(folded)",
     }
-    profile = folded_values.groupBy(*column).agg(
+    profile = folded_values.groupBy("column_number").agg(
         *(F.expr(count).alias(name) for name, count in counts.items()), F.max("max_length").alias("max_length")
     )
     # An empty source has no cells, yet its columns are reported.
-    names = [(source, name) for source, raw in sources.items() for name in raw.columns]
-    every_column = literal_rows(profile.sparkSession, names, "source_table string, column_name string")
-    return every_column.join(profile, column, "left").fillna(0, list(counts))
+    every_column = literal_rows(
+        profile.sparkSession,
+        ((number, *name) for number, name in enumerate(names)),
+        "column_number int, source_table string, column_name string",
+    )
+    return every_column.join(profile, "column_number", "left").drop("column_number").fillna(0, list(counts))
+
+
+def _with_frequent_values_counted(cells: DataFrame) -> DataFrame:
+    """Rows that stand for a number of ``cells``: one per value that would swamp a task, and one per other cell.
+
+    Counting all values where they are read would have each task hold every distinct value of its files.
+    """
+    single = cells.withColumn("cells", F.expr("1L"))
+    frequent = find_hot_keys(cells, cells.columns)
+    if frequent is None:
+        return single
+    marked = with_pieces(single, cells.columns, frequent)
+    counted = marked.where("_pieces > 1").groupBy(*cells.columns).agg(F.sum("cells").alias("cells"))
+    return marked.where("_pieces = 1").drop("_pieces").unionByName(counted)
