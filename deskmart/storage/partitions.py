@@ -47,6 +47,7 @@ class Partitioning(NamedTuple):
 
 # Fact rows are so wide that gathering them would move twice as much as attributing them does.
 BY_MONTH = Partitioning("ticket_month", "ticket_month", gathers_full_copies=False)
-# Neighbouring numbers share a bucket, because it is the recent tickets that change.
-BY_TICKET = Partitioning("key_bucket", f"pmod(xxhash64(ticket_id div 16384), {KEY_BUCKETS})")
+# Neighbouring numbers share a bucket, because it is the recent tickets that change. Gathering the tickets would move
+# four times as much as storing them does.
+BY_TICKET = Partitioning("key_bucket", f"pmod(xxhash64(ticket_id div 16384), {KEY_BUCKETS})", gathers_full_copies=False)
 BY_ADDRESS = Partitioning("key_bucket", f"pmod(xxhash64(requester_email), {KEY_BUCKETS})")

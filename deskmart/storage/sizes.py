@@ -18,6 +18,9 @@ MAX_BROADCAST_ROWS = 1_000_000
 PARTITIONING_FACTOR = 64
 # What Spark gives as the size of an input that it knows nothing about.
 UNKNOWN_BYTES = 2**63 - 1
+# The most bytes and files for a task that sorts all it reads. In memory, rows take about eight times as much.
+SORTED_BYTES = 32 * 1024**2
+SORTED_FILES = 256
 
 
 def parse_bytes(size: str) -> int:
@@ -67,6 +70,16 @@ def tasks_for(rows: DataFrame, growth: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(size * growth / per_task))
 
 
+def sorted_scan_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that give each task of a scan as many files as it can sort in memory, and no more."""
+    per_task = min(SORTED_BYTES, parse_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes")))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(per_task),
+        "spark.sql.files.openCostInBytes": str(per_task // SORTED_FILES),
+        "spark.sql.files.minPartitionNum": "1",
+    }
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether ``rows`` is made from so little data that any one task could hold all of it."""
     return input_bytes(rows) <= _small_bytes(rows)

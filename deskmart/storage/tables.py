@@ -13,7 +13,7 @@ ends, the changes are folded in, so that reading is a plain scan again. Nothing
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +23,11 @@ from pyspark.sql.types import StructType
 from deskmart.operators.joins import lookup_join
 from deskmart.operators.ordering import best_row
 from deskmart.operators.sieve import Step, only_at_keys, sifted
+from deskmart.session import session_settings
 from deskmart.sources.literal import literal_rows
 from deskmart.storage import files
 from deskmart.storage.partitions import Partitioning
-from deskmart.storage.sizes import can_broadcast, is_worth_partitioning
+from deskmart.storage.sizes import can_broadcast, is_worth_partitioning, sorted_scan_settings
 
 MAX_PENDING_CHANGES = 8
 # Unless the session names a codec. Ids and addresses, which are most of a table, shrink little under Snappy.
@@ -109,7 +110,8 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. A table that was never written to is empty."""
-        return self._overlaid(self.snapshot())
+        snapshot = self.snapshot()
+        return self._overlaid(self._settled(snapshot), snapshot)
 
     def read_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match one of the distinct ``wanted`` rows, read from just their partitions.
@@ -167,10 +169,11 @@ class Table:
             # A partition that loses all of its rows is hidden by its empty folder.
             for name in touched & snapshot.partitions.keys():
                 files.make_folder(self.spark, f"{commit.folder}/{name}")
-            rows = self._overlaid(_narrowed(snapshot, touched), self.spec.partitioning.gathered)
+            settled = self._settled_by_partition(_narrowed(snapshot, touched))
+            rows = self._overlaid(settled, snapshot, self.spec.partitioning.gathered)
             self._write(rows, commit, self.spec.partitioning)
         elif snapshot.pending:
-            self.rewrite(self._overlaid(snapshot))
+            self.rewrite(self._overlaid(self._settled(snapshot), snapshot))
         return len(snapshot.pending)
 
     def superseded_folders(self) -> list[str]:
@@ -209,16 +212,21 @@ class Table:
     def _settled(self, snapshot: Snapshot) -> DataFrame:
         return self._read_folders([snapshot.whole] if snapshot.whole else list(snapshot.partitions.values()))
 
-    def _overlaid(self, snapshot: Snapshot, gather: Step = lambda rows: rows) -> DataFrame:
+    def _settled_by_partition(self, snapshot: Snapshot) -> DataFrame:
+        """No task reads from two partitions, so writing the rows again joins small files without a shuffle."""
+        partitions = [self._read_folders([folder]) for folder in snapshot.partitions.values()]
+        return reduce(DataFrame.union, partitions) if partitions else self._settled(snapshot)
+
+    def _overlaid(self, settled: DataFrame, snapshot: Snapshot, gather: Step = lambda rows: rows) -> DataFrame:
         """The current rows. Settled rows whose keys no merge names are neither joined nor gathered."""
 
         def changed(rows: DataFrame) -> DataFrame:
             return gather(self._with_changes(rows, snapshot))
 
         if not _has_merges(snapshot):
-            return changed(self._settled(snapshot))
+            return changed(settled)
         keys = self._read_changes(snapshot.pending).select(*self.spec.key)
-        return only_at_keys(self._settled(snapshot), keys, changed)
+        return only_at_keys(settled, keys, changed)
 
     def _with_changes(self, rows: DataFrame, snapshot: Snapshot, choose: Step = lambda rows: rows) -> DataFrame:
         if snapshot.pending:
@@ -258,7 +266,10 @@ class Table:
                 raise TypeError(f"{self.spec.name}.{field.name} must be {field.dataType.simpleString()}")
         writer = partitioning.writer(rows) if partitioning else rows.write
         writer.option("compression", self.spark.conf.get("spark.sql.parquet.compression.codec", None) or DEFAULT_CODEC)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(commit.folder, mode="append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        # A task that writes to partition folders first sorts its rows by folder.
+        with session_settings(self.spark, sorted_scan_settings(self.spark) if partitioning else {}):
+            writer.parquet(commit.folder, mode="append")
 
 
 def _has_merges(snapshot: Snapshot) -> bool:
