@@ -35,9 +35,13 @@ def only_at_keys(rows: DataFrame, keys: DataFrame, step: Step) -> DataFrame:
     return step(marked.where("_caught").drop("_caught")).unionByName(marked.where("NOT _caught").drop("_caught"))
 
 
-def only_at_repeats(rows: DataFrame, by: Sequence[str], step: Step) -> DataFrame:
-    """``step(rows)``, for a step that leaves a row as it is if no other has its key. Of those, only keys are moved."""
-    return only_at_keys(rows, rows.groupBy(*by).count().where("count > 1").select(*by), step)
+def only_at_repeats(rows: DataFrame, by: Sequence[str], step: Step, counts: DataFrame | None = None) -> DataFrame:
+    """``step(rows)``, for a step that leaves a row as it is if no other has its key. Of those, only keys are moved.
+
+    ``counts`` spares a scan if the caller has the ``count`` of each repeated key at hand.
+    """
+    counts = rows.groupBy(*by).count() if counts is None else counts
+    return only_at_keys(rows, counts.where("count > 1").select(*by), step)
 
 
 def _marked(rows: DataFrame, keys: DataFrame) -> DataFrame:

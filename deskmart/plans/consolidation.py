@@ -13,6 +13,7 @@ from deskmart.models.closes import attach_next_close
 from deskmart.models.staging import stage
 from deskmart.operators.ordering import best_row
 from deskmart.operators.sieve import only_at_repeats
+from deskmart.storage.scratch import checkpointed
 
 FULL_EXPORT, DAILY_EXPORTS, CSV_FILES = "tickets", "ticket_updates", "ticket_csv_lines"
 
@@ -25,42 +26,82 @@ def all_versions(tickets: DataFrame, updates: DataFrame, csv_outcomes: DataFrame
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
 
 
-def best_versions(versions: DataFrame) -> DataFrame:
-    """The one version of each ticket that counts. Most tickets have just one, and need no shuffle."""
-    order = [F.desc_nulls_last("updated_at"), F.desc("update_id"), F.col("feed") == CSV_FILES]
-    return only_at_repeats(versions, ["ticket_id"], lambda rivals: best_row(rivals, ["ticket_id"], order))
+def contested_tickets(versions: DataFrame) -> DataFrame:
+    """The tickets with more than one row, which are the only ones to have repeats or superseded versions.
+
+    Each has its ``count`` of rows, its ``exported_rows`` and ``csv_rows``, and its distinct ``updates``.
+    """
+    feed = F.col("feed")
+    updates = versions.where(feed == DAILY_EXPORTS).groupBy("feed", "ticket_id", "update_id").count()
+    others = versions.where(feed != DAILY_EXPORTS).selectExpr("feed", "ticket_id", "update_id", "1L AS count")
+    return (
+        updates.unionByName(others)
+        .groupBy("ticket_id")
+        .agg(
+            F.sum("count").alias("count"),
+            F.count_if(feed == FULL_EXPORT).alias("exported_rows"),
+            F.count_if(feed == CSV_FILES).alias("csv_rows"),
+            F.count_if(feed == DAILY_EXPORTS).alias("updates"),
+        )
+        .where("count > 1")
+    )
+
+
+def best_versions(versions: DataFrame, contested: DataFrame | None = None) -> DataFrame:
+    """The one version of each ticket that counts. Most tickets have just one, and need no shuffle.
+
+    The ``contested_tickets``, if they are at hand, spare a scan.
+    """
+    precedence = F.expr(f"CASE feed WHEN '{DAILY_EXPORTS}' THEN 1 WHEN '{FULL_EXPORT}' THEN 2 ELSE 3 END")
+    order = [F.desc_nulls_last("updated_at"), F.desc("update_id"), precedence]
+    return only_at_repeats(versions, ["ticket_id"], lambda rivals: best_row(rivals, ["ticket_id"], order), contested)
 
 
 def row_accounts(
-    versions: DataFrame, csv_outcomes: DataFrame, current: DataFrame, fact: DataFrame, closes: DataFrame
+    contested: DataFrame, csv_outcomes: DataFrame, current: DataFrame, fact: DataFrame, closes: DataFrame
 ) -> DataFrame:
     """The input rows per ``feed`` and ``outcome``, and for published ones per requester type and partner.
 
-    ``current`` holds the best ``versions`` and ``fact`` was made from it. ``close_window_hits`` is how often the
-    rows are counted in a run-up of their own partner's staged ``closes``.
+    ``contested`` are the feeds' ``contested_tickets``, ``current`` holds the best versions and ``fact`` was made from
+    it. ``close_window_hits`` is how often the rows are counted in a run-up of their own partner's staged ``closes``.
     """
-    per_day = (
-        fact.join(current.select("ticket_id", "feed"), "ticket_id")
-        .groupBy("feed", "requester_type", "partner_id", day_of("created_at").alias("day"))
-        .count()
-    )
+    per_day = checkpointed(_current_per_day(current, fact))
     published = (
-        attach_next_close(per_day, closes, spread_by=["day"])
+        attach_next_close(per_day.where("is_published"), closes, spread_by=["day"])
         .groupBy("feed", F.lit("published").alias("outcome"), "requester_type", "partner_id")
         .agg(F.expr("sum(count) AS row_count"), F.expr("sum(count * closes_in_runup) AS close_window_hits"))
     )
-    unpublished = _unpublished(versions, csv_outcomes, current).withColumn("close_window_hits", F.expr("0L"))
-    return published.unionByName(unpublished, allowMissingColumns=True)
+    unpublished = _unpublished(contested, csv_outcomes, internal=per_day.where("NOT is_published"))
+    return published.unionByName(unpublished.withColumn("close_window_hits", F.expr("0L")), allowMissingColumns=True)
+
+
+def _current_per_day(current: DataFrame, fact: DataFrame) -> DataFrame:
+    """The ``count`` of current tickets by feed, requester type, partner and day. Those not published are internal."""
+    # An external ticket without a number cannot be found in the fact, and must not pass for an internal one.
+    traceable = stage("tickets", current, "feed").where("ticket_id IS NOT NULL OR is_internal")
+    feeds = traceable.selectExpr("ticket_id AS current_id", "feed")
+    is_published = F.expr("ticket_id IS NOT NULL AS is_published")
+    return (
+        feeds.join(fact, F.expr("current_id = ticket_id"), "left")
+        .groupBy("feed", is_published, "requester_type", "partner_id", day_of("created_at").alias("day"))
+        .count()
+    )
 
 
-def _unpublished(versions: DataFrame, csv_outcomes: DataFrame, current: DataFrame) -> DataFrame:
-    """Every distinct version is first booked as superseded, and then the current ones are taken off again."""
-    copies = versions.groupBy("feed", "ticket_id", "update_id").count()
+def _unpublished(contested: DataFrame, csv_outcomes: DataFrame, internal: DataFrame) -> DataFrame:
+    """The rows that did not reach the fact, per ``feed`` and ``outcome``."""
+    set_aside = {
+        (DAILY_EXPORTS, "repeat"): "count - exported_rows - csv_rows - updates",
+        (DAILY_EXPORTS, "superseded"): "greatest(updates - 1, 0)",
+        (FULL_EXPORT, "repeat"): "greatest(exported_rows - 1, 0)",
+        (FULL_EXPORT, "superseded"): "bigint(exported_rows > 0 AND updates > 0)",
+        (CSV_FILES, "repeat"): "greatest(csv_rows - 1, 0)",
+        (CSV_FILES, "superseded"): "bigint(csv_rows > 0 AND exported_rows + updates > 0)",
+    }
+    entries = ", ".join(f"'{feed}', '{outcome}', {amount}" for (feed, outcome), amount in set_aside.items())
     bookings = [
-        copies.selectExpr("feed", "stack(2, 'repeat', count - 1, 'superseded', 1L) AS (outcome, amount)"),
-        stage("tickets", current, "feed").selectExpr(
-            "feed", "stack(2, 'superseded', -1L, 'internal', bigint(is_internal)) AS (outcome, amount)"
-        ),
+        contested.selectExpr(f"stack({len(set_aside)}, {entries}) AS (feed, outcome, amount)"),
+        internal.selectExpr("feed", "'internal' AS outcome", "count AS amount"),
         csv_outcomes.where("outcome != 'loaded'").selectExpr(f"'{CSV_FILES}' AS feed", "outcome", "1L AS amount"),
     ]
     totals = reduce(DataFrame.unionByName, bookings).groupBy("feed", "outcome").agg(F.expr("sum(amount) AS row_count"))

@@ -54,11 +54,12 @@ def consolidate_ticket_feeds(
     desk, warehouse = Desk(spark, source_dir), Warehouse(spark, warehouse_dir)
     csv_outcomes = load_csv_lines(desk.raw("ticket_csv_lines"), warehouse)
     versions = consolidation.all_versions(desk.raw("tickets"), desk.raw("ticket_updates"), csv_outcomes)
-    current = warehouse.replace(layout.CONSOLIDATED_TICKETS, consolidation.best_versions(versions))
+    contested = checkpointed(consolidation.contested_tickets(versions))
+    current = warehouse.replace(layout.CONSOLIDATED_TICKETS, consolidation.best_versions(versions, contested))
     staged = desk.staging_models(*STAGED_SOURCES) | {"stg_tickets": stage("tickets", current)}
     marts, _test_results = build_marts(staged, desk.addresses, warehouse, desk.label_map, run_date)
     fact, closes = marts[layout.FCT_TICKETS], staged["stg_fund_closes"]
-    return consolidation.row_accounts(versions, csv_outcomes, current, fact, closes)
+    return consolidation.row_accounts(contested, csv_outcomes, current, fact, closes)
 
 
 def tickets_upsert(
