@@ -83,6 +83,13 @@ def with_runup_counts(closes: DataFrame, daily: DataFrame) -> DataFrame:
     return with_load_around(closes, daily, _SAME_PARTNER_RUNUP, _ALL_PARTNERS_RUNUP)
 
 
+def runup_days(closes: DataFrame) -> DataFrame:
+    """Each ``day`` in the run-up of any of the closes. However many those are, the calendar bounds the rows."""
+    dates = closes.select("scheduled_close_date").dropna().distinct()
+    leads = dates.withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(RUNUP_DAYS))))
+    return leads.select(F.date_sub("scheduled_close_date", "lead").alias("day")).distinct()
+
+
 def with_days_until_close(closes: DataFrame, run_date: date) -> DataFrame:
     """Set ``days_until_close``, which is negative for a past close."""
     return closes.withColumn("days_until_close", F.datediff("scheduled_close_date", F.lit(run_date)))

@@ -46,6 +46,10 @@ class Lookups:
     partners: DataFrame
     is_partitioned: bool = False
 
+    def for_counting(self) -> "Lookups":
+        """The same lookups with just the type and partner of each address, for a job that only counts tickets."""
+        return replace(self, addresses=self.addresses.select("requester_email", "requester_type", "partner_id"))
+
     def for_reuse(self, partitioned: bool = False) -> "Lookups":
         """The same lookups with the addresses worked out once, for a job that attributes many batches.
 
@@ -98,19 +102,14 @@ def attribute(tickets: DataFrame, lookups: Lookups, tickets_like: DataFrame | No
 
 
 def _identities(lookups: Lookups) -> DataFrame:
-    return lookups.addresses.selectExpr(
-        "requester_email",
-        "requester_type",
-        "investor_id",
-        "investor_name",
-        "rm_id",
-        "rm_name",
-        "entity_id",
-        "entity_type",
-        "kyc_status AS investor_kyc_status",
-        "relationship_manager_id AS investor_rm_id",
-        "partner_id AS email_partner_id",
-    )
+    """Those columns that the addresses hold for the fact, under the fact's names."""
+    kept = ("requester_type", "investor_id", "investor_name", "rm_id", "rm_name", "entity_id", "entity_type")
+    renamed = {
+        "kyc_status": "investor_kyc_status",
+        "relationship_manager_id": "investor_rm_id",
+        "partner_id": "email_partner_id",
+    }
+    return _those_of(lookups.addresses, ["requester_email", *kept, *renamed]).withColumnsRenamed(renamed)
 
 
 def _completed(identified: DataFrame, lookups: Lookups, tickets_like: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], even_if_small: bool = Fa
     """The keys too frequent for one task, as ``_key_hash`` and the ``_pieces`` to cut each into.
 
     Frequencies are estimated from a sample; they steer only where rows go, never what is returned. None if
-    no key is hot. A small input has none, unless ``even_if_small`` asks for it to be counted in full.
+    no key is hot. A small input is not searched, unless ``even_if_small``.
     """
     return find_hot_keys_of_each(rows, [keys], even_if_small)[0]
 
@@ -52,10 +52,8 @@ def find_hot_keys_of_each(
     """
     spark = rows.sparkSession
     fraction = _sample_fraction(spark)
-    if is_small(rows):
-        if not even_if_small:
-            return [None] * len(key_sets)
-        fraction = 1.0
+    if is_small(rows) and not even_if_small:
+        return [None] * len(key_sets)
     hashes = F.posexplode(F.array(*map(key_hash, key_sets))).alias("key_set", "_key_hash")
     counts = rows.sample(fraction, seed=0).select(hashes).groupBy("key_set", "_key_hash").count()
     average_partition = grand_total(counts, "count") / len(key_sets) / shuffle_partitions(spark)

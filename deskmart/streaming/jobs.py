@@ -46,7 +46,8 @@ def stream_close_pressure(
     desk, warehouse = Desk(spark, source_dir, warehouse_dir), Warehouse(spark, warehouse_dir)
     feed = _feed(warehouse, "tickets", source_dir, inbox_dir)
     closes = desk.staged("fund_closes")
-    drain(feed, tickets.close_pressure_writer(feed, desk.lookups.for_reuse(), closes, warehouse))
+    lookups = desk.lookups.for_counting().for_reuse(partitioned=True)
+    drain(feed, tickets.close_pressure_writer(feed, lookups, closes, warehouse))
     return warehouse.publish(layout.LIVE_CLOSE_PRESSURE)
 
 

@@ -8,23 +8,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from deskmart.functions.dates import day_of
 from deskmart.functions.measures import is_high_priority
-from deskmart.models.closes import COUNTED_COLUMNS, RUNUP_COUNTS, daily_load, with_runup_counts
+from deskmart.models.closes import COUNTED_COLUMNS, RUNUP_COUNTS, daily_load, runup_days, with_runup_counts
 from deskmart.models.staging import stage
 from deskmart.models.tickets import OWN_COLUMNS, Lookups, attribute
 from deskmart.operators.days import merge_spans
 from deskmart.operators.joins import measured
 from deskmart.storage import layout
+from deskmart.storage.scratch import checkpointed
 from deskmart.storage.tables import Table
 from deskmart.storage.warehouse import Warehouse
 from deskmart.streaming.feeds import Feed, into_table
 
 
-def _new_tickets(feed: Feed, columns: Sequence[str]) -> DataFrame:
-    """Each external ticket, staged, when it is first seen.
+def _new_tickets(feed: Feed, columns: Sequence[str], days: DataFrame | None = None) -> DataFrame:
+    """Each external ticket, staged, when it is first seen; given ``days``, just those created on one of them.
 
-    Spark cannot see which columns a batch function reads, so they are picked here, before the shuffle.
+    Spark cannot see which rows and columns a batch function reads, so they are picked here, before the shuffle.
     """
-    return feed.first_arrivals(stage("tickets", feed.rows).where("NOT is_internal").select(*columns))
+    tickets = stage("tickets", feed.rows).where("NOT is_internal").select(*columns)
+    if days is not None:
+        tickets = tickets.join(F.broadcast(days), day_of("created_at") == F.col("day"), "left_semi")
+    return feed.first_arrivals(tickets)
 
 
 def add_counts(table: Table, increments: DataFrame, counts: list[str], batch: str) -> None:
@@ -60,7 +64,10 @@ def daily_counts_writer(feed: Feed, lookups: Lookups, warehouse: Warehouse) -> D
 
 
 def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Add each new ticket to the run-up counts of the staged closes that were upcoming at the first start."""
+    """Add each new ticket to the run-up counts of the staged closes that were upcoming at the first start.
+
+    Those closes never change, so a ticket outside all of their run-ups is neither shuffled nor remembered.
+    """
     upcoming = closes.where("close_status = 'upcoming'")
     zeros = dict.fromkeys(RUNUP_COUNTS, F.expr("0L"))
     table = warehouse.ensure(layout.LIVE_CLOSE_PRESSURE, lambda: upcoming.withColumns(zeros))
@@ -71,7 +78,7 @@ def close_pressure_writer(feed: Feed, lookups: Lookups, closes: DataFrame, wareh
         touched = increments.where("tickets_30d_before_close_all_partners > 0")
         add_counts(table, touched, list(RUNUP_COUNTS), batch)
 
-    return into_table(_new_tickets(feed, COUNTED_COLUMNS), table, apply_batch)
+    return into_table(_new_tickets(feed, COUNTED_COLUMNS, checkpointed(runup_days(watched))), table, apply_batch)
 
 
 def bursts_writer(feed: Feed, warehouse: Warehouse, max_gap_days: int, min_tickets: int) -> DataStreamWriter:

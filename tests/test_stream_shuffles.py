@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from deskmart.operators.joins import lookup_join
 from deskmart.session import ADAPTIVE, session_settings
 from deskmart.storage.scratch import checkpointed_by
-from deskmart.streaming import jobs
+from deskmart.streaming import jobs, tickets
 from tests.compare import assert_matches_spec
-from tests.helpers import recorded_plans, stored, tuples
+from tests.helpers import recorded_plans, rows_reaching, stored, tuples
+from tests.made_up import serial, write_desk, write_table
 
 
 def shuffled_columns(plans: list[str]) -> list[set[str]]:
@@ -39,13 +40,50 @@ def test_a_partitioned_lookup_joins_hot_null_and_repeated_rows_like_any_other(sp
 
 
 def test_the_hot_key_of_a_small_batch_stays_spread_over_tasks(spark):
-    rows = spark.range(400, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 0L, id) AS key")
-    lookup = checkpointed_by(spark.range(400).selectExpr("id AS key", "-id AS value"), ["key"])
+    rows = spark.range(10_000, numPartitions=4).selectExpr("id", "if(id % 2 = 0, 0L, id) AS key")
+    lookup = checkpointed_by(spark.range(10_000).selectExpr("id AS key", "-id AS value"), ["key"])
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = lookup_join(rows, lookup, ["key"], ["id"], is_partitioned=True)
         tasks = [task for key, task in tuples(joined.select("key", F.spark_partition_id())) if key == 0]
-    assert (len(tasks), len(set(tasks))) == (200, 4)
+    assert (len(tasks), len(set(tasks))) == (5_000, 4)
 
 
 def test_an_empty_desk_gives_an_empty_live_fact(spark, empty_desk, as_if_large):
     assert_matches_spec(jobs.stream_fct_tickets(spark, empty_desk), "stream_fct_tickets", empty_desk)
+
+
+def test_close_pressure_moves_a_narrow_address_book_and_only_before_its_batches(spark, messy_desk, as_if_large):
+    with recorded_plans() as plans:
+        pressure = jobs.stream_close_pressure(spark, messy_desk)
+    assert_matches_spec(pressure, "stream_close_pressure", messy_desk)
+    beforehand = set().union(*shuffled_columns(plans.pop(spark)))
+    assert "requester_email" in beforehand
+    assert beforehand.isdisjoint({"full_name", "investor_name", "kyc_status", "relationship_manager_id"})
+    in_batches = shuffled_columns([plan for of_session in plans.values() for plan in of_session])
+    assert not any("email_partner_id" in columns and "created_at" not in columns for columns in in_batches)
+
+
+def test_close_pressure_attributes_only_the_tickets_of_a_runup(spark, tmp_path, warehouse_dir):
+    schedule = [("due", serial("2025-03-31"), "upcoming"), ("undated", None, "upcoming"), ("old", "45000", "completed")]
+    closes = [{"close_id": name, "scheduled_close_date": day, "close_status": status} for name, day, status in schedule]
+    desk, inbox = write_desk(tmp_path / "desk", fund_closes=closes), tmp_path / "inbox"
+    inside = [serial("2025-02-28", ".5"), serial("2025-03-01"), serial("2025-03-30", ".49")]
+    # The unreadable date is made up for the test.
+    outside = [serial("2025-02-28"), serial("2025-03-30", ".5"), "44999", None, "", "#VALUE!"]
+    rows = [{"ticket_id": number, "created_at": created} for number, created in enumerate(inside + outside)]
+
+    def counts_after(name: str, arrivals: list[dict]) -> list[tuple]:
+        write_table(inbox / f"{name}.parquet", "tickets", arrivals)
+        pressure = jobs.stream_close_pressure(spark, desk, warehouse_dir, str(inbox))
+        return tuples(pressure, "close_id", "tickets_30d_before_close_all_partners")
+
+    with rows_reaching(tickets, "attribute") as attributed:
+        assert counts_after("none_inside", rows[len(inside) :]) == [("due", 0), ("undated", 0)]
+        assert counts_after("copies", rows[:1] * 2) == [("due", 1), ("undated", 0)]
+        assert counts_after("all", rows) == [("due", 3), ("undated", 0)]
+    assert attributed == [0, 1, 2]
+
+
+def test_close_pressure_without_an_upcoming_close_is_empty(spark, tmp_path):
+    desk = write_desk(tmp_path, tickets=[{"ticket_id": 1, "created_at": serial("2025-03-01")}])
+    assert_matches_spec(jobs.stream_close_pressure(spark, desk), "stream_close_pressure", desk)
